@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from grainmill.functions.numeric import add_up, finite_or_null
+from grainmill.functions.numeric import add_up
 
-_HEADROOM = 2.0**512
+_HEADROOM = 2.0**32
 
 
 def log_odds(
@@ -15,13 +15,11 @@ def log_odds(
 ) -> Column:
     """The intercept plus the weighted sum of standardized values.
 
-    Huge finite values can overflow to opposite infinities, whose sum is NaN. Such rows are added
-    up again at a smaller magnitude.
+    Huge finite values could overflow to opposite infinities, whose sum is NaN. The terms are
+    therefore added at a smaller magnitude, which a power of two reaches without changing a digit.
     """
-    pairs = list(zip(values, weights, strict=True))
-    plain = add_up(value * weight for value, weight in pairs)
-    shrunk = add_up(value / _HEADROOM * weight for value, weight in pairs)
-    return F.coalesce(finite_or_null(plain), shrunk * _HEADROOM) + intercept
+    terms = [value * (weight / _HEADROOM) for value, weight in zip(values, weights, strict=True)]
+    return add_up(terms) * _HEADROOM + intercept
 
 
 def sigmoid(score: Column) -> Column:
@@ -29,6 +27,6 @@ def sigmoid(score: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-score))
 
 
-def pick_class(is_second: Column, classes: Column | Sequence[str]) -> Column:
+def pick_class(is_second: Column, classes: Column | Sequence[Column | str]) -> Column:
     """The second class where the condition holds, the first where it does not, null where unknown."""
     return F.when(is_second, classes[1]).when(~is_second, classes[0])

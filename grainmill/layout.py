@@ -8,6 +8,13 @@ from pyspark.sql.types import NumericType
 
 from grainmill.errors import UnusableDataError
 
+# Names of the columns that jobs add to a feature table.
+RESERVED_NAMES = ("split", "fold", "copies", "label_code", "features", "probability", "predicted", "sample_no")
+
+
+def _is_usable_name(name: str) -> bool:
+    return name.lower() not in RESERVED_NAMES and not name.startswith("_") and not set(name) & set(".`")
+
 
 def numeric_columns(table: DataFrame) -> list[str]:
     """Names of the numeric columns, in table order."""
@@ -26,6 +33,10 @@ class Layout:
     def of(cls, table: DataFrame, keys: Sequence[str] = ()) -> "Layout":
         """Take the last column as the label and all others, except the keys, as features."""
         *others, label = table.columns
+        if unusable := [name for name in table.columns if not _is_usable_name(name)]:
+            raise UnusableDataError(
+                f"rename {unusable}: a column may not hold . or `, begin with _, or be one of {RESERVED_NAMES}"
+            )
         if unknown := [key for key in keys if key not in others]:
             raise UnusableDataError(f"key columns {unknown} are not among {others}")
         features = tuple(name for name in others if name not in keys)

@@ -6,6 +6,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grainmill.errors import UnusableDataError
 from grainmill.functions.linear import pick_class
 from grainmill.functions.numeric import all_finite
 from grainmill.models.logistic import LogisticModel
@@ -29,6 +30,11 @@ class Bundle:
     classifier: Classifier
     fallback_rows: Sequence[Sequence[float]] = ()
 
+    @staticmethod
+    def exists(spark: SparkSession, folder: str) -> bool:
+        """Whether a complete bundle is stored in the folder."""
+        return files.exists(spark, f"{folder}/bundle.json")
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Bundle":
         """Read a bundle that `save` wrote."""
@@ -37,7 +43,7 @@ class Bundle:
         if family == LOGISTIC:
             classifier = LogisticModel(**manifest["logistic"])
         else:
-            classifier = TreeEnsemble.load(family, f"{folder}/trees")
+            classifier = TreeEnsemble.load(spark, f"{folder}/trees", family, manifest["parts"])
         scaler = Scaler.load(spark, f"{folder}/scaler.json")
         return cls(family, manifest["classes"], scaler, classifier, manifest["fallback_rows"])
 
@@ -47,7 +53,8 @@ class Bundle:
         if self.family == LOGISTIC:
             manifest["logistic"] = asdict(self.classifier)
         else:
-            self.classifier.save(f"{folder}/trees")
+            manifest["parts"] = len(self.classifier.parts)
+            self.classifier.save(spark, f"{folder}/trees")
         self.scaler.save(spark, f"{folder}/scaler.json")
         files.write_json(spark, f"{folder}/bundle.json", manifest)
 
@@ -62,6 +69,8 @@ class Bundle:
 
     def score(self, raw: DataFrame) -> DataFrame:
         """`score_vectors` for raw rows. Both results are null where a feature is not finite."""
+        if missing := [name for name in self.scaler.features if name not in raw.columns]:
+            raise UnusableDataError(f"the rows lack the model's features {missing}")
         features = F.array(*[F.coalesce(value, F.lit(0.0)) for value in self.scaler.columns()])
         scored = self.score_vectors(raw.withColumn("features", features)).drop("features")
         is_complete = all_finite(self.scaler.features)

@@ -1,0 +1,46 @@
+"""Shrinking a large training set to what a tree learner can tell apart.
+
+Spark ML splits a feature only at the borders of `TREE_BINS` quantile bins, yet passes over all rows
+for every level of every tree. Rows that share all their bins take the same path through any tree, so
+one weighted row can stand for them. The number of such rows is bounded by the bins, not by the data.
+"""
+
+import math
+from itertools import pairwise
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from grainmill.operators.moments import feature_moments
+from grainmill.operators.quantiles import exact_quantiles
+
+TREE_BINS = 32
+
+
+def condense(examples: DataFrame, width: int) -> DataFrame:
+    """Move each feature to the nearest of `TREE_BINS` quantiles, and count the equal rows as `weight`.
+
+    The learner splits halfway between neighbouring values, which is where the bins meet, so its
+    model applies to unmoved rows as it is.
+    """
+    names = [f"feature_{i}" for i in range(width)]
+    flat = examples.select("label", "fold", *[F.col("features")[i].alias(name) for i, name in enumerate(names)])
+    # The extremes are among the quantiles, so the rare values of an almost constant feature stay apart.
+    quantiles = exact_quantiles(flat, feature_moments(flat, names), [i / (TREE_BINS - 1) for i in range(TREE_BINS)])
+    centres = [sorted(set(quantiles[name])) for name in names]
+    borders = [[-math.inf, *[a / 2 + b / 2 for a, b in pairwise(values)], math.inf] for values in centres]
+
+    moved = []
+    for name, values, splits in zip(names, centres, borders, strict=True):
+        if len(values) == 1:
+            moved.append(F.lit(values[0]))
+        else:
+            flat = Bucketizer(splits=sorted(set(splits)), inputCol=name, outputCol=f"{name}_bin").transform(flat)
+            moved.append(F.lit(values)[F.col(f"{name}_bin").cast("int")])
+    return (
+        flat.withColumns(dict(zip(names, moved, strict=True)))
+        .groupBy("label", "fold", *names)
+        .agg(F.count("*").cast("double").alias("weight"))
+        .select(F.array(*names).alias("features"), "label", "fold", "weight")
+    )

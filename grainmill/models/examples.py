@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainmill.layout import Layout
@@ -14,19 +14,26 @@ from grainmill.sources.scratch import cached
 NO_FOLD = -1
 
 # Learners pass over the rows hundreds of times, so tasks should be neither tiny nor too big to cache.
-MIN_ROWS_PER_TASK = 2_500
+MIN_ROWS_PER_TASK = 30_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """The number of tasks over which so many training rows are spread."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_ROWS_PER_TASK))
+    return max(2, worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+
+
 @dataclass(frozen=True)
 class Examples:
     """Cached `rows` of standardized `features` (an array), a `label` of 0 or 1, and a `fold`.
 
-    `sizes` counts the rows per fold and label.
+    They lie in `tasks` partitions, and `sizes` counts them per fold and label.
     """
 
     rows: DataFrame
     width: int
+    tasks: int
     sizes: dict[tuple[int, float], int]
 
     @property
@@ -57,8 +64,7 @@ def cached_examples(standardized: DataFrame, layout: Layout, classes: Sequence[s
         (F.col("fold") if "fold" in standardized.columns else F.lit(NO_FOLD)).alias("fold"),
     )
     sizes = {(fold, label): n for fold, label, n in examples.groupBy("fold", "label").count().collect()}
-    n, cores = sum(sizes.values()), standardized.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, math.ceil(n / MIN_ROWS_PER_TASK)), math.ceil(n / MAX_ROWS_PER_TASK))
+    tasks = task_count(standardized.sparkSession, sum(sizes.values()))
     with cached(examples.repartition(tasks, "identity").sortWithinPartitions("identity").drop("identity")) as rows:
         rows.count()
-        yield Examples(rows, len(layout.features), sizes)
+        yield Examples(rows, len(layout.features), tasks, sizes)

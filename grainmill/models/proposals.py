@@ -8,13 +8,15 @@ a hundred counts, and everything is an ordinary aggregation.
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainmill.functions.numeric import seeded_uniform
-from grainmill.models.space import MODEL_SEED, SEARCH_SPACE, Choice, Interval
+from grainmill.functions.barrier import evaluate_once
+from grainmill.functions.numeric import parse_decimal, seeded_uniform
+from grainmill.models.space import MODEL_SEED, SEARCH_SPACE, Dimension
 from grainmill.operators.lookup import join_lookup, settle
 from grainmill.operators.trials import has_score
+from grainmill.sources.tables import local_table
 
 GOOD_SHARE = 0.25
 MAX_CELLS = 8
@@ -22,17 +24,31 @@ NEIGHBOUR_WEIGHT = 0.4
 # An option is drawn with a chance proportional to its share of good trials to this power.
 GREED = 4.0
 
-# A family competes with the others as the only cell of a dimension of its own.
-_FAMILY_ITSELF = ""
-_DIMENSIONS = [
-    (family, name, dimension) for family, params in SEARCH_SPACE.items() for name, dimension in params.items()
-]
-_OPTION = ["study_id", "model_family", "param", "cell"]
+# A family competes with the others as the only value of a parameter of its own.
+_ITSELF = "<family>"
+_PARAM = ["model_family", "param"]
+_OPTION = ["study_id", *_PARAM, "cell"]
 _PROPOSAL = ["study_id", "trial_no"]
 
 
-def _cells(dimension: Interval | Choice) -> int:
-    return min(MAX_CELLS, len(dimension.options)) if isinstance(dimension, Choice) else MAX_CELLS
+def _dimensions(spark: SparkSession) -> DataFrame:
+    """The search space as a table with one row per family and parameter."""
+    rows = []
+    for family, params in SEARCH_SPACE.items():
+        for name, d in ({_ITSELF: Dimension.one_of(family)} | params).items():
+            cells = min(MAX_CELLS, round(d.width)) if d.is_whole else MAX_CELLS
+            rows.append((family, name, cells, d.low, d.high, d.start, d.width, d.is_log, d.is_whole, d.names))
+    schema = """model_family string, param string, n_cells int, low double, high double, start double,
+        width double, is_log boolean, is_whole boolean, names array<string>"""
+    return F.broadcast(local_table(spark, rows, schema))
+
+
+def _text_at(place: Column) -> Column:
+    """`Dimension.at` for a row of `_dimensions`, as text."""
+    point = F.col("start") + place * F.col("width")
+    number = F.least(F.greatest(F.when(F.col("is_log"), F.exp(point)).otherwise(point), "low"), "high")
+    whole = F.when(F.col("is_whole"), F.rint(number).cast("int"))
+    return F.coalesce(F.get("names", whole), whole.cast("string"), F.format_string("%.6g", number))
 
 
 def _studies(trials: DataFrame) -> DataFrame:
@@ -43,42 +59,45 @@ def _studies(trials: DataFrame) -> DataFrame:
     return per_study.agg((F.max("trial_no") + 1).alias("next_trial"), good_from.alias("good_from"))
 
 
-def _evidence(trials: DataFrame, studies: DataFrame) -> DataFrame:
-    """How often each option was `tried` and was `good`. A trial also counts a little for adjacent cells."""
+def _settings(trials: DataFrame, studies: DataFrame) -> DataFrame:
+    """One row per scored trial and `param`, with its `text` and whether the trial `is_good`."""
+    itself = F.struct(F.lit(_ITSELF).alias("key"), F.col("model_family").alias("value"))
+    entries = F.coalesce(F.array_append(F.map_entries("params"), itself), F.array(itself)).alias("entries")
+    scored = trials.where(has_score()).select(*_PROPOSAL, "model_family", "cv_accuracy", entries).distinct()
+    is_good = (F.col("cv_accuracy") >= F.col("good_from")) & (F.col("cv_accuracy") > -math.inf)
+    return join_lookup(scored, studies, ["study_id"], ["trial_no"]).select(
+        "study_id", "model_family", is_good.alias("is_good"), F.inline("entries").alias("param", "text")
+    )
 
-    def cell_of(family: str, name: str, dimension: Interval | Choice) -> Column:
-        place = dimension.place_of_text(F.try_element_at("params", F.lit(name)))
-        # Shrinking the place a little keeps the top of the range inside the last cell.
-        cell = (place * (1 - 1e-12) * _cells(dimension)).cast("int")
-        return F.struct(F.lit(name).alias("param"), F.when(F.col("model_family") == family, cell).alias("cell"))
 
-    itself = F.struct(F.lit(_FAMILY_ITSELF).alias("param"), F.lit(0).alias("cell"))
-    cells = F.array(itself, *[cell_of(*dimension) for dimension in _DIMENSIONS]).alias("cells")
-    placed = trials.where(has_score()).select(*_PROPOSAL, "model_family", "cv_accuracy", cells).distinct()
-    is_good = (F.col("cv_accuracy") >= F.col("good_from")) & (F.col("cv_accuracy") > -math.inf)
+def _evidence(settings: DataFrame, dimensions: DataFrame) -> DataFrame:
+    """How often each option was `tried` and was `good`. A trial also counts a little for adjacent cells."""
+    number, parsed = F.col("number"), parse_decimal(F.col("text"))
+    numbered = evaluate_once(
+        settings.join(dimensions, _PARAM), "number", F.coalesce(F.array_position("names", F.col("text")) - 1, parsed)
+    )
+    place = (F.when(F.col("is_log"), F.log(number)).otherwise(number) - F.col("start")) / F.col("width")
     weight = F.when(F.col("shift") == 0, 1.0).otherwise(NEIGHBOUR_WEIGHT)
     return (
-        join_lookup(placed, studies, ["study_id"], ["trial_no"])
-        .select("study_id", "model_family", is_good.alias("is_good"), F.inline("cells"))
-        .dropna(subset=_OPTION)
-        .groupBy(*_OPTION)
-        .agg(F.count("*").alias("tried"), F.count_if("is_good").alias("good"))
+        numbered.where(number.between(F.col("low"), F.col("high")))
+        .withColumn("cell", F.least((place * F.col("n_cells")).cast("int"), F.col("n_cells") - 1))
         .withColumn("shift", F.explode(F.lit([-1, 0, 1])))
         .withColumn("cell", F.col("cell") + F.col("shift"))
-        .select(*_OPTION, *[(F.col(name) * weight).alias(name) for name in ("tried", "good")])
+        .groupBy(*_OPTION)
+        .agg(F.sum(weight).alias("tried"), F.sum(F.when(F.col("is_good"), weight)).alias("good"))
     )
 
 
-def _all_options(studies: DataFrame) -> DataFrame:
-    dimensions = [(family, _FAMILY_ITSELF, 1) for family in SEARCH_SPACE]
-    dimensions += [(family, name, _cells(dimension)) for family, name, dimension in _DIMENSIONS]
-    listed = F.stack(F.lit(len(dimensions)), *[F.lit(cell) for dimension in dimensions for cell in dimension])
-    per_dimension = studies.select("study_id", "next_trial", listed.alias("model_family", "param", "n_cells"))
-    return per_dimension.withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("n_cells") - 1)))
+def _options(studies: DataFrame, dimensions: DataFrame) -> DataFrame:
+    """Every cell of every parameter, for each study."""
+    listed = dimensions.select(*_PARAM, "n_cells").collect()
+    params = F.stack(F.lit(len(listed)), *[F.lit(cell) for row in listed for cell in row]).alias(*_PARAM, "n_cells")
+    per_param = studies.select("study_id", "next_trial", params)
+    return per_param.withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("n_cells") - 1)))
 
 
 def _draw_places(options: DataFrame, per_study: int, seed: int) -> DataFrame:
-    """For every proposal and dimension, a random `place` in a cell drawn by the Gumbel-max trick."""
+    """For every proposal and parameter, a random `place` in a cell drawn by the Gumbel-max trick."""
     # One imagined trial of average luck keeps options that were never tried in the draw.
     promise = (F.coalesce("good", F.lit(0)) + GOOD_SHARE) / (F.coalesce("tried", F.lit(0)) + 1)
     noise = -F.log(-F.log(seeded_uniform(seed, "trial_no", *_OPTION)))
@@ -86,7 +105,7 @@ def _draw_places(options: DataFrame, per_study: int, seed: int) -> DataFrame:
     return (
         options.withColumn("trial_no", F.explode(F.sequence("next_trial", F.col("next_trial") + (per_study - 1))))
         .withColumn("merit", GREED * F.log(promise) + noise)
-        .groupBy(*_PROPOSAL, "model_family", "param")
+        .groupBy(*_PROPOSAL, *_PARAM)
         .agg(
             F.max("merit").alias("merit"),
             F.max_by(place, "merit").alias("place"),
@@ -102,16 +121,13 @@ def propose_trials(trials: DataFrame, per_study: int = 1, seed: int = MODEL_SEED
     their region, unfinished trials are ignored, and a study without scores gets a uniform draw. The
     same trials and seed give the same proposals.
     """
-    studies = settle(_studies(trials))
-    options = _all_options(studies).join(_evidence(trials, studies), _OPTION, "left")
-    values = [
-        F.when((F.col("model_family") == family) & (F.col("param") == name), dimension.text_at(F.col("place")))
-        for family, name, dimension in _DIMENSIONS
-    ]
-    is_family = F.col("param") == _FAMILY_ITSELF
-    params = F.sort_array(F.collect_list(F.when(~is_family, F.struct("param", F.coalesce(*values)))))
+    studies, dimensions = settle(_studies(trials)), _dimensions(trials.sparkSession)
+    options = _options(studies, dimensions).join(_evidence(_settings(trials, studies), dimensions), _OPTION, "left")
+    is_family = F.col("param") == _ITSELF
+    params = F.sort_array(F.collect_list(F.when(~is_family, F.struct("param", _text_at(F.col("place"))))))
     return (
         _draw_places(options, per_study, seed)
+        .join(dimensions, _PARAM)
         .groupBy(*_PROPOSAL, "model_family")
         .agg(
             F.map_from_entries(params).alias("params"),

@@ -39,6 +39,8 @@ CHEAPEST = (
     Candidate(LOGISTIC, {"C": 1.0}),
 )
 
+REGULARIZATION_GRID = tuple(Candidate(LOGISTIC, {"C": 10 ** (step / 2 - 1)}) for step in range(5))
+
 # Tree levels that cost about as much as one logistic fit. A forest grows its trees side by side,
 # whereas boosting needs a pass over the data for every single level.
 LEVELS_PER_COST_UNIT = {FOREST: 120, BOOSTING: 15}

@@ -1,17 +1,9 @@
-"""The model families and the parameter ranges that a search may try.
-
-Searches move in the unit interval of each parameter; the classes here map it to real values.
-"""
+"""The model families and the parameter ranges that a search may try."""
 
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from grainmill.functions.numeric import parse_decimal
-
 FOREST, BOOSTING, LOGISTIC = "rf", "gbm", "lr"
 MODEL_SEED = 42
 
@@ -31,92 +23,70 @@ class Candidate:
 
 
 @dataclass(frozen=True)
-class Interval:
-    """Real numbers from `low` to `high`, spread evenly on a linear or logarithmic scale."""
+class Dimension:
+    """The values of one parameter, from `low` to `high`. Searches address them by a *place* from 0 to 1.
+
+    Places are spread evenly on a linear or logarithmic axis. Whole numbers get equal shares of it,
+    and may stand for `names`.
+    """
 
     low: float
     high: float
-    log: bool = False
-
-    def at(self, unit: float) -> float:
-        """The value at a place from 0 to 1, to six significant digits."""
-        return float(f"{self._scale(unit):.6g}")
-
-    def text_at(self, unit: Column) -> Column:
-        """`at` for a column, as text."""
-        return F.format_string("%.6g", self._scale(unit))
+    is_log: bool = False
+    is_whole: bool = False
+    names: tuple[str, ...] | None = None
+
+    @classmethod
+    def one_of(cls, *names: str) -> "Dimension":
+        """A choice between named options."""
+        return cls(0, len(names) - 1, is_whole=True, names=names)
+
+    @property
+    def start(self) -> float:
+        """Where place 0 lies on the axis."""
+        return self._on_axis(self.low - self.is_whole / 2)
+
+    @property
+    def width(self) -> float:
+        """The distance on the axis from place 0 to place 1."""
+        return self._on_axis(self.high + self.is_whole / 2) - self.start
+
+    def at(self, place: float) -> Value:
+        """The value at a place. Real numbers have six significant digits."""
+        point = self.start + place * self.width
+        number = min(max(math.exp(point) if self.is_log else point, self.low), self.high)
+        if self.names:
+            return self.names[round(number)]
+        return round(number) if self.is_whole else float(f"{number:.6g}")
 
-    def parse(self, text: str) -> float:
-        """The value that a stored text stands for."""
-        return float(text)
-
-    def place_of(self, value: float) -> float:
+    def place_of(self, value: Value) -> float:
         """The inverse of `at`."""
-        if self.log:
-            return math.log(value / self.low, self.high / self.low)
-        return (value - self.low) / (self.high - self.low)
-
-    def place_of_text(self, text: Column) -> Column:
-        """`place_of` for a column of stored texts; null for those outside the interval."""
-        value = parse_decimal(text)
-        linear = (value - self.low) / (self.high - self.low)
-        place = F.log(self.high / self.low, value / self.low) if self.log else linear
-        return F.when(value.between(self.low, self.high), place)
-
-    def _scale(self, unit: float | Column) -> float | Column:
-        if self.log:
-            return self.low * (self.high / self.low) ** unit
-        return self.low + (self.high - self.low) * unit
-
-
-@dataclass(frozen=True)
-class Choice:
-    """One of a sequence of values, such as a range of integers, each with an equal share."""
-
-    options: range | tuple[Value, ...]
-
-    def at(self, unit: float) -> Value:
-        """The option at a place from 0 to 1."""
-        return self.options[min(int(unit * len(self.options)), len(self.options) - 1)]
-
-    def text_at(self, unit: Column) -> Column:
-        """`at` for a column, as text."""
-        return self._texts()[F.least((unit * len(self.options)).cast("int"), F.lit(len(self.options) - 1))]
+        return (self._on_axis(self.names.index(value) if self.names else value) - self.start) / self.width
 
     def parse(self, text: str) -> Value:
-        """The option that a stored text stands for."""
-        return type(self.options[0])(text)
-
-    def place_of(self, value: Value) -> float:
-        """The middle of the option's share."""
-        return (self.options.index(value) + 0.5) / len(self.options)
-
-    def place_of_text(self, text: Column) -> Column:
-        """`place_of` for a column of stored texts; null for those that are no option."""
-        return (F.nullif(F.array_position(self._texts(), text), F.lit(0)) - 0.5) / len(self.options)
-
-    def _texts(self) -> Column:
-        return F.split(F.lit(",".join(map(str, self.options))), ",")
-
+        """The value that a stored text stands for."""
+        if self.names:
+            return text
+        return int(text) if self.is_whole else float(text)
 
-def _integers(low: int, high: int) -> Choice:
-    return Choice(range(low, high + 1))
+    def _on_axis(self, number: float) -> float:
+        return math.log(number) if self.is_log else number
 
 
 # The parameters of each family and their ranges, both ends included.
-SEARCH_SPACE: dict[str, dict[str, Interval | Choice]] = {
+SEARCH_SPACE = {
     FOREST: {
-        "n_estimators": _integers(200, 500),
-        "max_depth": _integers(6, 30),
-        "min_samples_split": _integers(2, 8),
-        "min_samples_leaf": _integers(1, 4),
-        "max_features": Choice(("sqrt", "log2")),
+        "n_estimators": Dimension(200, 500, is_whole=True),
+        "max_depth": Dimension(6, 30, is_whole=True),
+        "min_samples_split": Dimension(2, 8, is_whole=True),
+        "min_samples_leaf": Dimension(1, 4, is_whole=True),
+        "max_features": Dimension.one_of("sqrt", "log2"),
     },
     BOOSTING: {
-        "n_estimators": _integers(100, 500),
-        "learning_rate": Interval(0.02, 0.3, log=True),
-        "max_depth": _integers(3, 8),
-        "subsample": Interval(0.6, 1.0),
+        "n_estimators": Dimension(100, 500, is_whole=True),
+        "learning_rate": Dimension(0.02, 0.3, is_log=True),
+        "max_depth": Dimension(3, 8, is_whole=True),
+        "subsample": Dimension(0.6, 1.0),
     },
-    LOGISTIC: {"C": Interval(0.1, 10.0, log=True)},
+    LOGISTIC: {"C": Dimension(0.1, 10.0, is_log=True)},
 }

@@ -1,15 +1,16 @@
 """The logistic models that the service has stored as rows of the `model_bundles` table."""
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from grainmill.errors import MissingInputError
+from grainmill.functions.barrier import evaluate_once
 from grainmill.functions.linear import log_odds, pick_class, sigmoid
 from grainmill.layout import Layout
 from grainmill.models.logistic import LogisticModel
@@ -53,12 +54,17 @@ class StoredModel:
         )
 
 
-def newest_model(bundles: DataFrame) -> StoredModel:
-    """The bundle with the greatest id."""
+def newest_bundle(bundles: DataFrame) -> Row:
+    """The row of the bundle with the greatest id."""
     row = bundles.orderBy(F.desc("bundle_id")).first()
     if row is None:
         raise MissingInputError("no model bundle is stored")
-    return StoredModel.from_row(row)
+    return row
+
+
+def newest_model(bundles: DataFrame) -> StoredModel:
+    """The model of the newest bundle."""
+    return StoredModel.from_row(newest_bundle(bundles))
 
 
 def production_model(events: DataFrame, bundles: DataFrame, model_name: str) -> StoredModel | None:
@@ -68,25 +74,33 @@ def production_model(events: DataFrame, bundles: DataFrame, model_name: str) ->
     return row and StoredModel.from_row(row)
 
 
+def _score_with_all(labelled: DataFrame, layout: Layout, bundles: Sequence[Row]) -> DataFrame:
+    """One row per labelled row and bundle, with `actual`, `predicted`, `score` and the `positive` class."""
+    width = len(layout.features)
+    numbers = [f"{name}_{i}" for name in ("mean", "scale", "weight") for i in range(width)]
+    names = ["bundle_id", "negative", "positive", "intercept", *numbers]
+    cells = [(b.bundle_id, *b.classes, b.intercept, *b.means, *b.scales, *b.weights) for b in bundles]
+    fields = ", ".join(f"{name} double" for name in ("intercept", *numbers))
+    listed = F.from_json(
+        F.lit(json.dumps([dict(zip(names, row, strict=True)) for row in cells])),
+        f"array<struct<bundle_id bigint, negative string, positive string, {fields}>>",
+    )
+    values = [(F.col(name) - F.col(f"mean_{i}")) / F.col(f"scale_{i}") for i, name in enumerate(layout.features)]
+    score = log_odds(values, [F.col(f"weight_{i}") for i in range(width)], F.col("intercept"))
+    pairs = labelled.select(*layout.features, F.col(layout.label).alias("actual"), F.inline(listed))
+    predicted = pick_class(_is_positive(F.col("score")), [F.col("negative"), F.col("positive")])
+    return evaluate_once(pairs, "score", score).withColumn("predicted", predicted)
+
+
 def rank_models(labelled: DataFrame, layout: Layout, bundles: DataFrame, gate: float = ACCURACY_GATE) -> DataFrame:
     """The test metrics of every stored model on the same clean rows, best first by `position`.
 
     Up to `MODELS_PER_PASS` models are scored in one pass over the rows.
     """
-    models = bundles.select("bundle_id", "classes", "means", "scales", "weights", "intercept")
-    values = [(F.col(name) - F.col("means")[i]) / F.col("scales")[i] for i, name in enumerate(layout.features)]
-    score = log_odds(values, [F.col("weights")[i] for i in range(len(values))], F.col("intercept"))
-
-    def report(rows: tuple[Row, ...]) -> DataFrame:
-        listed = F.from_json(F.lit(json.dumps([row.asDict() for row in rows])), ArrayType(models.schema))
-        predictions = (
-            labelled.select(*layout.features, F.col(layout.label).alias("actual"), F.inline(listed))
-            .withColumn("score", score)
-            .withColumn("predicted", pick_class(_is_positive(F.col("score")), F.col("classes")))
-        )
-        return settle(quality_report(predictions, ["bundle_id"], F.col("classes")[1], "score"))
-
-    reports = [report(rows) for rows in batched(models.toLocalIterator(), MODELS_PER_PASS)]
+    reports = [
+        settle(quality_report(_score_with_all(labelled, layout, some), ["bundle_id"], F.col("positive"), "score"))
+        for some in batched(bundles.toLocalIterator(), MODELS_PER_PASS)
+    ]
     if not reports:
         raise MissingInputError("no model bundle is stored")
     ranked = number_lookup(reduce(DataFrame.union, reports), [F.desc("accuracy"), F.desc("bundle_id")], "place")

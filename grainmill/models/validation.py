@@ -27,7 +27,7 @@ def fit(examples: Examples, candidate: Candidate) -> Classifier:
     """Fit a candidate on all the examples."""
     if candidate.family == LOGISTIC:
         return logistic.fit_logistic(examples, [logistic.Problem(candidate.params["C"])])[0]
-    return trees.fit_trees(examples, candidate)
+    return trees.TreeTrainer.of(examples).fit(candidate)
 
 
 @dataclass(frozen=True)
@@ -71,13 +71,14 @@ def cross_validate(examples: Examples, candidates: Sequence[Candidate], folds: i
     usable = [fold for fold in range(folds) if examples.has_both_classes_without(fold)]
     fits = [(i, fold) for i in range(len(candidates)) for fold in usable]
     linear = [(i, fold) for i, fold in fits if candidates[i].family == LOGISTIC]
+    trainer = trees.TreeTrainer.of(examples) if len(linear) < len(fits) else None
 
     def linear_hits() -> _Hits:
         problems = [logistic.Problem(candidates[i].params["C"], fold) for i, fold in linear]
         return dict(zip(linear, logistic.held_out_hits(examples, problems), strict=True))
 
     def tree_hits(i: int, fold: int) -> _Hits:
-        return {(i, fold): trees.held_out_hits(examples, candidates[i], fold)}
+        return {(i, fold): trainer.held_out_hits(candidates[i], fold)}
 
     actions = [linear_hits] if linear else []
     actions += [partial(tree_hits, i, fold) for i, fold in fits if candidates[i].family != LOGISTIC]

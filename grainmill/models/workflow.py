@@ -13,7 +13,7 @@ from grainmill.models import search
 from grainmill.models.bundle import Bundle
 from grainmill.models.dataset import Dataset
 from grainmill.models.examples import cached_examples
-from grainmill.models.space import FOREST, Candidate
+from grainmill.models.space import FOREST, MODEL_SEED, Candidate
 from grainmill.models.validation import Classifier, Validation, best_of, fit
 from grainmill.operators import evaluation, trials
 from grainmill.operators.labels import binary_classes
@@ -27,7 +27,6 @@ from grainmill.sources.tracking import Run
 log = logging.getLogger(__name__)
 
 BASELINE = Candidate(FOREST, {"n_estimators": 300, "max_depth": 12})
-MODEL_ARTIFACT = "model"
 
 
 @dataclass(frozen=True)
@@ -83,7 +82,7 @@ def _store_and_test(run: Run, bundle: Bundle, data: Dataset, rows: DataFrame) ->
         spark,
         [
             lambda: write_table(scored, run.artifact_path("predictions")),
-            lambda: bundle.save(spark, run.artifact_path(MODEL_ARTIFACT)),
+            lambda: bundle.save(spark, run.tracker.model_path(run.run_id)),
         ],
     )
     classes = local_table(spark, enumerate(bundle.classes), "label_code int, label string")
@@ -117,7 +116,7 @@ def run_baseline(data: Dataset, run: Run, registry: DataFrame | None = None, for
     The version continues the history in `registry`, of which the run's tracker takes a copy.
     """
     bundle = train(data, forest)
-    run.log_params({**forest.params, **bundle.classifier.settings()})
+    run.log_params({**forest.params, "seed": MODEL_SEED, **bundle.classifier.settings()})
     run.set_tags({"stage": STAGING})
     predictions, reports = _store_and_test(run, bundle, data, data.rows)
 

@@ -4,7 +4,6 @@ An alert is *pending* from the first tick of an unbroken run of breaches and *fi
 has lasted the rule's hold. At any other tick with a value it is *inactive*.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
@@ -15,6 +14,7 @@ from grainmill.functions.clock import Schedule, epoch_micros
 from grainmill.operators import series
 from grainmill.operators.calls import TARGET
 from grainmill.operators.pages import UP_METRIC
+from grainmill.operators.rates import Signal, observe
 from grainmill.operators.ticks import along_ticks, repeat_until_next, trailing_window, unbroken_runs, with_run_start
 from grainmill.rules import Rule, RuleSet
 
@@ -41,38 +41,19 @@ def state_of_runs(runs: DataFrame, hold_s: Column | int, schedule: Schedule) ->
     )
 
 
-def _signal(samples: DataFrame, rules: Sequence[Rule], schedule: Schedule) -> DataFrame:
-    """`observed` per metric, target and tick, for rules that can share one computation."""
-    metrics, first = sorted({rule.metric for rule in rules}), rules[0]
-    if first.signal == "rate":
-        return series.counter_rates(samples, metrics, schedule).withColumnRenamed("rate", "observed")
-    if first.signal == "latest":
-        return series.latest_in_window(samples, metrics, schedule).withColumnRenamed("sample_value", "observed")
-    quantiles = series.histogram_quantile(samples, first.metric, first.level, schedule)
-    return quantiles.where(F.col("quantile").isNotNull()).withColumns(
-        {"instance": F.lit(""), "metric": F.lit(first.metric), "observed": F.col("quantile")}
-    )
-
-
 def _observations(samples: DataFrame, rule_set: RuleSet) -> DataFrame:
-    """Every rule's `observed` value at each tick where it has one, and whether it `is_breached`."""
-    sharing = defaultdict(list)
-    for rule in rule_set.rules:
-        sharing[(rule.metric, rule.level) if rule.signal == "quantile" else rule.signal].append(rule)
-
-    def judge(rules: Sequence[Rule]) -> DataFrame:
-        verdicts = [
-            F.struct(
-                F.lit(rule.alert).alias("alert"),
-                F.when(F.col("metric") == rule.metric, rule.is_breached(F.col("observed"))).alias("is_breached"),
-            )
-            for rule in rules
-        ]
-        signal = _signal(samples, rules, rule_set.schedule)
-        judged = signal.select(*TARGET, "tick_no", "observed", F.inline(F.array(*verdicts)))
-        return judged.where(F.col("is_breached").isNotNull())
-
-    return reduce(DataFrame.unionByName, map(judge, sharing.values()))
+    """Every rule's `observed` value at each tick where it has one."""
+    schedule = rule_set.schedule
+    parts = [
+        series.latest_in_window(samples, [rule.metric], schedule).select(
+            F.lit(rule.alert), *TARGET, "tick_no", "sample_value"
+        )
+        for rule in rule_set.rules
+        if rule.signal == "latest"
+    ]
+    if signals := [Signal(rule.alert, rule.metric, rule.level) for rule in rule_set.rules if rule.signal != "latest"]:
+        parts.append(observe(samples, signals, schedule))
+    return reduce(DataFrame.union, parts).toDF(*ALERT, "tick_no", "observed")
 
 
 def evaluate(samples: DataFrame, rule_set: RuleSet) -> DataFrame:
@@ -80,7 +61,7 @@ def evaluate(samples: DataFrame, rule_set: RuleSet) -> DataFrame:
 
     Alerts on a whole job have an empty `instance`.
     """
-    observations = _observations(samples, rule_set)
+    observations = _observations(samples, rule_set).withColumn("is_breached", rule_set.is_breached(F.col("observed")))
     states = with_state(observations, ALERT, F.col("is_breached"), rule_set.attribute("hold_s"), rule_set.schedule)
     return states.select(
         *ALERT, "tick_no", "tick", rule_set.attribute("severity"), "observed", "state", "active_since"

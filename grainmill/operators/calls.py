@@ -11,16 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainmill.functions.clock import EVALUATION, SCRAPE_INTERVAL_S, Schedule, epoch_hour, hour_start
-from grainmill.functions.numeric import is_finite
-from grainmill.operators.quantiles import bucket_quantile, sliding_quantile
+from grainmill.functions.numeric import add_up, is_finite
+from grainmill.operators.quantiles import bucket_quantile, holds_quantile, search_quantiles
 from grainmill.operators.requests import HTTP_OK
-from grainmill.operators.ticks import along_ticks, dense_window_sums, repeat_until_next, window_sums
+from grainmill.operators.ticks import along_ticks, dense_window_sums, into_windows, repeat_until_next
+from grainmill.sources.scratch import materialize
 
 TARGET = ["job", "instance"]
 TRAFFIC = ["calls", "errors", "predictions"]
 
 # Upper bounds of the latency histogram's buckets, in seconds.
 LATENCY_BOUNDS = (0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.5, 5.0, 7.5, 10.0, math.inf)
+BOUND_LABELS = [*map(str, LATENCY_BOUNDS[:-1]), "+Inf"]
 BUCKET_COLUMNS = [f"bucket_{i}" for i in range(len(LATENCY_BOUNDS))]
 
 
@@ -149,17 +151,54 @@ def latency_histogram(calls: DataFrame, period_s: int = EVALUATION.window_s) ->
     )
 
 
-def latency_quantile(calls: DataFrame, level: float, schedule: Schedule = EVALUATION) -> DataFrame:
-    """Each job's `exact` latency quantile per window, beside the estimate `from_buckets`."""
-    measured = latencies(calls, schedule)
-    exact = sliding_quantile(measured.withColumnRenamed("latency_s", "value"), ["job"], level, schedule)
-    histograms = window_sums(
-        measured.groupBy("job", "tick_no").agg(*bucket_counts()), ["job"], BUCKET_COLUMNS, schedule
+def _bucket_cells(histograms: DataFrame) -> DataFrame:
+    """Each window's buckets as the cells of a quantile search."""
+    bucket, bounds = F.col("bucket"), F.lit([0.0, *LATENCY_BOUNDS])
+    counts = F.array(F.lit(0).cast("long"), *BUCKET_COLUMNS)
+    return (
+        histograms.withColumn("counts", counts)
+        .withColumn("bucket", F.explode(F.lit(list(range(len(LATENCY_BOUNDS))))))
+        .select(
+            "job",
+            "tick_no",
+            bucket,
+            F.col(BUCKET_COLUMNS[-1]).alias("n"),
+            F.col("counts")[bucket].alias("before"),
+            (F.col("counts")[bucket + 1] - F.col("counts")[bucket]).alias("size"),
+            bounds[bucket].alias("low"),
+            F.least(bounds[bucket + 1], "slowest").alias("high"),
+        )
     )
-    window = ["job", "tick_no"]
+
+
+def latency_quantile(calls: DataFrame, level: float, schedule: Schedule = EVALUATION) -> DataFrame:
+    """Each job's `exact` latency quantile per window, beside the estimate `from_buckets`.
+
+    A window's histogram also says which bucket holds the exact quantile, so only the latencies of
+    that bucket are looked at again.
+    """
+    window, value = ["job", "tick_no"], F.col("latency_s")
+    measured = materialize(latencies(calls, schedule))
+    panes = measured.groupBy(*window).agg(*bucket_counts(), F.max(value).alias("slowest"))
+    totals = [*[F.sum(name).alias(name) for name in BUCKET_COLUMNS], F.max("slowest").alias("slowest")]
+    histograms = materialize(into_windows(panes, schedule).groupBy(*window).agg(*totals))
+
+    bucket = add_up((value > bound).cast("int") for bound in LATENCY_BOUNDS)
+    values = measured.select("job", F.col("tick_no").alias("pane"), bucket.alias("bucket"), value.alias("value"))
+
+    def members_of(cells: DataFrame) -> DataFrame:
+        own_panes = F.explode(F.sequence(F.col("tick_no") - (schedule.panes - 1), "tick_no"))
+        return values.join(cells.withColumn("pane", own_panes), ["job", "pane", "bucket"])
+
+    cells = _bucket_cells(histograms).where(holds_quantile([level]))
+    exact = search_quantiles(cells, members_of, window, [level], cell_columns=["bucket"])
     estimates = bucket_quantile(histograms.select(*window, _buckets_as_rows("amount")), window, level)
-    return exact.join(estimates.withColumnRenamed("quantile", "from_buckets"), window).select(
-        "job", schedule.time_of().alias("tick"), "n", F.col("quantile").alias("exact"), "from_buckets"
+    return exact.join(estimates, window).select(
+        "job",
+        schedule.time_of().alias("tick"),
+        "n",
+        F.col("quantiles")[0].alias("exact"),
+        F.col("quantile").alias("from_buckets"),
     )
 
 

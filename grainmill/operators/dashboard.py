@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from grainmill.functions.clock import EVALUATION, Schedule
 from grainmill.operators import exporter, series
 from grainmill.operators.calls import TARGET
+from grainmill.operators.rates import Signal, observe
 
 # Panels that show the latest sample of a metric as it stands.
 LATEST_VALUE_PANELS = {
@@ -13,6 +14,10 @@ LATEST_VALUE_PANELS = {
     exporter.FIRST_CLASS_METRIC: "probability_arvena",
     exporter.SECOND_CLASS_METRIC: "probability_toskal",
 }
+TIME_SERIES_PANELS = (
+    Signal("error_rate", exporter.ERRORS_METRIC),
+    Signal("latency_p95", exporter.LATENCY_BUCKET_METRIC, level=0.95),
+)
 
 
 def panels(samples: DataFrame, schedule: Schedule = EVALUATION) -> DataFrame:
@@ -22,12 +27,5 @@ def panels(samples: DataFrame, schedule: Schedule = EVALUATION) -> DataFrame:
     latest = series.latest_readings(series.finite_samples(samples, metrics), series.COUNTER).select(
         panel_of[F.col("metric")], *TARGET, "ts", "sample_value"
     )
-    error_rate = series.counter_rates(samples, [exporter.ERRORS_METRIC], schedule).select(
-        F.lit("error_rate"), *TARGET, schedule.time_of(), "rate"
-    )
-    latency = (
-        series.histogram_quantile(samples, exporter.LATENCY_BUCKET_METRIC, 0.95, schedule)
-        .where(F.col("quantile").isNotNull())
-        .select(F.lit("latency_p95"), "job", F.lit(""), schedule.time_of(), "quantile")
-    )
-    return latest.union(error_rate).union(latency).toDF("panel", *TARGET, "ts", "panel_value")
+    over_time = observe(samples, TIME_SERIES_PANELS, schedule).select("signal", *TARGET, schedule.time_of(), "observed")
+    return latest.union(over_time).toDF("panel", *TARGET, "ts", "panel_value")

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainmill.functions.barrier import evaluate_once
-from grainmill.functions.numeric import add_up, floor_div, parse_decimal
+from grainmill.functions.numeric import parse_decimal
 
-LINES_PER_BLOCK = 65_536
+# A block holds the 65,536 line numbers that differ only in these many bits.
+BLOCK_BITS = 16
 MISSING_CELLS = ("", "NA", "NaN")
 MISSING_LABEL = "NA"
 
@@ -27,12 +28,11 @@ def _is_features() -> Column:
 def _content_lines(lines: DataFrame) -> DataFrame:
     """The trimmed, non-empty lines of feature and target files, each once."""
     return (
-        lines.dropna(subset=["delivery_id", "line_no"])
-        .where(F.col("file_kind").isin("features", "targets"))
+        lines.where(F.col("file_kind").isin("features", "targets") & F.col("line_no").isNotNull())
         .select(*_FILE, "line_no", F.btrim("line_text", F.lit(" \r")).alias("line_text"))
         .where(F.col("line_text") != "")
         .distinct()
-        .withColumn("block", floor_div(F.col("line_no"), LINES_PER_BLOCK))
+        .withColumn("block", F.shiftright("line_no", BLOCK_BITS))
     )
 
 
@@ -64,12 +64,12 @@ def _block_contexts(content: DataFrame, features: Sequence[str]) -> DataFrame:
 def _with_cells(content: DataFrame, contexts: DataFrame) -> DataFrame:
     """Split feature lines into `cells`, and mark those of the wrong width as `is_ragged`."""
     cells = F.when(_is_features(), F.split("line_text", ","))
-    rows = evaluate_once(content.join(contexts, _BLOCK), "cells", cells)
+    rows = evaluate_once(content.join(contexts.hint("shuffle_hash"), _BLOCK), "cells", cells)
     return rows.withColumn("is_ragged", _is_features() & (F.size("cells") != F.col("width")))
 
 
-def _feature_cell(position: int) -> Column:
-    return F.when(~F.col("is_ragged"), F.trim(F.get("cells", F.col("places")[position] - 1)))
+def _cell_at(place: Column) -> Column:
+    return F.when(~F.col("is_ragged"), F.trim(F.get("cells", place - 1)))
 
 
 def assemble(lines: DataFrame, features: Sequence[str], label: str) -> DataFrame:
@@ -82,7 +82,7 @@ def assemble(lines: DataFrame, features: Sequence[str], label: str) -> DataFrame
         .select(
             "delivery_id",
             (F.col("lines_before") + F.col("place") - 1).alias("row_no"),
-            *[_feature_cell(i).alias(name) for i, name in enumerate(features)],
+            *[_cell_at(F.col("places")[i]).alias(name) for i, name in enumerate(features)],
             F.when(~_is_features() & (F.col("line_text") != MISSING_LABEL), F.col("line_text")).alias(label),
         )
         .withColumns({name: parse_decimal(F.col(name)) for name in features})
@@ -94,20 +94,22 @@ def inspect_lines(lines: DataFrame, features: Sequence[str]) -> DataFrame:
     """The findings for every content line. Only faulty lines keep their `line_text`."""
     content = _content_lines(lines)
     is_data = F.col("line_no") > F.col("header_line_no")
-    cells = [F.when(is_data, _feature_cell(i)) for i in range(len(features))]
-
-    def count(conditions: list[Column]) -> Column:
-        return add_up(F.when(condition, 1).otherwise(0) for condition in conditions)
-
-    findings = _with_cells(content, _block_contexts(content, features)).select(
-        *_FILE,
-        "line_no",
-        "line_text",
-        is_data.alias("is_data"),
-        "is_ragged",
-        count([F.col("places")[i] == 0 for i in range(len(features))]).alias("missing_columns"),
-        count([cell.isin(*MISSING_CELLS) for cell in cells]).alias("missing_cells"),
-        count([~cell.isin(*MISSING_CELLS) & parse_decimal(cell).isNull() for cell in cells]).alias("bad_cells"),
+    checked = F.transform("places", lambda place: F.when(is_data, _cell_at(place)))
+    missing = F.filter("checked", lambda cell: cell.isin(*MISSING_CELLS))
+    bad = F.filter("checked", lambda cell: ~cell.isin(*MISSING_CELLS) & parse_decimal(cell).isNull())
+    findings = (
+        _with_cells(content, _block_contexts(content, features))
+        .withColumn("checked", checked)
+        .select(
+            *_FILE,
+            "line_no",
+            "line_text",
+            is_data.alias("is_data"),
+            "is_ragged",
+            (len(features) - F.size(F.array_remove("places", 0))).alias("missing_columns"),
+            F.size(missing).alias("missing_cells"),
+            F.size(bad).alias("bad_cells"),
+        )
     )
     is_faulty = F.col("is_ragged") | (F.col("bad_cells") > 0)
     return findings.withColumn("line_text", F.when(is_faulty, F.col("line_text")))

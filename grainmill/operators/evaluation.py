@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grainmill.functions.numeric import is_finite, ratio_or_zero
+from grainmill.functions.numeric import finite_or_null, is_finite, ratio_or_zero
 from grainmill.operators.labels import label_list
 from grainmill.operators.lookup import join_lookup, settle
 from grainmill.operators.ordered import BLOCK, in_blocks, in_stored_blocks, summed, with_preceding
@@ -27,31 +27,6 @@ def _labelled(predictions: DataFrame) -> DataFrame:
     return predictions.where(F.col("actual").isNotNull() & F.col("predicted").isNotNull())
 
 
-def binary_metrics(predictions: DataFrame, keys: Sequence[str], positive: Column | str) -> DataFrame:
-    """The four outcome counts with accuracy, precision, recall and F1, which are 0 where undefined.
-
-    `positive` is the positive label, or a column that holds it. Every other label is negative.
-    """
-    is_positive, said_positive = F.col("actual") == positive, F.col("predicted") == positive
-    tp, fp = F.count_if(is_positive & said_positive), F.count_if(~is_positive & said_positive)
-    fn, tn = F.count_if(is_positive & ~said_positive), F.count_if(~is_positive & ~said_positive)
-    return (
-        _labelled(predictions)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n"),
-            tp.alias("tp"),
-            fp.alias("fp"),
-            fn.alias("fn"),
-            tn.alias("tn"),
-            ratio_or_zero(F.count_if(F.col("actual") == F.col("predicted")), F.count("*")).alias("accuracy"),
-            ratio_or_zero(tp, tp + fp).alias("precision"),
-            ratio_or_zero(tp, tp + fn).alias("recall"),
-            ratio_or_zero(2 * tp, 2 * tp + fp + fn).alias("f1"),
-        )
-    )
-
-
 def _scored(predictions: DataFrame, keys: Sequence[str], positive: Column | str, score: str) -> DataFrame:
     usable = predictions.where(F.col("actual").isNotNull() & is_finite(score))
     return usable.select(*keys, F.col(score).alias("score"), (F.col("actual") == positive).alias("is_positive"))
@@ -72,20 +47,25 @@ def _share_of_pairs(pairs: Column) -> Column:
     return F.coalesce(F.try_divide(F.sum(pairs), all_pairs), F.lit(math.nan))
 
 
-def _exact_auc(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _per_score(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return scored.groupBy(*keys, "score").agg(*_class_counts())
+
+
+def _exact_auc(per_score: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each run's `distinct_scores` and `roc_auc`, and the totals of all the counts in `per_score`."""
     positives, negatives, below = F.col("positives"), F.col("negatives"), F.col("below")
-    class_sizes = [F.sum(positives).alias("positives"), F.sum(negatives).alias("negatives")]
+    totals = [F.sum(name).alias(name) for name in per_score.drop(*keys, "score").columns]
     blocks = (
-        in_blocks(scored.groupBy(*keys, "score").agg(*_class_counts()), [*keys, "score"])
+        in_blocks(per_score, [*keys, "score"])
         .withColumn("below", _negatives_below([*keys, BLOCK], "score"))
         .groupBy(*keys, BLOCK)
-        .agg(*class_sizes, F.count("*").alias("scores"), F.sum(positives * (below + negatives / 2)).alias("wins"))
+        .agg(*totals, F.count("*").alias("scores"), F.sum(positives * (below + negatives / 2)).alias("wins"))
     )
     return (
         blocks.withColumn("below", _negatives_below(keys, BLOCK))
         .groupBy(*keys)
         .agg(
-            *class_sizes,
+            *totals,
             F.sum("scores").alias("distinct_scores"),
             _share_of_pairs(F.col("wins") + positives * below).alias("roc_auc"),
         )
@@ -100,7 +80,7 @@ def roc_auc(
     It is NaN without both kinds. Pairs within a range of scores are counted by the task that sorts
     that range, and pairs across ranges follow from the ranges' class totals.
     """
-    return _exact_auc(_scored(predictions, keys, positive, score), keys)
+    return _exact_auc(_per_score(_scored(predictions, keys, positive, score), keys), keys)
 
 
 def approximate_roc_auc(
@@ -131,12 +111,13 @@ def approximate_roc_auc(
     accepted = estimates.where(~too_rough).drop("error_bound")
     if crowded.isEmpty():
         return accepted
-    return accepted.unionByName(_exact_auc(join_lookup(scored, crowded, keys, ["score"]), keys).drop("distinct_scores"))
+    exact = _exact_auc(_per_score(join_lookup(scored, crowded, keys, ["score"]), keys), keys)
+    return accepted.unionByName(exact.drop("distinct_scores"))
 
 
 def curves(predictions: DataFrame, keys: Sequence[str], positive: Column | str) -> DataFrame:
     """Every point of the ROC and precision-recall curves: one per distinct probability."""
-    thresholds = _scored(predictions, keys, positive, "probability").groupBy(*keys, "score").agg(*_class_counts())
+    thresholds = _per_score(_scored(predictions, keys, positive, "probability"), keys)
     positives, negatives, falling = F.col("positives"), F.col("negatives"), F.desc("score")
     points = with_preceding(
         in_stored_blocks(thresholds, [*keys, falling]),
@@ -223,7 +204,36 @@ def weighted_metrics(predictions: DataFrame, keys: Sequence[str], positive: Colu
 def quality_report(
     predictions: DataFrame, keys: Sequence[str], positive: Column | str, score: str = "probability"
 ) -> DataFrame:
-    """`binary_metrics` with the exact `roc_auc` of the same rows."""
-    areas = roc_auc(_labelled(predictions), keys, positive, score).select(*keys, "roc_auc")
-    report = binary_metrics(predictions, keys, positive).join(areas, list(keys), "left")
-    return report.withColumn("roc_auc", F.coalesce("roc_auc", F.lit(math.nan)))
+    """The four outcome counts and the `TEST_METRICS` of each run, from one pass over the predictions.
+
+    `positive` is the positive label, or a column that holds it; every other label is negative.
+    Precision, recall and F1 are 0 where undefined. `roc_auc` uses the rows with a finite score.
+    """
+    is_positive, said_positive = F.col("actual") == positive, F.col("predicted") == positive
+    per_score = (
+        _labelled(predictions)
+        .groupBy(*keys, finite_or_null(F.col(score)).alias("score"))
+        .agg(
+            F.count_if(is_positive & is_finite(score)).alias("positives"),
+            F.count_if(~is_positive & is_finite(score)).alias("negatives"),
+            F.count_if(is_positive & said_positive).alias("tp"),
+            F.count_if(~is_positive & said_positive).alias("fp"),
+            F.count_if(is_positive & ~said_positive).alias("fn"),
+            F.count_if(~is_positive & ~said_positive).alias("tn"),
+            F.count_if(F.col("actual") == F.col("predicted")).alias("hits"),
+        )
+    )
+    tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))
+    return _exact_auc(per_score, keys).select(
+        *keys,
+        (tp + fp + fn + tn).alias("n"),
+        tp,
+        fp,
+        fn,
+        tn,
+        (F.col("hits") / (tp + fp + fn + tn)).alias("accuracy"),
+        ratio_or_zero(tp, tp + fp).alias("precision"),
+        ratio_or_zero(tp, tp + fn).alias("recall"),
+        ratio_or_zero(2 * tp, 2 * tp + fp + fn).alias("f1"),
+        "roc_auc",
+    )

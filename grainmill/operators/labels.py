@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from grainmill.errors import UnusableDataError
 from grainmill.layout import Layout
-from grainmill.operators.lookup import join_lookup
+from grainmill.operators.lookup import column_total, join_lookup
 from grainmill.operators.ordered import number_lookup
 
 
@@ -50,11 +50,11 @@ def class_distribution(rows: DataFrame, label: str, key: str) -> DataFrame:
     )
     classes = number_lookup(classes, [first_key], "seen_position")
     classes = number_lookup(classes, [label], "sorted_position")
-    labelled_rows = classes.agg(F.sum("n_rows")).first()[0]
+    labelled_rows = column_total(classes, "n_rows")
     return classes.select(
         label,
         "n_rows",
-        (F.col("n_rows") / F.lit(labelled_rows)).alias("share"),
+        (F.col("n_rows") / labelled_rows).alias("share"),
         first_key,
         F.col("seen_position").cast("int"),
         F.col("sorted_position").cast("int"),

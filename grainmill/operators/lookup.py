@@ -22,6 +22,12 @@ def settle(table: DataFrame) -> DataFrame:
     return materialize(table)
 
 
+def column_total(settled: DataFrame, name: str) -> int:
+    """The sum of a column of counts. A table in memory is added up without starting a job."""
+    parts = settled.select(name) if settled.isLocal() else settled.agg(F.sum(name))
+    return sum(part or 0 for (part,) in parts.collect())
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -68,6 +68,8 @@ def with_preceding(
     """
     totals = totals or {}
     block = [*keys, BLOCK]
+    # A nullable block would put a null check on one side of the join, and the sides could not share a scan.
+    rows = rows.fillna(0, [BLOCK])
     group = Window.partitionBy(*keys)
     earlier_blocks = group.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy(*block).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -1,163 +1,133 @@
 """Exact quantiles without sorting the data or gathering a group's values in one place.
 
-Spark's `percentile` keeps every distinct value of a group in one task's memory. Here values are
-counted in narrow slots instead, and only the slot that holds a wanted rank is looked at again.
+Spark's `percentile` keeps every distinct value of a group in one task's memory. Here the search goes
+through *cells*: ranges from `low` to `high` that hold `size` of a group's `n` values, with `before`
+smaller ones. Each pass splits the cells by counting, and keeps the parts that hold a wanted rank.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+import operator
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grainmill.functions.clock import Schedule
+from grainmill.operators.lookup import settle
 from grainmill.operators.moments import Moments, finite_values
-from grainmill.operators.ticks import window_sums
 from grainmill.sources.tables import local_table
 
-SLOTS_PER_PASS = 8192
-SLOTS_PER_DOUBLING = 64
-
-
-@dataclass(frozen=True)
-class _Search:
-    """The `rank`-th smallest, from 0, of one feature's values between `low` and `high`."""
-
-    position: int
-    low: float
-    high: float
-    rank: int
-
-
-def _narrow(values: DataFrame, searches: set[_Search]) -> dict[_Search, _Search]:
-    """One pass over the values, which shrinks every search to the slot that holds its rank."""
-    ranks: dict[tuple[int, float, float], list[int]] = {}
-    for search in searches:
-        ranks.setdefault((search.position, search.low, search.high), []).append(search.rank)
-    intervals = list(ranks)
-    # At most two rows per feature and quantile.
-    wanted = F.broadcast(
-        local_table(
-            values.sparkSession,
-            [(i, *interval, ranks[interval]) for i, interval in enumerate(intervals)],
-            "interval int, position int, low double, high double, ranks array<bigint>",
-        )
-    )
+# A cell with more values is split into this many equal ranges, and any other into its distinct values.
+PARTS_PER_PASS = 8192
+
+
+def _holds(rank: Column) -> Column:
+    return (rank - F.col("before")).between(0, F.col("size") - 1)
+
+
+def _place(level: Column | float) -> Column:
+    """Where a quantile lies among the sorted values, counted from 0."""
+    return (F.col("n") - 1) * level
+
+
+def holds_quantile(levels: Sequence[float]) -> Column:
+    """True for cells with one of the two values between which a quantile is interpolated."""
+    before, after = F.col("before") - 1, F.col("before") + F.col("size")
+    wanted = reduce(operator.or_, [(_place(level) > before) & (_place(level) < after) for level in levels])
+    return wanted & (F.col("size") > 0)
+
+
+def _is_crowded() -> Column:
+    return (F.col("size") > PARTS_PER_PASS) & (F.col("low") < F.col("high"))
+
+
+def _split(members: DataFrame, keys: Sequence[str], levels: Sequence[float]) -> DataFrame:
+    """One pass: the parts of each cell that hold a wanted rank."""
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     shrink = F.when(high - low == math.inf, 0.5).otherwise(1.0)
-    slot = F.floor((value * shrink - low * shrink) / (high * shrink - low * shrink) * SLOTS_PER_PASS)
-    found = (
-        values.join(wanted, "position")
-        .where(value.between(low, high))
-        .groupBy("interval", slot.alias("slot"))
-        .agg(F.count("*").alias("n"), F.min(value).alias("low"), F.max(value).alias("high"))
-        .withColumn("before", F.sum("n").over(Window.partitionBy("interval").orderBy("slot")) - F.col("n"))
-        .join(wanted.select("interval", F.explode("ranks").alias("rank")), "interval")
-        .where((F.col("rank") - F.col("before")).between(0, F.col("n") - 1))
+    equal_part = F.floor((value * shrink - low * shrink) / (high * shrink - low * shrink) * PARTS_PER_PASS)
+    in_cell = Window.partitionBy(*keys, "before").orderBy("part")
+    return (
+        members.groupBy(*keys, "n", "before", F.when(_is_crowded(), equal_part).otherwise(value).alias("part"))
+        .agg(F.count("*").alias("size"), (F.min(value) + 0.0).alias("low"), (F.max(value) + 0.0).alias("high"))
+        .withColumn("before", F.col("before") + F.sum("size").over(in_cell) - F.col("size"))
+        .where(holds_quantile(levels))
+        .drop("part")
     )
-    narrowed = {}
-    for row in found.collect():
-        search = _Search(*intervals[row.interval], row.rank)
-        narrowed[search] = _Search(search.position, row.low + 0.0, row.high + 0.0, row.rank - row.before)
-    return narrowed
 
 
-def _interpolate(lower: float, upper: float, fraction: float) -> float:
-    if math.isinf(upper - lower):
-        return lower * (1 - fraction) + upper * fraction
-    return lower + (upper - lower) * fraction
+def _interpolated(level: float) -> Column:
+    place = _place(level)
+    lower, upper = (F.max(F.when(_holds(rank), F.col("low"))) for rank in (F.floor(place), F.ceil(place)))
+    fraction = place % 1
+    return F.when(upper - lower == math.inf, lower * (1 - fraction) + upper * fraction).otherwise(
+        lower + (upper - lower) * fraction
+    )
 
 
-def exact_quantiles(
-    rows: DataFrame, moments: Sequence[Moments], levels: Sequence[float]
-) -> dict[str, list[float]]:
-    """Quantiles of each feature that has finite values, interpolated at position level * (n - 1).
+def search_quantiles(
+    cells: DataFrame,
+    members_of: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    levels: Sequence[float],
+    cell_columns: Sequence[str] = (),
+) -> DataFrame:
+    """Each group's `n` and its `quantiles` at the given levels, starting from stored cells that hold them.
 
-    All features and levels share each pass, and a pass narrows the range 8,192-fold, so two to
-    four passes are usual. Only slot counts are shuffled, and one row per wanted rank is collected.
+    `members_of` joins cells to their groups' values, as `value`, and may rely on the `cell_columns`
+    of the first cells. Only counts are shuffled until the cells are small.
     """
-    values = finite_values(rows, [m.feature for m in moments])
-    places = {i: [level * (m.n - 1) for level in levels] for i, m in enumerate(moments) if m.n}
-    searches = {
-        (i, rank): _Search(i, moments[i].low, moments[i].high, rank)
-        for i in places
-        for place in places[i]
-        for rank in (math.floor(place), math.ceil(place))
-    }
-    while unfinished := {search for search in searches.values() if search.low < search.high}:
-        narrowed = _narrow(values, unfinished)
-        searches = {key: narrowed[s] if s in unfinished else s for key, s in searches.items()}
 
-    def quantile(i: int, place: float) -> float:
-        return _interpolate(searches[i, math.floor(place)].low, searches[i, math.ceil(place)].low, place % 1)
+    def narrowed(wider: DataFrame) -> DataFrame:
+        members = members_of(wider).where(F.col("value").between(F.col("low"), F.col("high")))
+        return _split(members, [*keys, *cell_columns], levels)
 
-    return {moments[i].feature: [quantile(i, place) for place in places[i]] for i in places}
+    while not cells.where(_is_crowded()).isEmpty():
+        cells = settle(narrowed(cells))
+    return narrowed(cells).groupBy(*keys, "n").agg(F.array(*map(_interpolated, levels)).alias("quantiles"))
 
 
-def _holds(rank: Column) -> Column:
-    return (rank - F.col("before")).between(0, F.col("size") - 1)
-
+def exact_quantiles(rows: DataFrame, moments: Sequence[Moments], levels: Sequence[float]) -> dict[str, list[float]]:
+    """Quantiles of each feature that has finite values. All features and levels share each pass."""
+    values = finite_values(rows, [m.feature for m in moments])
+    whole_ranges = local_table(
+        rows.sparkSession,
+        [(position, m.n, 0, m.n, m.low, m.high) for position, m in enumerate(moments) if m.n],
+        "position int, n bigint, before bigint, size bigint, low double, high double",
+    )
 
-def sliding_quantile(values: DataFrame, keys: Sequence[str], level: float, schedule: Schedule) -> DataFrame:
-    """`n` and the exact `quantile` of the non-negative `value`s in each window of each key.
+    def members_of(cells: DataFrame) -> DataFrame:
+        # There are at most two cells per feature and level.
+        return values.join(F.broadcast(cells), "position")
 
-    `values` has the keys, `tick_no` and `value`. Only counts per logarithmic slot, about 1% wide,
-    are copied into the overlapping windows. Values follow only from the one or two slots in which
-    a window's quantile lies.
-    """
-    slot = F.floor(F.log2(F.greatest("value", F.lit(math.ulp(0.0)))) * SLOTS_PER_DOUBLING)
-    slotted = values.withColumn("slot", slot)
-    panes = slotted.groupBy(*keys, "slot", "tick_no").agg(F.count("*").alias("size"))
-
-    window = Window.partitionBy(*keys, "tick_no")
-    place = level * (F.col("n") - 1)
-    below, above = F.floor(place), F.ceil(place)
-    chosen = (
-        window_sums(panes, [*keys, "slot"], ["size"], schedule)
-        .withColumn("n", F.sum("size").over(window))
-        .withColumn("before", F.sum("size").over(window.orderBy("slot")) - F.col("size"))
-        .where(_holds(below) | _holds(above))
-        .select(*keys, "slot", "tick_no", "n", "before")
-    )
-    chosen_panes = chosen.withColumn(
-        "pane", F.explode(F.sequence(F.col("tick_no") - (schedule.panes - 1), "tick_no"))
-    )
-    in_slot = Window.partitionBy(*keys, "tick_no", "slot").orderBy("value")
-    candidates = (
-        slotted.withColumnRenamed("tick_no", "pane")
-        .join(chosen_panes, [*keys, "slot", "pane"])
-        .groupBy(*keys, "tick_no", "slot", "n", "before", "value")
-        .agg(F.count("*").alias("size"))
-        .withColumn("before", F.col("before") + F.sum("size").over(in_slot) - F.col("size"))
-    )
-    lower, upper = (F.max(F.when(_holds(rank), F.col("value"))) for rank in (below, above))
-    return candidates.groupBy(*keys, "tick_no", "n").agg(
-        (lower + (upper - lower) * (place - below)).alias("quantile")
-    )
+    found = search_quantiles(whole_ranges, members_of, ["position"], levels)
+    return {moments[row.position].feature: row.quantiles for row in found.collect()}
 
 
-def bucket_quantile(buckets: DataFrame, keys: Sequence[str], level: float, slack: float = 0.0) -> DataFrame:
+def bucket_quantile(buckets: DataFrame, keys: Sequence[str], level: Column | float, slack: float = 0.0) -> DataFrame:
     """Estimate a `quantile` per key from cumulative histogram buckets (`le`, `amount`).
 
     The estimate is linear within the first bucket that reaches `level` of the `total`, less a
     relative `slack` for rounding, and is the last finite bound if that is the infinite bucket. It
     is null without a positive infinite bucket or without a finite one. Amounts that fall as `le`
-    grows, which lost samples can cause, are raised first.
+    grows, which lost samples can cause, count as the greatest one before them.
     """
-    histogram = Window.partitionBy(*keys)
-    ascending = histogram.orderBy("le")
-    le, amount, total = F.col("le"), F.col("amount"), F.col("total")
-    lower, below = F.lag(le, 1, 0.0).over(ascending), F.lag(amount, 1, 0.0).over(ascending)
-    target = level * total
-    estimate = F.when(le == math.inf, F.lag(le).over(ascending)).otherwise(
+    ascending = Window.partitionBy(*keys).orderBy("le")
+    earlier = ascending.rowsBetween(Window.unboundedPreceding, -1)
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    le, amount, total = F.col("le"), F.col("amount").cast("double"), F.col("total")
+    placed = buckets.withColumns(
+        {
+            "lower": F.max(le).over(earlier),
+            "below": F.coalesce(F.max(amount).over(earlier), F.lit(0.0)),
+            "total": F.when(F.max(le).over(whole) == math.inf, F.max(amount).over(whole)),
+        }
+    )
+    lower, below, target = F.coalesce("lower", F.lit(0.0)), F.col("below"), total * level
+    estimate = F.when(le == math.inf, F.col("lower")).otherwise(
         lower + F.try_divide((le - lower) * (target - below), amount - below)
     )
     reaches = (total > 0) & (amount >= target * (1 - slack))
-    return (
-        buckets.withColumn("amount", F.max(amount.cast("double")).over(ascending))
-        .withColumn("total", F.max(F.when(le == math.inf, amount)).over(histogram))
-        .withColumn("estimate", estimate)
-        .groupBy(*keys)
-        .agg(F.max(total).alias("total"), F.min_by("estimate", F.when(reaches, le)).alias("quantile"))
+    return placed.groupBy(*keys).agg(
+        F.max(total).alias("total"), F.min_by(estimate, F.when(reaches, le)).alias("quantile")
     )

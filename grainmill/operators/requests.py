@@ -102,10 +102,7 @@ def answer(requests: DataFrame, bundles: DataFrame, width: int) -> DataFrame:
         return log_odds([row[i] for i in range(width)], weights, F.col("intercept"))
 
     models = bundles.select("bundle_id", "classes", "weights", "intercept", "fallback_rows")
-    accepted = F.col("reason").isNull()
     results = {
-        "http_status": F.when(accepted, HTTP_OK).otherwise(HTTP_ERROR),
-        "n_rows": F.when(accepted, F.size("rows")).otherwise(0),
         "predictions": F.transform("scores", lambda score: pick_class(score > 0, F.col("classes"))),
         "probabilities": F.transform("scores", sigmoid),
     }
@@ -113,16 +110,24 @@ def answer(requests: DataFrame, bundles: DataFrame, width: int) -> DataFrame:
         decode(requests, models, width)
         .withColumn("scores", F.transform("rows", score_row))
         .withColumns(results)
-        .select(*requests.drop("body").columns, *results, _response_json().alias("response"))
+        .select(*requests.drop("body").columns, *response_columns())
     )
 
 
-def _response_json() -> Column:
+def response_columns() -> list[Column]:
+    """The answer to a request with a `reason` for refusal, or with `predictions`, `probabilities` and `classes`."""
+    accepted = F.col("reason").isNull()
     both_classes = F.transform("probabilities", lambda p: F.array(1 - p, p))
     success = F.struct("predictions", both_classes.alias("probabilities"), "classes")
     messages = F.map_from_arrays(F.lit(list(ERROR_MESSAGES)), F.lit(list(ERROR_MESSAGES.values())))
     failure = F.struct(messages[F.col("reason")].alias("error"))
-    return F.when(F.col("reason").isNull(), F.to_json(success)).otherwise(F.to_json(failure))
+    return [
+        F.when(accepted, HTTP_OK).otherwise(HTTP_ERROR).alias("http_status"),
+        F.when(accepted, F.size("predictions")).otherwise(0).alias("n_rows"),
+        F.col("predictions"),
+        F.col("probabilities"),
+        F.when(accepted, F.to_json(success)).otherwise(F.to_json(failure)).alias("response"),
+    ]
 
 
 def pack(rows: DataFrame, key: str, features: Sequence[str], batch_size: int = ROWS_PER_REQUEST) -> DataFrame:

@@ -1,37 +1,31 @@
-"""Scraped time series: selection, counter increases and rates, histogram quantiles, availability.
+"""Scraped time series: selection, latest values, counter increases and the availability of targets.
 
 Samples that are not finite are ignored, and of a series' samples with equal time the greatest
-counts. Where samples must be put in order, that happens per series and hour, so that a long or
-dense series spreads over many tasks.
+counts. Where samples must be put in order, that happens in blocks of a few minutes, so that a long
+or dense series spreads over many tasks.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grainmill.functions.barrier import evaluate_once
 from grainmill.functions.clock import (
     EVALUATION,
     MICROS_PER_SECOND,
     SCRAPE_INTERVAL_S,
     Schedule,
-    epoch_hour,
     epoch_micros,
     from_epoch_micros,
 )
-from grainmill.functions.numeric import floor_div, is_finite, parse_decimal
+from grainmill.functions.numeric import floor_div, is_finite
 from grainmill.operators.calls import TARGET
 from grainmill.operators.ordered import BLOCK, greatest, latest, summed, with_preceding
 from grainmill.operators.pages import UP_METRIC
-from grainmill.operators.quantiles import bucket_quantile
 from grainmill.operators.ticks import into_windows
 
 COUNTER = [*TARGET, "metric"]
-
-# Rates are computed in blocks of this many window lengths: an hour for five-minute windows.
-WINDOWS_PER_BLOCK = 12
+SECONDS_PER_BLOCK = 300
 
 
 def label(name: str) -> Column:
@@ -72,18 +66,21 @@ def select(samples: DataFrame, matcher: Column) -> DataFrame:
     )
 
 
-def _increase_since(previous: Column) -> Column:
+def increase_between(earlier: Column, later: Column) -> Column:
     """A counter that fell was restarted from zero, so all of its new value is increase."""
-    value = F.col("sample_value")
-    return F.when(value < previous, value).otherwise(value - previous)
+    return F.when(later < earlier, later).otherwise(later - earlier)
+
+
+def _time_block() -> Column:
+    return floor_div(epoch_micros("ts"), SECONDS_PER_BLOCK * MICROS_PER_SECOND)
 
 
 def counter_increases(samples: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Each counter reading with its increase over the one before, and the increase so far."""
-    blocks = readings(finite_samples(samples, metrics), COUNTER).withColumn(BLOCK, epoch_hour("ts"))
+    blocks = readings(finite_samples(samples, metrics), COUNTER).withColumn(BLOCK, _time_block())
     value, previous, increase = F.col("sample_value"), F.col("previous"), F.col("increase")
     steps = with_preceding(blocks, COUNTER, ["ts"], {"previous": latest(value, "ts")})
-    steps = steps.withColumn("increase", _increase_since(previous))
+    steps = steps.withColumn("increase", increase_between(previous, value))
     return with_preceding(steps, COUNTER, ["ts"], {"earlier_increase": summed(increase)}).select(
         *COUNTER,
         "ts",
@@ -94,98 +91,6 @@ def counter_increases(samples: DataFrame, metrics: Sequence[str]) -> DataFrame:
     )
 
 
-def _window_summaries(samples: DataFrame, series: Sequence[str], schedule: Schedule) -> DataFrame:
-    """First and last reading, number of readings and repaired increase of each series and window.
-
-    Readings near the end of a block are copied into the next, whose first windows reach back to
-    them. After that one shuffle, panes and windows are formed where the block lies.
-    """
-    tick, micros, block = F.col("tick_no"), F.col("micros"), [*series, BLOCK]
-
-    def block_of(tick_no: Column) -> Column:
-        return floor_div(tick_no, WINDOWS_PER_BLOCK * schedule.panes)
-
-    in_order = Window.partitionBy(*block).orderBy("micros")
-    steps = (
-        readings(samples, series)
-        .select(*series, "sample_value", epoch_micros("ts").alias("micros"))
-        .withColumn("tick_no", schedule.tick_at_or_after(micros))
-        .withColumn(BLOCK, F.explode(F.sequence(block_of(tick), block_of(tick + (schedule.panes - 1)))))
-        .withColumns(
-            {"step": _increase_since(F.lag("sample_value").over(in_order)), "step_from": F.lag(tick).over(in_order)}
-        )
-    )
-    # The step into a pane counts only for those windows that also hold the reading it starts from.
-    panes = steps.groupBy(*block, "tick_no").agg(
-        F.count("*").alias("n_samples"),
-        F.min(micros).alias("first_micros"),
-        F.max(micros).alias("last_micros"),
-        F.min_by("sample_value", micros).alias("first_value"),
-        F.sum(F.when(F.col("step_from") == tick, F.col("step")).otherwise(0.0)).alias("inner_increase"),
-        F.min_by("step", micros).alias("entry_step"),
-        F.min_by("step_from", micros).alias("entry_from"),
-    )
-    entry_step = F.when(F.col("entry_from") > tick - schedule.panes, F.col("entry_step")).otherwise(0.0)
-    return (
-        into_windows(panes, schedule)
-        .where(block_of(tick) == F.col(BLOCK))
-        .groupBy(*block, "tick_no")
-        .agg(
-            F.sum("n_samples").alias("n_samples"),
-            F.min("first_micros").alias("first_micros"),
-            F.max("last_micros").alias("last_micros"),
-            F.min_by("first_value", "first_micros").alias("first_value"),
-            F.sum(F.col("inner_increase") + entry_step).alias("increase"),
-        )
-    )
-
-
-def window_rates(samples: DataFrame, series: Sequence[str], schedule: Schedule) -> DataFrame:
-    """The per-second `rate` of each counter series at every tick with two or more readings.
-
-    The increase between the first and last reading is stretched to the window's edges. A gap of
-    1.1 average steps or more means that the series began or ended there, and is covered by half a
-    step only. The start is never stretched beyond the point where the counter would have been 0.
-    """
-    n_steps, increase, first_value = F.col("n_samples") - 1, F.col("increase"), F.col("first_value")
-    span = F.col("last_micros") - F.col("first_micros")
-    window_end = F.col("tick_no") * schedule.step_micros
-    window_start = window_end - schedule.window_s * MICROS_PER_SECOND
-
-    def covered(gap: Column) -> Column:
-        return F.when(10 * gap * n_steps >= 11 * span, span / n_steps / 2).otherwise(gap)
-
-    since_zero = F.when((increase > 0) & (first_value >= 0), span * first_value / increase)
-    before = F.least(covered(F.col("first_micros") - window_start), since_zero)
-    after = covered(window_end - F.col("last_micros"))
-    rate = F.when(n_steps > 0, increase * (span + before + after) / span / schedule.window_s)
-    windows = _window_summaries(samples, series, schedule).where(n_steps > 0)
-    return windows.select(*series, "tick_no", "n_samples", "increase", rate.alias("rate"))
-
-
-def counter_rates(samples: DataFrame, metrics: Sequence[str], schedule: Schedule = EVALUATION) -> DataFrame:
-    """`window_rates` of plain counters, per instance and metric."""
-    return window_rates(finite_samples(samples, metrics), COUNTER, schedule)
-
-
-def bucket_rates(samples: DataFrame, metric: str, schedule: Schedule = EVALUATION) -> DataFrame:
-    """The rates of a histogram's buckets, taken per instance and then summed per job and bound `le`."""
-    bound = F.when(F.col("le") == "+Inf", math.inf).otherwise(parse_decimal(F.col("le")))
-    spelt = finite_samples(samples, [metric]).withColumn("le", label("le"))
-    buckets = evaluate_once(spelt, "le", bound).where(F.col("le") > 0)
-    return (
-        window_rates(buckets, [*TARGET, "le"], schedule)
-        .groupBy("job", "tick_no", "le")
-        .agg(F.count("*").alias("n_instances"), F.sum("rate").alias("rate"))
-    )
-
-
-def histogram_quantile(samples: DataFrame, metric: str, level: float, schedule: Schedule = EVALUATION) -> DataFrame:
-    """Each job's `total` rate and estimated `quantile` at every tick, from `bucket_rates`."""
-    rates = bucket_rates(samples, metric, schedule).select("job", "tick_no", "le", F.col("rate").alias("amount"))
-    return bucket_quantile(rates, ["job", "tick_no"], level, slack=1e-9)
-
-
 def latest_in_window(samples: DataFrame, metrics: Sequence[str], schedule: Schedule = EVALUATION) -> DataFrame:
     """The latest `sample_value` of each instance and metric in every window that holds one."""
     ticked = finite_samples(samples, metrics).withColumn("tick_no", schedule.tick_of("ts"))
@@ -198,7 +103,7 @@ def availability(samples: DataFrame, scrape_interval_s: int = SCRAPE_INTERVAL_S)
     """Per target, how many scrapes took place, failed or were missed, and its longest outage."""
     micros, is_down = F.col("micros"), F.col("sample_value") == 0
     blocks = readings(finite_samples(samples, [UP_METRIC]), TARGET).withColumns(
-        {"micros": epoch_micros("ts"), BLOCK: epoch_hour("ts")}
+        {"micros": epoch_micros("ts"), BLOCK: _time_block()}
     )
     folds = {"previous": greatest(micros), "last_success": greatest(F.when(~is_down, micros))}
     interval = scrape_interval_s * MICROS_PER_SECOND

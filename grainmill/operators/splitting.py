@@ -14,7 +14,7 @@ from grainmill.errors import ConfigurationError
 from grainmill.functions.numeric import seeded_hash
 from grainmill.layout import Layout
 from grainmill.operators.labels import class_counts
-from grainmill.operators.lookup import join_lookup, settle
+from grainmill.operators.lookup import column_total, join_lookup, settle
 from grainmill.operators.ordered import number_lookup, number_rows
 
 TEST_SHARE = 0.2
@@ -36,7 +36,7 @@ def train_quotas(sizes: DataFrame, label: str, test_share: float) -> DataFrame:
     if not 0 < test_share < 1:
         raise ConfigurationError(f"the test share must lie between 0 and 1, got {test_share}")
     sizes = settle(sizes)
-    total = sizes.agg(F.sum("n_rows")).first()[0] or 1
+    total = column_total(sizes, "n_rows") or 1
     places = total - math.ceil(total * Fraction(str(test_share)))
     # The product of two row counts can outgrow 64 bits.
     claim = F.col("n_rows").cast("decimal(18,0)") * F.lit(places).cast("decimal(18,0)")
@@ -44,7 +44,7 @@ def train_quotas(sizes: DataFrame, label: str, test_share: float) -> DataFrame:
         label, F.call_function("div", claim, F.lit(total)).alias("_whole"), (claim % total).alias("_rest")
     )
     ranked = number_lookup(shares, [F.desc("_rest"), label], "_rank")
-    leftover = places - (ranked.agg(F.sum("_whole")).first()[0] or 0)
+    leftover = places - column_total(ranked, "_whole")
     return ranked.select(label, (F.col("_whole") + (F.col("_rank") < leftover).cast("long")).alias("quota"))
 
 

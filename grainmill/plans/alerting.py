@@ -6,10 +6,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainmill.operators import alerts, notifications
+from grainmill.operators import alerts, notifications, pages, series
 from grainmill.operators.calls import TARGET
 from grainmill.rules import ERROR_RATE_ALERT, EXPORTER_DOWN_ALERT, RuleSet
-from grainmill.sources.scratch import output_folder
+from grainmill.sources.scratch import materialize, output_folder
 from grainmill.sources.sinks import replace_period, write_lines, write_table
 from grainmill.sources.tables import read_table
 
@@ -28,6 +28,14 @@ def evaluate_alert_rules(
     return replace_period(annotated, f"{out}/alert_states", "tick").drop("summary")
 
 
+def alert_states_from_pages(spark: SparkSession, data_dir: str, *, rules_path: str | None = None) -> DataFrame:
+    """Evaluate every rule straight from the raw scraped pages. A page that cannot be parsed counts as an outage."""
+    rules = RuleSet.load(spark, rules_path)
+    # Repeated scrapes need not be dropped, as samples with equal time count once.
+    samples = series.finite_samples(pages.parse_samples(read_table(spark, data_dir, "scrape_pages")), rules.metrics)
+    return alerts.evaluate(materialize(samples.drop("scrape_id", "line_no")), rules).drop("tick_no")
+
+
 def alert_episodes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, rules_path: str | None = None
 ) -> DataFrame:

@@ -14,7 +14,8 @@ from grainmill.layout import MODEL_NAME, Layout
 from grainmill.models import search, workflow
 from grainmill.models.bundle import Bundle
 from grainmill.models.dataset import Dataset
-from grainmill.operators import exporter, requests
+from grainmill.models.deployment import answer_requests
+from grainmill.operators import exporter
 from grainmill.operators.lookup import settle
 from grainmill.operators.splitting import SAMPLE_SIZE
 from grainmill.plans.preparation import assemble_raw_table, chart_and_preprocess
@@ -44,23 +45,15 @@ SUMMARY_COLUMNS = {
 def _smoke_calls(spark: SparkSession, bundle: Bundle) -> DataFrame:
     """Send empty requests to the model, and return them as rows of a call log."""
     started = time.perf_counter()
-    empty = [(i, 0, "{}") for i in range(SMOKE_CALLS)]
-    bodies = local_table(spark, empty, "request_id bigint, bundle_id bigint, body string")
-    fallback = local_table(spark, [(0, bundle.fallback_rows)], "bundle_id bigint, fallback_rows array<array<double>>")
-    rows = requests.feature_rows(requests.decode(bodies, fallback, len(bundle.scaler.features)))
-    answered = settle(
-        bundle.score_vectors(rows)
-        .groupBy("request_id")
-        .agg(F.count("*").alias("n_rows"), F.max_by("probability", "row_no").alias("last_probability"))
-    )
-    return bodies.join(answered, "request_id", "left").withColumns(
+    empty = local_table(spark, [(i, "{}") for i in range(SMOKE_CALLS)], "request_id bigint, body string")
+    return settle(answer_requests(empty, bundle)).withColumns(
         {
             "call_id": F.col("request_id"),
             "job": F.lit("smoke-test"),
             "instance": F.lit(MODEL_NAME),
-            "http_status": F.when(F.col("n_rows") > 0, requests.HTTP_OK).otherwise(requests.HTTP_ERROR),
             "finished_at": F.localtimestamp(),
             "latency_s": F.lit(time.perf_counter() - started),
+            "last_probability": F.try_element_at("probabilities", F.lit(-1)),
         }
     )
 
@@ -104,7 +97,7 @@ class _Stages:
         return {"tuned_accuracy": outcome.test.accuracy, "production_version": outcome.model_version}
 
     def smoke_test(self) -> dict:
-        bundle = Bundle.load(self.spark, self.tracker.artifact_path("tuned", workflow.MODEL_ARTIFACT))
+        bundle = Bundle.load(self.spark, self.tracker.model_path("tuned"))
         totals = settle(exporter.instance_totals(_smoke_calls(self.spark, bundle)))
         files.write_text(self.spark, f"{self.out}/smoke_metrics.txt", exporter.as_pages(totals).first().body + "\n")
         counts = totals.select("calls", "predictions", "errors").first()

@@ -16,7 +16,7 @@ from grainmill.operators.profile import Profile
 from grainmill.session import run_concurrently
 from grainmill.sources.scratch import output_folder
 from grainmill.sources.sinks import write_table
-from grainmill.sources.tables import read_table
+from grainmill.sources.tables import read_feature_table, read_table
 
 BASIC_CHARTS = ("class_counts", "histograms", "correlations", "box_stats")
 ALL_CHARTS = (*BASIC_CHARTS, "columns", "summary", "histograms_by_class", "pairwise_density")
@@ -48,14 +48,13 @@ def write_charts(table: DataFrame, layout: Layout, folder: str, names: Sequence[
     return dict(run_concurrently(table.sparkSession, [partial(write, name) for name in names]))
 
 
-def explore_grains(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the data of every exploration chart, and return the main findings per feature."""
-    grains = read_table(spark, data_dir, "grains")
-    charts = write_charts(grains, GRAINS, output_folder(spark, out_dir, "exploration"), ALL_CHARTS)
+def explore(table: DataFrame, layout: Layout, folder: str) -> DataFrame:
+    """Write `ALL_CHARTS` of any feature table to `folder`, and return the main findings per feature."""
+    charts = write_charts(table, layout, folder, ALL_CHARTS)
     return (
         charts["summary"]
         .join(charts["box_stats"].select("feature", "outliers_low", "outliers_high"), "feature", "left")
-        .join(correlation.closest_features(charts["correlations"], GRAINS.features), "feature", "left")
+        .join(correlation.closest_features(charts["correlations"], layout.features), "feature", "left")
         .select(
             "feature",
             "n",
@@ -70,6 +69,25 @@ def explore_grains(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
 
 
+def explore_grains(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the data of every exploration chart, and return the main findings per feature."""
+    return explore(read_table(spark, data_dir, "grains"), GRAINS, output_folder(spark, out_dir, "exploration"))
+
+
+def explore_files(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    schema: str | None = None,
+    keys: Sequence[str] = (),
+    parquet: bool = False,
+) -> DataFrame:
+    """Explore a feature table of your own, given as CSV or Parquet files in `data_dir`, label last."""
+    table, layout = read_feature_table(spark, data_dir, schema, keys, parquet)
+    return explore(table, layout, output_folder(spark, out_dir, "exploration"))
+
+
 def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of the raw table and each column's type, role and number of values present."""
     return profile.column_info(read_table(spark, data_dir, "grains"), GRAINS)

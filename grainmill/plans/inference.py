@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from grainmill.functions.numeric import all_finite
 from grainmill.layout import GRAINS, MODEL_NAME
 from grainmill.models import stored
-from grainmill.models.dataset import stored_clean_rows
 from grainmill.operators import requests
+from grainmill.operators.cleaning import clean
 from grainmill.operators.ordered import number_lookup
 from grainmill.operators.registry import ACCURACY_GATE
 from grainmill.sources.schemas import SCHEMAS
@@ -70,7 +70,7 @@ def first_rows_report(spark: SparkSession, data_dir: str, *, size: int = 5) -> D
 
 def compare_bundles(spark: SparkSession, data_dir: str, *, gate: float = ACCURACY_GATE) -> DataFrame:
     """Score the clean grains with every stored model, and rank the models against the promotion gate."""
-    grains = stored_clean_rows(read_table(spark, data_dir, "grains"), GRAINS)
+    grains = clean(read_table(spark, data_dir, "grains"), GRAINS)
     return stored.rank_models(grains, GRAINS, read_table(spark, data_dir, "model_bundles"), gate)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainmill.functions.clock import EVALUATION
-from grainmill.operators import dashboard, pages, series
+from grainmill.operators import dashboard, pages, rates, series
 from grainmill.operators.exporter import ERRORS_METRIC, LATENCY_BUCKET_METRIC, PREDICTIONS_METRIC
 from grainmill.sources.scratch import output_folder
 from grainmill.sources.sinks import write_table
@@ -33,19 +33,19 @@ def counter_increase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute per-second rates of the counters every 30 seconds, stretched to the window's edges."""
-    rates = series.counter_rates(read_table(spark, data_dir, "metric_samples"), COUNTERS)
-    return rates.select(*series.COUNTER, EVALUATION.time_of().alias("tick"), "n_samples", "increase", "rate")
+    windows = rates.counter_rates(read_table(spark, data_dir, "metric_samples"), COUNTERS)
+    return windows.select(*series.COUNTER, EVALUATION.time_of().alias("tick"), "n_samples", "increase", "rate")
 
 
 def bucket_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute rates of the latency buckets, summed over each job's instances by bound."""
-    rates = series.bucket_rates(read_table(spark, data_dir, "metric_samples"), LATENCY_BUCKET_METRIC)
-    return rates.select("job", EVALUATION.time_of().alias("tick"), "le", "n_instances", "rate")
+    windows = rates.bucket_rates(read_table(spark, data_dir, "metric_samples"), LATENCY_BUCKET_METRIC)
+    return windows.select("job", EVALUATION.time_of().alias("tick"), "le", "n_instances", "rate")
 
 
 def histogram_p95(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's p95 latency every 30 seconds, estimated from its scraped histogram buckets."""
-    estimates = series.histogram_quantile(read_table(spark, data_dir, "metric_samples"), LATENCY_BUCKET_METRIC, 0.95)
+    estimates = rates.histogram_quantile(read_table(spark, data_dir, "metric_samples"), LATENCY_BUCKET_METRIC, 0.95)
     return estimates.select(
         "job", EVALUATION.time_of().alias("tick"), F.col("total").alias("total_rate"), F.col("quantile").alias("p95")
     )

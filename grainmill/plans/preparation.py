@@ -15,7 +15,7 @@ from grainmill.session import run_concurrently
 from grainmill.sources import files
 from grainmill.sources.scratch import materialize, output_folder
 from grainmill.sources.sinks import write_csv, write_table
-from grainmill.sources.tables import read_csv, read_parquet, read_table
+from grainmill.sources.tables import read_feature_table, read_table
 
 log = logging.getLogger(__name__)
 
@@ -113,17 +113,17 @@ def preprocess_files(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    schema: str,
+    schema: str | None = None,
     keys: Sequence[str] = (),
     parquet: bool = False,
 ) -> DataFrame:
     """Chart and preprocess a feature table of your own, given as CSV or Parquet files in `data_dir`.
 
-    `schema` declares its columns, such as 'id bigint, width double, kind string'. The last is the
-    label, and all others except the `keys` are features.
+    The last column is the label, and all others except the `keys` are features. `schema` may declare
+    them, as in 'id bigint, width double, kind string'.
     """
-    table = (read_parquet if parquet else read_csv)(spark, data_dir, schema)
-    return chart_and_preprocess(table, Layout.of(table, keys), output_folder(spark, out_dir, "prepared"))
+    table, layout = read_feature_table(spark, data_dir, schema, keys, parquet)
+    return chart_and_preprocess(table, layout, output_folder(spark, out_dir, "prepared"))
 
 
 def clean_grains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Training, comparing and tuning models on the grains.
 
-The jobs need exactly two varieties, and the second in sorted order is the positive class.
+The jobs need exactly two varieties, and the second in sorted order is the positive class. Those
+that take a `prepared_dir` can instead train on the tables that a preprocessing job has stored there.
 """
 
 from itertools import accumulate
@@ -28,29 +29,37 @@ from grainmill.sources.tracking import Tracker
 
 DEFAULT_DATASET_ID = 545
 BOOSTED_TREES = Candidate(BOOSTING, {"n_estimators": 100, "learning_rate": 0.1, "max_depth": 3, "subsample": 0.8})
-REGULARIZATION_GRID = tuple(10 ** (step / 2 - 1) for step in range(5))
 
 
 def _prepared_grains(spark: SparkSession, data_dir: str) -> Dataset:
     return Dataset.prepare(read_table(spark, data_dir, "grains"), GRAINS)
 
 
+def _training_data(spark: SparkSession, data_dir: str, prepared_dir: str | None) -> Dataset:
+    return Dataset.load(spark, prepared_dir) if prepared_dir else _prepared_grains(spark, data_dir)
+
+
 def _registry(spark: SparkSession, data_dir: str) -> DataFrame | None:
     return read_table(spark, data_dir, "registry_events") if has_table(spark, data_dir, "registry_events") else None
 
 
 def train_baseline_forest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, model_name: str = MODEL_NAME
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    prepared_dir: str | None = None,
+    model_name: str = MODEL_NAME,
 ) -> DataFrame:
     """Train the baseline random forest, test it, log the run and register it as the next version.
 
     `out_dir` is a tracking folder; its registry begins as a copy of the one in `data_dir`. Returns
     the prediction for every clean grain.
     """
-    data = _prepared_grains(spark, data_dir)
+    data = _training_data(spark, data_dir, prepared_dir)
     tracker = Tracker(spark, output_folder(spark, out_dir, "tracking"))
     with tracker.start_run(model_name, f"{model_name}/baseline") as run:
-        run.set_tags({"dataset": "grains"})
+        run.set_tags({"dataset": prepared_dir or "grains"})
         outcome = workflow.run_baseline(data, run, _registry(spark, data_dir))
     predictions = outcome.predictions.withColumnRenamed("actual", GRAINS.label)
     return predictions.withColumn("model_version", F.lit(outcome.model_version).cast("long"))
@@ -61,6 +70,7 @@ def tune_and_promote(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    prepared_dir: str | None = None,
     model_name: str = MODEL_NAME,
     n_trials: int = search.TRIALS,
     strategy: str = "frugal",
@@ -72,10 +82,10 @@ def tune_and_promote(
     row per trial.
     """
     propose = search.strategy_named(spark, strategy)
-    data = _prepared_grains(spark, data_dir)
+    data = _training_data(spark, data_dir, prepared_dir)
     tracker = Tracker(spark, output_folder(spark, out_dir, "tracking"))
     with tracker.start_run(model_name, f"{model_name}/tuning") as run:
-        run.set_tags({"dataset": "grains", "strategy": strategy})
+        run.set_tags({"dataset": prepared_dir or "grains", "strategy": strategy})
         outcome, trials = workflow.run_tuning(data, run, _registry(spark, data_dir), n_trials, propose, gate)
 
     best_so_far = list(accumulate((trial.score for trial in trials), max))
@@ -211,8 +221,7 @@ def cross_validate_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_regularization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the regularization strength of logistic regression on a grid, refit it and test it."""
-    data = _prepared_grains(spark, data_dir)
-    grid = [Candidate(LOGISTIC, {"C": c}) for c in REGULARIZATION_GRID]
+    data, grid = _prepared_grains(spark, data_dir), search.REGULARIZATION_GRID
     bundle, trials = workflow.train_best(data, len(grid), search.from_list(grid))
     is_right = (F.col("predicted") == F.col(GRAINS.label)).cast("double")
     accuracy = bundle.score_standardized(data.test).agg(F.avg(is_right)).first()[0]
@@ -220,8 +229,8 @@ def tune_regularization(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(
         spark,
         [
-            (i, c, *sizes, trials[i].score, i == best, accuracy if i == best else None)
-            for i, c in enumerate(REGULARIZATION_GRID)
+            (i, trial.candidate.params["C"], *sizes, trial.score, i == best, accuracy if i == best else None)
+            for i, trial in enumerate(trials)
         ],
         """candidate int, c double, train_rows bigint, test_rows bigint, cv_accuracy double,
            is_best boolean, test_accuracy double""",

@@ -54,6 +54,8 @@ class Rule:
             raise ConfigurationError(f"{self.alert}: the comparison must be one of {list(COMPARISONS)}")
         if self.signal == "quantile" and not 0 < (self.level or 0) < 1:
             raise ConfigurationError(f"{self.alert}: a quantile needs a level between 0 and 1")
+        if self.signal != "quantile" and self.level is not None:
+            raise ConfigurationError(f"{self.alert}: only a quantile has a level")
         if self.hold_s < 0:
             raise ConfigurationError(f"{self.alert}: the hold cannot be negative")
 
@@ -73,6 +75,9 @@ class RuleSet:
         names = [rule.alert for rule in self.rules]
         if not names or len(set(names)) < len(names):
             raise ConfigurationError(f"expected one or more rules with distinct names, got {names}")
+        histograms = {rule.metric for rule in self.rules if rule.signal == "quantile"}
+        if both := [rule.metric for rule in self.rules if rule.signal == "rate" and rule.metric in histograms]:
+            raise ConfigurationError(f"a metric is either a counter or a histogram, but {both[0]} is used as both")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str | None = None) -> "RuleSet":
@@ -107,6 +112,10 @@ class RuleSet:
         step = self.schedule.step_s
         return self.schedule.window_s + step * math.ceil(max(rule.hold_s for rule in self.rules) / step)
 
+    def is_breached(self, observed: Column) -> Column:
+        """The condition of the rule that the column `alert` names."""
+        return F.coalesce(*[F.when(F.col("alert") == rule.alert, rule.is_breached(observed)) for rule in self.rules])
+
     def attribute(self, name: str) -> Column:
         """A field of the rule that the column `alert` names."""
         cells = [F.lit(cell) for rule in self.rules for cell in (rule.alert, getattr(rule, name))]

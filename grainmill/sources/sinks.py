@@ -48,9 +48,11 @@ def replace_period(rows: DataFrame, path: str, time: str) -> DataFrame:
     dated = materialize(dated)
     first, last = dated.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
     start, end = F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")
-    edge_days = F.col("day").isin(start.cast("date"), end.cast("date"))
+    day, edge_days = F.col("day"), (start.cast("date"), end.cast("date"))
     stored = spark.read.schema(dated.schema).parquet(path)
-    kept = materialize(stored.where(edge_days & ~F.col(time).between(start, end)))
-    writer = dated.unionByName(kept).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy="day")
+    renewed = dated.unionByName(materialize(stored.where(day.isin(*edge_days) & ~F.col(time).between(start, end))))
+    emptied = stored.where(day.between(*edge_days)).select(day).distinct().subtract(renewed.select(day).distinct())
+    for (emptied_day,) in emptied.collect():
+        write_table(rows.limit(0), f"{path}/day={emptied_day}")
+    renewed.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy="day")
     return dated.drop("day")

@@ -4,9 +4,11 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from grainmill.layout import Layout
 from grainmill.sources import files
 from grainmill.sources.schemas import SCHEMAS
 
@@ -15,6 +17,11 @@ def _table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return files.require(spark, f"{data_dir}/{name}.parquet", f"table '{name}'")
 
 
+def _declared_columns(table: DataFrame, name: str) -> DataFrame:
+    """Leave out columns that only the folders of a partitioned table add, in which copies could differ."""
+    return table.select(StructType.fromDDL(SCHEMAS[name]).names)
+
+
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the data folder holds the table."""
     return files.exists(spark, f"{data_dir}/{name}.parquet")
@@ -22,7 +29,7 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_table_path(spark, data_dir, name))
+    return _declared_columns(spark.read.schema(SCHEMAS[name]).parquet(_table_path(spark, data_dir, name)), name)
 
 
 def stream_table(
@@ -36,12 +43,13 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return _declared_columns(reader.parquet(path), name)
 
 
-def read_parquet(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """Read Parquet files from anywhere with a declared schema."""
-    return spark.read.schema(schema).parquet(files.require(spark, path, "Parquet table"))
+def read_parquet(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
+    """Read Parquet files from anywhere, with a declared schema or else their own."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(files.require(spark, path, "Parquet table"))
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
@@ -68,6 +76,23 @@ def read_csv(
     )
 
 
+def read_feature_table(
+    spark: SparkSession, path: str, schema: str | None = None, keys: Sequence[str] = (), parquet: bool = False
+) -> tuple[DataFrame, Layout]:
+    """Read CSV or Parquet files whose last column is the label and whose others, but for `keys`, are features.
+
+    Without a `schema`, the header of a CSV file names the columns: features are doubles, the rest text.
+    """
+    if not parquet and not schema:
+        *others, label = spark.read.csv(files.require(spark, path, "CSV table"), header=True, escape='"').columns
+        fields = [StructField(name, StringType() if name in keys else DoubleType()) for name in others]
+        schema = StructType([*fields, StructField(label, StringType())])
+    table = (read_parquet if parquet else read_csv)(spark, path, schema)
+    layout = Layout.of(table, keys)
+    types = dict.fromkeys(layout.features, "double") | {layout.label: "string"}
+    return table.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()}), layout
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """Turn a few computed rows, such as one per feature, into a table without starting a job."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -24,9 +24,12 @@ OTHER_ENTRIES = "other_entries"
 def ingest_scrapes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append each scraped page's samples to `samples` once, with an `up` sample for every scrape."""
+    """Append each scraped page's samples to a sample table once, with an `up` sample for every scrape.
+
+    The table is `metric_samples.parquet`, so `out_dir` is a data folder for the batch jobs on samples.
+    """
     out = output_folder(spark, out_dir, "scrapes")
-    samples = Ledger(f"{out}/samples", "scrape_id")
+    samples = Ledger(f"{out}/metric_samples.parquet", "scrape_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         samples.append(pages.parse_samples(samples.unseen(batch, batch_id, "scraped_at")), batch_id, "ts")
