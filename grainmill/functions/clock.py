@@ -75,10 +75,6 @@ class Schedule:
         """The tick whose pane holds the instant."""
         return ceil_div(micros, self.step_micros)
 
-    def tick_at_or_before(self, micros: Column) -> Column:
-        """The latest tick that is not after the instant."""
-        return floor_div(micros, self.step_micros)
-
     def tick_of(self, timestamp: Column | str) -> Column:
         """The tick whose pane holds the timestamp."""
         return self.tick_at_or_after(epoch_micros(timestamp))

@@ -46,7 +46,7 @@ class Dataset:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Dataset":
-        """Read the tables that `save` wrote, with the schema that it recorded."""
+        """Read the tables that `save` wrote, with the schema that it recorded. They are parsed only once."""
         manifest = files.read_json(spark, f"{folder}/dataset.json", "prepared data set")
         schema = StructType.fromJson(manifest["schema"])
         train, test = (
@@ -55,7 +55,7 @@ class Dataset:
         )
         layout = Layout.of(train.drop("split"), manifest["keys"])
         # No stored label is missing, so an empty cell is the empty string.
-        rows = train.union(test).fillna("", [layout.label])
+        rows = materialize(train.union(test).fillna("", [layout.label]))
         return cls(rows, layout, Scaler.load(spark, f"{folder}/scaler.json"))
 
     def save(self, folder: str) -> None:
@@ -78,6 +78,11 @@ class Dataset:
         """The test rows."""
         return self.rows.where(F.col("split") == "test").select(*self.layout.columns)
 
+    @property
+    def train_size(self) -> int:
+        """The number of train rows, which the scaler has counted."""
+        return self.scaler.scales[0].n
+
     def sizes(self) -> tuple[int, int]:
         """The numbers of train and of test rows."""
-        return tuple(self.rows.agg(*[F.count_if(F.col("split") == split) for split in ("train", "test")]).first())
+        return self.train_size, self.rows.count() - self.train_size

@@ -12,7 +12,7 @@ from grainmill.errors import UnusableDataError
 from grainmill.models import search
 from grainmill.models.bundle import Bundle
 from grainmill.models.dataset import Dataset
-from grainmill.models.examples import cached_examples
+from grainmill.models.examples import MAX_ROWS_PER_TASK, MIN_ROWS_PER_TASK, cached_examples
 from grainmill.models.space import FOREST, MODEL_SEED, Candidate
 from grainmill.models.validation import Classifier, Validation, best_of, fit
 from grainmill.operators import evaluation, trials
@@ -72,9 +72,17 @@ def feature_importances(data: Dataset, bundle: Bundle) -> DataFrame:
     return local_table(data.rows.sparkSession, rows, "feature string, importance double, position int")
 
 
+def _for_all_cores(rows: DataFrame, about_n: int) -> DataFrame:
+    """A forest is slow to apply, so even rows that fit into a few files are shared among all cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if MIN_ROWS_PER_TASK < about_n < cores * MAX_ROWS_PER_TASK else rows
+
+
 def _store_and_test(run: Run, bundle: Bundle, data: Dataset, rows: DataFrame) -> tuple[DataFrame, dict[str, Row]]:
     """Save the model, score `rows`, log the test metrics, and return predictions and metrics per split."""
     spark, layout = rows.sparkSession, data.layout
+    if bundle.family == FOREST:
+        rows = _for_all_cores(rows, data.train_size)
     scored = bundle.score_standardized(rows).select(
         *layout.keys, F.col(layout.label).alias("actual"), "split", "probability", "predicted"
     )

@@ -43,7 +43,7 @@ def state_of_runs(runs: DataFrame, hold_s: Column | int, schedule: Schedule) ->
 
 def _observations(samples: DataFrame, rule_set: RuleSet) -> DataFrame:
     """Every rule's `observed` value at each tick where it has one."""
-    schedule = rule_set.schedule
+    samples, schedule = samples.where(rule_set.watches()), rule_set.schedule
     parts = [
         series.latest_in_window(samples, [rule.metric], schedule).select(
             F.lit(rule.alert), *TARGET, "tick_no", "sample_value"
@@ -53,7 +53,7 @@ def _observations(samples: DataFrame, rule_set: RuleSet) -> DataFrame:
     ]
     if signals := [Signal(rule.alert, rule.metric, rule.level) for rule in rule_set.rules if rule.signal != "latest"]:
         parts.append(observe(samples, signals, schedule))
-    return reduce(DataFrame.union, parts).toDF(*ALERT, "tick_no", "observed")
+    return reduce(DataFrame.union, parts).toDF(*ALERT, "tick_no", "observed").where(rule_set.by_alert(Rule.watches))
 
 
 def evaluate(samples: DataFrame, rule_set: RuleSet) -> DataFrame:
@@ -61,7 +61,8 @@ def evaluate(samples: DataFrame, rule_set: RuleSet) -> DataFrame:
 
     Alerts on a whole job have an empty `instance`.
     """
-    observations = _observations(samples, rule_set).withColumn("is_breached", rule_set.is_breached(F.col("observed")))
+    is_breached = rule_set.by_alert(lambda rule: rule.is_breached(F.col("observed")))
+    observations = _observations(samples, rule_set).withColumn("is_breached", is_breached)
     states = with_state(observations, ALERT, F.col("is_breached"), rule_set.attribute("hold_s"), rule_set.schedule)
     return states.select(
         *ALERT, "tick_no", "tick", rule_set.attribute("severity"), "observed", "state", "active_since"
@@ -143,7 +144,7 @@ def blind_periods(samples: DataFrame, rule_set: RuleSet) -> DataFrame:
         earliest = F.min(F.when(~F.col("is_repeat"), F.col(first[rule.metric]))).over(window)
         newest = F.max(F.when(~F.col("is_repeat"), F.col(last[rule.metric]))).over(window)
         has_data = earliest.isNotNull() if rule.signal == "latest" else earliest < newest
-        return F.when(has_data, None).otherwise(rule.alert)
+        return F.when(has_data | ~rule.watches(), None).otherwise(rule.alert)
 
     blind_ticks = (
         repeat_until_next(panes, TARGET)

@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from grainmill.errors import ConfigurationError
 from grainmill.functions.clock import Schedule
 from grainmill.operators import calls
 from grainmill.operators.alerts import with_state
@@ -18,7 +19,8 @@ from grainmill.rules import Rule
 
 def error_rate_alerts(log: DataFrame, rule: Rule, schedule: Schedule) -> DataFrame:
     """Ticks at which an instance's failed calls per second breach the rule."""
-    windows = window_sums(calls.traffic_panes(log, schedule), TARGET, ["calls", "errors"], schedule)
+    panes = calls.traffic_panes(log.where(rule.watches()), schedule)
+    windows = window_sums(panes, TARGET, ["calls", "errors"], schedule)
     breaches = windows.where(rule.is_breached(F.col("errors") / schedule.window_s))
     return with_state(breaches, TARGET, F.lit(True), rule.hold_s, schedule).select(
         *TARGET, "tick", "errors", *calls.error_figures(schedule), "active_since", "state"
@@ -31,8 +33,10 @@ def latency_alerts(log: DataFrame, rule: Rule, schedule: Schedule) -> DataFrame:
     That is so exactly when more calls are slower than the quantile's level leaves room for, so two
     counts decide it.
     """
+    if rule.comparison != ">" or rule.level is None:
+        raise ConfigurationError(f"{rule.alert}: only a quantile above a threshold can be replayed from counts")
     panes = (
-        calls.latencies(log, schedule)
+        calls.latencies(log.where(rule.watches()), schedule)
         .groupBy("job", "tick_no")
         .agg(F.count("*").alias("n"), F.count_if(F.col("latency_s") > rule.threshold).alias("slow_calls"))
     )
@@ -47,9 +51,9 @@ def latency_alerts(log: DataFrame, rule: Rule, schedule: Schedule) -> DataFrame:
 def traffic_drop_alerts(log: DataFrame, rule: Rule, schedule: Schedule) -> DataFrame:
     """Ticks between an instance's first and last call at which its scored rows per second breach the rule."""
     scored_rows = F.when(~calls.failed() & (F.col("n_rows") > 0), F.col("n_rows")).otherwise(0)
-    panes = calls.traffic_panes(
-        log, schedule, F.sum(scored_rows).alias("scored_rows"), F.max("finished_at").alias("last_call")
-    ).withColumn("last_call", F.max("last_call").over(Window.partitionBy(*TARGET)))
+    totals = F.sum(scored_rows).alias("scored_rows"), F.max("finished_at").alias("last_call")
+    last_call = F.max("last_call").over(Window.partitionBy(*TARGET))
+    panes = calls.traffic_panes(log.where(rule.watches()), schedule, *totals).withColumn("last_call", last_call)
     breaches = (
         dense_window_sums(panes, TARGET, ["calls", "scored_rows"], schedule)
         .where(rule.is_breached(F.col("scored_rows") / schedule.window_s))

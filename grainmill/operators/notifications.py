@@ -33,7 +33,7 @@ def notification_json(rule_set: RuleSet, starts_at: str, ends_at: str | None = N
     alert = F.struct(
         status,
         labels.alias("labels"),
-        F.struct(rule_set.attribute("summary")).alias("annotations"),
+        F.struct(rule_set.attribute("summary"), rule_set.attribute("description")).alias("annotations"),
         _format_time(starts_at, TIME_FORMAT).alias("startsAt"),
         (_format_time(ends_at, TIME_FORMAT) if ends_at else F.lit(NOT_ENDED)).alias("endsAt"),
     )

@@ -4,7 +4,6 @@ Readings are put in order only within a pane, so even a series with a large shar
 spreads over as many tasks as it has panes. Windows are then formed from one summary per pane.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from grainmill.functions.barrier import evaluate_once
 from grainmill.functions.clock import EVALUATION, MICROS_PER_SECOND, Schedule, epoch_micros
 from grainmill.functions.numeric import parse_decimal
-from grainmill.operators.calls import BOUND_LABELS, LATENCY_BOUNDS, TARGET
+from grainmill.operators.calls import BOUND_LABELS, TARGET
 from grainmill.operators.quantiles import bucket_quantile
 from grainmill.operators.series import COUNTER, finite_samples, increase_between, label, readings
 from grainmill.operators.ticks import along_ticks, into_windows
@@ -93,19 +92,25 @@ def counter_rates(samples: DataFrame, metrics: Sequence[str], schedule: Schedule
 
 
 def _as_buckets(samples: DataFrame, histograms: Sequence[str], counters: Sequence[str] = ()) -> DataFrame:
-    """The usable samples with their bucket's bound `le` as a number. A plain counter is one infinite bucket."""
+    """The usable samples with one spelling of each bucket's bound `le`. A plain counter is one infinite bucket.
+
+    The bound stays text, because Spark shuffles again between a window and an aggregate on a double.
+    """
+    le = F.col("le")
+    bound = (
+        F.when(F.col("metric").isin(list(counters)), BOUND_LABELS[-1])
+        .when(le.isin(BOUND_LABELS), le)
+        .when(parse_decimal(le) > 0, le.try_cast("double").cast("string"))
+    )
     spelt = finite_samples(samples, [*histograms, *counters]).withColumn("le", label("le"))
-    # Looking up the usual labels is much cheaper than parsing them.
-    usual = F.try_element_at(F.map_from_arrays(F.lit(BOUND_LABELS), F.lit(list(LATENCY_BOUNDS))), "le")
-    bound = F.coalesce(F.when(F.col("metric").isin(list(counters)), math.inf), usual, parse_decimal(F.col("le")))
-    return evaluate_once(spelt, "le", bound).where(F.col("le") > 0)
+    return evaluate_once(spelt, "le", bound).where(le.isNotNull())
 
 
 def bucket_rates(samples: DataFrame, metric: str, schedule: Schedule = EVALUATION) -> DataFrame:
     """The rates of a histogram's buckets, taken per instance and then summed per job and bound `le`."""
     return (
         window_rates(_as_buckets(samples, [metric]), ["le", *TARGET], schedule)
-        .groupBy("job", "tick_no", "le")
+        .groupBy("job", "tick_no", F.col("le").cast("double").alias("le"))
         .agg(F.count("*").alias("n_instances"), F.sum("rate").alias("rate"))
     )
 
@@ -141,7 +146,7 @@ def observe(samples: DataFrame, signals: Sequence[Signal], schedule: Schedule =
     summed = (
         window_rates(numbered, ["le", *COUNTER], schedule)
         .withColumn("instance", F.when(is_histogram, "").otherwise(F.col("instance")))
-        .groupBy("tick_no", *COUNTER, "le")
+        .groupBy("tick_no", *COUNTER, F.col("le").cast("double").alias("le"))
         .agg(F.sum("rate").alias("amount"))
         .withColumn("signal_no", F.explode(F.lit(readers)[F.col("metric")]))
     )

@@ -21,7 +21,7 @@ from grainmill.operators.splitting import SAMPLE_SIZE
 from grainmill.plans.preparation import assemble_raw_table, chart_and_preprocess
 from grainmill.sources import files
 from grainmill.sources.schemas import ASSEMBLED_KEYS, ASSEMBLED_SCHEMA
-from grainmill.sources.scratch import output_folder
+from grainmill.sources.scratch import materialize, output_folder
 from grainmill.sources.tables import local_table, read_csv
 from grainmill.sources.tracking import Tracker
 
@@ -76,7 +76,7 @@ class _Stages:
         return files.read_json(self.spark, f"{self.out}/assembled/report.json")
 
     def preprocess(self) -> dict:
-        raw = read_csv(self.spark, f"{self.out}/assembled/raw", ASSEMBLED_SCHEMA, multi_line=True)
+        raw = materialize(read_csv(self.spark, f"{self.out}/assembled/raw", ASSEMBLED_SCHEMA, multi_line=True))
         chart_and_preprocess(raw, Layout.of(raw, ASSEMBLED_KEYS), f"{self.out}/prepared")
         counts = files.read_json(self.spark, f"{self.out}/prepared/report.json")
         if counts["test_rows"] < SAMPLE_SIZE:

@@ -3,7 +3,9 @@
 import json
 import math
 import operator
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from importlib import resources
 
 from pyspark.sql import Column, SparkSession
@@ -34,7 +36,7 @@ class Rule:
     """An alert that fires once `signal` of `metric` has breached `threshold` for `hold_s` seconds.
 
     The signal is a counter's 'rate' or a gauge's 'latest' value per instance, or a histogram's
-    'quantile' at `level` per job.
+    'quantile' at `level` per job. A rule that names a `job` watches no other.
     """
 
     alert: str
@@ -46,6 +48,8 @@ class Rule:
     severity: str
     summary: str
     level: float | None = None
+    job: str | None = None
+    description: str | None = None
 
     def __post_init__(self) -> None:
         if self.signal not in SIGNALS:
@@ -59,6 +63,10 @@ class Rule:
         if self.hold_s < 0:
             raise ConfigurationError(f"{self.alert}: the hold cannot be negative")
 
+    def watches(self) -> Column:
+        """True for rows of the jobs that the rule applies to."""
+        return F.lit(True) if self.job is None else F.col("job") == self.job
+
     def is_breached(self, observed: Column) -> Column:
         """The rule's condition. Rounding first keeps floating-point noise from tipping it."""
         return ~F.isnan(observed) & COMPARISONS[self.comparison](F.round(observed, 9), self.threshold)
@@ -112,11 +120,14 @@ class RuleSet:
         step = self.schedule.step_s
         return self.schedule.window_s + step * math.ceil(max(rule.hold_s for rule in self.rules) / step)
 
-    def is_breached(self, observed: Column) -> Column:
-        """The condition of the rule that the column `alert` names."""
-        return F.coalesce(*[F.when(F.col("alert") == rule.alert, rule.is_breached(observed)) for rule in self.rules])
+    def by_alert(self, of_rule: Callable[[Rule], Column]) -> Column:
+        """An expression of the rule that the column `alert` names."""
+        return F.coalesce(*[F.when(F.col("alert") == rule.alert, of_rule(rule)) for rule in self.rules])
 
     def attribute(self, name: str) -> Column:
         """A field of the rule that the column `alert` names."""
-        cells = [F.lit(cell) for rule in self.rules for cell in (rule.alert, getattr(rule, name))]
-        return F.create_map(*cells)[F.col("alert")].alias(name)
+        return self.by_alert(lambda rule: F.lit(getattr(rule, name))).alias(name)
+
+    def watches(self) -> Column:
+        """True for rows of the jobs that any of the rules applies to."""
+        return reduce(operator.or_, map(Rule.watches, self.rules))

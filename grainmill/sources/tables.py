@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from grainmill.layout import Layout
 from grainmill.sources import files
 from grainmill.sources.schemas import SCHEMAS
+from grainmill.sources.scratch import materialize
 
 
 def _table_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -82,6 +83,7 @@ def read_feature_table(
     """Read CSV or Parquet files whose last column is the label and whose others, but for `keys`, are features.
 
     Without a `schema`, the header of a CSV file names the columns: features are doubles, the rest text.
+    CSV files are parsed only once, however often the table is read.
     """
     if not parquet and not schema:
         *others, label = spark.read.csv(files.require(spark, path, "CSV table"), header=True, escape='"').columns
@@ -90,7 +92,8 @@ def read_feature_table(
     table = (read_parquet if parquet else read_csv)(spark, path, schema)
     layout = Layout.of(table, keys)
     types = dict.fromkeys(layout.features, "double") | {layout.label: "string"}
-    return table.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()}), layout
+    typed = table.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
+    return (typed if parquet else materialize(typed)), layout
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

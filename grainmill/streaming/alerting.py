@@ -6,6 +6,9 @@ batches, so live and batch results agree by construction. Files must land in the
 final from what a late sample could still change.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from grainmill.operators import alerts, series, silence
 from grainmill.operators.calls import TARGET
 from grainmill.operators.pages import UP_METRIC
 from grainmill.rules import RuleSet
-from grainmill.sources.scratch import cached, output_folder
+from grainmill.sources.scratch import output_folder
 from grainmill.streaming.runner import CATCH_UP, LATENESS_S, Pace, arrived_in_time
 from grainmill.streaming.sinks import Carryover, SettlingTable
 
@@ -22,16 +25,32 @@ CHANGES = "alert string, job string, instance string, tick timestamp_ntz, from_s
 SILENCES = "job string, instance string, last_seen timestamp_ntz, down_at timestamp_ntz, back_at timestamp_ntz"
 
 
-def _clock(samples: DataFrame, earlier_horizon: int | None, lateness_s: int) -> tuple[int | None, int | None]:
-    """The time of the latest sample and the horizon, in epoch microseconds; None before any sample."""
-    horizon = epoch_micros(F.max("ingested_at")) - lateness_s * MICROS_PER_SECOND
-    return tuple(samples.agg(epoch_micros(F.max("ts")), F.greatest(horizon, F.lit(earlier_horizon))).first())
+class _Step(NamedTuple):
+    """The stored samples that a batch works on. Times are in epoch microseconds, None before any sample."""
+
+    samples: DataFrame
+    now: int | None
+    horizon: int | None
+    earlier_horizon: int | None
 
 
 def _at(micros: int | None) -> Column:
     return from_epoch_micros(F.lit(micros).cast("long"))
 
 
+def _advance(
+    tail: Carryover, batch: DataFrame, batch_id: int, trim: Callable[[DataFrame, Column], DataFrame], lateness_s: int
+) -> _Step:
+    """Add the batch to what `trim` keeps of the earlier samples, given their horizon."""
+    earlier, earlier_horizon = tail.receive(batch, batch_id)
+    kept = trim(earlier, _at(earlier_horizon))
+    samples = tail.hand_on(batch.unionByName(kept, allowMissingColumns=True), batch_id)
+    reached = epoch_micros(F.max("ingested_at")) - lateness_s * MICROS_PER_SECOND
+    now, horizon = samples.agg(epoch_micros(F.max("ts")), F.greatest(reached, F.lit(earlier_horizon))).first()
+    tail.mark(batch.sparkSession, horizon, batch_id)
+    return _Step(samples, now, horizon, earlier_horizon)
+
+
 def stream_alert_states(
     spark: SparkSession,
     data_dir: str,
@@ -44,20 +63,19 @@ def stream_alert_states(
     """Run the alert rules live, and record each change between inactive, pending and firing in `changes`.
 
     A state depends only on the samples of one window plus the longest hold, so those are all that a
-    batch hands on.
+    batch keeps from before the horizon.
     """
     out, rules = output_folder(spark, out_dir, "live-alerts"), RuleSet.load(spark, rules_path)
     changes, tail = SettlingTable(f"{out}/changes"), Carryover(f"{out}/recent_samples")
 
+    def trim(samples: DataFrame, horizon: Column) -> DataFrame:
+        return samples.where(F.col("ts") > plus_seconds(horizon, -rules.memory_s - rules.schedule.step_s))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        received, settled = tail.receive(batch, batch_id)
-        with cached(received) as samples:
-            _, horizon = _clock(samples, settled, lateness_s)
-            found = alerts.state_changes(alerts.evaluate(samples, rules), rules.schedule)
-            news = found if settled is None else found.where(F.col("tick") >= _at(settled))
-            changes.write(news, F.col("tick") < _at(horizon), batch_id)
-            still_needed = F.col("ts") > plus_seconds(_at(horizon), -rules.memory_s - rules.schedule.step_s)
-            tail.hand_on(samples.where(still_needed), horizon, batch_id)
+        step, tick = _advance(tail, batch, batch_id, trim, lateness_s), F.col("tick")
+        found = alerts.state_changes(alerts.evaluate(step.samples, rules), rules.schedule)
+        news = found if step.earlier_horizon is None else found.where(tick >= _at(step.earlier_horizon))
+        changes.write(news, tick < _at(step.horizon), batch_id)
 
     arriving = series.finite_samples(pace.read(spark, data_dir, "metric_samples"), rules.metrics)
     pace.run_batches(arriving.where(arrived_in_time("ts", "ingested_at", lateness_s)), handle, out)
@@ -76,20 +94,19 @@ def stream_target_silence(
     """Record in `silences` every target without a successful scrape for over a minute.
 
     Time moves with the samples of all targets, so a silence is reported even if its own target never
-    sends again. Of the samples before the horizon, a batch hands on one per target.
+    sends again. Of the samples before the horizon, a batch keeps one per target.
     """
     out = output_folder(spark, out_dir, "silences")
     silences, tail = SettlingTable(f"{out}/silences"), Carryover(f"{out}/last_seen")
 
+    def trim(samples: DataFrame, horizon: Column) -> DataFrame:
+        remembered = silence.last_signs(samples.where(F.col("ts") < horizon))
+        return samples.where(F.col("ts") >= horizon).unionByName(remembered, allowMissingColumns=True)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        received, settled = tail.receive(batch, batch_id)
-        with cached(received) as samples:
-            now, horizon = _clock(samples, settled, lateness_s)
-            is_over = (F.col("back_at") < _at(horizon)).eqNullSafe(True)
-            silences.write(silence.silences(samples, now, patience_s), is_over, batch_id)
-            is_past = F.col("ts") < _at(horizon)
-            recent, remembered = samples.where(~is_past), silence.last_signs(samples.where(is_past))
-            tail.hand_on(recent.unionByName(remembered, allowMissingColumns=True), horizon, batch_id)
+        step = _advance(tail, batch, batch_id, trim, lateness_s)
+        is_over = (F.col("back_at") < _at(step.horizon)).eqNullSafe(True)
+        silences.write(silence.silences(step.samples, step.now, patience_s), is_over, batch_id)
 
     arriving = (
         pace.read(spark, data_dir, "metric_samples")

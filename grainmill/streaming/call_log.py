@@ -75,7 +75,9 @@ def _keep_windows(windows: DataFrame, keys: Sequence[str], size: str, out: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as updates:
-            table.merge(updates, batch_id)
+            # A batch that only moves the watermark has no rows, but must be computed to free the state.
+            if updates.count():
+                table.merge(updates, batch_id)
 
     pace.run_batches(windows, handle, out, mode="update")
     return read_stored(windows.sparkSession, table.path, windows.schema)

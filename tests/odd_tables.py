@@ -220,7 +220,7 @@ def webhook_posts(rng: random.Random) -> list[tuple]:
         [_alert(starts=time) for time in [*bad_times, "0000-01-01T00:00:00Z", "2026-03-08T02:30:00Z\n"]],
         [_alert("resolved", "Open", endsAt=time) for time in bad_times] + [_alert("resolved", "Ancient")],
     ]
-    bodies = [json.dumps({"alerts": alerts}, ensure_ascii=ascii_only) for alerts in alert_lists for ascii_only in (0, 1)]
+    bodies = [json.dumps({"alerts": alerts}, ensure_ascii=escaped) for alerts in alert_lists for escaped in (0, 1)]
     bodies += [bodies[0] + " x", bodies[0][:-1], f"[{bodies[0]}]", bodies[0].replace('"alerts"', '"Alerts"')]
     bodies += ['{"alerts": 1, ' + bodies[0][1:], bodies[0][:-1] + ', "alerts": {}}', "{'a': 1}", "", "NaN", "[1e999]"]
     bodies += [' {"z": [], "a": {}, "z": [1, [2.50]], "\\u00e9": "\\ud800 \\n"}\n', "null", '"text"', "a\nb", "\ufeff1"]
@@ -241,7 +241,8 @@ def holdout_scores(rng: random.Random) -> list[tuple]:
     }
     rows = [(run, i, *draw()) for run, draw in runs.items() for i in range(400 if run == "run-0" else 40)]
     for run, centre, step in [("crowded", 0.5, 1e-13), ("near 0", 0.0, 1e-300), ("near 1", 1 - 2**-40, 2**-52)]:
-        rows += [(run, i, "Toskal" if i + rng.gauss(0, 9) > 30 else "Arvena", "Toskal", centre + i * step) for i in range(60)]
+        actuals = ["Toskal" if i + rng.gauss(0, 9) > 30 else "Arvena" for i in range(60)]
+        rows += [(run, i, actual, "Toskal", centre + i * step) for i, actual in enumerate(actuals)]
     return rows
 
 

@@ -1,10 +1,12 @@
 """Rule definitions, and alert states from other sources than the sample table."""
 
 import json
+from dataclasses import asdict
 
 import pytest
 
 from grainmill.errors import ConfigurationError
+from grainmill.jobs import all_jobs
 from grainmill.plans.alerting import alert_states_from_pages, evaluate_alert_rules
 from grainmill.rules import RuleSet
 from grainmill.statements import sql_statements
@@ -35,7 +37,7 @@ def test_stored_states_carry_summaries_and_survive_a_rerun(spark, odd, tmp_path)
 
 def test_scraped_pages_drive_the_alert_rules(spark, any_data, tmp_path):
     scraped = brute_force.scraped_samples(any_data)
-    samples = [(job, instance, metric, labels, ts, ts, value) for _, _, job, instance, ts, metric, labels, value in scraped]
+    samples = [(*target, metric, labels, ts, ts, value) for _, _, *target, ts, metric, labels, value in scraped]
     expected = run_sql(sql_statements()["evaluate_alert_rules"], land(tmp_path / "parsed", "metric_samples", samples))
     assert_same_rows(alert_states_from_pages(spark, any_data), expected)
 
@@ -43,9 +45,19 @@ def test_scraped_pages_drive_the_alert_rules(spark, any_data, tmp_path):
     assert_same_rows(evaluate_alert_rules(spark, tmp_path / "ingested"), expected)
 
 
+@pytest.mark.parametrize("name", ["evaluate_alert_rules", "alert_no_data", "alert_traffic_drop_from_log"])
+def test_a_rule_with_a_job_watches_no_other(spark, name, odd, tmp_path):
+    packaged = RuleSet.load(spark)
+    rules = [asdict(rule) | {"job": "sorter-main"} for rule in packaged.rules]
+    (path := tmp_path / "rules.json").write_text(json.dumps(asdict(packaged.schedule) | {"rules": rules}))
+    expected = run_sql(f"SELECT * FROM ({sql_statements()[name]}) WHERE job = 'sorter-main'", odd)
+    assert expected.num_rows
+    assert_same_rows(all_jobs()[name](spark, odd, rules_path=str(path)), expected)
+
+
 def test_own_rules_may_share_a_metric(spark, tmp_path):
     quantile = RULE | {"signal": "quantile", "metric": "took", "hold_s": 0}
-    rules = [RULE, RULE | {"alert": "Idle", "comparison": "<"}]
+    rules = [RULE, RULE | {"alert": "Idle", "comparison": "<"}, RULE | {"alert": "Elsewhere", "job": "other"}]
     rules += [quantile | {"alert": "Median", "level": 0.5}, quantile | {"alert": "Quartile", "level": 0.25}]
     (path := tmp_path / "rules.json").write_text(json.dumps({"step_s": 10, "window_s": 20, "rules": rules}))
     series = [("prediction_total", {}), ("took", {"le": "2"}), ("took", {"le": "+Inf"})]

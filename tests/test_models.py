@@ -56,7 +56,8 @@ def test_logistic_fits_agree_with_spark_ml(examples):
         rows = examples.rows.where(~F.col("fold").eqNullSafe(problem.held_out))
         learner = LogisticRegression(regParam=1 / (problem.c * rows.count()), standardization=False, tol=1e-12)
         expected = learner.fit(rows.withColumn("features", array_to_vector("features")))
-        assert [*model.weights, model.intercept] == pytest.approx([*expected.coefficients, expected.intercept], abs=1e-4)
+        assert model.weights == pytest.approx(list(expected.coefficients), abs=1e-4)
+        assert model.intercept == pytest.approx(expected.intercept, abs=1e-4)
 
 
 def test_logistic_fit_converges_on_separable_rows(spark):

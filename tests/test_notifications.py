@@ -42,7 +42,8 @@ def test_history_has_one_record_per_occurrence(spark, any_data):
 
 
 def test_written_notifications_read_back_as_their_episodes(spark, odd, tmp_path):
-    episodes = tuples(alert_episodes(spark, odd, tmp_path).select("alert", "job", "instance", "fired_at", "resolved_at"))
+    fired = alert_episodes(spark, odd, tmp_path)
+    episodes = tuples(fired.select("alert", "job", "instance", "fired_at", "resolved_at"))
     posts = spark.read.text(f"{tmp_path}/notifications").select(
         F.xxhash64("value").alias("post_id"), F.localtimestamp().alias("received_at"), F.col("value").alias("body")
     )

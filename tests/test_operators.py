@@ -22,7 +22,7 @@ def test_clock_is_exact_at_any_time(spark):
     times += [datetime(2026, 11, 1, 1, 30, 0, 999999), datetime(9999, 1, 1, 0, 0, 29, 999999)]
     table = local_table(spark, [(time,) for time in times], "ts timestamp_ntz")
     micros, tick = epoch_micros("ts"), EVALUATION.time_of(EVALUATION.tick_of("ts"))
-    expected = [((t - brute_force.EPOCH) // timedelta(microseconds=1), t, brute_force.ticks_seeing(t)[0]) for t in times]
+    expected = [((t - brute_force.EPOCH) // timedelta.resolution, t, brute_force.ticks_seeing(t)[0]) for t in times]
     assert_same_rows(table.select(micros.alias("micros"), from_epoch_micros(micros), tick), expected)
 
 

@@ -82,7 +82,7 @@ def test_an_alert_that_spans_batches_and_hours_is_announced_once(spark, inbox, t
 
 def test_a_silence_is_reported_before_the_target_returns(spark, inbox, tmp_path):
     def silences_after(*scrapes: tuple[str, int]) -> list[tuple]:
-        land(inbox, "metric_samples", [("job", name, "up", {}, at(second), at(second), 1.0) for name, second in scrapes])
+        land(inbox, "metric_samples", [("job", name, "up", {}, at(s), at(s), 1.0) for name, s in scrapes])
         return tuples(stream_target_silence(spark, inbox, tmp_path / "out").where("instance = 'quiet'"))
 
     assert silences_after(("quiet", 0), ("busy", 60)) == []

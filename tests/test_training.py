@@ -136,7 +136,8 @@ def test_a_trained_model_answers_like_its_stored_copy(spark, sample, odd, tmp_pa
     streamed = serve_requests(spark, tmp_path / "data", tracking_dir=tracking_dir)
 
     bundle = ServedModel.resolve(Tracker(spark, tracking_dir), MODEL_NAME).bundle
-    copy = ("lr", bundle.classes, [], [], [], bundle.classifier.weights, bundle.classifier.intercept, bundle.fallback_rows)
+    model = bundle.classifier
+    copy = ("lr", bundle.classes, [], [], [], model.weights, model.intercept, bundle.fallback_rows)
     expected = brute_force.responses(land(tmp_path / "data", "model_bundles", [(i, *copy) for i in range(100)]))
     assert_same_rows(answers.drop("response", "model_version"), expected)
     assert_same_rows(streamed, expected)
