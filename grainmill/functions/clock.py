@@ -36,9 +36,14 @@ def plus_seconds(timestamp: Column | str, seconds: int) -> Column:
     return F.timestamp_add("SECOND", F.lit(seconds), timestamp)
 
 
+def period_of(timestamp: Column | str, period_s: int) -> Column:
+    """The number of whole periods of `period_s` seconds since the epoch."""
+    return floor_div(epoch_micros(timestamp), period_s * MICROS_PER_SECOND)
+
+
 def epoch_hour(timestamp: Column | str) -> Column:
     """The number of the clock hour since the epoch."""
-    return floor_div(epoch_micros(timestamp), SECONDS_PER_HOUR * MICROS_PER_SECOND)
+    return period_of(timestamp, SECONDS_PER_HOUR)
 
 
 def hour_start(hour: Column) -> Column:

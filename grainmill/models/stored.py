@@ -1,10 +1,11 @@
 """The logistic models that the service has stored as rows of the `model_bundles` table."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -38,10 +39,11 @@ class StoredModel:
     model: LogisticModel
 
     @classmethod
-    def from_row(cls, row: Row) -> "StoredModel":
-        """Build the model from its row of the table."""
-        scaler = Scaler(tuple(map(FeatureScale, row.feature_names, row.means, row.scales)))
-        return cls(row.bundle_id, row.classes, scaler, LogisticModel(row.weights, row.intercept))
+    def of(cls, bundle: Mapping[str, Any]) -> "StoredModel":
+        """Build the model from the fields of its row."""
+        scaler = Scaler(tuple(map(FeatureScale, bundle["feature_names"], bundle["means"], bundle["scales"])))
+        model = LogisticModel(bundle["weights"], bundle["intercept"])
+        return cls(bundle["bundle_id"], bundle["classes"], scaler, model)
 
     def score(self, raw: DataFrame) -> DataFrame:
         """Add `bundle_id`, `probability` and `predicted`; the last two are null for incomplete rows."""
@@ -54,24 +56,24 @@ class StoredModel:
         )
 
 
-def newest_bundle(bundles: DataFrame) -> Row:
-    """The row of the bundle with the greatest id."""
+def newest_bundle(bundles: DataFrame) -> dict[str, Any]:
+    """The fields of the bundle with the greatest id."""
     row = bundles.orderBy(F.desc("bundle_id")).first()
     if row is None:
         raise MissingInputError("no model bundle is stored")
-    return row
+    return row.asDict()
 
 
 def newest_model(bundles: DataFrame) -> StoredModel:
     """The model of the newest bundle."""
-    return StoredModel.from_row(newest_bundle(bundles))
+    return StoredModel.of(newest_bundle(bundles))
 
 
 def production_model(events: DataFrame, bundles: DataFrame, model_name: str) -> StoredModel | None:
     """The bundle of the model's served version, if it has one and that bundle is still stored."""
     served = served_versions(events.where(F.col("model_name") == model_name)).first()
     row = served and bundles.where(F.col("bundle_id") == F.lit(served.bundle_id)).first()
-    return row and StoredModel.from_row(row)
+    return row and StoredModel.of(row.asDict())
 
 
 def _score_with_all(labelled: DataFrame, layout: Layout, bundles: Sequence[Row]) -> DataFrame:

@@ -17,6 +17,7 @@ from grainmill.functions.clock import (
     Schedule,
     epoch_micros,
     from_epoch_micros,
+    period_of,
 )
 from grainmill.functions.numeric import floor_div, is_finite
 from grainmill.operators.calls import TARGET
@@ -71,13 +72,9 @@ def increase_between(earlier: Column, later: Column) -> Column:
     return F.when(later < earlier, later).otherwise(later - earlier)
 
 
-def _time_block() -> Column:
-    return floor_div(epoch_micros("ts"), SECONDS_PER_BLOCK * MICROS_PER_SECOND)
-
-
 def counter_increases(samples: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Each counter reading with its increase over the one before, and the increase so far."""
-    blocks = readings(finite_samples(samples, metrics), COUNTER).withColumn(BLOCK, _time_block())
+    blocks = readings(finite_samples(samples, metrics), COUNTER).withColumn(BLOCK, period_of("ts", SECONDS_PER_BLOCK))
     value, previous, increase = F.col("sample_value"), F.col("previous"), F.col("increase")
     steps = with_preceding(blocks, COUNTER, ["ts"], {"previous": latest(value, "ts")})
     steps = steps.withColumn("increase", increase_between(previous, value))
@@ -103,7 +100,7 @@ def availability(samples: DataFrame, scrape_interval_s: int = SCRAPE_INTERVAL_S)
     """Per target, how many scrapes took place, failed or were missed, and its longest outage."""
     micros, is_down = F.col("micros"), F.col("sample_value") == 0
     blocks = readings(finite_samples(samples, [UP_METRIC]), TARGET).withColumns(
-        {"micros": epoch_micros("ts"), BLOCK: _time_block()}
+        {"micros": epoch_micros("ts"), BLOCK: period_of("ts", SECONDS_PER_BLOCK)}
     )
     folds = {"previous": greatest(micros), "last_success": greatest(F.when(~is_down, micros))}
     interval = scrape_interval_s * MICROS_PER_SECOND

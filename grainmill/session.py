@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A stream compiles more classes per batch than the default of 100, and would do so again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python stack trace for every column expression dominates plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

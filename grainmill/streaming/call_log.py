@@ -9,7 +9,7 @@ from grainmill.functions.clock import EVALUATION, epoch_hour, epoch_micros, from
 from grainmill.operators import calls, exporter
 from grainmill.operators.calls import TARGET
 from grainmill.sources.scratch import cached, output_folder
-from grainmill.streaming.runner import CATCH_UP, LATENESS_S, Pace, arrived_in_time
+from grainmill.streaming.runner import CATCH_UP, LATENESS_S, Pace, arrived_in_time, pin
 from grainmill.streaming.sinks import PART, Ledger, MergedTable, hash_bucket, read_stored, replace_partitions
 
 # Extra patience of the watermark, for instances whose clock runs ahead of the collector's.
@@ -27,7 +27,8 @@ def export_serving_metrics(
     """
     out = output_folder(spark, out_dir, "exporter")
     counted = Ledger(f"{out}/counted_calls", "call_id")
-    totals = MergedTable(f"{out}/totals", hash_bucket(buckets, *TARGET), exporter.add_totals)
+    bucket = hash_bucket(pin(spark, f"{out}/buckets.json", lambda: buckets), *TARGET)
+    totals = MergedTable(f"{out}/totals", bucket, exporter.add_totals)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(counted.unseen(batch, batch_id, "finished_at")) as new_calls:

@@ -5,13 +5,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainmill.functions.clock import epoch_hour
+from grainmill.functions.clock import SECONDS_PER_HOUR, period_of
 from grainmill.functions.numeric import is_finite
 from grainmill.operators import notifications, pages, run_log, series
 from grainmill.session import run_concurrently
 from grainmill.sources.scratch import cached, output_folder
 from grainmill.sources.sinks import write_lines, write_table
-from grainmill.streaming.runner import CATCH_UP, Pace
+from grainmill.streaming.runner import CATCH_UP, Pace, pin
 from grainmill.streaming.sinks import BATCH, Ledger, MergedTable, hash_bucket, read_stored
 
 STORED_SERIES = [*series.COUNTER, "le"]
@@ -40,14 +40,21 @@ def ingest_scrapes(
 
 
 def upsert_metric_samples(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    partition_s: int = SECONDS_PER_HOUR,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Merge arriving samples into `samples`, which keeps the greatest value per series and time.
 
-    A batch rewrites only the hours that it touches. Returns a summary of the store per series and day.
+    A batch rewrites the periods of `partition_s` seconds that it touches, so a large fleet should
+    begin its store with short ones. Returns a summary of the store per series and day.
     """
     out = output_folder(spark, out_dir, "sample-store")
-    store = MergedTable(f"{out}/samples", epoch_hour("ts"), lambda rows: series.readings(rows, STORED_SERIES))
+    period = period_of("ts", pin(spark, f"{out}/partition_s.json", lambda: partition_s))
+    store = MergedTable(f"{out}/samples", period, lambda rows: series.readings(rows, STORED_SERIES))
     arriving = (
         pace.read(spark, data_dir, "metric_samples")
         .where(is_finite("sample_value"))
@@ -76,11 +83,12 @@ def upsert_run_log(
     number of `buckets`, of which a batch rewrites only those it touches.
     """
     out = output_folder(spark, out_dir, "run-log")
+    bucket = hash_bucket(pin(spark, f"{out}/buckets.json", lambda: buckets), "run_id")
     routes = {name: F.col("entry_kind") == kind for kind, name in ENTRY_TABLES.items()}
     routes[OTHER_ENTRIES] = ~F.col("entry_kind").isin(*ENTRY_TABLES)
 
     def upsert(name: str, batch: DataFrame, batch_id: int) -> None:
-        table = MergedTable(f"{out}/{name}", hash_bucket(buckets, "run_id"), run_log.current_entries)
+        table = MergedTable(f"{out}/{name}", bucket, run_log.current_entries)
         table.merge(batch.where(routes[name]), batch_id)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -307,10 +307,10 @@ _REPEATED_ROWS = [
 ]
 
 
-def write_odd_tables(folder: Path) -> str:
+def write_odd_tables(folder: Path, seed: str = "") -> str:
     """Write every table, shuffled into three files, with repeated rows wherever they can occur."""
     for build in _UNIQUE_ROWS + _REPEATED_ROWS:
-        rng = random.Random(build.__name__)
+        rng = random.Random(build.__name__ + seed)
         rows = build(rng)
         if build in _REPEATED_ROWS:
             rows += rng.choices(rows, k=len(rows) // 5)

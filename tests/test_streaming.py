@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from grainmill.jobs import all_jobs
+from grainmill.statements import sql_statements
 from grainmill.streaming.alerting import stream_target_silence
 from grainmill.streaming.runner import Pace
 from grainmill.streaming.serving import serve_requests, stream_requests_to_alerts, stream_score_grains
 from tests import brute_force
-from tests.support import assert_same_rows, at, land, read_input, records, tuples
+from tests.support import assert_same_rows, at, land, read_input, records, run_sql, tuples
 
 # Each stream's input table, and the column in whose order its files must land, if any.
 STREAMS = {
@@ -63,6 +64,17 @@ def test_batches_restarts_and_replays_change_nothing(spark, name, odd, inbox, tm
     assert_same_rows(job(spark, inbox, out, pace=Pace(files_per_batch=1)), tuples(job(spark, odd)))
 
 
+@pytest.mark.parametrize(
+    ("name", "option"),
+    [("upsert_run_log", "buckets"), ("export_serving_metrics", "buckets"), ("upsert_metric_samples", "partition_s")],
+)
+def test_a_store_keeps_the_partitioning_that_it_began_with(spark, name, option, odd, inbox, tmp_path):
+    job, (table, _) = all_jobs()[name], STREAMS[name]
+    for setting, part in zip((7200, 3), _cut(read_input(odd, table), 2), strict=True):
+        result = job(spark, land(inbox, table, part), tmp_path / "out", **{option: setting})
+    assert_same_rows(result, run_sql(sql_statements()[name], odd))
+
+
 def test_request_counts_add_up_over_batches(spark, odd, inbox, tmp_path):
     for part in _cut(read_input(odd, "scoring_requests"), 2):
         serve_requests(spark, land(inbox, "scoring_requests", part), tmp_path / "out")
