@@ -6,9 +6,7 @@ smaller ones. Each pass splits the cells by counting, and keeps the parts that h
 """
 
 import math
-import operator
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +23,7 @@ def _holds(rank: Column) -> Column:
     return (rank - F.col("before")).between(0, F.col("size") - 1)
 
 
-def _place(level: Column | float) -> Column:
+def _place(level: Column) -> Column:
     """Where a quantile lies among the sorted values, counted from 0."""
     return (F.col("n") - 1) * level
 
@@ -33,7 +31,7 @@ def _place(level: Column | float) -> Column:
 def holds_quantile(levels: Sequence[float]) -> Column:
     """True for cells with one of the two values between which a quantile is interpolated."""
     before, after = F.col("before") - 1, F.col("before") + F.col("size")
-    wanted = reduce(operator.or_, [(_place(level) > before) & (_place(level) < after) for level in levels])
+    wanted = F.exists(F.lit(list(levels)), lambda level: (_place(level) > before) & (_place(level) < after))
     return wanted & (F.col("size") > 0)
 
 
@@ -56,7 +54,7 @@ def _split(members: DataFrame, keys: Sequence[str], levels: Sequence[float]) ->
     )
 
 
-def _interpolated(level: float) -> Column:
+def _interpolated(level: Column) -> Column:
     place = _place(level)
     lower, upper = (F.max(F.when(_holds(rank), F.col("low"))) for rank in (F.floor(place), F.ceil(place)))
     fraction = place % 1
@@ -72,7 +70,7 @@ def search_quantiles(
     levels: Sequence[float],
     cell_columns: Sequence[str] = (),
 ) -> DataFrame:
-    """Each group's `n` and its `quantiles` at the given levels, starting from stored cells that hold them.
+    """Each group's `n` and its `quantile` at every `level`, starting from stored cells that hold them.
 
     `members_of` joins cells to their groups' values, as `value`, and may rely on the `cell_columns`
     of the first cells. Only counts are shuffled until the cells are small.
@@ -84,7 +82,8 @@ def search_quantiles(
 
     while not cells.where(_is_crowded()).isEmpty():
         cells = settle(narrowed(cells))
-    return narrowed(cells).groupBy(*keys, "n").agg(F.array(*map(_interpolated, levels)).alias("quantiles"))
+    points = narrowed(cells).withColumn("level", F.explode(F.lit(list(levels))))
+    return points.groupBy(*keys, "n", "level").agg(_interpolated(F.col("level")).alias("quantile"))
 
 
 def exact_quantiles(rows: DataFrame, moments: Sequence[Moments], levels: Sequence[float]) -> dict[str, list[float]]:
@@ -101,7 +100,8 @@ def exact_quantiles(rows: DataFrame, moments: Sequence[Moments], levels: Sequenc
         return values.join(F.broadcast(cells), "position")
 
     found = search_quantiles(whole_ranges, members_of, ["position"], levels)
-    return {moments[row.position].feature: row.quantiles for row in found.collect()}
+    quantiles = {(row.position, row.level): row.quantile for row in found.collect()}
+    return {m.feature: [quantiles[position, level] for level in levels] for position, m in enumerate(moments) if m.n}
 
 
 def bucket_quantile(buckets: DataFrame, keys: Sequence[str], level: Column | float, slack: float = 0.0) -> DataFrame:

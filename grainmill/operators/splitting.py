@@ -23,8 +23,6 @@ SPLIT_SEED = 10
 SAMPLE_SIZE = 5
 SAMPLE_SEED = 0
 
-_SLICE_BITS = 14
-
 
 def _lot(layout: Layout, seed: int) -> Column:
     """A row's place in the shuffled order. Its identity settles the rare equal hashes."""
@@ -58,8 +56,11 @@ def stratified_split(
     then compared with the last train row of its class.
     """
     label = layout.label
+    sizes = settle(class_counts(rows, label))
+    # With about as many slices as rows in a slice, neither of the two sorts can grow large.
+    slice_bits = column_total(sizes, "n_rows").bit_length() // 2 + 1
     drawn = rows.withColumn("_lot", _lot(layout, seed))
-    sliced = drawn.select(label, "_lot", F.shiftright("_lot._hash", 64 - _SLICE_BITS).alias("_slice"))
+    sliced = drawn.select(label, "_lot", F.shiftright("_lot._hash", 64 - slice_bits).alias("_slice"))
 
     earlier = Window.partitionBy(label).orderBy("_slice")
     slices = (
@@ -68,7 +69,7 @@ def stratified_split(
         .withColumn("_before", F.sum("_size").over(earlier) - F.col("_size"))
     )
     boundaries = (
-        slices.join(train_quotas(class_counts(rows, label), label, test_share), label)
+        slices.join(train_quotas(sizes, label, test_share), label)
         .withColumn("_places", F.col("quota") - F.col("_before"))
         .where(F.col("_places").between(1, F.col("_size")))
         .select(label, "_slice", "_places")

@@ -99,7 +99,7 @@ class _Stages:
     def smoke_test(self) -> dict:
         bundle = Bundle.load(self.spark, self.tracker.model_path("tuned"))
         totals = settle(exporter.instance_totals(_smoke_calls(self.spark, bundle)))
-        files.write_text(self.spark, f"{self.out}/smoke_metrics.txt", exporter.as_pages(totals).first().body + "\n")
+        files.write_text(self.spark, f"{self.out}/smoke_metrics.txt", exporter.as_pages(totals).first().body)
         counts = totals.select("calls", "predictions", "errors").first()
         return {f"smoke_{name}": count for name, count in counts.asDict().items()}
 
