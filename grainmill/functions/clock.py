@@ -6,24 +6,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from grainmill.errors import ConfigurationError
-from grainmill.functions.numeric import ceil_div, floor_div
 
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3600
 
+# Every timestamp lies less than this long before the epoch.
+_ALL_HISTORY_S = 10**11
+
 
 def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
 def epoch_micros(timestamp: Column | str) -> Column:
     """Microseconds since the epoch. Casting to a zoned timestamp would move times in a DST gap."""
-    timestamp = F.col(timestamp) if isinstance(timestamp, str) else timestamp
-    elapsed = timestamp - _epoch()
-    # An interval casts to whole seconds. Going through a decimal instead would take three times as long.
-    seconds = elapsed.cast("long")
-    fraction = (elapsed - seconds.cast("interval second")) * MICROS_PER_SECOND
-    return seconds * MICROS_PER_SECOND + fraction.cast("long")
+    return ((_column(timestamp) - _epoch()).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("long")
 
 
 def from_epoch_micros(micros: Column | str) -> Column:
@@ -36,9 +37,12 @@ def plus_seconds(timestamp: Column | str, seconds: int) -> Column:
     return F.timestamp_add("SECOND", F.lit(seconds), timestamp)
 
 
-def period_of(timestamp: Column | str, period_s: int) -> Column:
-    """The number of whole periods of `period_s` seconds since the epoch."""
-    return floor_div(epoch_micros(timestamp), period_s * MICROS_PER_SECOND)
+def period_of(timestamp: Column | str, period_s: int, offset_micros: int = 0) -> Column:
+    """The number of whole periods of `period_s` seconds since `offset_micros` after the epoch."""
+    # Counting from long before the epoch makes the truncating cast and division round down.
+    lead = _ALL_HISTORY_S // period_s
+    origin = from_epoch_micros(F.lit(offset_micros - lead * period_s * MICROS_PER_SECOND))
+    return F.call_function("div", (_column(timestamp) - origin).cast("long"), F.lit(period_s)) - lead
 
 
 def epoch_hour(timestamp: Column | str) -> Column:
@@ -76,18 +80,13 @@ class Schedule:
         """Length of a step in microseconds."""
         return self.step_s * MICROS_PER_SECOND
 
-    def tick_at_or_after(self, micros: Column) -> Column:
-        """The tick whose pane holds the instant."""
-        return ceil_div(micros, self.step_micros)
-
     def tick_of(self, timestamp: Column | str) -> Column:
         """The tick whose pane holds the timestamp."""
-        return self.tick_at_or_after(epoch_micros(timestamp))
+        return period_of(timestamp, self.step_s, offset_micros=1 - self.step_micros)
 
     def time_of(self, tick_no: Column | str = "tick_no") -> Column:
         """The timestamp of a tick."""
-        tick_no = F.col(tick_no) if isinstance(tick_no, str) else tick_no
-        return from_epoch_micros(tick_no.cast("long") * self.step_micros)
+        return from_epoch_micros(_column(tick_no).cast("long") * self.step_micros)
 
 
 EVALUATION = Schedule(step_s=30, window_s=300)

@@ -46,11 +46,6 @@ def floor_div(value: Column, divisor: int) -> Column:
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 
-def ceil_div(value: Column, divisor: int) -> Column:
-    """Exact integer division towards plus infinity."""
-    return floor_div(value + (divisor - 1), divisor)
-
-
 def seeded_hash(seed: int, *identity: Column | str) -> Column:
     """A pseudo-random 64-bit number that depends only on the seed and the row's identity.
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -31,6 +32,26 @@ MAX_FOREST_PARTS = 6
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+class _ForestLearner(RandomForestClassifier):
+    """Spark ML's learner. Its model leaves the trees in the JVM, as wrapping each for Python takes seconds."""
+
+    class Model(RandomForestClassificationModel):
+        trees = None
+
+    def _create_model(self, java_model: JavaObject) -> Model:
+        return self.Model(java_model)
+
+
+class _BoostingLearner(GBTClassifier):
+    """The same for boosting."""
+
+    class Model(GBTClassificationModel):
+        trees = None
+
+    def _create_model(self, java_model: JavaObject) -> Model:
+        return self.Model(java_model)
+
+
 @dataclass(frozen=True)
 class TreeEnsemble:
     """A boosting model, or a forest whose trees were grown in one or more `parts` of equal size."""
@@ -78,7 +99,7 @@ def _forest(params: dict, n_parts: int, seed: int) -> RandomForestClassifier:
     # Spark ML limits only the size of leaves. Requiring half of `min_samples_split` in each child
     # keeps smaller nodes from being split.
     leaf_size = max(params.get("min_samples_leaf", 1), math.ceil(params.get("min_samples_split", 2) / 2))
-    return RandomForestClassifier(
+    return _ForestLearner(
         numTrees=params["n_estimators"] // n_parts,
         maxDepth=params["max_depth"],
         minInstancesPerNode=leaf_size,
@@ -89,7 +110,7 @@ def _forest(params: dict, n_parts: int, seed: int) -> RandomForestClassifier:
 
 
 def _boosting(params: dict, seed: int) -> GBTClassifier:
-    return GBTClassifier(
+    return _BoostingLearner(
         maxIter=params["n_estimators"],
         stepSize=params["learning_rate"],
         maxDepth=params["max_depth"],

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grainmill.functions.clock import Schedule, epoch_micros
+from grainmill.functions.clock import Schedule
 from grainmill.operators import series
 from grainmill.operators.calls import TARGET
 from grainmill.operators.pages import UP_METRIC
@@ -122,23 +122,20 @@ def blind_periods(samples: DataFrame, rule_set: RuleSet) -> DataFrame:
     A target is known from its first to its last `up` sample. A rate needs samples at two different
     times in the window, and a latest value needs one.
     """
-    schedule, micros, tick = rule_set.schedule, F.col("micros"), F.col("tick_no")
+    schedule, ts = rule_set.schedule, F.col("ts")
     metrics = sorted({UP_METRIC, *rule_set.metrics})
     first = {metric: f"first_{i}" for i, metric in enumerate(metrics)}
     last = {metric: f"last_{i}" for i, metric in enumerate(metrics)}
     panes = (
         series.finite_samples(samples, metrics)
-        .withColumn("micros", epoch_micros("ts"))
-        .groupBy(*TARGET, schedule.tick_at_or_after(micros).alias("tick_no"))
+        .groupBy(*TARGET, schedule.tick_of(ts).alias("tick_no"))
         .agg(
-            *[F.min(F.when(F.col("metric") == metric, micros)).alias(first[metric]) for metric in metrics],
-            *[F.max(F.when(F.col("metric") == metric, micros)).alias(last[metric]) for metric in metrics],
+            *[F.min(F.when(F.col("metric") == metric, ts)).alias(first[metric]) for metric in metrics],
+            *[F.max(F.when(F.col("metric") == metric, ts)).alias(last[metric]) for metric in metrics],
         )
     )
     life, window = Window.partitionBy(*TARGET), trailing_window(TARGET, schedule)
-    is_watched = (tick * schedule.step_micros).between(
-        F.min(first[UP_METRIC]).over(life), F.max(last[UP_METRIC]).over(life)
-    )
+    is_watched = schedule.time_of().between(F.min(first[UP_METRIC]).over(life), F.max(last[UP_METRIC]).over(life))
 
     def name_if_blind(rule: Rule) -> Column:
         earliest = F.min(F.when(~F.col("is_repeat"), F.col(first[rule.metric]))).over(window)

@@ -47,10 +47,9 @@ def traffic_totals() -> list[Column]:
 
 def bucket_counts() -> list[Column]:
     """Aggregates named as in `BUCKET_COLUMNS`: the calls at or below each latency bound."""
-    return [
-        F.count_if(has_latency() & (F.col("latency_s") <= bound)).alias(name)
-        for bound, name in zip(LATENCY_BOUNDS, BUCKET_COLUMNS, strict=True)
-    ]
+    latency = F.when(has_latency(), F.col("latency_s"))
+    buckets = zip(LATENCY_BOUNDS, BUCKET_COLUMNS, strict=True)
+    return [F.count_if(latency <= bound).alias(name) for bound, name in buckets]
 
 
 def last_prediction() -> Column:

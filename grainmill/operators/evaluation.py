@@ -144,7 +144,7 @@ def confusion_matrix(predictions: DataFrame, keys: Sequence[str], classes: DataF
     `classes` has the columns `label` and `label_code`. By default it lists every label that any
     run has as actual or predicted.
     """
-    cells = settle(_labelled(predictions).groupBy(*keys, "actual", "predicted").agg(F.count("*").alias("n")))
+    cells = materialize(_labelled(predictions).groupBy(*keys, "actual", "predicted").agg(F.count("*").alias("n")))
     if classes is None:
         classes = label_list(cells.select(F.explode(F.array("actual", "predicted")).alias("label")), "label")
     classes = settle(classes)

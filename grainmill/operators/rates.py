@@ -1,47 +1,27 @@
 """Per-second rates of scraped counters over sliding windows, and the signals built on them.
 
-Readings are put in order only within a pane, so even a series with a large share of all samples
-spreads over as many tasks as it has panes. Windows are then formed from one summary per pane.
+Windows are formed from one summary per pane, so their cost does not depend on the number of samples.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainmill.functions.barrier import evaluate_once
-from grainmill.functions.clock import EVALUATION, MICROS_PER_SECOND, Schedule, epoch_micros
+from grainmill.functions.clock import EVALUATION, MICROS_PER_SECOND, Schedule
 from grainmill.functions.numeric import parse_decimal
 from grainmill.operators.calls import BOUND_LABELS, TARGET
+from grainmill.operators.panes import pane_summaries
 from grainmill.operators.quantiles import bucket_quantile
-from grainmill.operators.series import COUNTER, finite_samples, increase_between, label, readings
+from grainmill.operators.series import COUNTER, finite_samples, increase_between, label
 from grainmill.operators.ticks import along_ticks, into_windows
 
 # Summed rates carry rounding noise, so a bucket may fall this much short of a quantile's target.
 RATE_SLACK = 1e-9
 
 
-def _pane_summaries(samples: DataFrame, series: Sequence[str], schedule: Schedule) -> DataFrame:
-    """First and last reading, number of readings and repaired increase of each series and pane."""
-    value, in_pane = F.col("sample_value"), Window.partitionBy("tick_no", *series).orderBy("micros")
-    return (
-        readings(samples, series)
-        .select(*series, value, epoch_micros("ts").alias("micros"))
-        .withColumn("tick_no", schedule.tick_at_or_after(F.col("micros")))
-        .withColumn("previous", F.lag(value).over(in_pane))
-        .groupBy("tick_no", *series)
-        .agg(
-            F.count("*").alias("n_samples"),
-            F.min("micros").alias("first_micros"),
-            F.max("micros").alias("last_micros"),
-            F.min_by(value, "micros").alias("first_value"),
-            F.max_by(value, "micros").alias("last_value"),
-            F.sum(increase_between(F.coalesce("previous", value), value)).alias("increase"),
-        )
-    )
-
-
 def _window_summaries(panes: DataFrame, series: Sequence[str], schedule: Schedule) -> DataFrame:
     """The summaries of panes, combined for every window that holds one."""
     order = along_ticks(series)
@@ -82,7 +62,7 @@ def window_rates(samples: DataFrame, series: Sequence[str], schedule: Schedule)
     before = F.least(covered(F.col("first_micros") - window_start), since_zero)
     after = covered(window_end - F.col("last_micros"))
     rate = F.when(n_steps > 0, increase * (span + before + after) / span / schedule.window_s)
-    windows = _window_summaries(_pane_summaries(samples, series, schedule), series, schedule)
+    windows = _window_summaries(pane_summaries(samples, series, schedule), series, schedule)
     return windows.where(n_steps > 0).select(*series, "tick_no", "n_samples", "increase", rate.alias("rate"))
 
 

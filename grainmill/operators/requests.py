@@ -32,7 +32,11 @@ ERROR_MESSAGES = {
 
 
 def _with_submitted_rows(requests: DataFrame, width: int) -> DataFrame:
-    """Add `origin`, the `submitted` rows as variants, and whether each of them `is_valid`."""
+    """Add `origin`, the `submitted` rows as compact JSON, and the `good_rows` at the start of that text.
+
+    A cast would let quoted numbers and booleans pass. The text shows each cell's JSON type, and a
+    number too large for a double prints as a word.
+    """
     members = F.col("document").try_cast("struct<instances: variant, dataframe_split: variant>")
     instances, split = F.col("members.instances"), F.col("members.dataframe_split")
     origin = (
@@ -40,18 +44,14 @@ def _with_submitted_rows(requests: DataFrame, width: int) -> DataFrame:
         .when(split.isNotNull(), "dataframe_split")
         .when(F.col("members").isNotNull() | F.to_json("document").isin(*EMPTY_VALUES), "fallback")
     )
-    submitted = F.when(F.col("origin") == "instances", instances.try_cast("array<variant>")).otherwise(
-        F.try_variant_get(split, "$.data", "array<variant>")
-    )
-    # A cast would let quoted numbers and booleans pass. The printed row shows the cells' JSON types,
-    # and a number too large for a double prints as a word.
-    numbers_only = rf"\A\[[-+.\dE]++(?:,[-+.\dE]++){{{width - 1}}}+\]\z"
+    submitted = F.when(F.col("origin") == "instances", instances).otherwise(F.variant_get(split, "$.data", "variant"))
+    good_row = rf"\[[-+.\dE]++(?:,[-+.\dE]++){{{width - 1}}}+\]"
     return (
         with_parsed_json(requests, "body", "document")
         .withColumn("members", members)
         .withColumn("origin", origin)
-        .withColumn("submitted", submitted)
-        .withColumn("is_valid", F.transform("submitted", lambda row: F.to_json(row).rlike(numbers_only)))
+        .withColumn("submitted", F.to_json(submitted))
+        .withColumn("good_rows", F.regexp_extract("submitted", rf"\A\[((?:{good_row},?+)*+)", 1))
     )
 
 
@@ -61,17 +61,17 @@ def decode(requests: DataFrame, bundles: DataFrame, width: int) -> DataFrame:
     A valid request has its `origin` and `rows` of `width` numbers each. Any other has a `reason`
     out of `ERROR_MESSAGES`, and `first_bad_row` if a row is to blame.
     """
-    first_bad_row = (F.array_position("is_valid", False) - 1).cast("int")
+    submitted, first_bad_row = F.col("submitted"), F.regexp_count("good_rows", F.lit("]"))
     reason = (
         F.when(F.col("fallback_rows").isNull(), "unknown_bundle")
         .when(F.col("document").isNull(), "not_json")
         .when(F.col("origin") == "fallback", None)
-        .when(F.col("submitted").isNull(), "bad_structure")
-        .when(F.size("submitted") == 0, "no_rows")
-        .when(first_bad_row >= 0, "bad_row")
+        .when(submitted.isNull() | ~submitted.startswith("["), "bad_structure")
+        .when(submitted == "[]", "no_rows")
+        .when(F.octet_length("good_rows") + len("[]") < F.octet_length(submitted), "bad_row")
     )
     rows = F.when(F.col("origin") == "fallback", F.col("fallback_rows")).otherwise(
-        F.col("submitted").try_cast("array<array<double>>")
+        F.from_json(submitted, "array<array<double>>")
     )
     outcome = F.struct(
         "origin",

@@ -4,40 +4,32 @@ A target's *signs of life* are its successful scrapes and its very first sample,
 so that a target which never answers is noticed too.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grainmill.functions.clock import MICROS_PER_SECOND, epoch_micros, from_epoch_micros
-from grainmill.functions.numeric import floor_div
+from grainmill.functions.clock import period_of, plus_seconds
 from grainmill.operators.calls import TARGET
 
 PATIENCE_S = 60
 
 
-def silences(up_samples: DataFrame, now_micros: int, patience_s: int = PATIENCE_S) -> DataFrame:
-    """Every sign of life that no other follows within `patience_s`, as far as is known at `now_micros`.
+def silences(up_samples: DataFrame, now: Column, patience_s: int = PATIENCE_S) -> DataFrame:
+    """Every sign of life that no other follows within `patience_s`, as far as is known `now`.
 
     Such a gap cannot lie within a slot as long as the patience, so only the first and last sign of
     each slot are put in order.
     """
-    patience, micros = patience_s * MICROS_PER_SECOND, F.col("micros")
-    success = F.when(F.col("sample_value") == 1, micros)
+    success = F.when(F.col("sample_value") == 1, F.col("ts"))
     in_order = Window.partitionBy(*TARGET).orderBy("slot")
     debut = F.when(F.row_number().over(in_order) == 1, F.col("earliest"))
     return (
-        up_samples.withColumn("micros", epoch_micros("ts"))
-        .groupBy(*TARGET, floor_div(micros, patience).alias("slot"))
-        .agg(F.min(micros).alias("earliest"), F.min(success).alias("first_sign"), F.max(success).alias("last_sign"))
-        .withColumns({"first_sign": F.least("first_sign", debut), "last_sign": F.greatest("last_sign", debut)})
-        .where(F.col("last_sign").isNotNull())
-        .withColumn("next_sign", F.lead("first_sign").over(in_order))
-        .where(F.coalesce("next_sign", F.lit(now_micros)) - F.col("last_sign") > patience)
-        .select(
-            *TARGET,
-            from_epoch_micros("last_sign").alias("last_seen"),
-            from_epoch_micros(F.col("last_sign") + patience).alias("down_at"),
-            from_epoch_micros("next_sign").alias("back_at"),
-        )
+        up_samples.groupBy(*TARGET, period_of("ts", patience_s).alias("slot"))
+        .agg(F.min("ts").alias("earliest"), F.min(success).alias("first_sign"), F.max(success).alias("last_sign"))
+        .withColumns({"first_sign": F.least("first_sign", debut), "last_seen": F.greatest("last_sign", debut)})
+        .where(F.col("last_seen").isNotNull())
+        .withColumns({"down_at": plus_seconds("last_seen", patience_s), "back_at": F.lead("first_sign").over(in_order)})
+        .where(F.coalesce("back_at", now) > F.col("down_at"))
+        .select(*TARGET, "last_seen", "down_at", "back_at")
     )
 
 

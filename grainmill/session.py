@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,11 +31,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], limit: int = 8) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
-    The threads inherit the caller's job group, so cancelling it cancels them too.
+    The threads inherit the caller's scratch scope and job group, so cancelling that cancels them too.
     """
     pool = ThreadPoolExecutor(limit)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

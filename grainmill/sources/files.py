@@ -4,25 +4,27 @@ import json
 from contextlib import closing
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from grainmill.errors import MissingInputError
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds `path`, and the path as that takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether the existing `path` is a folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getFileStatus(location).isDirectory()
 
 
@@ -35,14 +37,14 @@ def require(spark: SparkSession, path: str, what: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.create(location)) as stream:
         stream.write(text.encode())
 
 
 def read_text(spark: SparkSession, path: str, what: str = "file") -> str:
     """Read one UTF-8 file."""
-    file_system, location = _locate(spark, require(spark, path, what))
+    file_system, location = locate(spark, require(spark, path, what))
     with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
 

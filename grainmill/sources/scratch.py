@@ -8,13 +8,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from grainmill.errors import ConfigurationError
+from grainmill.sources import files
 
-# Intermediate tables that this process has written, oldest first.
-_intermediates: list[str] = []
+# The intermediate tables written within the innermost `scratch_scope`.
+_scope: ContextVar[list[str]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = _new_folder(spark, "intermediate")
     rows.write.parquet(path)
-    _intermediates.append(path)
+    _scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -59,14 +61,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving, the intermediate tables that this process wrote in the meantime.
+    """Remove, on leaving, the intermediate tables written inside. Those of other threads' jobs stay.
 
     Wrap a whole job in it and use up the job's result inside. Job outputs are never removed.
     """
-    earlier = len(_intermediates)
+    written: list[str] = []
+    token = _scope.set(written)
     try:
         yield
     finally:
-        while len(_intermediates) > earlier:
-            table = spark._jvm.org.apache.hadoop.fs.Path(_intermediates.pop())
-            table.getFileSystem(spark._jsc.hadoopConfiguration()).delete(table, True)
+        _scope.reset(token)
+        for path in written:
+            file_system, location = files.locate(spark, path)
+            file_system.delete(location, True)

@@ -106,7 +106,7 @@ def stream_target_silence(
     def handle(batch: DataFrame, batch_id: int) -> None:
         step = _advance(tail, batch, batch_id, trim, lateness_s)
         is_over = (F.col("back_at") < _at(step.horizon)).eqNullSafe(True)
-        silences.write(silence.silences(step.samples, step.now, patience_s), is_over, batch_id)
+        silences.write(silence.silences(step.samples, _at(step.now), patience_s), is_over, batch_id)
 
     arriving = (
         pace.read(spark, data_dir, "metric_samples")

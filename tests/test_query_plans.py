@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 
 from grainmill.jobs import all_jobs
-from grainmill.operators import pages
+from grainmill.operators import pages, panes
 from grainmill.sources.tables import read_table
 
-# The shuffles that each job may plan, including those of already aggregated rows.
+# The shuffles that each job may plan after its last stored table, including those of aggregated rows.
 SHUFFLE_BUDGETS = {
     "apply_stored_scaler": 0,
     "clean_grains": 1,
@@ -20,14 +20,20 @@ SHUFFLE_BUDGETS = {
     "last_prediction_gauges": 2,
     "notification_history": 2,
     "request_rates": 3,
-    "counter_rate": 3,
-    "bucket_rates": 4,
-    "histogram_p95": 5,
+    "counter_rate": 1,
+    "bucket_rates": 2,
+    "histogram_p95": 3,
     "roc_auc": 5,
-    "alert_summary": 10,
+    "alert_summary": 8,
 }
 
 
+@pytest.fixture
+def unstored_panes(monkeypatch):
+    """Keep the scan behind the pane summaries in the plan."""
+    monkeypatch.setattr(panes, "materialize", lambda rows: rows)
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explain(rows: DataFrame) -> str:
@@ -44,6 +50,14 @@ def test_jobs_stay_distributed_and_in_the_jvm(spark, sample, plan_of, name):
     assert not re.search("SinglePartition|CartesianProduct|NestedLoopJoin|EvalPython", plan)
 
 
+@pytest.mark.usefixtures("unstored_panes")
+def test_regular_scrapes_are_reduced_to_panes_by_one_shuffle(spark, sample, plan_of):
+    plan = plan_of(all_jobs()["counter_rate"](spark, sample))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == SHUFFLE_BUDGETS["counter_rate"] + 1
+    assert not re.search(r"hashpartitioning\(.*\bts#", plan)
+
+
+@pytest.mark.usefixtures("unstored_panes")
 def test_metric_and_job_filters_reach_the_scan(spark, sample, plan_of):
     assert re.search(r"PushedFilters: .*In\(metric", plan_of(all_jobs()["counter_rate"](spark, sample)))
     assert re.search(r"PushedFilters: .*EqualTo\(job", plan_of(all_jobs()["select_series"](spark, sample)))
@@ -52,6 +66,7 @@ def test_metric_and_job_filters_reach_the_scan(spark, sample, plan_of):
 @pytest.mark.parametrize(
     ("name", "unused"), [("counter_rate", "label_set"), ("request_rates", "latency_s"), ("roc_auc", "predicted")]
 )
+@pytest.mark.usefixtures("unstored_panes")
 def test_unused_columns_are_not_read(spark, sample, plan_of, name, unused):
     assert unused not in plan_of(all_jobs()[name](spark, sample))
 

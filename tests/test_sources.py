@@ -1,5 +1,6 @@
 """Readers, writers and the shared scratch folder."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -7,6 +8,7 @@ from urllib.parse import urlparse
 import pytest
 
 from grainmill.errors import ConfigurationError
+from grainmill.session import run_concurrently
 from grainmill.sources.scratch import materialize, scratch_scope, shared_folder
 from grainmill.sources.sinks import replace_period
 from grainmill.sources.tables import local_table, read_table
@@ -18,10 +20,11 @@ def test_a_scope_removes_only_its_own_intermediate_tables(spark):
         return Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
 
     earlier = file_of_new_table()
-    with scratch_scope(spark):
-        own = file_of_new_table()
-        assert own.is_relative_to(spark.conf.get("spark.checkpoint.dir")) and own.exists()
-    assert earlier.exists() and not own.exists()
+    with scratch_scope(spark), ThreadPoolExecutor(1) as other_job:
+        own = [file_of_new_table(), *run_concurrently(spark, [file_of_new_table])]
+        foreign = other_job.submit(file_of_new_table).result()
+        assert all(file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) and file.exists() for file in own)
+    assert earlier.exists() and foreign.exists() and not any(file.exists() for file in own)
 
 
 def test_a_cluster_must_name_its_shared_folder():
