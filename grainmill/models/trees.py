@@ -43,7 +43,7 @@ class _ForestLearner(RandomForestClassifier):
 
 
 class _BoostingLearner(GBTClassifier):
-    """The same for boosting."""
+    """Spark ML's boosting learner, whose model also leaves the trees in the JVM."""
 
     class Model(GBTClassificationModel):
         trees = None

@@ -13,6 +13,7 @@ from grainmill.functions.clock import Schedule
 from grainmill.operators import calls
 from grainmill.operators.alerts import with_state
 from grainmill.operators.calls import TARGET
+from grainmill.operators.latency import latencies
 from grainmill.operators.ticks import dense_window_sums, window_sums
 from grainmill.rules import Rule
 
@@ -36,7 +37,7 @@ def latency_alerts(log: DataFrame, rule: Rule, schedule: Schedule) -> DataFrame:
     if rule.comparison != ">" or rule.level is None:
         raise ConfigurationError(f"{rule.alert}: only a quantile above a threshold can be replayed from counts")
     panes = (
-        calls.latencies(log.where(rule.watches()), schedule)
+        latencies(log.where(rule.watches()), schedule)
         .groupBy("job", "tick_no")
         .agg(F.count("*").alias("n"), F.count_if(F.col("latency_s") > rule.threshold).alias("slow_calls"))
     )

@@ -1,4 +1,4 @@
-"""Counters, rates, gauges and latency figures straight from the log of answered calls.
+"""Counters, rates and gauges straight from the log of answered calls.
 
 Each operator drops repeated calls, carrying only the columns it needs, and then reduces the calls
 to one row per series and pane before any window is formed.
@@ -10,12 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grainmill.functions.clock import EVALUATION, SCRAPE_INTERVAL_S, Schedule, epoch_hour, hour_start
-from grainmill.functions.numeric import add_up, is_finite
-from grainmill.operators.quantiles import bucket_quantile, holds_quantile, search_quantiles
+from grainmill.functions.clock import EVALUATION, SCRAPE_INTERVAL_S, Schedule
+from grainmill.functions.numeric import is_finite
 from grainmill.operators.requests import HTTP_OK
-from grainmill.operators.ticks import along_ticks, dense_window_sums, into_windows, repeat_until_next
-from grainmill.sources.scratch import materialize
+from grainmill.operators.ticks import along_ticks, dense_window_sums, repeat_until_next
 
 TARGET = ["job", "instance"]
 TRAFFIC = ["calls", "errors", "predictions"]
@@ -73,12 +71,6 @@ def unique_calls(calls: DataFrame, *columns: Column | str) -> DataFrame:
     return calls.select("call_id", *columns).distinct()
 
 
-def latencies(calls: DataFrame, schedule: Schedule) -> DataFrame:
-    """`job`, `tick_no` and `latency_s` of each call whose latency was measured."""
-    unique = unique_calls(calls.where(has_latency()), "job", "finished_at", "latency_s")
-    return unique.select("job", schedule.tick_of("finished_at").alias("tick_no"), "latency_s")
-
-
 def traffic_panes(calls: DataFrame, schedule: Schedule, *more: Column) -> DataFrame:
     """`TRAFFIC` and any further aggregates per instance and pane."""
     unique = unique_calls(calls, *TARGET, "finished_at", "http_status", "n_rows")
@@ -126,89 +118,3 @@ def rates(calls: DataFrame, schedule: Schedule = EVALUATION) -> DataFrame:
         (F.col("predictions") / schedule.window_s).alias("prediction_rate"),
         *error_figures(schedule),
     )
-
-
-def _buckets_as_rows(amount: str) -> Column:
-    cells = [cell for bound, name in zip(LATENCY_BOUNDS, BUCKET_COLUMNS, strict=True) for cell in (F.lit(bound), name)]
-    return F.stack(F.lit(len(LATENCY_BOUNDS)), *cells).alias("le", amount)
-
-
-def latency_histogram(calls: DataFrame, period_s: int = EVALUATION.window_s) -> DataFrame:
-    """Cumulative latency buckets with count and sum, per job and period."""
-    periods = Schedule(period_s, period_s)
-    return (
-        latencies(calls, periods)
-        .groupBy("job", "tick_no")
-        .agg(*bucket_counts(), F.count("*").alias("latency_count"), F.sum("latency_s").alias("latency_sum"))
-        .select(
-            "job",
-            periods.time_of().alias("period_end"),
-            _buckets_as_rows("bucket_count"),
-            "latency_count",
-            "latency_sum",
-        )
-    )
-
-
-def _bucket_cells(histograms: DataFrame) -> DataFrame:
-    """Each window's buckets as the cells of a quantile search."""
-    bucket, bounds = F.col("bucket"), F.lit([0.0, *LATENCY_BOUNDS])
-    counts = F.array(F.lit(0).cast("long"), *BUCKET_COLUMNS)
-    return (
-        histograms.withColumn("counts", counts)
-        .withColumn("bucket", F.explode(F.lit(list(range(len(LATENCY_BOUNDS))))))
-        .select(
-            "job",
-            "tick_no",
-            bucket,
-            F.col(BUCKET_COLUMNS[-1]).alias("n"),
-            F.col("counts")[bucket].alias("before"),
-            (F.col("counts")[bucket + 1] - F.col("counts")[bucket]).alias("size"),
-            bounds[bucket].alias("low"),
-            F.least(bounds[bucket + 1], "slowest").alias("high"),
-        )
-    )
-
-
-def latency_quantile(calls: DataFrame, level: float, schedule: Schedule = EVALUATION) -> DataFrame:
-    """Each job's `exact` latency quantile per window, beside the estimate `from_buckets`.
-
-    A window's histogram also says which bucket holds the exact quantile, so only the latencies of
-    that bucket are looked at again.
-    """
-    window, value = ["job", "tick_no"], F.col("latency_s")
-    measured = materialize(latencies(calls, schedule))
-    panes = measured.groupBy(*window).agg(*bucket_counts(), F.max(value).alias("slowest"))
-    totals = [*[F.sum(name).alias(name) for name in BUCKET_COLUMNS], F.max("slowest").alias("slowest")]
-    histograms = materialize(into_windows(panes, schedule).groupBy(*window).agg(*totals))
-
-    bucket = add_up((value > bound).cast("int") for bound in LATENCY_BOUNDS)
-    values = measured.select("job", F.col("tick_no").alias("pane"), bucket.alias("bucket"), value.alias("value"))
-
-    def members_of(cells: DataFrame) -> DataFrame:
-        own_panes = F.explode(F.sequence(F.col("tick_no") - (schedule.panes - 1), "tick_no"))
-        return values.join(cells.withColumn("pane", own_panes), ["job", "pane", "bucket"])
-
-    cells = _bucket_cells(histograms).where(holds_quantile([level]))
-    exact = search_quantiles(cells, members_of, window, [level], cell_columns=["bucket"])
-    estimates = bucket_quantile(histograms.select(*window, _buckets_as_rows("amount")), window, level)
-    return exact.join(estimates.withColumnRenamed("quantile", "from_buckets"), window).select(
-        "job", schedule.time_of().alias("tick"), "n", F.col("quantile").alias("exact"), "from_buckets"
-    )
-
-
-def hourly_latency_sketch(calls: DataFrame, percents: Sequence[int], accuracy: int = 5_000) -> DataFrame:
-    """Approximate latency percentiles per job and clock hour, with a rank error of about 1 / `accuracy`."""
-    estimates = F.percentile_approx("latency_s", [percent / 100 for percent in percents], accuracy)
-    return (
-        unique_calls(calls.where(has_latency()), "job", "finished_at", "latency_s")
-        .groupBy("job", epoch_hour("finished_at").alias("hour"))
-        .agg(F.count("*").alias("n"), estimates.alias("estimates"), F.max("latency_s").alias("max_latency"))
-        .select(
-            "job",
-            hour_start(F.col("hour")).alias("hour_start"),
-            "n",
-            *[F.col("estimates")[i].alias(f"p{percent}") for i, percent in enumerate(percents)],
-            "max_latency",
-        )
-    )

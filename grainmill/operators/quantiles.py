@@ -102,32 +102,3 @@ def exact_quantiles(rows: DataFrame, moments: Sequence[Moments], levels: Sequenc
     found = search_quantiles(whole_ranges, members_of, ["position"], levels)
     quantiles = {(row.position, row.level): row.quantile for row in found.collect()}
     return {m.feature: [quantiles[position, level] for level in levels] for position, m in enumerate(moments) if m.n}
-
-
-def bucket_quantile(buckets: DataFrame, keys: Sequence[str], level: Column | float, slack: float = 0.0) -> DataFrame:
-    """Estimate a `quantile` per key from cumulative histogram buckets (`le`, `amount`).
-
-    The estimate is linear within the first bucket that reaches `level` of the `total`, less a
-    relative `slack` for rounding, and is the last finite bound if that is the infinite bucket. It
-    is null without a positive infinite bucket or without a finite one. Amounts that fall as `le`
-    grows, which lost samples can cause, count as the greatest one before them.
-    """
-    ascending = Window.partitionBy(*keys).orderBy("le")
-    earlier = ascending.rowsBetween(Window.unboundedPreceding, -1)
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    le, amount, total = F.col("le"), F.col("amount").cast("double"), F.col("total")
-    placed = buckets.withColumns(
-        {
-            "lower": F.max(le).over(earlier),
-            "below": F.coalesce(F.max(amount).over(earlier), F.lit(0.0)),
-            "total": F.when(F.max(le).over(whole) == math.inf, F.max(amount).over(whole)),
-        }
-    )
-    lower, below, target = F.coalesce("lower", F.lit(0.0)), F.col("below"), total * level
-    estimate = F.when(le == math.inf, F.col("lower")).otherwise(
-        lower + F.try_divide((le - lower) * (target - below), amount - below)
-    )
-    reaches = (total > 0) & (amount >= target * (1 - slack))
-    return placed.groupBy(*keys).agg(
-        F.max(total).alias("total"), F.min_by(estimate, F.when(reaches, le)).alias("quantile")
-    )

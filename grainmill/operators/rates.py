@@ -3,10 +3,11 @@
 Windows are formed from one summary per pane, so their cost does not depend on the number of samples.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainmill.functions.barrier import evaluate_once
@@ -14,7 +15,6 @@ from grainmill.functions.clock import EVALUATION, MICROS_PER_SECOND, Schedule
 from grainmill.functions.numeric import parse_decimal
 from grainmill.operators.calls import BOUND_LABELS, TARGET
 from grainmill.operators.panes import pane_summaries
-from grainmill.operators.quantiles import bucket_quantile
 from grainmill.operators.series import COUNTER, finite_samples, increase_between, label
 from grainmill.operators.ticks import along_ticks, into_windows
 
@@ -95,10 +95,39 @@ def bucket_rates(samples: DataFrame, metric: str, schedule: Schedule = EVALUATIO
     )
 
 
+def bucket_quantile(buckets: DataFrame, keys: Sequence[str], level: Column | float) -> DataFrame:
+    """Estimate a `quantile` per key from cumulative histogram buckets (`le`, `amount`).
+
+    The estimate is linear within the first bucket that reaches `level` of the `total`, and is the
+    last finite bound if that is the infinite bucket. It is null without a positive infinite bucket
+    or without a finite one. Amounts that fall as `le` grows, which lost samples can cause, count as
+    the greatest one before them.
+    """
+    ascending = Window.partitionBy(*keys).orderBy("le")
+    earlier = ascending.rowsBetween(Window.unboundedPreceding, -1)
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    le, amount, total = F.col("le"), F.col("amount").cast("double"), F.col("total")
+    placed = buckets.withColumns(
+        {
+            "lower": F.max(le).over(earlier),
+            "below": F.coalesce(F.max(amount).over(earlier), F.lit(0.0)),
+            "total": F.when(F.max(le).over(whole) == math.inf, F.max(amount).over(whole)),
+        }
+    )
+    lower, below, target = F.coalesce("lower", F.lit(0.0)), F.col("below"), total * level
+    estimate = F.when(le == math.inf, F.col("lower")).otherwise(
+        lower + F.try_divide((le - lower) * (target - below), amount - below)
+    )
+    reaches = (total > 0) & (amount >= target * (1 - RATE_SLACK))
+    return placed.groupBy(*keys).agg(
+        F.max(total).alias("total"), F.min_by(estimate, F.when(reaches, le)).alias("quantile")
+    )
+
+
 def histogram_quantile(samples: DataFrame, metric: str, level: float, schedule: Schedule = EVALUATION) -> DataFrame:
     """Each job's `total` rate and estimated `quantile` at every tick, from `bucket_rates`."""
     rates = bucket_rates(samples, metric, schedule).withColumnRenamed("rate", "amount")
-    return bucket_quantile(rates, ["tick_no", "job"], level, RATE_SLACK)
+    return bucket_quantile(rates, ["tick_no", "job"], level)
 
 
 @dataclass(frozen=True)
@@ -132,7 +161,7 @@ def observe(samples: DataFrame, signals: Sequence[Signal], schedule: Schedule =
     )
     level = F.lit([signal.level for signal in signals]).cast("array<double>")[signal_no]
     return (
-        bucket_quantile(summed, ["tick_no", *COUNTER, "signal_no"], level, RATE_SLACK)
+        bucket_quantile(summed, ["tick_no", *COUNTER, "signal_no"], level)
         .select(
             F.lit([signal.name for signal in signals])[signal_no].alias("signal"),
             *TARGET,

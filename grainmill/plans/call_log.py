@@ -5,7 +5,7 @@ Repeated calls count once, and late ones count at the time they finished.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grainmill.operators import call_alerts, calls
+from grainmill.operators import call_alerts, calls, latency
 from grainmill.rules import ERROR_RATE_ALERT, LATENCY_ALERT, TRAFFIC_DROP_ALERT, RuleSet
 from grainmill.sources.tables import read_table
 
@@ -17,7 +17,7 @@ def serving_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative latency buckets with count and sum, per job and five-minute period."""
-    return calls.latency_histogram(read_table(spark, data_dir, "serving_log"))
+    return latency.histogram(read_table(spark, data_dir, "serving_log"))
 
 
 def last_prediction_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,13 +32,13 @@ def request_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latency_p95_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's exact p95 latency over five sliding minutes, beside the estimate that buckets give."""
-    quantiles = calls.latency_quantile(read_table(spark, data_dir, "serving_log"), 0.95)
+    quantiles = latency.sliding_quantile(read_table(spark, data_dir, "serving_log"), 0.95)
     return quantiles.withColumnsRenamed({"exact": "p95_exact", "from_buckets": "p95_buckets"})
 
 
 def latency_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, p95 and p99 latency per job and hour, from mergeable sketches."""
-    return calls.hourly_latency_sketch(read_table(spark, data_dir, "serving_log"), [50, 95, 99])
+    return latency.hourly_percentiles(read_table(spark, data_dir, "serving_log"), [50, 95, 99])
 
 
 def alert_error_rate_from_log(spark: SparkSession, data_dir: str, *, rules_path: str | None = None) -> DataFrame:

@@ -1,7 +1,9 @@
 """Metrics kept up to date from the stream of answered calls."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +45,17 @@ def export_serving_metrics(
     return exporter.as_samples(read_stored(spark, totals.path, exporter.instance_totals(log).schema))
 
 
+def _thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep each call once per Arrow batch.
+
+    On a stream `dropDuplicates` combines nothing before its shuffle, so all copies of a call would
+    otherwise reach the same task.
+    """
+    for batch in batches:
+        _, first_rows = np.unique(batch["call_id"].to_numpy(zero_copy_only=False), return_index=True)
+        yield batch.take(first_rows)
+
+
 def _sliding_windows(log: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], lateness_s: int) -> DataFrame:
     """Aggregate the calls that arrived in time, each once, per key and `tick`.
 
@@ -52,10 +65,11 @@ def _sliding_windows(log: DataFrame, keys: Sequence[str], aggregates: Sequence[C
     # Spark's windows include their start and ours their end, hence the microsecond.
     event_time = F.timestamp_micros(epoch_micros("finished_at") - 1)
     window = F.window("event_time", f"{EVALUATION.window_s} seconds", f"{EVALUATION.step_s} seconds")
+    in_time = log.where(arrived_in_time("finished_at", "logged_at", lateness_s)).drop("logged_at")
     return (
-        log.where(arrived_in_time("finished_at", "logged_at", lateness_s))
+        in_time.mapInArrow(_thin_copies, in_time.schema)
         .withColumn("event_time", event_time)
-        .drop("finished_at", "logged_at")
+        .drop("finished_at")
         .withWatermark("event_time", f"{lateness_s + CLOCK_SKEW_S} seconds")
         .dropDuplicates(["call_id", "event_time"])
         .groupBy(*keys, window.alias("tick"))

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from grainmill.operators import lookup
-from grainmill.operators.quantiles import bucket_quantile
+from grainmill.operators.rates import bucket_quantile
 from grainmill.plans.metrics import counter_rate
 from grainmill.sources.tables import local_table
 from grainmill.statements import sql_statements
