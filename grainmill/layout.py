@@ -10,6 +10,8 @@ from grainmill.errors import UnusableDataError
 
 # Names of the columns that jobs add to a feature table.
 RESERVED_NAMES = ("split", "fold", "copies", "label_code", "features", "probability", "predicted", "sample_no")
+# Names of the columns that stand beside the label in counts and charts.
+RESERVED_LABEL_NAMES = ("n", "n_rows", "quota", "feature", "position", "value", "bin", "pair", "counts")
 
 
 def _is_usable_name(name: str) -> bool:
@@ -37,6 +39,8 @@ class Layout:
             raise UnusableDataError(
                 f"rename {unusable}: a column may not hold . or `, begin with _, or be one of {RESERVED_NAMES}"
             )
+        if label.lower() in RESERVED_LABEL_NAMES:
+            raise UnusableDataError(f"rename {label!r}: the label may not be one of {RESERVED_LABEL_NAMES}")
         if unknown := [key for key in keys if key not in others]:
             raise UnusableDataError(f"key columns {unknown} are not among {others}")
         features = tuple(name for name in others if name not in keys)

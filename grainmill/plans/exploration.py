@@ -50,7 +50,8 @@ def write_charts(table: DataFrame, layout: Layout, folder: str, names: Sequence[
 
 def explore(table: DataFrame, layout: Layout, folder: str) -> DataFrame:
     """Write `ALL_CHARTS` of any feature table to `folder`, and return the main findings per feature."""
-    charts = write_charts(table, layout, folder, ALL_CHARTS)
+    names = [name for name in ALL_CHARTS if name != "pairwise_density" or len(layout.features) > 1]
+    charts = write_charts(table, layout, folder, names)
     return (
         charts["summary"]
         .join(charts["box_stats"].select("feature", "outliers_low", "outliers_high"), "feature", "left")

@@ -160,11 +160,19 @@ def test_own_csv_files_need_no_schema(spark, tmp_path):
     assert tuples(findings) == [("Width (mm)", 1, 3.0), ("value", 0, 81.0)]
 
 
+def test_own_parquet_files_may_have_one_integer_feature_and_a_numeric_label(spark, tmp_path):
+    spark.range(10).selectExpr("id AS size", "id % 2 AS kind").write.parquet(path := f"{tmp_path}/own")
+    findings = exploration.explore_files(spark, path, parquet=True)
+    assert tuples(findings.select("feature", "median", "closest_feature")) == [("size", 4.5, None)]
+    _assert_exact_quotas(records(preparation.preprocess_files(spark, path, parquet=True)), "kind")
+
+
 def test_unusable_input_is_refused_clearly(spark, sample, tmp_path):
     with pytest.raises(MissingInputError, match="table 'grains' not found"):
         preparation.preprocess_grains(spark, tmp_path)
     with pytest.raises(ConfigurationError, match="test share"):
         preparation.stratified_split(spark, sample, test_share=1)
-    (file := tmp_path / "own.csv").write_text("width,split,kind\n1,2,a")
-    with pytest.raises(UnusableDataError, match="rename"):
-        preparation.preprocess_files(spark, str(file))
+    for header in ("width,split,kind", "width,sepal.length,kind", "width,length,value"):
+        (file := tmp_path / "own.csv").write_text(f"{header}\n1,2,a")
+        with pytest.raises(UnusableDataError, match="rename"):
+            preparation.preprocess_files(spark, str(file))
