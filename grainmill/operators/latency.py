@@ -88,7 +88,8 @@ def sliding_quantile(calls: DataFrame, level: float, schedule: Schedule = EVALUA
 
     def members_of(cells: DataFrame) -> DataFrame:
         own_panes = F.explode(F.sequence(F.col("tick_no") - (schedule.panes - 1), "tick_no"))
-        return values.join(cells.withColumn("pane", own_panes), ["job", "pane", "bucket"])
+        # Spark's size estimate overlooks the copies per pane, and must not lead to a broadcast.
+        return values.join(cells.withColumn("pane", own_panes).hint("merge"), ["job", "pane", "bucket"])
 
     cells = _bucket_cells(histograms)
     exact = search_quantiles(cells.where(holds_quantile([level])), members_of, window, [level], ["bucket"])
