@@ -1,0 +1,50 @@
+"""Joins that spread frequent keys, and intermediate tables that free the shuffles behind them."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from grainmill.sources.scratch import materialize
+
+ROWS_PER_SALT = 50_000
+MAX_HOT_KEYS = 100_000
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Write `rows` to the shared folder, and let Spark free the shuffle files that led to them at once."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLES)
+    settings.set(_FREE_SHUFFLES, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_FREE_SHUFFLES, before)
+
+
+def n_rows() -> Column:
+    """The aggregate that `spread_join` expects in its lookup table."""
+    return F.count("*").alias("n_rows")
+
+
+def spread_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner-join `rows` to a stored table with one row per key, whose `n_rows` says how often the key occurs.
+
+    A frequent key gets one salt per `ROWS_PER_SALT` rows, and its lookup row is copied to each. Only the
+    `MAX_HOT_KEYS` most frequent keys are broadcast for this; no other can hold more than that share of the rows.
+    """
+    hot = (
+        lookup.where(F.col("n_rows") > ROWS_PER_SALT)
+        .orderBy(F.desc("n_rows"), *on)
+        .limit(MAX_HOT_KEYS)
+        .select(*on, F.ceil(F.col("n_rows") / ROWS_PER_SALT).alias("n_salts"))
+    )
+    n_salts = F.coalesce("n_salts", F.lit(1))
+
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
+        return table.join(F.broadcast(hot), list(on), "left").withColumn("salt", salt).drop("n_salts")
+
+    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), n_salts))
+    copies = salted(lookup.drop("n_rows"), F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return spread.join(copies, [*on, "salt"]).drop("salt")
