@@ -7,7 +7,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import get_args, get_origin
 
 from grainmill.errors import GrainmillError
@@ -52,18 +52,19 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Job) -> None:
     common.add_argument("--master", help="the Spark master, unless spark-submit names one")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """The parser for the given jobs, by default all batch and streaming jobs."""
     parser = argparse.ArgumentParser(prog="grainmill", description="Run a batch or streaming job.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         _add_job(commands, name, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Run one job, remove its intermediate tables, and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, result_dir, show, master = (options.pop(key) for key in ("command", "result_dir", "show", "master"))
     if "interval" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
@@ -73,7 +74,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(master)
     try:
         with scratch_scope(spark):
-            result = all_jobs()[name](spark, **options)
+            result = jobs[name](spark, **options)
             if result_dir:
                 result = write_table(result, f"{result_dir}/{name}.parquet")
             if show:

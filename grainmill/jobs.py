@@ -4,6 +4,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,12 +17,16 @@ def _is_job(name: str, function: Callable) -> bool:
     return not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The public functions of a module that take a session and a data folder."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: job for name, job in functions if job.__module__ == module.__name__ and _is_job(name, job)}
+
+
 def all_jobs() -> dict[str, Job]:
-    """The public functions of `plans` and `streaming` that take a session and a data folder."""
+    """The jobs of `plans` and `streaming`."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-                if function.__module__ == found.name and _is_job(name, function):
-                    jobs[name] = function
+            jobs |= jobs_of(import_module(found.name))
     return jobs

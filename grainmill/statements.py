@@ -5,16 +5,17 @@ that exist only for that purpose begin with an underscore.
 """
 
 import re
+from collections.abc import Sequence
 from importlib import resources
 
 _PACKAGES = ("grainmill.plans", "grainmill.streaming")
 
 
-def sql_statements() -> dict[str, str]:
+def sql_statements(packages: Sequence[str] = _PACKAGES) -> dict[str, str]:
     """Each job's statement, by the job's name, over views named after the input tables."""
     texts = {
         file.name.removesuffix(".sql"): file.read_text("utf-8")
-        for package in _PACKAGES
+        for package in packages
         for file in (resources.files(package) / "sql").iterdir()
         if file.name.endswith(".sql")
     }
