@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from grainmill.operators import lookup
+from grainmill.operators import lookup, skew
 from grainmill.session import build_session
 from tests.odd_tables import write_empty_tables, write_odd_tables
 from tests.support import sample_data
@@ -59,6 +59,13 @@ def large_lookups(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(lookup, "MAX_LOCAL_ROWS", 0)
 
 
+@pytest.fixture
+def hot_keys(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make keys of a few rows count as hot, and let only some of them be salted."""
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 20)
+
+
 @pytest.fixture
 def many_tasks(spark: SparkSession) -> Iterator[None]:
     """Keep small shuffles spread over several tasks, as large ones are."""
