@@ -7,12 +7,11 @@ begins, so a lost executor never sends the work further back than one stage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainmill.llm.corpus import read_corpus_table
+from grainmill.llm.corpus import read_corpus_table, store
 from grainmill.llm.decontamination import drop_contaminated
 from grainmill.llm.jobs import mixture_of
 from grainmill.llm.line_dedup import drop_common_lines
 from grainmill.llm.quality import QualityFilter
-from grainmill.llm.shuffles import store
 from grainmill.llm.simhash import drop_near_duplicates
 
 

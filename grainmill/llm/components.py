@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grainmill.llm.shuffles import n_rows, spread_join, store
+from grainmill.llm.corpus import store
+from grainmill.operators.skew import n_rows, spread_join
 
 
 def _leaders(links: DataFrame) -> DataFrame:

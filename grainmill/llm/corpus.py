@@ -1,4 +1,4 @@
-"""Reading the corpus tables, identifying documents, and adding results to their rows."""
+"""Reading and storing corpus tables, identifying documents, and adding results to their rows."""
 
 from collections.abc import Callable, Sequence
 
@@ -15,12 +15,25 @@ KEY = ("doc_id", "text_hash")
 # From a struct of results for one row to the columns that the row gets.
 Derivation = Callable[[Column], dict[str, Column]]
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `documents`, `labels`, `benchmark` or `pages` with all the columns that its files have."""
     return read_parquet(spark, f"{data_dir}/{name}.parquet")
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Write `rows` to the shared folder, and let Spark free the shuffle files that led to them at once."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLES)
+    settings.set(_FREE_SHUFFLES, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_FREE_SHUFFLES, before)
+
+
 def keyed(documents: DataFrame) -> DataFrame:
     """The `KEY` columns and the text of each row."""
     return documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")

@@ -16,8 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from grainmill.errors import ConfigurationError
 from grainmill.functions.barrier import evaluate_once
-from grainmill.llm.corpus import KEY, join_by_key, keyed
-from grainmill.llm.shuffles import store
+from grainmill.llm.corpus import KEY, join_by_key, keyed, store
 from grainmill.llm.texts import per_text, plain_words, utf8
 
 SHARD_WORDS = 1_000_000

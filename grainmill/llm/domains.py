@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainmill.errors import ConfigurationError
-from grainmill.llm.corpus import KEY, bounded_sample, keyed
-from grainmill.llm.shuffles import store
+from grainmill.llm.corpus import KEY, bounded_sample, keyed, store
 
 # Together these bound the broadcast weights at about 35 MB.
 N_BUCKETS = 1 << 16

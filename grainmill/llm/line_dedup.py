@@ -5,9 +5,9 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grainmill.llm.corpus import KEY, attach, keyed
-from grainmill.llm.shuffles import n_rows, spread_join, store
+from grainmill.llm.corpus import KEY, attach, keyed, store
 from grainmill.llm.texts import ascii_lower
+from grainmill.operators.skew import n_rows, spread_join
 
 
 def _lines() -> Column:

@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainmill.errors import ConfigurationError
-from grainmill.llm.corpus import KEY, attach
+from grainmill.llm.corpus import KEY, attach, store
 from grainmill.llm.domains import DomainClassifier
-from grainmill.llm.shuffles import store
 
 log = logging.getLogger(__name__)
 

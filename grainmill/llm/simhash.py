@@ -17,9 +17,9 @@ from xxhash import xxh64_intdigest
 
 from grainmill.errors import ConfigurationError
 from grainmill.llm.components import connected_components
-from grainmill.llm.corpus import KEY, keyed, one_row_each
-from grainmill.llm.shuffles import n_rows, spread_join, store
+from grainmill.llm.corpus import KEY, keyed, one_row_each, store
 from grainmill.llm.texts import per_text, spaced_words
+from grainmill.operators.skew import n_rows, spread_join
 
 SEED = 42
 MAX_BUCKET = 1024

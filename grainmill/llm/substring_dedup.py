@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from grainmill.errors import ConfigurationError
-from grainmill.llm.corpus import KEY, attach, keyed
-from grainmill.llm.shuffles import n_rows, spread_join, store
+from grainmill.llm.corpus import KEY, attach, keyed, store
 from grainmill.llm.texts import per_text, spaced_words
+from grainmill.operators.skew import n_rows, spread_join
 
 # Earlier documents are sent to their repeats in blocks of so many words, never whole.
 BLOCK_WORDS = 64

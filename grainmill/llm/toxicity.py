@@ -14,9 +14,8 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grainmill.llm.corpus import annotate, labelled_texts
+from grainmill.llm.corpus import annotate, labelled_texts, store
 from grainmill.llm.deobfuscation import Deobfuscator
-from grainmill.llm.shuffles import store
 from grainmill.llm.texts import per_text
 
 # A cue is a word followed by this mark, or the first letters of one.

@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainmill.errors import ConfigurationError
-from grainmill.llm.corpus import bounded_sample
-from grainmill.llm.shuffles import store
+from grainmill.llm.corpus import bounded_sample, store
 from grainmill.llm.texts import ascii_lower
 
 ALLOW, BLOCK = "allow", "block"
