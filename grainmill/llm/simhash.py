@@ -10,7 +10,6 @@ from functools import partial, reduce
 from itertools import repeat
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -18,7 +17,7 @@ from xxhash import xxh64_intdigest
 from grainmill.errors import ConfigurationError
 from grainmill.llm.components import connected_components
 from grainmill.llm.corpus import KEY, keyed, one_row_each, store
-from grainmill.llm.texts import per_text, spaced_words
+from grainmill.llm.texts import per_row, per_text, spaced_words
 from grainmill.operators.skew import n_rows, spread_join
 
 SEED = 42
@@ -78,9 +77,9 @@ def _buckets(distinct: DataFrame, n_blocks: int) -> DataFrame:
     return reduce(DataFrame.union, small).groupBy("bucket").agg(F.collect_set("fingerprint").alias("fingerprints"))
 
 
-def _spanning_links(fingerprints: np.ndarray, max_distance: int) -> list[tuple[int, int]]:
+def _spanning_links(bucket: list[int], max_distance: int) -> list[tuple[int, int]]:
     """Verify the distances in one bucket, and link each fingerprint to the lowest that it reaches there."""
-    fingerprints = np.sort(fingerprints)
+    fingerprints = np.sort(np.array(bucket, np.int64))
     close = np.bitwise_count((fingerprints[:, None] ^ fingerprints).view(np.uint64)) <= max_distance
     roots, reached = np.arange(len(fingerprints)), close.argmax(axis=1)
     while (reached != roots).any():
@@ -93,13 +92,9 @@ def group_fingerprints(distinct: DataFrame, max_distance: int = 3) -> DataFrame:
     """Add a `component` to a stored table of distinct `fingerprint`s, shared by all that close pairs connect."""
     if not 0 <= max_distance <= MAX_BUCKET.bit_length() - 1:
         raise ConfigurationError(f"max_distance must be between 0 and {MAX_BUCKET.bit_length() - 1}")
-
-    @F.arrow_udf("array<struct<a: bigint, b: bigint>>")
-    def verify(buckets: pa.Array) -> pa.Array:
-        links = [_spanning_links(bucket.values.to_numpy(), max_distance) for bucket in buckets]
-        return pa.array(links, pa.list_(pa.struct({"a": pa.int64(), "b": pa.int64()})))
-
-    links = _buckets(distinct, max_distance + 1).select(F.inline(verify("fingerprints")))
+    verify = partial(_spanning_links, max_distance=max_distance)
+    verified = per_row(verify, "array<struct<a: bigint, b: bigint>>", "fingerprints")
+    links = _buckets(distinct, max_distance + 1).select(F.inline(verified))
     components = connected_components(links).withColumnRenamed("node", "fingerprint")
     grouped = distinct.join(components, "fingerprint", "left")
     return grouped.withColumn("component", F.coalesce("component", "fingerprint"))

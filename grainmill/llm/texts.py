@@ -36,10 +36,10 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def per_text(function: Callable, returns: str, text: Column | str = "text", *others: Column | str) -> Column:
-    """Apply `function` to the bytes of each text and the row's `others`, giving a value of type `returns`.
+def per_row(function: Callable, returns: str, *arguments: Column | str) -> Column:
+    """Apply `function` to the `arguments` of each row, giving a value of type `returns`.
 
-    Only one text and a few results are Python objects at a time, however large the batch is.
+    Only one row and a few results are Python objects at a time, however large the batch is.
     """
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
@@ -49,4 +49,9 @@ def per_text(function: Callable, returns: str, text: Column | str = "text", *oth
         parts = [pa.array(part, arrow_type) for part in batched(results, 64)]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
-    return F.arrow_udf(apply, spark_type)(utf8(text), *others)
+    return F.arrow_udf(apply, spark_type)(*arguments)
+
+
+def per_text(function: Callable, returns: str, text: Column | str = "text", *others: Column | str) -> Column:
+    """`per_row` for a function whose first argument is the bytes of a whole text."""
+    return per_row(function, returns, utf8(text), *others)
