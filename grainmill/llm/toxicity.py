@@ -6,17 +6,18 @@ penalty lets real cues explain away the words that merely occur beside them, whi
 
 import math
 import re
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from dataclasses import dataclass
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, Interaction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainmill.llm.corpus import annotate, labelled_texts, store
 from grainmill.llm.deobfuscation import Deobfuscator
-from grainmill.llm.texts import per_text
+from grainmill.llm.texts import per_row, per_text
 
 # A cue is a word followed by this mark, or the first letters of one.
 WORD_END = "_"
@@ -24,20 +25,28 @@ STEM_LENGTHS = (4, 5, 6, 7)
 MIN_TOXIC_EXAMPLES = 2
 EXAMPLES_PER_TASK = 25_000
 
-_WORD = re.compile(r"[^\W_]+")
+
+def _distinct_words(restored: str) -> set[str]:
+    return set(re.findall(r"[^\W_]+", restored))
 
 
 class _CueFinder:
-    """Picks the given cues out of words. Most words are dismissed by their first letters alone."""
+    """Gives the cues among a text's distinct words, and their strength. Most words fail on their first letters."""
 
     def __init__(self, cues: Collection[str]):
         self.cues = set(cues)
         self.beginnings = {cue.removesuffix(WORD_END)[: STEM_LENGTHS[0]] for cue in cues}
 
-    def __call__(self, words: Iterable[str]) -> list[str]:
+    def __call__(self, words: Collection[str]) -> tuple[list[str], float]:
         beginnings, shortest = self.beginnings, STEM_LENGTHS[0]
         marked = {word + WORD_END for word in words if word[:shortest] in beginnings}
-        return sorted(self.cues.intersection(word[:length] for word in marked for length in (*STEM_LENGTHS, None)))
+        found = self.cues.intersection(word[:length] for word in marked for length in (*STEM_LENGTHS, None))
+        return sorted(found), _cue_strength(len(words))
+
+
+def _cue_strength(n_distinct_words: int) -> float:
+    """How much a cue counts: 1 in a text of some 140 different words, and less where more could hold one by chance."""
+    return 5 / math.log(10 + n_distinct_words)
 
 
 def _log_likelihood_ratio(n_toxic: Column, n_all: Column, base_rate: float) -> Column:
@@ -68,7 +77,7 @@ def _candidate_cues(examples: DataFrame, base_rate: float, max_cues: int) -> lis
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text's log-odds are the `intercept` plus the `weights` of the cues in its restored words."""
+    """A text's log-odds are the `intercept` plus the `weights` of the cues in its restored words, by their strength."""
 
     deobfuscator: Deobfuscator
     weights: dict[str, float]
@@ -81,16 +90,16 @@ class ToxicityModel:
         labels: DataFrame,
         max_train_rows: int = 100_000,
         max_cues: int = 2_000,
-        penalty: float = 1.0,
+        penalty: float = 0.6,
     ) -> "ToxicityModel":
         """Learn the character model from all texts, and the cues from (`doc_id`, `toxic`) labels.
 
         Of more than `max_train_rows` labelled ids, a sample by hash of that size is used. Copies of a text are
-        one example. Null labels are ignored. Without examples of both classes there are no cues, and every text
-        gets the smoothed share of toxic examples, which is below one half if there are no examples at all.
+        one example, and both classes weigh the same. Null labels are ignored. Without examples of both classes there
+        are no cues, and every text gets the smoothed share of toxic examples: below one half if there are none.
         """
         deobfuscator = Deobfuscator.fit(documents)
-        words = per_text(lambda text: " ".join(set(_WORD.findall(deobfuscator.restore(text)))), "string")
+        words = per_text(lambda text: " ".join(_distinct_words(deobfuscator.restore(text))), "string")
         examples = store(
             labelled_texts(documents, labels, "toxic", max_train_rows)
             .select("label", F.xxhash64("text").alias("text_hash"), words.alias("words"))
@@ -102,11 +111,21 @@ class ToxicityModel:
             return cls(deobfuscator, {}, math.log((n_toxic + 0.5) / (n_all - n_toxic + 1)))
 
         find_cues = _CueFinder(cues)
-        present = per_text(lambda words: find_cues(words.decode().split()), "array<string>", "words")
-        found = store(examples.select("label", present.alias("cues"))).coalesce(math.ceil(n_all / EXAMPLES_PER_TASK))
-        vectorizer = CountVectorizerModel.from_vocabulary(cues, "cues", "features", binary=True)
-        learner = LogisticRegression(regParam=penalty / n_all, elasticNetParam=1.0, standardization=False, maxIter=60)
-        fitted = learner.fit(vectorizer.transform(found))
+        evidence = per_row(lambda words: find_cues(words.split()), "cues array<string>, strength double", "words")
+        weight = F.when(F.col("label") == 1, (n_all - n_toxic) / n_toxic).otherwise(1.0)
+        found = store(annotate(examples, evidence).select("label", weight.alias("weight"), "cues", "strength"))
+        steps = [
+            CountVectorizerModel.from_vocabulary(cues, "cues", "present", binary=True),
+            Interaction(inputCols=["present", "strength"], outputCol="features"),
+            LogisticRegression(
+                weightCol="weight",
+                regParam=penalty / (2 * (n_all - n_toxic)),
+                elasticNetParam=0.5,
+                standardization=False,
+                maxIter=60,
+            ),
+        ]
+        fitted = Pipeline(stages=steps).fit(found.coalesce(math.ceil(n_all / EXAMPLES_PER_TASK))).stages[-1]
         weights = zip(cues, fitted.coefficients.toArray().tolist(), strict=True)
         return cls(deobfuscator, {cue: weight for cue, weight in weights if weight}, fitted.intercept)
 
@@ -120,7 +139,7 @@ class ToxicityModel:
         find_cues = _CueFinder(weights)
 
         def judge(text: bytes) -> tuple[list[str], float]:
-            cues = find_cues(_WORD.findall(deobfuscator.restore(text)))
-            return cues, (1 + math.tanh((intercept + sum(weights[cue] for cue in cues)) / 2)) / 2
+            cues, strength = find_cues(_distinct_words(deobfuscator.restore(text)))
+            return cues, (1 + math.tanh((intercept + strength * sum(weights[cue] for cue in cues)) / 2)) / 2
 
         return annotate(documents, per_text(judge, "struct<cues: array<string>, score: double>"))
