@@ -3,16 +3,20 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainmill.functions.clock import EVALUATION, Schedule, epoch_hour, hour_start
-from grainmill.functions.numeric import add_up
+from grainmill.functions.numeric import add_up, floor_div
 from grainmill.operators.calls import BUCKET_COLUMNS, LATENCY_BOUNDS, bucket_counts, has_latency, unique_calls
 from grainmill.operators.quantiles import holds_quantile, search_quantiles
+from grainmill.operators.skew import spread_join
 from grainmill.operators.ticks import into_windows
 from grainmill.sources.scratch import materialize
 
+# A pane's sketch has at most so many points, and is off by at most the inverse of that in rank.
+SKETCH_POINTS = 250
+
 
 def latencies(calls: DataFrame, schedule: Schedule) -> DataFrame:
     """`job`, `tick_no` and `latency_s` of each call whose latency was measured."""
@@ -74,30 +78,69 @@ def _estimate_from_cells(cells: DataFrame, level: float) -> DataFrame:
 def sliding_quantile(calls: DataFrame, level: float, schedule: Schedule = EVALUATION) -> DataFrame:
     """Each job's `exact` latency quantile per window, beside the estimate `from_buckets`.
 
-    A window's histogram also says which bucket holds the exact quantile, so only the latencies of
-    that bucket are looked at again.
+    A window's histogram also says which bucket holds the exact quantile. Only the distinct latencies of such
+    buckets are set aside, with their counts, for the passes that narrow it down.
     """
-    window, value = ["job", "tick_no"], F.col("latency_s")
+    window, pane, value = ["job", "tick_no"], ["job", "pane", "bucket"], F.col("latency_s")
     measured = materialize(latencies(calls, schedule))
     panes = measured.groupBy(*window).agg(*bucket_counts(), F.max(value).alias("slowest"))
     totals = [*[F.sum(name).alias(name) for name in BUCKET_COLUMNS], F.max("slowest").alias("slowest")]
-    histograms = materialize(into_windows(panes, schedule).groupBy(*window).agg(*totals))
+    cells = _bucket_cells(materialize(into_windows(panes, schedule).groupBy(*window).agg(*totals)))
+    first_cells = cells.where(holds_quantile([level])).withColumn("bucket_size", F.col("size"))
+
+    def by_pane(some_cells: DataFrame) -> DataFrame:
+        """The cells that take values from each bucket of a pane, and a bound on how many those are."""
+        own_panes = F.explode(F.sequence(F.col("tick_no") - (schedule.panes - 1), "tick_no"))
+        listed = F.collect_list(F.struct(*some_cells.drop(*pane).columns)).alias("cells")
+        return some_cells.withColumn("pane", own_panes).groupBy(*pane).agg(F.min("bucket_size").alias("n_rows"), listed)
 
     bucket = add_up((value > bound).cast("int") for bound in LATENCY_BOUNDS)
-    values = measured.select("job", F.col("tick_no").alias("pane"), bucket.alias("bucket"), value.alias("value"))
+    values = measured.groupBy("job", F.col("tick_no").alias("pane"), bucket.alias("bucket"), value.alias("value"))
+    counted = values.agg(F.count("*").alias("copies"))
+    candidates = materialize(spread_join(counted, by_pane(first_cells).drop("cells"), pane))
 
-    def members_of(cells: DataFrame) -> DataFrame:
-        own_panes = F.explode(F.sequence(F.col("tick_no") - (schedule.panes - 1), "tick_no"))
-        # Spark's size estimate overlooks the copies per pane, and must not lead to a broadcast.
-        return values.join(cells.withColumn("pane", own_panes).hint("merge"), ["job", "pane", "bucket"])
+    def members_of(some_cells: DataFrame) -> DataFrame:
+        return spread_join(candidates, by_pane(some_cells), pane).select(*candidates.columns, F.inline("cells"))
 
-    cells = _bucket_cells(histograms)
-    exact = search_quantiles(cells.where(holds_quantile([level])), members_of, window, [level], ["bucket"])
+    exact = search_quantiles(first_cells, members_of, window, [level], ["bucket", "bucket_size"])
     return exact.join(_estimate_from_cells(cells, level), window).select(
         "job", schedule.time_of().alias("tick"), "n", F.col("quantile").alias("exact"), "from_buckets"
     )
 
 
+def pane_sketches(measured: DataFrame) -> DataFrame:
+    """Evenly spaced quantiles of `latency_s` per `job` and `tick_no`, each standing for `weight` calls.
+
+    Sketches merge by union. A pane with no more calls than points keeps each latency.
+    """
+    levels = [(point + 0.5) / SKETCH_POINTS for point in range(SKETCH_POINTS)]
+    quantiles = F.percentile_approx("latency_s", levels, 20 * SKETCH_POINTS)
+    n, point, n_points = F.col("n"), F.col("point"), F.least("n", F.lit(SKETCH_POINTS))
+    weight = floor_div((point + 1) * n, SKETCH_POINTS) - floor_div(point * n, SKETCH_POINTS)
+    return (
+        measured.groupBy("job", "tick_no")
+        .agg(F.count("*").alias("n"), quantiles.alias("quantiles"))
+        .withColumn("point", F.explode(F.sequence(F.lit(0), n_points - 1)))
+        .select(
+            "job",
+            "tick_no",
+            F.col("quantiles")[((point + 0.5) * SKETCH_POINTS / n_points).cast("int")].alias("latency_s"),
+            F.greatest(weight, F.lit(1)).alias("weight"),
+        )
+    )
+
+
+def sketched_quantile(points: DataFrame, level: float) -> DataFrame:
+    """The number `n` of calls behind the sketch points of each `job` and `tick_no`, and their `quantile`."""
+    window = Window.partitionBy("job", "tick_no")
+    reaches = F.sum("weight").over(window.orderBy("latency_s")) >= level * F.sum("weight").over(window)
+    return (
+        points.withColumn("reaching", F.when(reaches, F.col("latency_s")))
+        .groupBy("job", "tick_no")
+        .agg(F.sum("weight").alias("n"), F.min("reaching").alias("quantile"))
+    )
+
+
 def hourly_percentiles(calls: DataFrame, percents: Sequence[int], accuracy: int = 5_000) -> DataFrame:
     """Approximate latency percentiles per job and clock hour, with a rank error of about 1 / `accuracy`."""
     estimates = F.percentile_approx("latency_s", [percent / 100 for percent in percents], accuracy)

@@ -47,7 +47,7 @@ def _split(members: DataFrame, keys: Sequence[str], levels: Sequence[float]) ->
     in_cell = Window.partitionBy(*keys, "before").orderBy("part")
     return (
         members.groupBy(*keys, "n", "before", F.when(_is_crowded(), equal_part).otherwise(value).alias("part"))
-        .agg(F.count("*").alias("size"), (F.min(value) + 0.0).alias("low"), (F.max(value) + 0.0).alias("high"))
+        .agg(F.sum("copies").alias("size"), (F.min(value) + 0.0).alias("low"), (F.max(value) + 0.0).alias("high"))
         .withColumn("before", F.col("before") + F.sum("size").over(in_cell) - F.col("size"))
         .where(holds_quantile(levels))
         .drop("part")
@@ -72,8 +72,8 @@ def search_quantiles(
 ) -> DataFrame:
     """Each group's `n` and its `quantile` at every `level`, starting from stored cells that hold them.
 
-    `members_of` joins cells to their groups' values, as `value`, and may rely on the `cell_columns`
-    of the first cells. Only counts are shuffled until the cells are small.
+    `members_of` joins cells to their groups' values, as `value` with its number of `copies`, and may rely on
+    the `cell_columns` of the first cells.
     """
 
     def narrowed(wider: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def exact_quantiles(rows: DataFrame, moments: Sequence[Moments], levels: Sequenc
 
     def members_of(cells: DataFrame) -> DataFrame:
         # There are at most two cells per feature and level.
-        return values.join(F.broadcast(cells), "position")
+        return values.join(F.broadcast(cells), "position").withColumn("copies", F.lit(1))
 
     found = search_quantiles(whole_ranges, members_of, ["position"], levels)
     quantiles = {(row.position, row.level): row.quantile for row in found.collect()}

@@ -15,7 +15,7 @@ def n_rows() -> Column:
 
 
 def spread_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Inner-join `rows` to a stored table with one row per key, whose `n_rows` says how often the key occurs.
+    """Inner-join `rows` to a table with one row per key, whose `n_rows` says about how often the key occurs.
 
     A frequent key gets one salt per `ROWS_PER_SALT` rows, and its lookup row is copied to each. Only the
     `MAX_HOT_KEYS` most frequent keys are broadcast for this; no other can hold more than that share of the rows.

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from grainmill.jobs import all_jobs
-from grainmill.operators import pages, panes
+from grainmill.operators import latency, pages, panes
+from grainmill.sources.scratch import materialize
 from grainmill.sources.tables import read_table
 
 # The shuffles that each job may plan after its last stored table, including those of aggregated rows.
@@ -85,3 +86,17 @@ def test_blockwise_windows_scan_their_input_once(spark, sample, plan_of, name):
     result.collect()
     final_plan = plan_of(result).split("== Initial Plan ==")[0]
     assert final_plan.count("Scan parquet") == 1
+
+
+def test_exact_latency_narrows_among_candidate_values_only(spark, sample, monkeypatch):
+    stored = []
+
+    def record(rows: DataFrame) -> DataFrame:
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(latency, "materialize", record)
+    read = set(all_jobs()["latency_p95_exact"](spark, sample).inputFiles())
+    every_latency, _, candidates = stored
+    assert read >= set(candidates.inputFiles()) and read.isdisjoint(every_latency.inputFiles())
+    assert candidates.count() < every_latency.count() / 2
