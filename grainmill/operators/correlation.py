@@ -82,21 +82,27 @@ class _PairMoments(NamedTuple):
     def empty(cls, width: int) -> "_PairMoments":
         return cls(*(np.full((width, width), start) for start in (0.0, 0.0, 0.0, 0.0, np.inf, -np.inf)))
 
-    def add(self, positions: np.ndarray, values: np.ndarray) -> None:
-        """Take in rows that have exactly the given positions, by the pairwise update of Chan et al."""
-        cells = np.ix_(positions, positions)
-        count, mean = len(values), values.mean(axis=0)
-        centred = values - mean
-        product = centred.T @ centred
-        n = self.n[cells] + count
-        shift = mean[:, None] - self.mean[cells]
-        weight = (n - count) * count / n
-        self.n[cells] = n
-        self.mean[cells] += shift * (count / n)
-        self.square[cells] += np.diag(product)[:, None] + weight * shift * shift
-        self.product[cells] += product + weight * shift * shift.T
-        self.low[cells] = np.minimum(self.low[cells], values.min(axis=0)[:, None])
-        self.high[cells] = np.maximum(self.high[cells], values.max(axis=0)[:, None])
+    def add(self, values: np.ndarray) -> None:
+        """Take in rows whose gaps are not finite, by masked matrix products and the update of Chan et al."""
+        present = np.isfinite(values)
+        mask = present.astype(float)
+        # Centring on the medians keeps the sums of squares from cancelling, even beside an outlier.
+        centre = np.ma.median(np.ma.masked_invalid(values), axis=0).filled(0.0)
+        centred = np.where(present, values - centre, 0.0)
+        count, sums = mask.T @ mask, centred.T @ mask
+        offset, n = sums / np.maximum(count, 1), np.maximum(self.n + count, 1)
+        shift, weight = centre[:, None] + offset - self.mean, self.n * count / n
+        self.n[:] += count
+        self.mean[:] += shift * (count / n)
+        self.square[:] += (centred * centred).T @ mask - sums * offset + weight * shift * shift
+        self.product[:] += centred.T @ centred - sums * offset.T + weight * shift * shift.T
+
+        for extremes, pick, none in ((self.low, np.minimum, np.inf), (self.high, np.maximum, -np.inf)):
+            filled = np.where(present, values, none)
+            overall = pick.reduce(filled)
+            for b, has_b in enumerate(present.T):
+                beside_b = overall if has_b.all() else pick.reduce(filled[has_b], initial=none)
+                extremes[:, b] = pick(extremes[:, b], beside_b)
 
 
 def _padded(vectors: pa.ListArray, width: int) -> np.ndarray:
@@ -113,18 +119,11 @@ _PARTIAL_SCHEMA = "position_a int, position_b int, n double, product double, " +
 
 
 def _partition_moments(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """One row per pair. Rows with the same gaps, usually none, share a matrix product."""
+    """One row per pair. A batch takes four matrix products, however its gaps are scattered."""
     moments = _PairMoments.empty(width)
     for batch in batches:
-        matrix = _padded(batch.column(0), width)
-        present = np.isfinite(matrix)
-        complete = present.all(axis=1)
-        if complete.any():
-            moments.add(np.arange(width), matrix[complete])
-        gapped = matrix[~complete]
-        patterns, pattern_of_row = np.unique(present[~complete], axis=0, return_inverse=True)
-        for i, pattern in enumerate(patterns):
-            moments.add(np.flatnonzero(pattern), gapped[pattern_of_row == i][:, pattern])
+        if width and batch.num_rows:
+            moments.add(_padded(batch.column(0), width))
 
     a, b = (side.astype(np.int32) for side in np.triu_indices(width))
     columns = {"position_a": a, "position_b": b, "n": moments.n[a, b], "product": moments.product[a, b]}
