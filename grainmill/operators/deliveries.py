@@ -39,10 +39,12 @@ def _content_lines(lines: DataFrame) -> DataFrame:
 def _block_contexts(content: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per block: how many lines of its file precede it, and what the file's header says.
 
-    `places` holds the column of each feature, from 1, or 0 if the header lacks it.
+    `places` holds the first column of each feature, from 1, or 0 if the header lacks it, and `all_places`
+    every column that has a feature's name.
     """
     file_so_far = Window.partitionBy(*_FILE).orderBy("block")
     header = F.transform(F.split(F.first("first_line").over(file_so_far), ","), lambda cell: F.trim(cell))
+    feature_places = F.transform("header", lambda name, i: F.when(name.isin(*features), i + 1))
     return (
         content.groupBy(*_BLOCK)
         .agg(
@@ -57,6 +59,7 @@ def _block_contexts(content: DataFrame, features: Sequence[str]) -> DataFrame:
             F.first("first_line_no").over(file_so_far).alias("header_line_no"),
             F.size("header").alias("width"),
             F.array(*[F.array_position("header", name).cast("int") for name in features]).alias("places"),
+            F.array_compact(feature_places).alias("all_places"),
         )
     )
 
@@ -94,7 +97,7 @@ def inspect_lines(lines: DataFrame, features: Sequence[str]) -> DataFrame:
     """The findings for every content line. Only faulty lines keep their `line_text`."""
     content = _content_lines(lines)
     is_data = F.col("line_no") > F.col("header_line_no")
-    checked = F.transform("places", lambda place: F.when(is_data, _cell_at(place)))
+    checked = F.transform("all_places", lambda place: F.when(is_data, _cell_at(place)))
     missing = F.filter("checked", lambda cell: cell.isin(*MISSING_CELLS))
     bad = F.filter("checked", lambda cell: ~cell.isin(*MISSING_CELLS) & parse_decimal(cell).isNull())
     findings = (
