@@ -6,9 +6,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainmill.operators import alerts, notifications, pages, series
+from grainmill.functions.clock import period_of
+from grainmill.operators import alerts, notifications, pages, series, targets
 from grainmill.operators.calls import TARGET
 from grainmill.rules import ERROR_RATE_ALERT, EXPORTER_DOWN_ALERT, RuleSet
+from grainmill.session import allow_repeated_json_keys
 from grainmill.sources.scratch import materialize, output_folder
 from grainmill.sources.sinks import replace_period, write_lines, write_table
 from grainmill.sources.tables import read_table
@@ -19,13 +21,13 @@ def evaluate_alert_rules(
 ) -> DataFrame:
     """Evaluate every rule at every tick as inactive, pending or firing.
 
-    The evaluated period replaces the same period in `alert_states`, where firing alerts also carry
-    their rule's summary.
+    For the alerts and jobs that have states, the evaluated period replaces the same period in `alert_states`,
+    where firing alerts also carry their rule's summary.
     """
     rules, out = RuleSet.load(spark, rules_path), output_folder(spark, out_dir, "alerts")
     states = alerts.evaluate(read_table(spark, data_dir, "metric_samples"), rules).drop("tick_no")
     annotated = states.withColumn("summary", F.when(F.col("state") == alerts.FIRING, rules.attribute("summary")))
-    return replace_period(annotated, f"{out}/alert_states", "tick").drop("summary")
+    return replace_period(annotated, f"{out}/alert_states", "tick", ["alert", "job"]).drop("summary")
 
 
 def alert_states_from_pages(spark: SparkSession, data_dir: str, *, rules_path: str | None = None) -> DataFrame:
@@ -56,6 +58,19 @@ def alert_exporter_down(spark: SparkSession, data_dir: str, *, rules_path: str |
     return alerts.episodes(states, rules.schedule).select(*TARGET, "active_since", "last_tick", "n_ticks", "fired_at")
 
 
+def unscraped_targets(spark: SparkSession, data_dir: str, *, rules_path: str | None = None) -> DataFrame:
+    """Find the periods in which a target was configured but never scraped, and the outage alert each deserves.
+
+    Rules see only the targets that send samples, so such a target raises no alert by itself. Here it counts
+    as down at every tick of its period, up to the time of the fleet's newest sample.
+    """
+    rules, samples = RuleSet.load(spark, rules_path), read_table(spark, data_dir, "metric_samples")
+    rule, schedule = rules[EXPORTER_DOWN_ALERT], rules.schedule
+    last_tick = samples.agg(period_of(F.max("ts"), schedule.step_s)).first()[0]
+    entries, scrapes = read_table(spark, data_dir, "scrape_targets"), series.finite_samples(samples, [rule.metric])
+    return targets.as_outages(targets.unscraped_periods(entries, scrapes), last_tick, rule.hold_s, schedule)
+
+
 def alert_no_data(spark: SparkSession, data_dir: str, *, rules_path: str | None = None) -> DataFrame:
     """The periods in which the outage and error rate rules were blind for want of samples."""
     rules = RuleSet.load(spark, rules_path).only(EXPORTER_DOWN_ALERT, ERROR_RATE_ALERT)
@@ -70,4 +85,5 @@ def alert_summary(spark: SparkSession, data_dir: str, *, rules_path: str | None
 
 def notification_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the received notifications back into one record per alert occurrence."""
+    allow_repeated_json_keys(spark)
     return notifications.occurrences(read_table(spark, data_dir, "webhook_posts"))

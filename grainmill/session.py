@@ -10,11 +10,14 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    _REPEATED_JSON_KEYS: "true",
     # A stream compiles more classes per batch than the default of 100, and would do so again for every batch.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python stack trace for every column expression dominates plan building.
@@ -28,6 +31,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def allow_repeated_json_keys(spark: SparkSession) -> None:
+    """Let a repeated key keep its last value. Jobs that parse JSON begin with this, as the parser has no option."""
+    spark.conf.set(_REPEATED_JSON_KEYS, "true")
+
+
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], limit: int = 8) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -23,6 +23,7 @@ SCHEMAS = {
     "metric_samples": """
         job string, instance string, metric string, label_set map<string,string>,
         ts timestamp_ntz, ingested_at timestamp_ntz, sample_value double""",
+    "scrape_targets": "target_id bigint, job string, instance string, valid_from timestamp_ntz, valid_to timestamp_ntz",
     "webhook_posts": "post_id bigint, received_at timestamp_ntz, body string",
     "holdout_scores": """
         run_id string, example_id bigint, actual string, predicted string, probability double""",

@@ -35,10 +35,11 @@ def write_lines(lines: DataFrame, path: str) -> None:
     lines.write.mode("overwrite").text(path)
 
 
-def replace_period(rows: DataFrame, path: str, time: str) -> DataFrame:
+def replace_period(rows: DataFrame, path: str, time: str, scope: Sequence[str] = ()) -> DataFrame:
     """Replace the period that `rows` span in a table partitioned by day, and return that period.
 
-    Stored rows before and after it stay, and only the days it touches are rewritten.
+    Stored rows before and after it stay, as do those whose `scope` columns equal no new row's. Only the days
+    that it touches are rewritten.
     """
     spark = rows.sparkSession
     dated = rows.withColumn("day", F.col(time).cast("date"))
@@ -50,7 +51,12 @@ def replace_period(rows: DataFrame, path: str, time: str) -> DataFrame:
     start, end = F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")
     day, edge_days = F.col("day"), (start.cast("date"), end.cast("date"))
     stored = spark.read.schema(dated.schema).parquet(path)
-    renewed = dated.unionByName(materialize(stored.where(day.isin(*edge_days) & ~F.col(time).between(start, end))))
+    in_period = F.col(time).between(start, end)
+    kept = stored.where(day.isin(*edge_days) & ~in_period)
+    if scope:
+        during = stored.where(day.between(*edge_days) & in_period)
+        kept = kept.unionByName(during.join(dated.select(*scope).distinct(), list(scope), "left_anti"))
+    renewed = dated.unionByName(materialize(kept))
     emptied = stored.where(day.between(*edge_days)).select(day).distinct().subtract(renewed.select(day).distinct())
     for (emptied_day,) in emptied.collect():
         write_table(rows.limit(0), f"{path}/day={emptied_day}")

@@ -205,6 +205,16 @@ def metric_samples(rng: random.Random) -> list[tuple]:
     return rows
 
 
+def scrape_targets(rng: random.Random) -> list[tuple]:
+    spans = [(("never", "n:1"), 5, None), (("never", "n:1"), 100, 200), (("later", "l:1"), 90_000, None)]
+    for target in [*TARGETS, ("never", "N:1")]:
+        for _ in range(25):
+            start = 30 * rng.randrange(-20, 140) + rng.choice([0, 0, 0.5, 10])
+            spans.append((target, start, start + rng.choice([-30, 0, 1, 10, 30, 60, 61, 90, 330])))
+        spans.append((target, rng.randrange(10_200, 10_320, 10), None))
+    return [(i, *target, at(start), None if end is None else at(end)) for i, (target, start, end) in enumerate(spans)]
+
+
 def _alert(status: object = "firing", name: object = "Down", starts: object = "2026-03-08T02:30:00Z", **more) -> dict:
     labels = {"alertname": name, "job": more.pop("job", "j"), "instance": more.pop("instance", "i")}
     return {"status": status, "labels": labels, "startsAt": starts, "endsAt": "0001-01-01T00:00:00Z"} | more
@@ -300,6 +310,7 @@ _REPEATED_ROWS = [
     serving_log,
     scrape_pages,
     metric_samples,
+    scrape_targets,
     holdout_scores,
     run_log,
     registry_events,

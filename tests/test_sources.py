@@ -45,6 +45,14 @@ def test_replacing_a_period_keeps_the_rows_around_it(spark, tmp_path):
     assert tuples(stored) == tuples((at(3600 * hour), version) for hour, version in expected)
 
 
+def test_replacing_a_period_keeps_the_rows_of_other_scopes(spark, tmp_path):
+    for job, hours in (("a", [0, 30, 60]), ("b", [1, 31]), ("b", [0, 60])):
+        rows = local_table(spark, [(at(3600 * hour), job) for hour in hours], "ts timestamp_ntz, job string")
+        replace_period(rows, f"{tmp_path}/table", "ts", ["job"])
+    expected = [(at(3600 * hour), job) for job, hours in (("a", [0, 30, 60]), ("b", [0, 60])) for hour in hours]
+    assert tuples(spark.read.parquet(f"{tmp_path}/table").drop("day")) == tuples(expected)
+
+
 def test_a_partitioned_input_has_its_declared_columns_only(spark, sample, tmp_path):
     posts = read_table(spark, sample, "webhook_posts")
     posts.write.parquet(f"{tmp_path}/webhook_posts.parquet/landed=1")
