@@ -42,11 +42,18 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and cut their lineage. Later readers scan only the columns they need."""
+    """Compute `rows` once and cut their lineage. Later readers scan only the columns they need.
+
+    The table is removed at the end of the enclosing `scratch_scope`, or else when the application ends.
+    """
     spark = rows.sparkSession
     path = _new_folder(spark, "intermediate")
     rows.write.parquet(path)
-    _scope.get([]).append(path)
+    if (written := _scope.get(None)) is not None:
+        written.append(path)
+    else:
+        file_system, location = files.locate(spark, path)
+        file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
 
 
