@@ -43,7 +43,7 @@ class Bundle:
         if family == LOGISTIC:
             classifier = LogisticModel(**manifest["logistic"])
         else:
-            classifier = TreeEnsemble.load(spark, f"{folder}/trees", family, manifest["parts"])
+            classifier = TreeEnsemble.load(f"{folder}/trees", family)
         scaler = Scaler.load(spark, f"{folder}/scaler.json")
         return cls(family, manifest["classes"], scaler, classifier, manifest["fallback_rows"])
 
@@ -53,8 +53,7 @@ class Bundle:
         if self.family == LOGISTIC:
             manifest["logistic"] = asdict(self.classifier)
         else:
-            manifest["parts"] = len(self.classifier.parts)
-            self.classifier.save(spark, f"{folder}/trees")
+            self.classifier.save(f"{folder}/trees")
         self.scaler.save(spark, f"{folder}/scaler.json")
         files.write_json(spark, f"{folder}/bundle.json", manifest)
 

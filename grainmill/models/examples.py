@@ -1,11 +1,13 @@
 """Training rows in the form that all model families take."""
 
 import math
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grainmill.layout import Layout
@@ -14,26 +16,28 @@ from grainmill.sources.scratch import cached
 NO_FOLD = -1
 
 # Learners pass over the rows hundreds of times, so tasks should be neither tiny nor too big to cache.
-MIN_ROWS_PER_TASK = 30_000
-MAX_ROWS_PER_TASK = 1_000_000
+MIN_ROWS_PER_TASK = 10_000
+MAX_ROWS_PER_TASK = 500_000
+USUAL_TASKS = 16
 
 
-def task_count(spark: SparkSession, n_rows: int) -> int:
-    """The number of tasks over which so many training rows are spread."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_ROWS_PER_TASK))
-    return max(2, worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+def task_count(n_rows: int) -> int:
+    """The number of tasks over which so many training rows are spread.
+
+    Learners draw their samples per task, so this must not depend on the machine.
+    """
+    return max(2, min(USUAL_TASKS, math.ceil(n_rows / MIN_ROWS_PER_TASK)), math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Cached `rows` of standardized `features` (an array), a `label` of 0 or 1, and a `fold`.
+    """Cached `rows` of standardized `features` (an array), a `label` that numbers the class, and a `fold`.
 
-    They lie in `tasks` partitions, and `sizes` counts them per fold and label.
+    `sizes` counts them per fold and label.
     """
 
     rows: DataFrame
     width: int
-    tasks: int
     sizes: dict[tuple[int, float], int]
 
     @property
@@ -45,14 +49,23 @@ class Examples:
         """The number of rows in a fold."""
         return sum(size for (other, _), size in self.sizes.items() if other == fold)
 
-    def has_both_classes_without(self, fold: int) -> bool:
-        """Whether a model can be fitted while the fold is held out."""
-        return len({label for other, label in self.sizes if other != fold}) == 2
+    def class_sizes(self, without_fold: int | None = None) -> Counter[float]:
+        """The number of rows of each label that occurs outside the given fold."""
+        counts = (Counter({label: size}) for (fold, label), size in self.sizes.items() if fold != without_fold)
+        return sum(counts, Counter())
+
+    def vectors(self, without_fold: int | None = None) -> DataFrame:
+        """The rows outside the given fold as Spark ML takes them: `label`, and the features as `_vector`."""
+        # Declaring the number of classes spares Spark ML a pass to find it out.
+        classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, int(max(self.class_sizes(), default=0)) + 1)}}
+        return self.rows.where(~F.col("fold").eqNullSafe(without_fold)).select(
+            array_to_vector("features").alias("_vector"), F.col("label").alias("label", metadata=classes), "fold"
+        )
 
 
 @contextmanager
 def cached_examples(standardized: DataFrame, layout: Layout, classes: Sequence[str]) -> Iterator[Examples]:
-    """Cache rows for training, with the second of the `classes` as positive.
+    """Cache rows for training, labelled by their place in `classes`. Of two, the second is positive.
 
     Their `fold` column is used if there is one. Rows are placed and sorted by their identity, so
     that seeded learners draw the same samples for any file layout and after losing an executor.
@@ -60,11 +73,11 @@ def cached_examples(standardized: DataFrame, layout: Layout, classes: Sequence[s
     examples = standardized.select(
         F.struct(*layout.identity).alias("identity"),
         F.array(*layout.features).alias("features"),
-        (F.col(layout.label) == classes[1]).cast("double").alias("label"),
+        (F.array_position(F.lit(list(classes)), F.col(layout.label)) - 1.0).alias("label"),
         (F.col("fold") if "fold" in standardized.columns else F.lit(NO_FOLD)).alias("fold"),
     )
     sizes = {(fold, label): n for fold, label, n in examples.groupBy("fold", "label").count().collect()}
-    tasks = task_count(standardized.sparkSession, sum(sizes.values()))
+    tasks = task_count(sum(sizes.values()))
     with cached(examples.repartition(tasks, "identity").sortWithinPartitions("identity").drop("identity")) as rows:
         rows.count()
-        yield Examples(rows, len(layout.features), tasks, sizes)
+        yield Examples(rows, len(layout.features), sizes)

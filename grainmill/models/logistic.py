@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grainmill.errors import UnusableDataError
 from grainmill.functions.linear import log_odds, sigmoid
 from grainmill.models.examples import Examples
 from grainmill.sources.tables import local_table
@@ -86,15 +85,17 @@ class _Descent:
         self.best = self.trial = np.zeros(width + 1)
         self.objective = math.inf
         self.expected_gain = math.inf
+        self.has_failed = not 0 < problem.c < math.inf
 
     @property
-    def has_converged(self) -> bool:
-        return self.expected_gain < RELATIVE_TOLERANCE * self.objective
+    def is_done(self) -> bool:
+        return self.has_failed or self.expected_gain < RELATIVE_TOLERANCE * self.objective
 
     def advance(self, derivatives: np.ndarray) -> None:
         """Accept the trial point and aim at the next, or retreat halfway if it is no better."""
-        if not np.isfinite(derivatives).all():
-            raise UnusableDataError("the logistic loss is not finite; are the features standardized?")
+        if not math.isfinite(self.problem.c * float(np.abs(derivatives).max())):
+            self.has_failed = True
+            return
         size = len(self.trial)
         loss, gradient, hessian = np.split(self.problem.c * derivatives, [1, 1 + size])
         objective = float(loss[0] + self.penalty @ self.trial**2 / 2)
@@ -103,7 +104,11 @@ class _Descent:
             self.expected_gain /= 2
             return
         gradient = gradient + self.penalty * self.trial
-        step = np.linalg.solve(hessian.reshape(size, size) + np.diag(self.penalty), gradient)
+        try:
+            step = np.linalg.solve(hessian.reshape(size, size) + np.diag(self.penalty), gradient)
+        except np.linalg.LinAlgError:
+            self.has_failed = True
+            return
         self.best, self.objective = self.trial, objective
         self.trial, self.expected_gain = self.best - step, gradient @ step / 2
 
@@ -112,29 +117,32 @@ class _Descent:
         return LogisticModel(weights, intercept, self.objective)
 
 
-def fit_logistic(examples: Examples, problems: Sequence[Problem]) -> list[LogisticModel]:
-    """Solve all problems to convergence. Each needs both classes among its training rows."""
+def fit_logistic(examples: Examples, problems: Sequence[Problem]) -> list[LogisticModel | None]:
+    """Solve all problems to convergence. One that has no finite solution gives None and stops no other.
+
+    Each needs both classes among its training rows.
+    """
     descents = [_Descent(problem, examples.width) for problem in problems]
     for _ in range(MAX_ITERATIONS):
-        active = [descent for descent in descents if not descent.has_converged]
+        active = [descent for descent in descents if not descent.is_done]
         if not active:
             break
         points, held_out = np.array([d.trial for d in active]), [d.problem.held_out for d in active]
         for descent, derivatives in zip(active, _derivatives(examples, points, held_out), strict=True):
             descent.advance(derivatives)
-    return [descent.model() for descent in descents]
+    return [None if descent.has_failed else descent.model() for descent in descents]
 
 
-def held_out_hits(examples: Examples, problems: Sequence[Problem]) -> list[int]:
+def held_out_hits(examples: Examples, problems: Sequence[Problem]) -> list[int | None]:
     """Fit all problems and count, in one more pass, each model's right answers on its held-out fold."""
     models = fit_logistic(examples, problems)
     fitted = local_table(
         examples.rows.sparkSession,
-        [(i, problems[i].held_out, model.weights, model.intercept) for i, model in enumerate(models)],
+        [(i, problems[i].held_out, model.weights, model.intercept) for i, model in enumerate(models) if model],
         "model int, fold int, weights array<double>, intercept double",
     )
     features, weights = ([F.col(name)[i] for i in range(examples.width)] for name in ("features", "weights"))
     is_right = (log_odds(features, weights, F.col("intercept")) > 0) == (F.col("label") == 1)
     per_model = examples.rows.join(F.broadcast(fitted), "fold").groupBy("model").agg(F.count_if(is_right))
     hits = dict(per_model.collect())
-    return [hits.get(i, 0) for i in range(len(models))]
+    return [hits.get(i, 0) if model else None for i, model in enumerate(models)]

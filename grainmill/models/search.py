@@ -5,10 +5,10 @@ then share the cluster.
 """
 
 import logging
-import math
 import random
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import cycle, islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,7 @@ from grainmill.errors import ConfigurationError
 from grainmill.models.examples import Examples
 from grainmill.models.proposals import propose_trials
 from grainmill.models.space import BOOSTING, FOREST, LOGISTIC, MODEL_SEED, SEARCH_SPACE, Candidate
+from grainmill.models.trial_trees import MAX_TRAIN_ROWS, TrialTrainer
 from grainmill.models.validation import Validation, best_of, cross_validate
 from grainmill.operators.trials import COMPLETE
 from grainmill.sources.schemas import SCHEMAS
@@ -27,7 +28,8 @@ log = logging.getLogger(__name__)
 Strategy = Callable[[Sequence[Validation], int, random.Random], list[Candidate]]
 
 TRIALS = 40
-TRIALS_PER_WAVE = 20
+TRIALS_PER_WAVE = 10
+DEFAULT_STRATEGY = "adaptive"
 
 # The smallest member of each family.
 CHEAPEST = (
@@ -41,70 +43,18 @@ CHEAPEST = (
 
 REGULARIZATION_GRID = tuple(Candidate(LOGISTIC, {"C": 10 ** (step / 2 - 1)}) for step in range(5))
 
-# Tree levels that cost about as much as one logistic fit. A forest grows its trees side by side,
-# whereas boosting needs a pass over the data for every single level.
-LEVELS_PER_COST_UNIT = {FOREST: 120, BOOSTING: 15}
-# A family that trails the best by this much accuracy gets half the best one's budget.
-HALVING_GAP = 0.01
-STEP_LENGTH = 0.35
-
-
-def estimated_cost(candidate: Candidate) -> float:
-    """The work of fitting a candidate, in units of one logistic fit."""
-    if candidate.family == LOGISTIC:
-        return 1.0
-    return candidate.params["n_estimators"] * candidate.params["max_depth"] / LEVELS_PER_COST_UNIT[candidate.family]
-
-
-def _neighbour(candidate: Candidate, rng: random.Random) -> Candidate:
-    """A random step away from the candidate, mirrored at the ends of each range."""
-    dimensions = SEARCH_SPACE[candidate.family]
-    params = {}
-    for name, dimension in dimensions.items():
-        place = rng.gauss(dimension.place_of(candidate.params[name]), STEP_LENGTH / math.sqrt(len(dimensions)))
-        params[name] = dimension.at(1 - abs(place % 2 - 1))
-    return Candidate(candidate.family, params)
-
-
-def frugal(done: Sequence[Validation], count: int, rng: random.Random) -> list[Candidate]:
-    """Start each family at its cheapest member and climb from its best trial so far.
-
-    Families share the *work*, not the trials, and the further one trails the less it gets, after the
-    cost-frugal search of Wu et al. (2021). Large ensembles are thus fitted only where smaller ones
-    have shown that they pay.
-    """
-    if not done:
-        return list(CHEAPEST[:count])
-    leaders, spent = {}, {}
-    for family in SEARCH_SPACE:
-        own = [trial for trial in done if trial.candidate.family == family]
-        leaders[family] = own[best_of(own)]
-        spent[family] = sum(estimated_cost(trial.candidate) for trial in own)
-    scores = {family: max(leader.score, 0.0) for family, leader in leaders.items()}
-
-    def claim(family: str) -> float:
-        handicap = 1 + (max(scores.values()) - scores[family]) / HALVING_GAP
-        return (spent[family] + estimated_cost(leaders[family].candidate)) * handicap
-
-    wave = []
-    for _ in range(count):
-        family = min(SEARCH_SPACE, key=claim)
-        wave.append(_neighbour(leaders[family].candidate, rng))
-        spent[family] += estimated_cost(wave[-1])
-    return wave
-
 
 def uniform(done: Sequence[Validation], count: int, rng: random.Random) -> list[Candidate]:
-    """Draw families and parameters evenly from the whole space, whatever they cost or scored."""
+    """Take the families in turn, and draw their parameters evenly from the whole ranges."""
+    families = islice(cycle(SEARCH_SPACE), len(done), len(done) + count)
     return [
         Candidate(family, {name: dimension.at(rng.random()) for name, dimension in SEARCH_SPACE[family].items()})
-        for family in rng.choices(list(SEARCH_SPACE), k=count)
+        for family in families
     ]
 
 
 def adaptive(spark: SparkSession, done: Sequence[Validation], count: int, rng: random.Random) -> list[Candidate]:
-    """Begin like `uniform`, then favour regions that scored well, whatever they cost."""
-    count = min(count, TRIALS_PER_WAVE // 2)
+    """Begin with a wave of `uniform`, then favour the families and regions that scored well, whatever they cost."""
     if not done:
         return uniform(done, count, rng)
     wave = []
@@ -120,30 +70,36 @@ def from_list(candidates: Sequence[Candidate]) -> Strategy:
 
 
 def strategy_named(spark: SparkSession, name: str) -> Strategy:
-    """Look up 'frugal', 'uniform' or 'adaptive'."""
-    strategies = {"frugal": frugal, "uniform": uniform, "adaptive": partial(adaptive, spark)}
+    """Look up 'uniform' or 'adaptive'."""
+    strategies = {"uniform": uniform, "adaptive": partial(adaptive, spark)}
     if name not in strategies:
         raise ConfigurationError(f"the search strategy must be one of {list(strategies)}, got {name!r}")
     return strategies[name]
 
 
 def search(
-    examples: Examples, n_trials: int = TRIALS, strategy: Strategy = frugal, seed: int = MODEL_SEED
+    examples: Examples, n_trials: int, strategy: Strategy, max_train_rows: int = MAX_TRAIN_ROWS, seed: int = MODEL_SEED
 ) -> list[Validation]:
-    """Run `n_trials` trials on the folds of the examples and return them in order."""
+    """Run `n_trials` trials on the folds of the examples and return them in order.
+
+    Tree trials are fitted on a stratified sample of at most `max_train_rows` rows, and scored on whole folds.
+    """
     if n_trials < 1:
         raise ConfigurationError(f"a search needs at least one trial, got {n_trials}")
-    rng, done = random.Random(seed), []
+    rng, done, trainer = random.Random(seed), [], None
     while len(done) < n_trials:
-        done += cross_validate(examples, strategy(done, min(TRIALS_PER_WAVE, n_trials - len(done)), rng))
+        wave = strategy(done, min(TRIALS_PER_WAVE, n_trials - len(done)), rng)
+        if not trainer and any(candidate.family != LOGISTIC for candidate in wave):
+            trainer = TrialTrainer.of(examples, max_train_rows)
+        done += cross_validate(examples, wave, trainer)
         log.info("%d of %d trials done, best accuracy %.4f", len(done), n_trials, done[best_of(done)].score)
     return done
 
 
 def trial_table(spark: SparkSession, trials: Sequence[Validation]) -> DataFrame:
-    """The trials of one search as study 0 of a trials table."""
+    """The trials of one search as study 0 of a trials table, with the `leaf_size` that trees were fitted with."""
     rows = [
-        (0, trial_no, trial.candidate.family, trial.candidate.text_params(), trial.score, COMPLETE)
-        for trial_no, trial in enumerate(trials)
+        (0, number, t.candidate.family, t.candidate.text_params(), t.score, COMPLETE, t.candidate.leaf_size)
+        for number, t in enumerate(trials)
     ]
-    return local_table(spark, rows, SCHEMAS["trials"])
+    return local_table(spark, rows, f"{SCHEMAS['trials']}, leaf_size int")

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 FOREST, BOOSTING, LOGISTIC = "rf", "gbm", "lr"
 MODEL_SEED = 42
+TREE_BINS = 32
 
 Value = int | float | str
 
@@ -21,6 +22,23 @@ class Candidate:
         """The parameters as they are stored."""
         return {name: str(value) for name, value in self.params.items()}
 
+    @property
+    def leaf_size(self) -> int | None:
+        """The fewest rows that a leaf is really fitted with; None for logistic regression.
+
+        Spark ML limits only the size of leaves. Requiring half of `min_samples_split` in each child keeps
+        smaller nodes from being split.
+        """
+        if self.family == LOGISTIC:
+            return None
+        return max(self.params.get("min_samples_leaf", 1), math.ceil(self.params.get("min_samples_split", 2) / 2))
+
+    def features_per_node(self, width: int) -> int:
+        """How many of `width` features a tree node may choose from."""
+        if self.family != FOREST:
+            return width
+        return max(1, math.ceil({"sqrt": math.sqrt, "log2": math.log2}[self.params.get("max_features", "sqrt")](width)))
+
 
 @dataclass(frozen=True)
 class Dimension:

@@ -1,10 +1,6 @@
 """Random forests and gradient-boosted trees, trained by Spark ML."""
 
-import math
-import random
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import (
@@ -14,22 +10,13 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grainmill.errors import ConfigurationError
-from grainmill.functions.numeric import add_up
-from grainmill.models.condensing import TREE_BINS, condense
-from grainmill.models.examples import Examples, task_count
-from grainmill.models.space import BOOSTING, FOREST, MODEL_SEED, Candidate
-from grainmill.session import run_concurrently
-from grainmill.sources.scratch import materialize, shared_folder
-
-CONDENSE_ABOVE_ROWS = 1_000_000
-MAX_FOREST_PARTS = 6
-
-# Telling Spark ML that the label is binary spares it a pass to find out.
-_BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+from grainmill.models.examples import Examples
+from grainmill.models.space import BOOSTING, FOREST, MODEL_SEED, TREE_BINS, Candidate
+from grainmill.sources.scratch import shared_folder
 
 
 class _ForestLearner(RandomForestClassifier):
@@ -52,22 +39,50 @@ class _BoostingLearner(GBTClassifier):
         return self.Model(java_model)
 
 
+def learner(candidate: Candidate) -> RandomForestClassifier | GBTClassifier:
+    """Spark ML's seeded learner for a forest or boosting candidate."""
+    params = candidate.params
+    if candidate.family == FOREST:
+        chosen = _ForestLearner(
+            numTrees=params["n_estimators"], featureSubsetStrategy=params.get("max_features", "sqrt"), cacheNodeIds=True
+        )
+    elif candidate.family == BOOSTING:
+        chosen = _BoostingLearner(
+            maxIter=params["n_estimators"], stepSize=params["learning_rate"], subsamplingRate=params.get("subsample", 1)
+        )
+    else:
+        raise ConfigurationError(f"unknown model family {candidate.family!r}")
+    return chosen.setProbabilityCol("_chances").setRawPredictionCol("").setParams(
+        featuresCol="_vector",
+        predictionCol="_predicted",
+        maxDepth=params["max_depth"],
+        maxBins=TREE_BINS,
+        minInstancesPerNode=candidate.leaf_size,
+        seed=MODEL_SEED,
+    )
+
+
 @dataclass(frozen=True)
 class TreeEnsemble:
-    """A boosting model, or a forest whose trees were grown in one or more `parts` of equal size."""
+    """A fitted forest or boosting model."""
 
-    parts: Sequence[RandomForestClassificationModel | GBTClassificationModel]
+    model: RandomForestClassificationModel | GBTClassificationModel
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, family: str, n_parts: int) -> "TreeEnsemble":
+    def fit(cls, examples: Examples, candidate: Candidate) -> "TreeEnsemble":
+        """Fit the candidate on all the examples, in the same way at any size and on any machine."""
+        # Spark ML cuts the lineage of its iterations with checkpoints, provided it has a folder for them.
+        shared_folder(examples.rows.sparkSession)
+        return cls(learner(candidate).fit(examples.vectors()))
+
+    @classmethod
+    def load(cls, folder: str, family: str) -> "TreeEnsemble":
         """Read an ensemble that `save` wrote."""
-        kind = RandomForestClassificationModel if family == FOREST else GBTClassificationModel
-        return cls(run_concurrently(spark, [partial(kind.load, f"{folder}/{i}") for i in range(n_parts)]))
+        return cls((RandomForestClassificationModel if family == FOREST else GBTClassificationModel).load(folder))
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the parts in Spark ML's format, replacing older ones."""
-        writers = [part.write().overwrite() for part in self.parts]
-        run_concurrently(spark, [partial(writer.save, f"{folder}/{i}") for i, writer in enumerate(writers)])
+    def save(self, folder: str) -> None:
+        """Write the model in Spark ML's format, replacing an older one."""
+        self.model.write().overwrite().save(folder)
 
     def with_probability(self, rows: DataFrame) -> DataFrame:
         """Add the `probability` of the positive class, given the array `features`.
@@ -78,98 +93,14 @@ class TreeEnsemble:
         importances = self.importances()
         leading = F.col("features")[importances.index(max(importances))]
         in_order = rows if rows.isStreaming else rows.sortWithinPartitions(leading)
-        scored = in_order.withColumn("_vector", array_to_vector("features"))
-        for part in self.parts:
-            scored = part.transform(scored)
-        total = add_up(vector_to_array(part.getProbabilityCol())[1] for part in self.parts)
-        return scored.select(*rows.columns, (total / len(self.parts)).alias("probability"))
+        scored = self.model.transform(in_order.withColumn("_vector", array_to_vector("features")))
+        return scored.select(*rows.columns, vector_to_array("_chances")[1].alias("probability"))
 
     def importances(self) -> list[float]:
         """Each feature's mean share of the trees' impurity decrease; all 0 if no tree splits."""
-        shares = sum(part.featureImportances.toArray() for part in self.parts)
-        return (shares / (shares.sum() or 1)).tolist()
+        return self.model.featureImportances.toArray().tolist()
 
     def settings(self) -> dict[str, object]:
-        """The settings that the parts share, defaults included, under Spark ML's names."""
-        settings = {param.name: value for param, value in self.parts[0].extractParamMap().items()}
-        return {name: value for name, value in settings.items() if not name.endswith(("Col", "numTrees", "seed"))}
-
-
-def _forest(params: dict, n_parts: int, seed: int) -> RandomForestClassifier:
-    # Spark ML limits only the size of leaves. Requiring half of `min_samples_split` in each child
-    # keeps smaller nodes from being split.
-    leaf_size = max(params.get("min_samples_leaf", 1), math.ceil(params.get("min_samples_split", 2) / 2))
-    return _ForestLearner(
-        numTrees=params["n_estimators"] // n_parts,
-        maxDepth=params["max_depth"],
-        minInstancesPerNode=leaf_size,
-        featureSubsetStrategy=params.get("max_features", "sqrt"),
-        cacheNodeIds=True,
-        seed=seed,
-    )
-
-
-def _boosting(params: dict, seed: int) -> GBTClassifier:
-    return _BoostingLearner(
-        maxIter=params["n_estimators"],
-        stepSize=params["learning_rate"],
-        maxDepth=params["max_depth"],
-        subsamplingRate=params.get("subsample", 1.0),
-        seed=seed,
-    )
-
-
-def _estimators(candidate: Candidate, max_parts: int, seed: int) -> list[RandomForestClassifier | GBTClassifier]:
-    if candidate.family == BOOSTING:
-        return [_boosting(candidate.params, seed)]
-    if candidate.family == FOREST:
-        n_parts = max(parts for parts in range(1, max_parts + 1) if candidate.params["n_estimators"] % parts == 0)
-        seeds = [seed, *random.Random(seed).sample(range(2**31), n_parts - 1)]
-        return [_forest(candidate.params, n_parts, part_seed) for part_seed in seeds]
-    raise ConfigurationError(f"unknown model family {candidate.family!r}")
-
-
-@dataclass(frozen=True)
-class TreeTrainer:
-    """Fits tree ensembles on `weighted` rows, spread over so many `tasks`, that stand for the `examples`."""
-
-    examples: Examples
-    weighted: DataFrame
-    tasks: int
-
-    @classmethod
-    def of(cls, examples: Examples) -> "TreeTrainer":
-        """Take the examples as they are, or condensed if they are many.
-
-        Every example still counts then, but bagging and subsampling draw those of a weighted row together.
-        """
-        if examples.n <= CONDENSE_ABOVE_ROWS:
-            return cls(examples, examples.rows.withColumn("weight", F.lit(1.0)), examples.tasks)
-        rows = materialize(condense(examples.rows, examples.width))
-        tasks = task_count(rows.sparkSession, rows.count())
-        return cls(examples, rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns), tasks)
-
-    def fit(self, candidate: Candidate, held_out: int | None = None, seed: int = MODEL_SEED) -> TreeEnsemble:
-        """Fit a forest or boosting candidate on all rows outside the fold `held_out`.
-
-        Every task sends statistics for every tree node, so small tasks are wasteful. Where the rows
-        cannot keep all cores busy and no other folds do, parts of a forest are grown side by side.
-        """
-        spark = self.weighted.sparkSession
-        # Spark ML cuts the lineage of its iterations with checkpoints, provided it has a folder for them.
-        shared_folder(spark)
-        rows = self.weighted if held_out is None else self.weighted.where(F.col("fold") != held_out)
-        label = F.col("label").alias("label", metadata=_BINARY_LABEL)
-        vectors = rows.select(array_to_vector("features").alias("_vector"), label, "weight")
-
-        room = math.ceil(spark.sparkContext.defaultParallelism / self.tasks) if held_out is None else 1
-        estimators = _estimators(candidate, min(room, MAX_FOREST_PARTS), seed)
-        for i, estimator in enumerate(estimators):
-            estimator.setMaxBins(TREE_BINS).setWeightCol("weight").setFeaturesCol("_vector")
-            estimator.setProbabilityCol(f"_chances_{i}").setRawPredictionCol("").setPredictionCol("")
-        return TreeEnsemble(run_concurrently(spark, [partial(estimator.fit, vectors) for estimator in estimators]))
-
-    def held_out_hits(self, candidate: Candidate, fold: int) -> int:
-        """Fit without the fold and count the right answers on it."""
-        scored = self.fit(candidate, fold).with_probability(self.examples.rows.where(F.col("fold") == fold))
-        return scored.agg(F.count_if((F.col("probability") > 0.5) == (F.col("label") == 1))).first()[0]
+        """The settings, defaults included, under Spark ML's names."""
+        settings = {param.name: value for param, value in self.model.extractParamMap().items()}
+        return {name: value for name, value in settings.items() if not name.endswith("Col")}

@@ -2,32 +2,42 @@
 
 import logging
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.errors import IllegalArgumentException
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import functions as F
+
+from grainmill.errors import ConfigurationError, UnusableDataError
 from grainmill.models import logistic, trees
 from grainmill.models.examples import Examples
-from grainmill.models.space import LOGISTIC, Candidate
+from grainmill.models.space import BOOSTING, LOGISTIC, Candidate
+from grainmill.models.trial_trees import TrialTrainer
 from grainmill.operators.splitting import FOLDS
 from grainmill.session import run_concurrently
+from grainmill.sources.scratch import shared_folder
 
 log = logging.getLogger(__name__)
 
 Classifier = logistic.LogisticModel | trees.TreeEnsemble
 
-# Right answers by the index of the candidate and the held-out fold.
-_Hits = dict[tuple[int, int], int]
+# Right answers by the index of the candidate and the held-out fold; None for a failed fit.
+_Hits = dict[tuple[int, int], int | None]
 
-# A tree learner waits for many short jobs in a row; several at once keep the executors busy.
-CONCURRENT_FITS = 12
+# A Spark ML learner waits for many short jobs in a row; several at once keep the executors busy.
+CONCURRENT_FITS = 10
 
 
 def fit(examples: Examples, candidate: Candidate) -> Classifier:
-    """Fit a candidate on all the examples."""
-    if candidate.family == LOGISTIC:
-        return logistic.fit_logistic(examples, [logistic.Problem(candidate.params["C"])])[0]
-    return trees.TreeTrainer.of(examples).fit(candidate)
+    """Fit a candidate on all the examples, which are of two classes."""
+    if candidate.family != LOGISTIC:
+        return trees.TreeEnsemble.fit(examples, candidate)
+    (model,) = logistic.fit_logistic(examples, [logistic.Problem(candidate.params["C"])])
+    if model is None:
+        raise UnusableDataError("the logistic fit has no finite solution; it needs C > 0 and standardized features")
+    return model
 
 
 @dataclass(frozen=True)
@@ -55,36 +65,63 @@ def best_of(validations: Sequence[Validation]) -> int:
     return max(range(len(validations)), key=lambda i: validations[i].score)
 
 
-def _nothing_on_failure(action: Callable[[], _Hits]) -> _Hits:
-    try:
-        return action()
-    except Exception:
-        log.warning("a fit failed and scores minus infinity", exc_info=True)
-        return {}
-
+def _spark_ml_hits(examples: Examples, candidate: Candidate, fold: int) -> int | None:
+    """Fit on all rows outside the fold and count the right answers on it.
 
-def cross_validate(examples: Examples, candidates: Sequence[Candidate], folds: int = FOLDS) -> list[Validation]:
+    Only a candidate that the learner refuses counts as failed. A fault of the cluster says nothing about the
+    candidate and must not pick the winner, so it is raised.
+    """
+    if candidate.family == BOOSTING and len(examples.class_sizes()) > 2:
+        return None
+    try:
+        if candidate.family == LOGISTIC:
+            penalty = 1 / (candidate.params["C"] * (examples.n - examples.fold_size(fold)))
+            learner = LogisticRegression(
+                featuresCol="_vector", predictionCol="_predicted", regParam=penalty, standardization=False
+            )
+        else:
+            learner = trees.learner(candidate)
+        model = learner.fit(examples.vectors(without_fold=fold))
+    except (ConfigurationError, IllegalArgumentException) as refusal:
+        log.warning("%s cannot be fitted and scores minus infinity: %s", candidate, refusal)
+        return None
+    return model.transform(examples.vectors().where(F.col("fold") == fold)).where("_predicted = label").count()
+
+
+def cross_validate(
+    examples: Examples,
+    candidates: Sequence[Candidate],
+    trial_trainer: TrialTrainer | None = None,
+    concurrent_fits: int = CONCURRENT_FITS,
+    folds: int = FOLDS,
+) -> list[Validation]:
     """Score the candidates on the same folds. A fit that fails or would see one class stops no other.
 
-    All logistic fits share their passes over the data, and the tree fits run beside them.
+    Two-class logistic fits share their passes over the data. Trees are fitted by the `trial_trainer` if there is
+    one. Everything else is fitted on all rows by Spark ML, whose boosting fails on more than two classes.
     """
-    usable = [fold for fold in range(folds) if examples.has_both_classes_without(fold)]
+    spark, is_binary = examples.rows.sparkSession, len(examples.class_sizes()) == 2
+    usable = [fold for fold in range(folds) if len(examples.class_sizes(without_fold=fold)) > 1]
     fits = [(i, fold) for i in range(len(candidates)) for fold in usable]
-    linear = [(i, fold) for i, fold in fits if candidates[i].family == LOGISTIC]
-    trainer = trees.TreeTrainer.of(examples) if len(linear) < len(fits) else None
+    linear = [(i, fold) for i, fold in fits if candidates[i].family == LOGISTIC and is_binary]
+    sampled = [(i, fold) for i, fold in fits if candidates[i].family != LOGISTIC and trial_trainer]
 
     def linear_hits() -> _Hits:
         problems = [logistic.Problem(candidates[i].params["C"], fold) for i, fold in linear]
         return dict(zip(linear, logistic.held_out_hits(examples, problems), strict=True))
 
-    def tree_hits(i: int, fold: int) -> _Hits:
-        return {(i, fold): trainer.held_out_hits(candidates[i], fold)}
+    def sampled_hits() -> _Hits:
+        counts = trial_trainer.held_out_hits([(candidates[i], fold) for i, fold in sampled])
+        return dict(zip(sampled, counts, strict=True))
+
+    def single_hits(i: int, fold: int) -> _Hits:
+        return {(i, fold): _spark_ml_hits(examples, candidates[i], fold)}
 
-    actions = [linear_hits] if linear else []
-    actions += [partial(tree_hits, i, fold) for i, fold in fits if candidates[i].family != LOGISTIC]
-    guarded = [partial(_nothing_on_failure, action) for action in actions]
+    actions = [action for action, served in ((linear_hits, linear), (sampled_hits, sampled)) if served]
+    actions += [partial(single_hits, *each) for each in fits if each not in linear + sampled]
+    shared_folder(spark)
     hits = {}
-    for outcome in run_concurrently(examples.rows.sparkSession, guarded, CONCURRENT_FITS):
+    for outcome in run_concurrently(spark, actions, concurrent_fits):
         hits |= outcome
     sizes = [examples.fold_size(fold) for fold in range(folds)]
     return [

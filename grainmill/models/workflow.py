@@ -13,7 +13,8 @@ from grainmill.models import search
 from grainmill.models.bundle import Bundle
 from grainmill.models.dataset import Dataset
 from grainmill.models.examples import MAX_ROWS_PER_TASK, MIN_ROWS_PER_TASK, cached_examples
-from grainmill.models.space import FOREST, MODEL_SEED, Candidate
+from grainmill.models.space import FOREST, Candidate
+from grainmill.models.trial_trees import MAX_TRAIN_ROWS
 from grainmill.models.validation import Classifier, Validation, best_of, fit
 from grainmill.operators import evaluation, trials
 from grainmill.operators.labels import binary_classes
@@ -54,11 +55,13 @@ def train(data: Dataset, candidate: Candidate) -> Bundle:
         return _bundle(data, classes, candidate, fit(examples, candidate))
 
 
-def train_best(data: Dataset, n_trials: int, strategy: search.Strategy) -> tuple[Bundle, list[Validation]]:
+def train_best(
+    data: Dataset, n_trials: int, strategy: search.Strategy, max_train_rows: int = MAX_TRAIN_ROWS
+) -> tuple[Bundle, list[Validation]]:
     """Search on stratified folds of the train rows, then refit the best trial on all of them."""
     classes = binary_classes(data.rows, data.layout.label)
     with cached_examples(stratified_folds(data.train, data.layout), data.layout, classes) as examples:
-        tried = search.search(examples, n_trials, strategy)
+        tried = search.search(examples, n_trials, strategy, max_train_rows)
         best = tried[best_of(tried)]
         if best.score == -math.inf:
             raise UnusableDataError("every trial failed; there may be too few rows to cross-validate")
@@ -90,7 +93,7 @@ def _store_and_test(run: Run, bundle: Bundle, data: Dataset, rows: DataFrame) ->
         spark,
         [
             lambda: write_table(scored, run.artifact_path("predictions")),
-            lambda: bundle.save(spark, run.tracker.model_path(run.run_id)),
+            lambda: bundle.save(spark, run.model_path),
         ],
     )
     classes = local_table(spark, enumerate(bundle.classes), "label_code int, label string")
@@ -112,7 +115,7 @@ def _try_to_register(run: Run, registry: DataFrame | None, stage: str | None) ->
     try:
         if registry is not None:
             run.tracker.adopt_registry(registry)
-        return run.tracker.register(run.model_name, run.run_id, stage)
+        return run.register(stage)
     except Exception:
         log.warning("run %s was not registered", run.run_id, exc_info=True)
         return None
@@ -121,10 +124,10 @@ def _try_to_register(run: Run, registry: DataFrame | None, stage: str | None) ->
 def run_baseline(data: Dataset, run: Run, registry: DataFrame | None = None, forest: Candidate = BASELINE) -> Outcome:
     """Train the baseline forest, log it in full and register it, whatever its accuracy.
 
-    The version continues the history in `registry`, of which the run's tracker takes a copy.
+    The version continues the history in `registry`, which the run's tracker merges into its own.
     """
     bundle = train(data, forest)
-    run.log_params({**forest.params, "seed": MODEL_SEED, **bundle.classifier.settings()})
+    run.log_params({**forest.params, **bundle.classifier.settings()})
     run.set_tags({"stage": STAGING})
     predictions, reports = _store_and_test(run, bundle, data, data.rows)
 
@@ -147,13 +150,16 @@ def run_tuning(
     run: Run,
     registry: DataFrame | None = None,
     n_trials: int = search.TRIALS,
-    strategy: search.Strategy = search.frugal,
+    strategy: search.Strategy = search.uniform,
     gate: float = ACCURACY_GATE,
+    max_train_rows: int = MAX_TRAIN_ROWS,
 ) -> tuple[Outcome, list[Validation]]:
     """Search, refit, test and save the best model, and put it into Production if it passes the gate."""
-    bundle, tried = train_best(data, n_trials, strategy)
+    bundle, tried = train_best(data, n_trials, strategy, max_train_rows)
     best = tried[best_of(tried)]
     run.log_params({trials.BEST_PREFIX + name: value for name, value in best.candidate.params.items()})
+    if best.candidate.family == FOREST:
+        run.log_params({"fitted_leaf_size": best.candidate.leaf_size})
     run.log_metrics({"best_cv_accuracy": best.score})
     run.set_tags({"best_family": best.candidate.family})
     trial_table = write_table(search.trial_table(data.rows.sparkSession, tried), run.artifact_path("trials.parquet"))

@@ -66,6 +66,17 @@ def gauge_values(probability: Column) -> tuple[Column, Column, Column]:
     )
 
 
+def from_answers(answers: DataFrame) -> DataFrame:
+    """Answered requests that have a `received_at` and a `latency_s`, as rows of a call log."""
+    return answers.withColumns(
+        {
+            "call_id": F.col("request_id"),
+            "finished_at": F.col("received_at"),
+            "last_probability": F.try_element_at("probabilities", F.lit(-1)),
+        }
+    )
+
+
 def unique_calls(calls: DataFrame, *columns: Column | str) -> DataFrame:
     """Each call once, with the given columns. Rows with the same `call_id` are copies."""
     return calls.select("call_id", *columns).distinct()

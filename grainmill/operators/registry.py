@@ -61,7 +61,9 @@ def audit_served_versions(events: DataFrame, entries: DataFrame, gate: float = A
     """`served_versions` with the accuracy that the run behind each has logged, held against the gate."""
     served = served_versions(events)
     accuracies = current_accuracy(entries).select("run_id", finite_or_null(F.col("accuracy")).alias("accuracy"))
-    return served.join(accuracies, "run_id", "left").select(
+    # Models that serve nothing would all meet under a null run, so they stay out of the join.
+    audited = served.dropna(subset="run_id").join(accuracies, "run_id", "left")
+    return audited.unionByName(served.where(F.col("run_id").isNull()), allowMissingColumns=True).select(
         *served.columns, "accuracy", (F.col("accuracy") >= gate).alias("meets_gate")
     )
 

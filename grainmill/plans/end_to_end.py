@@ -15,7 +15,8 @@ from grainmill.models import search, workflow
 from grainmill.models.bundle import Bundle
 from grainmill.models.dataset import Dataset
 from grainmill.models.deployment import answer_requests
-from grainmill.operators import exporter
+from grainmill.models.trial_trees import MAX_TRAIN_ROWS
+from grainmill.operators import calls, exporter
 from grainmill.operators.lookup import settle
 from grainmill.operators.splitting import SAMPLE_SIZE
 from grainmill.plans.preparation import assemble_raw_table, chart_and_preprocess
@@ -46,16 +47,15 @@ def _smoke_calls(spark: SparkSession, bundle: Bundle) -> DataFrame:
     """Send empty requests to the model, and return them as rows of a call log."""
     started = time.perf_counter()
     empty = local_table(spark, [(i, "{}") for i in range(SMOKE_CALLS)], "request_id bigint, body string")
-    return settle(answer_requests(empty, bundle)).withColumns(
+    answers = settle(answer_requests(empty, bundle)).withColumns(
         {
-            "call_id": F.col("request_id"),
             "job": F.lit("smoke-test"),
             "instance": F.lit(MODEL_NAME),
-            "finished_at": F.localtimestamp(),
+            "received_at": F.localtimestamp(),
             "latency_s": F.lit(time.perf_counter() - started),
-            "last_probability": F.try_element_at("probabilities", F.lit(-1)),
         }
     )
+    return calls.from_answers(answers)
 
 
 @dataclass(frozen=True)
@@ -67,6 +67,7 @@ class _Stages:
     out: str
     tracker: Tracker
     n_trials: int
+    max_train_rows: int
 
     def in_order(self) -> list[Callable[[], dict]]:
         return [self.assemble, self.preprocess, self.baseline, self.tune, self.smoke_test]
@@ -84,20 +85,24 @@ class _Stages:
         return counts
 
     def baseline(self) -> dict:
-        with self.tracker.start_run(MODEL_NAME, f"{MODEL_NAME}/baseline", "baseline") as run:
+        with self.tracker.start_run(MODEL_NAME, f"{MODEL_NAME}/baseline", "baseline", model_version=1) as run:
             run.set_tags({"dataset": "deliveries"})
             outcome = workflow.run_baseline(Dataset.load(self.spark, f"{self.out}/prepared"), run)
         return {"baseline_accuracy": outcome.test.accuracy}
 
     def tune(self) -> dict:
-        with self.tracker.start_run(MODEL_NAME, f"{MODEL_NAME}/tuning", "tuned") as run:
+        with self.tracker.start_run(MODEL_NAME, f"{MODEL_NAME}/tuning", "tuned", model_version=2) as run:
             run.set_tags({"dataset": "deliveries"})
             data = Dataset.load(self.spark, f"{self.out}/prepared")
-            outcome, _ = workflow.run_tuning(data, run, n_trials=self.n_trials)
+            propose = search.strategy_named(self.spark, search.DEFAULT_STRATEGY)
+            outcome, _ = workflow.run_tuning(
+                data, run, n_trials=self.n_trials, strategy=propose, max_train_rows=self.max_train_rows
+            )
         return {"tuned_accuracy": outcome.test.accuracy, "production_version": outcome.model_version}
 
     def smoke_test(self) -> dict:
-        bundle = Bundle.load(self.spark, self.tracker.model_path("tuned"))
+        tuned = self.tracker.saved_models(MODEL_NAME).orderBy(F.desc("bundle_id")).first()
+        bundle = Bundle.load(self.spark, self.tracker.model_path(tuned.run_id, tuned.bundle_id))
         totals = settle(exporter.instance_totals(_smoke_calls(self.spark, bundle)))
         files.write_text(self.spark, f"{self.out}/smoke_metrics.txt", exporter.as_pages(totals).first().body)
         counts = totals.select("calls", "predictions", "errors").first()
@@ -110,13 +115,14 @@ def run_end_to_end(
     out_dir: str | None = None,
     *,
     n_trials: int = search.TRIALS,
+    max_train_rows: int = MAX_TRAIN_ROWS,
     resume: bool = False,
 ) -> DataFrame:
     """Assemble, preprocess, train the baseline, tune, promote, and smoke-test the tuned model.
 
     The first stage that fails stops the job. `progress.json` records the finished ones, and with
     `resume` they are skipped. Without it the job starts over, in a new and empty tracking folder
-    under `tracking`. Returns a one-row summary.
+    under `tracking`. The search is that of `tune_and_promote`. Returns a one-row summary.
     """
     out = output_folder(spark, out_dir, "end-to-end")
     progress_path = f"{out}/progress.json"
@@ -124,8 +130,8 @@ def run_end_to_end(
         files.write_json(spark, progress_path, {"tracking": f"tracking/{uuid.uuid4().hex}", "stages": {}})
     progress = files.read_json(spark, progress_path)
 
-    summary = {}
-    for stage in _Stages(spark, data_dir, out, Tracker(spark, f"{out}/{progress['tracking']}"), n_trials).in_order():
+    summary, tracker = {}, Tracker(spark, f"{out}/{progress['tracking']}")
+    for stage in _Stages(spark, data_dir, out, tracker, n_trials, max_train_rows).in_order():
         if stage.__name__ not in progress["stages"]:
             log.info("stage %s", stage.__name__)
             progress["stages"][stage.__name__] = stage()

@@ -1,4 +1,8 @@
-"""Scoring tables and backlogs of requests with stored models."""
+"""Scoring tables and backlogs of requests with stored models.
+
+Given a `tracking_dir`, a job scores with the model of any family that training has left to be served there,
+instead of with a logistic bundle of the data folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,14 +10,17 @@ from pyspark.sql import functions as F
 from grainmill.functions.numeric import all_finite
 from grainmill.layout import GRAINS, MODEL_NAME
 from grainmill.models import stored
+from grainmill.models.deployment import ServedModel
 from grainmill.operators import requests
 from grainmill.operators.cleaning import clean
 from grainmill.operators.ordered import number_lookup
 from grainmill.operators.registry import ACCURACY_GATE
+from grainmill.session import allow_repeated_json_keys
 from grainmill.sources.schemas import SCHEMAS
 from grainmill.sources.scratch import output_folder
 from grainmill.sources.sinks import write_table
 from grainmill.sources.tables import has_table, read_parquet, read_table
+from grainmill.sources.tracking import Tracker
 
 REPORT_LINE = "sample %d: pred=%s (proba %.3f/%.3f)"
 WIDTH = len(GRAINS.features)
@@ -26,19 +33,23 @@ def batch_inference(
     *,
     model_name: str = MODEL_NAME,
     input_path: str | None = None,
+    tracking_dir: str | None = None,
 ) -> DataFrame:
     """Score a table with the model's Production version, or the newest bundle if the registry has none.
 
     The table is the Parquet data at `input_path`, by default the grains. Writes `predictions`.
     """
     grains = read_parquet(spark, input_path, SCHEMAS["grains"]) if input_path else read_table(spark, data_dir, "grains")
-    bundles = read_table(spark, data_dir, "model_bundles")
-    served = None
-    if has_table(spark, data_dir, "registry_events"):
-        served = stored.production_model(read_table(spark, data_dir, "registry_events"), bundles, model_name)
-    scored = (served or stored.newest_model(bundles)).score(grains)
-    source = F.lit("registry" if served else "fallback").alias("model_source")
-    predictions = scored.select("grain_id", "bundle_id", source, "probability", "predicted")
+    if tracking_dir:
+        model = ServedModel.resolve(Tracker(spark, tracking_dir), model_name)
+        is_promoted = model.model_version is not None
+    else:
+        bundles, served = read_table(spark, data_dir, "model_bundles"), None
+        if has_table(spark, data_dir, "registry_events"):
+            served = stored.production_model(read_table(spark, data_dir, "registry_events"), bundles, model_name)
+        model, is_promoted = served or stored.newest_model(bundles), bool(served)
+    source = F.lit("registry" if is_promoted else "fallback").alias("model_source")
+    predictions = model.score(grains).select("grain_id", "bundle_id", source, "probability", "predicted")
     return write_table(predictions, f"{output_folder(spark, out_dir, 'inference')}/predictions")
 
 
@@ -53,9 +64,14 @@ def apply_stored_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def first_rows_report(spark: SparkSession, data_dir: str, *, size: int = 5) -> DataFrame:
+def first_rows_report(
+    spark: SparkSession, data_dir: str, *, size: int = 5, tracking_dir: str | None = None, model_name: str = MODEL_NAME
+) -> DataFrame:
     """Score the first usable grains and show each beside its features, as a quick look at the newest model."""
-    model = stored.newest_model(read_table(spark, data_dir, "model_bundles"))
+    if tracking_dir:
+        model = ServedModel.resolve(Tracker(spark, tracking_dir), model_name)
+    else:
+        model = stored.newest_model(read_table(spark, data_dir, "model_bundles"))
     first = read_table(spark, data_dir, "grains").where(all_finite(GRAINS.features)).orderBy("grain_id").limit(size)
     sample_no, probability = (F.col("place") + 1).cast("int"), F.col("probability")
     return model.score(number_lookup(first, ["grain_id"], "place")).select(
@@ -89,12 +105,14 @@ def _fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One feature vector for every row that a valid request submitted."""
+    allow_repeated_json_keys(spark)
     decoded = requests.decode(_unique_requests(spark, data_dir), _fallbacks(spark, data_dir), WIDTH)
     return requests.feature_rows(decoded)
 
 
 def request_error_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the requests that cannot be scored with the reason, and keep their bodies in `quarantine`."""
+    allow_repeated_json_keys(spark)
     decoded = requests.decode(read_table(spark, data_dir, "scoring_requests"), _fallbacks(spark, data_dir), WIDTH)
     # Few requests fail, so repeats are dropped after the filter and the others are never shuffled.
     report = ["request_id", "job", "instance", "reason", "first_bad_row"]
@@ -105,5 +123,6 @@ def request_error_report(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def encode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer a backlog of requests with the endpoint's JSON: predictions and probabilities, or an error."""
+    allow_repeated_json_keys(spark)
     answers = requests.answer(_unique_requests(spark, data_dir), read_table(spark, data_dir, "model_bundles"), WIDTH)
     return answers.select("request_id", "http_status", "response")

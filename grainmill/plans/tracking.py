@@ -1,6 +1,7 @@
 """Questions about runs, searches and model versions, and the promotion of runs that earned it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grainmill.models.proposals import propose_trials
 from grainmill.models.space import MODEL_SEED
@@ -21,13 +22,13 @@ def promotion_gate(
 ) -> DataFrame:
     """Hold unregistered runs against the accuracy gate, and make those that pass Production versions.
 
-    The events go to the registry of the tracking folder `out_dir`, which begins as a copy of the one
-    in `data_dir`. Running again with the same folder registers nothing twice.
+    The events go to the registry of the tracking folder `out_dir`, into which the one in `data_dir` is
+    first merged. Running again with the same folder registers nothing twice.
     """
     tracker = Tracker(spark, output_folder(spark, out_dir, "tracking"))
     tracker.adopt_registry(read_table(spark, data_dir, "registry_events"))
     decisions = registry.gate_runs(read_table(spark, data_dir, "run_log"), tracker.events(), gate)
-    tracker.add_versions(decisions.where("promoted"))
+    tracker.add_versions(decisions.where("promoted").withColumn("bundle_id", F.lit(None).cast("long")))
     return decisions.drop("serial")
 
 

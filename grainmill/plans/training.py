@@ -17,7 +17,8 @@ from grainmill.models.bundle import Bundle
 from grainmill.models.dataset import Dataset, stored_clean_rows
 from grainmill.models.examples import cached_examples
 from grainmill.models.space import BOOSTING, LOGISTIC, Candidate
-from grainmill.models.validation import Validation, best_of, cross_validate, fit
+from grainmill.models.trial_trees import MAX_TRAIN_ROWS
+from grainmill.models.validation import CONCURRENT_FITS, Validation, best_of, cross_validate, fit
 from grainmill.operators.evaluation import TEST_METRICS
 from grainmill.operators.labels import binary_classes
 from grainmill.operators.registry import ACCURACY_GATE
@@ -28,6 +29,7 @@ from grainmill.sources.tables import has_table, local_table, read_table
 from grainmill.sources.tracking import Tracker
 
 DEFAULT_DATASET_ID = 545
+MAX_CLASSES = 100
 BOOSTED_TREES = Candidate(BOOSTING, {"n_estimators": 100, "learning_rate": 0.1, "max_depth": 3, "subsample": 0.8})
 
 
@@ -53,7 +55,7 @@ def train_baseline_forest(
 ) -> DataFrame:
     """Train the baseline random forest, test it, log the run and register it as the next version.
 
-    `out_dir` is a tracking folder; its registry begins as a copy of the one in `data_dir`. Returns
+    `out_dir` is a tracking folder; the registry in `data_dir` is merged into its own. Returns
     the prediction for every clean grain.
     """
     data = _training_data(spark, data_dir, prepared_dir)
@@ -73,20 +75,23 @@ def tune_and_promote(
     prepared_dir: str | None = None,
     model_name: str = MODEL_NAME,
     n_trials: int = search.TRIALS,
-    strategy: str = "frugal",
+    strategy: str = search.DEFAULT_STRATEGY,
     gate: float = ACCURACY_GATE,
+    max_train_rows: int = MAX_TRAIN_ROWS,
 ) -> DataFrame:
     """Search three model families, refit the best, and promote it if its test accuracy passes the gate.
 
-    `out_dir` is a tracking folder, and `strategy` is 'frugal', 'uniform' or 'adaptive'. Returns one
-    row per trial.
+    `out_dir` is a tracking folder, and `strategy` is 'adaptive' or 'uniform'. Tree trials are fitted on a
+    stratified sample of at most `max_train_rows` train rows and scored on whole folds; the best trial is
+    refitted on all train rows. Returns one row per trial.
     """
     propose = search.strategy_named(spark, strategy)
     data = _training_data(spark, data_dir, prepared_dir)
     tracker = Tracker(spark, output_folder(spark, out_dir, "tracking"))
     with tracker.start_run(model_name, f"{model_name}/tuning") as run:
         run.set_tags({"dataset": prepared_dir or "grains", "strategy": strategy})
-        outcome, trials = workflow.run_tuning(data, run, _registry(spark, data_dir), n_trials, propose, gate)
+        registry = _registry(spark, data_dir)
+        outcome, trials = workflow.run_tuning(data, run, registry, n_trials, propose, gate, max_train_rows)
 
     best_so_far = list(accumulate((trial.score for trial in trials), max))
     is_best = F.col("trial_no") == best_of(trials)
@@ -112,13 +117,15 @@ def retrain(
     prepared_dir: str | None = None,
     run_id: str | None = None,
     model_name: str = MODEL_NAME,
-    strategy: str = "frugal",
+    strategy: str = search.DEFAULT_STRATEGY,
     gate: float = ACCURACY_GATE,
+    max_train_rows: int = MAX_TRAIN_ROWS,
 ) -> DataFrame:
     """Retrain unattended on stored train and test tables, and report the outcome in one row.
 
     The tables are those in `prepared_dir`, or are first prepared from the grains. `dataset_id` only
     tags the run. A scheduler that has opened a run already passes its `run_id` to have it continued.
+    The search is that of `tune_and_promote`.
     """
     propose = search.strategy_named(spark, strategy)
     out = output_folder(spark, out_dir, "tracking")
@@ -128,7 +135,8 @@ def retrain(
     data = Dataset.load(spark, prepared_dir)
     with Tracker(spark, out).start_run(model_name, f"{model_name}/retraining", run_id) as run:
         run.set_tags({"dataset_id": dataset_id, "strategy": strategy})
-        outcome, trials = workflow.run_tuning(data, run, _registry(spark, data_dir), n_trials, propose, gate)
+        registry = _registry(spark, data_dir)
+        outcome, trials = workflow.run_tuning(data, run, registry, n_trials, propose, gate, max_train_rows)
 
     best, test = trials[best_of(trials)], outcome.test
     figures = [test[name] for name in ("tp", "fp", "fn", "tn", *TEST_METRICS)]
@@ -196,20 +204,20 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return workflow.feature_importances(data, workflow.train(data, workflow.BASELINE))
 
 
-def cross_validate_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate_families(spark: SparkSession, data_dir: str, *, concurrent_fits: int = CONCURRENT_FITS) -> DataFrame:
     """Compare the smallest member of each model family on the same five folds of all clean grains.
 
-    Without exactly two varieties no model can be fitted, and every fold is reported as failed.
+    Up to 100 varieties are taken, but boosting is binary and its folds are reported as failed with more than two.
+    Each of the `concurrent_fits` caches its own copy of the rows.
     """
     grains = stratified_folds(stored_clean_rows(read_table(spark, data_dir, "grains"), GRAINS), GRAINS)
-    try:
-        classes = binary_classes(grains, GRAINS.label)
-    except UnusableDataError:
+    classes = [name for (name,) in grains.select(GRAINS.label).distinct().orderBy(GRAINS.label).take(MAX_CLASSES + 1)]
+    if 2 <= len(classes) <= MAX_CLASSES:
+        with cached_examples(Scaler.fit(grains, GRAINS.features).transform(grains), GRAINS, classes) as examples:
+            validations = cross_validate(examples, search.CHEAPEST, concurrent_fits=concurrent_fits)
+    else:
         sizes = list(grains.agg(*[F.count_if(F.col("fold") == fold) for fold in range(FOLDS)]).first())
         validations = [Validation(candidate, sizes, [None] * FOLDS) for candidate in search.CHEAPEST]
-    else:
-        with cached_examples(Scaler.fit(grains, GRAINS.features).transform(grains), GRAINS, classes) as examples:
-            validations = cross_validate(examples, search.CHEAPEST)
     rows = [
         (v.candidate.family, fold, v.fold_sizes[fold], v.hits[fold], v.accuracies[fold], v.score)
         for v in validations

@@ -2,18 +2,21 @@
 
 import math
 import random
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainmill.errors import UnusableDataError
 from grainmill.layout import Layout
-from grainmill.models import logistic, trees, workflow
+from grainmill.models import logistic, trees, trial_trees, workflow
 from grainmill.models.bundle import Bundle
-from grainmill.models.condensing import TREE_BINS
 from grainmill.models.dataset import Dataset
 from grainmill.models.examples import cached_examples
 from grainmill.models.space import BOOSTING, FOREST, LOGISTIC, Candidate
@@ -72,8 +75,8 @@ def test_logistic_fit_converges_on_separable_rows(spark):
 
 def test_a_failed_fit_stops_no_other(examples):
     too_deep = Candidate(FOREST, {"n_estimators": 2, "max_depth": 99})
-    failed, *others = cross_validate(examples, [too_deep, *SMALL_MODELS])
-    assert (failed.hits, failed.score) == ([None] * 5, -math.inf)
+    failed, overflowed, *others = cross_validate(examples, [too_deep, Candidate(LOGISTIC, {"C": 1e308}), *SMALL_MODELS])
+    assert (failed.hits, failed.score) == (overflowed.hits, overflowed.score) == ([None] * 5, -math.inf)
     assert all(0.9 < other.score < 0.96 and other.fold_sizes == [800] * 5 for other in others)
 
 
@@ -85,16 +88,42 @@ def test_a_fit_that_would_see_one_class_is_left_out(table):
     assert validation.score == -math.inf
 
 
-def test_condensed_rows_keep_every_example_and_the_accuracy(examples, monkeypatch):
-    plain = trees.TreeTrainer.of(examples)
-    monkeypatch.setattr(trees, "CONDENSE_ABOVE_ROWS", 0)
-    condensed = trees.TreeTrainer.of(examples)
+def test_a_fault_of_the_cluster_is_no_failed_fit(examples, monkeypatch):
+    def lose_executor(*_):
+        raise ConnectionError("executor lost")
 
-    weights = condensed.weighted.groupBy("fold", "label").sum("weight").collect()
-    assert {(fold, label): weight for fold, label, weight in weights} == examples.sizes
-    assert condensed.weighted.count() <= TREE_BINS * 3 * 2 * 5 < examples.n / 4
-    for candidate in SMALL_MODELS[:2]:
-        assert condensed.held_out_hits(candidate, 0) == pytest.approx(plain.held_out_hits(candidate, 0), rel=0.02)
+    monkeypatch.setattr(trees._ForestLearner, "fit", lose_executor)
+    with pytest.raises(ConnectionError):
+        cross_validate(examples, SMALL_MODELS[:1])
+
+
+def test_only_boosting_fails_on_three_classes(table):
+    kinds = table.withColumn("kind", F.when(F.col("signal") > 1, "very").otherwise(F.col("kind")))
+    folded = kinds.withColumn("fold", (F.col("id") % 2).cast("int"))
+    with cached_examples(folded, LAYOUT, ("no", "very", "yes")) as three:
+        forest, boosting, linear = (each.score for each in cross_validate(three, SMALL_MODELS, folds=2))
+    assert forest > 0.9 and linear > 0.9 and boosting == -math.inf
+
+
+def test_trial_boosting_grows_the_trees_that_spark_ml_grows(spark):
+    rng = np.random.default_rng(0)
+    features = rng.integers(0, 12, (600, 3)).astype(float)
+    labels = (features[:, 0] * features[:, 1] + 20 * rng.normal(size=600) > 30).astype(float)
+    rows = [(i, *features[i].tolist(), CLASSES[int(labels[i])]) for i in range(600)]
+    candidate = Candidate(BOOSTING, {"n_estimators": 4, "learning_rate": 0.2, "max_depth": 3})
+    with cached_examples(local_table(spark, rows, SCHEMA), LAYOUT, CLASSES) as examples:
+        scored = trees.TreeEnsemble.fit(examples, candidate).with_probability(examples.rows).toArrow()
+    own = trial_trees.predict_held_out(candidate, features, labels, np.array(scored["features"].to_pylist()))
+    assert own == pytest.approx(scored["probability"].to_numpy(), abs=1e-9)
+
+
+def test_trials_fit_on_a_stratified_sample_and_score_whole_folds(examples, monkeypatch):
+    monkeypatch.setattr(trial_trees, "HELD_OUT_ROWS_PER_TASK", 500)
+    trainer = trial_trees.TrialTrainer.of(examples, max_train_rows=1000)
+    labels = trainer.sample.value[1]
+    assert 998 <= len(labels) <= 1000 and labels.sum() == examples.class_sizes()[1] // 4
+    sampled, whole = (cross_validate(examples, SMALL_MODELS[:2], each, folds=2) for each in (trainer, None))
+    assert [each.score for each in sampled] == pytest.approx([each.score for each in whole], abs=0.015)
 
 
 @pytest.mark.parametrize("candidate", SMALL_MODELS, ids=lambda candidate: candidate.family)
@@ -113,8 +142,26 @@ def test_a_loaded_bundle_scores_raw_rows_alike(spark, dataset, candidate, tmp_pa
 
 def test_a_forest_has_all_its_trees_and_finds_the_signal(dataset):
     bundle = workflow.train(dataset, SMALL_MODELS[0])
-    parts, ranked = bundle.classifier.parts, records(workflow.feature_importances(dataset, bundle))
-    assert sum(part.getNumTrees for part in parts) == 12 and len({part.getSeed() for part in parts}) == len(parts)
+    forest, ranked = bundle.classifier.model, records(workflow.feature_importances(dataset, bundle))
+    assert (forest.getNumTrees, forest.getSeed()) == (12, 42)
     assert [(row["position"], row["feature"]) for row in ranked] == [(1, "constant"), (2, "noise"), (3, "signal")]
     assert ranked[0]["importance"] == 0 and sum(row["importance"] for row in ranked) == pytest.approx(1)
     assert workflow.train(dataset, SMALL_MODELS[0]).classifier.importances() == bundle.classifier.importances()
+
+
+def forest_probabilities(spark: SparkSession, path: str) -> DataFrame:
+    data = Dataset.prepare(spark.read.parquet(path), LAYOUT)
+    return workflow.train(data, SMALL_MODELS[0]).score_standardized(data.rows).select("id", "probability")
+
+
+@pytest.mark.slow
+def test_a_forest_does_not_depend_on_the_number_of_cores(spark, table, tmp_path):
+    table.write.parquet(source := f"{tmp_path}/table")
+    on_one_core = f"""
+from grainmill.session import build_session
+from tests.test_models import forest_probabilities
+spark = build_session("local[1]", {{"spark.sql.shuffle.partitions": "3", "spark.checkpoint.dir": "{tmp_path}/scratch"}})
+forest_probabilities(spark, "{source}").write.parquet("{tmp_path}/scored")
+"""
+    subprocess.run([sys.executable, "-c", on_one_core], cwd=Path(__file__).parents[1], check=True, timeout=600)
+    assert tuples(spark.read.parquet(f"{tmp_path}/scored")) == tuples(forest_probabilities(spark, source))

@@ -42,20 +42,26 @@ def test_strengths_are_searched_logarithmically():
     assert SEARCH_SPACE[LOGISTIC]["C"].at(0.5) == 1
 
 
-@pytest.mark.parametrize("name", ["frugal", "uniform", "adaptive"])
-def test_strategies_stay_in_the_space_and_try_every_family(spark, name):
+@pytest.mark.parametrize("name", ["uniform", "adaptive"])
+def test_strategies_stay_in_the_space_and_try_several_settings_of_every_family(spark, name):
     tried = _search_on_paper(search.strategy_named(spark, name), {FOREST: 0.9, BOOSTING: 0.91, LOGISTIC: 0.92}, 20)
-    assert len(tried) == 20 and {candidate.family for candidate in tried} == set(SEARCH_SPACE)
+    settings = Counter(family for family, _ in {(candidate.family, str(candidate.params)) for candidate in tried})
+    assert len(tried) == 20 and all(settings[family] >= 3 for family in SEARCH_SPACE)
     for candidate in tried:
         assert_in_space(candidate.family, candidate.text_params())
 
 
 @pytest.mark.parametrize("leader", [FOREST, BOOSTING])
-def test_frugal_search_spends_most_on_a_family_that_leads(leader):
-    spent = Counter()
-    for candidate in _search_on_paper(search.frugal, dict.fromkeys(SEARCH_SPACE, 0.85) | {leader: 0.95}, 40):
-        spent[candidate.family] += search.estimated_cost(candidate)
-    assert spent[leader] > 0.7 * spent.total()
+def test_the_default_search_gives_most_trials_to_a_family_that_leads(spark, leader):
+    strategy, scores = search.strategy_named(spark, search.DEFAULT_STRATEGY), dict.fromkeys(SEARCH_SPACE, 0.93)
+    tried = _search_on_paper(strategy, scores | {leader: 0.95}, 20)
+    assert [candidate.family for candidate in tried].count(leader) > 10
+
+
+def test_trials_show_the_leaf_size_that_was_fitted(spark):
+    forest = Candidate(FOREST, {"min_samples_split": 8, "min_samples_leaf": 1})
+    trials = [Validation(candidate, [1], [1]) for candidate in (forest, Candidate(LOGISTIC, {"C": 1.0}))]
+    assert tuples(search.trial_table(spark, trials).select("trial_no", "leaf_size")) == [(0, 4), (1, None)]
 
 
 def test_an_unknown_strategy_is_refused(spark):

@@ -14,18 +14,19 @@ from grainmill.models import search, workflow
 from grainmill.models.bundle import Bundle
 from grainmill.models.dataset import Dataset
 from grainmill.models.deployment import ServedModel
-from grainmill.models.space import FOREST, Candidate
+from grainmill.models.space import BOOSTING, FOREST, LOGISTIC, Candidate
 from grainmill.operators import registry
-from grainmill.plans import deployment, training
+from grainmill.plans import deployment, inference, training
 from grainmill.plans.end_to_end import run_end_to_end
 from grainmill.sources.tracking import Tracker
 from grainmill.statements import sql_statements
-from grainmill.streaming.serving import serve_requests
+from grainmill.streaming.serving import serve_requests, stream_score_grains
 from tests import brute_force
-from tests.support import assert_same_rows, land, read_input, records, run_sql, sample_data, tuples
+from tests.support import assert_same_rows, at, land, read_input, records, run_sql, sample_data, tuples
 from tests.test_search import assert_in_space
 
 SMALL_FOREST = Candidate(FOREST, {"n_estimators": 8, "max_depth": 3})
+SMALL_BOOSTING = Candidate(BOOSTING, {"n_estimators": 3, "learning_rate": 0.3, "max_depth": 2})
 
 
 @pytest.fixture(scope="module")
@@ -88,11 +89,17 @@ def test_regularization_is_chosen_by_cross_validation(spark, data, grains, bar):
     assert best["test_accuracy"] > bar and best["train_rows"] + best["test_rows"] == len(grains[0])
 
 
-def test_bundle_round_trip(spark, sample):
-    rows = records(training.model_bundle_round_trip(spark, sample))
-    assert rows and all(row["probability_before"] == row["probability_after"] for row in rows)
+def test_bundle_round_trip_replaces_an_older_bundle(spark, sample, data, bar, tmp_path):
+    training.model_bundle_round_trip(spark, sample, tmp_path)
+    rows = records(training.model_bundle_round_trip(spark, data, tmp_path))
+    assert all(row["probability_before"] == row["probability_after"] for row in rows)
     assert {(row["model_family"], *row["classes"]) for row in rows} == {("lr", "Arvena", "Toskal")}
 
+    all_finite = " AND ".join(f"isfinite({name})" for name in GRAINS.features)
+    varieties = dict(tuples(run_sql(f"SELECT grain_id, variety FROM grains WHERE {all_finite}", data)))
+    assert sorted(row["grain_id"] for row in rows) == sorted(varieties)
+    assert np.mean([row["predicted"] == varieties[row["grain_id"]] for row in rows if varieties[row["grain_id"]]]) > bar
+
 
 def test_training_needs_exactly_two_classes(spark, odd, empty):
     for data_dir in (odd, empty):
@@ -128,6 +135,45 @@ def test_only_a_model_that_passes_the_gate_replaces_the_served_one(spark, small_
     assert tune("just below", gate=math.nextafter(accuracy, 2))[1] == ("at the gate", 1)
 
 
+def test_a_continued_run_changes_the_served_model_only_above_the_gate(spark, small_dataset, tmp_path):
+    tracker = Tracker(spark, str(tmp_path))
+
+    def attempt(c: float, gate: float) -> tuple[int, list[float]]:
+        only = search.from_list([Candidate(LOGISTIC, {"C": c})])
+        with tracker.start_run(MODEL_NAME, "test", "nightly") as run:
+            workflow.run_tuning(small_dataset, run, n_trials=1, strategy=only, gate=gate)
+        served = ServedModel.resolve(tracker, MODEL_NAME)
+        return served.model_version, served.bundle.classifier.weights
+
+    first = attempt(c=1.0, gate=0.5)
+    assert first[0] == 1 and attempt(c=0.001, gate=1.1) == first
+    version, weights = attempt(c=0.001, gate=0.5)
+    assert version == 2 and weights != first[1]
+    stages = registry.current_events(tracker.events()).select("model_version", "stage")
+    assert tuples(stages) == [(1, "Production"), (2, "Production")]
+
+
+@pytest.mark.parametrize("candidate", [SMALL_FOREST, SMALL_BOOSTING], ids=lambda candidate: candidate.family)
+def test_every_scoring_job_serves_a_promoted_tree_model(spark, sample, small_dataset, candidate, tmp_path):
+    bundle, options = workflow.train(small_dataset, candidate), {"tracking_dir": f"{tmp_path}/tracking"}
+    with Tracker(spark, options["tracking_dir"]).start_run(MODEL_NAME, "test") as run:
+        bundle.save(spark, run.model_path)
+        run.register("Production")
+    results = ["grain_id", "probability", "predicted"]
+    expected = sorted(tuples(bundle.score(spark.read.parquet(f"{sample}/grains.parquet")).select(results)))
+    usable = [row for row in expected if row[1] is not None]
+
+    scored = inference.batch_inference(spark, sample, **options).select(*results, "bundle_id", "model_source")
+    assert_same_rows(scored, [(*row, run.bundle_id, "registry") for row in expected])
+    assert_same_rows(inference.first_rows_report(spark, sample, **options).select(results), usable[:5])
+    assert_same_rows(stream_score_grains(spark, sample, **options).select(results), usable)
+
+    land(tmp_path, "scoring_requests", [(1, at(0), "job", "a:1", 0, '{"instances": [[2, 2, 2, 1, 1, 2, 0]]}')])
+    direct = bundle.score_vectors(spark.sql("SELECT array(2D, 2, 2, 1, 1, 2, 0) AS features")).first()
+    answer = deployment.answer_with_trained_model(spark, tmp_path, **options).first()
+    assert (answer.probabilities, answer.predictions, answer.model_version) == ([direct[1]], [direct[2]], 1)
+
+
 def test_a_trained_model_answers_like_its_stored_copy(spark, sample, odd, tmp_path):
     for name, source in [("grains", sample), ("scoring_requests", odd)]:
         land(tmp_path / "data", name, read_input(source, name))
@@ -155,7 +201,7 @@ def test_a_trained_model_scores_new_deliveries(spark, data, bar):
 def test_baseline_is_logged_stored_and_registered(spark, data, grains, bar, tmp_path):
     predictions = records(training.train_baseline_forest(spark, data, tmp_path))
     tracker = Tracker(spark, str(tmp_path))
-    logged, run_id = _logged(tracker), tracker.last_finished_run(MODEL_NAME)
+    logged, (run_id, bundle_id, _) = _logged(tracker), tracker.saved_models(MODEL_NAME).first()
 
     assert logged["accuracy"] == _test_accuracy(predictions, len(grains[0])) > bar
     assert {"precision", "recall", "f1", "roc_auc", "training_accuracy", "training_log_loss"} < set(logged)
@@ -165,7 +211,7 @@ def test_baseline_is_logged_stored_and_registered(spark, data, grains, bar, tmp_
     matrix = spark.read.parquet(tracker.artifact_path(run_id, "confusion_matrix")).collect()
     assert sum(c.n for c in matrix if c.actual == c.predicted) / sum(c.n for c in matrix) == logged["accuracy"]
     assert spark.read.parquet(tracker.artifact_path(run_id, "feature_importances")).count() == 7
-    assert Bundle.exists(spark, tracker.model_path(run_id))
+    assert Bundle.exists(spark, tracker.model_path(run_id, bundle_id))
 
 
 @pytest.mark.slow
@@ -220,7 +266,16 @@ def test_retraining_continues_the_callers_run(spark, data, grains, bar, tmp_path
 
 
 @pytest.mark.slow
-def test_all_stages_resume_after_a_stop(spark, sample, tmp_path, monkeypatch):
+def test_routine_retraining(spark, sample, tmp_path):
+    result = training.retrain_entry_point(spark, sample, tmp_path).first()
+    assert (result.dataset_id, result.n_trials, result.promoted) == (545, 20, result.accuracy >= 0.92)
+    assert result.model_version == (_next_version(sample) if result.promoted else None)
+    trials = spark.read.parquet(f"{tmp_path}/runs/*/trials.parquet")
+    assert trials.count() == 20 and trials.agg(F.max("cv_accuracy")).first()[0] == result.best_cv_accuracy > 0.9
+
+
+@pytest.mark.slow
+def test_all_stages_resume_after_a_stop(spark, sample, bar, tmp_path, monkeypatch):
     def stop(*_, **__):
         raise InterruptedError
 
@@ -235,6 +290,7 @@ def test_all_stages_resume_after_a_stop(spark, sample, tmp_path, monkeypatch):
     clean = len({row for row in assembled if None not in row})
     assert summary[:4] == (len(assembled), clean, clean - math.ceil(clean / 5), math.ceil(clean / 5))
     assert summary[-4:] == (2 if summary.tuned_accuracy >= 0.92 else None, 8, 40, 0)
+    assert min(summary.baseline_accuracy, summary.tuned_accuracy) > bar
     assert "\nprediction_total 40.0\n" in (tmp_path / "smoke_metrics.txt").read_text()
     tracker = Tracker(spark, str(tmp_path / json.loads((tmp_path / "progress.json").read_text())["tracking"]))
     assert (1, "baseline") in tuples(registry.current_events(tracker.events()).select("model_version", "run_id"))
