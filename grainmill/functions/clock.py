@@ -1,5 +1,6 @@
 """Evaluation ticks over zone-less UTC timestamps, independent of the session's time zone."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -88,6 +89,14 @@ class Schedule:
         """The timestamp of a tick."""
         return from_epoch_micros(_column(tick_no).cast("long") * self.step_micros)
 
+    def hour_of(self, tick_no: int) -> int:
+        """The number of the clock hour in which a tick lies."""
+        return tick_no * self.step_s // SECONDS_PER_HOUR
+
+    def hours_of(self, ticks: Iterable[int], reach: int = 0) -> set[int]:
+        """The hours of the given ticks and of those up to `reach` ticks away."""
+        return {hour for tick in ticks for hour in range(self.hour_of(tick - reach), self.hour_of(tick + reach) + 1)}
+
 
 EVALUATION = Schedule(step_s=30, window_s=300)
 SCRAPE_INTERVAL_S = 5

@@ -4,7 +4,7 @@ An alert is *pending* from the first tick of an unbroken run of breaches and *fi
 has lasted the rule's hold. At any other tick with a value it is *inactive*.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,8 +14,15 @@ from grainmill.functions.clock import Schedule
 from grainmill.operators import series
 from grainmill.operators.calls import TARGET
 from grainmill.operators.pages import UP_METRIC
-from grainmill.operators.rates import Signal, observe
-from grainmill.operators.ticks import along_ticks, repeat_until_next, trailing_window, unbroken_runs, with_run_start
+from grainmill.operators.rates import BUCKET, Signal, as_buckets, observe, observe_panes
+from grainmill.operators.ticks import (
+    along_ticks,
+    into_windows,
+    repeat_until_next,
+    trailing_window,
+    unbroken_runs,
+    with_run_start,
+)
 from grainmill.rules import Rule, RuleSet
 
 INACTIVE, PENDING, FIRING = "inactive", "pending", "firing"
@@ -41,19 +48,27 @@ def state_of_runs(runs: DataFrame, hold_s: Column | int, schedule: Schedule) ->
     )
 
 
-def _observations(samples: DataFrame, rule_set: RuleSet) -> DataFrame:
-    """Every rule's `observed` value at each tick where it has one."""
-    samples, schedule = samples.where(rule_set.watches()), rule_set.schedule
+def _judge(
+    rule_set: RuleSet, latest_of: Callable[[str], DataFrame], observed_of: Callable[[list[Signal]], DataFrame]
+) -> DataFrame:
+    """The states that follow from a metric's latest values per window, and from the rates behind signals."""
     parts = [
-        series.latest_in_window(samples, [rule.metric], schedule).select(
-            F.lit(rule.alert), *TARGET, "tick_no", "sample_value"
-        )
+        latest_of(rule.metric).select(F.lit(rule.alert), *TARGET, "tick_no", "sample_value")
         for rule in rule_set.rules
         if rule.signal == "latest"
     ]
     if signals := [Signal(rule.alert, rule.metric, rule.level) for rule in rule_set.rules if rule.signal != "latest"]:
-        parts.append(observe(samples, signals, schedule))
-    return reduce(DataFrame.union, parts).toDF(*ALERT, "tick_no", "observed").where(rule_set.by_alert(Rule.watches))
+        parts.append(observed_of(signals))
+    observations = (
+        reduce(DataFrame.union, parts)
+        .toDF(*ALERT, "tick_no", "observed")
+        .where(rule_set.by_alert(Rule.watches))
+        .withColumn("is_breached", rule_set.by_alert(lambda rule: rule.is_breached(F.col("observed"))))
+    )
+    states = with_state(observations, ALERT, F.col("is_breached"), rule_set.attribute("hold_s"), rule_set.schedule)
+    return states.select(
+        *ALERT, "tick_no", "tick", rule_set.attribute("severity"), "observed", "state", "active_since"
+    )
 
 
 def evaluate(samples: DataFrame, rule_set: RuleSet) -> DataFrame:
@@ -61,14 +76,31 @@ def evaluate(samples: DataFrame, rule_set: RuleSet) -> DataFrame:
 
     Alerts on a whole job have an empty `instance`.
     """
-    is_breached = rule_set.by_alert(lambda rule: rule.is_breached(F.col("observed")))
-    observations = _observations(samples, rule_set).withColumn("is_breached", is_breached)
-    states = with_state(observations, ALERT, F.col("is_breached"), rule_set.attribute("hold_s"), rule_set.schedule)
-    return states.select(
-        *ALERT, "tick_no", "tick", rule_set.attribute("severity"), "observed", "state", "active_since"
+    samples, schedule = samples.where(rule_set.watches()), rule_set.schedule
+    return _judge(
+        rule_set,
+        lambda metric: series.latest_in_window(samples, [metric], schedule),
+        lambda signals: observe(samples, signals, schedule),
     )
 
 
+def rule_readings(samples: DataFrame, rule_set: RuleSet) -> DataFrame:
+    """The samples that the rules need, with no more of their labels than a bucket's bound."""
+    others = [metric for metric in rule_set.metrics if metric not in rule_set.histograms]
+    bounded = as_buckets(samples.where(rule_set.watches()), rule_set.histograms, others)
+    return bounded.select(*BUCKET, "ts", "sample_value")
+
+
+def evaluate_panes(panes: DataFrame, rule_set: RuleSet) -> DataFrame:
+    """`evaluate` for stored pane summaries of `rule_readings`."""
+
+    def latest_of(metric: str) -> DataFrame:
+        windows = into_windows(panes.where(F.col("metric") == metric), rule_set.schedule).groupBy(*TARGET, "tick_no")
+        return windows.agg(F.max_by("last_value", "last_micros").alias("sample_value"))
+
+    return _judge(rule_set, latest_of, lambda signals: observe_panes(panes, signals, rule_set.schedule))
+
+
 def episodes(states: DataFrame, schedule: Schedule) -> DataFrame:
     """One row per unbroken run of breaches. `fired_at` is null if the alert was only pending."""
     is_firing = F.col("state") == FIRING

@@ -22,6 +22,11 @@ def settle(table: DataFrame) -> DataFrame:
     return materialize(table)
 
 
+def hinted(settled: DataFrame) -> DataFrame:
+    """A result of `settle`, marked for broadcasting if it has proved small."""
+    return F.broadcast(settled) if settled.isLocal() else settled
+
+
 def column_total(settled: DataFrame, name: str) -> int:
     """The sum of a column of counts. A table in memory is added up without starting a job."""
     parts = settled.select(name) if settled.isLocal() else settled.agg(F.sum(name))

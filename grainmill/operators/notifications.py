@@ -1,10 +1,10 @@
 """Alert notifications: writing them, logging received ones, and reading those back."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainmill.functions.strict_json import indented_json, json_string, with_parsed_json
-from grainmill.operators.alerts import ALERT, FIRING
+from grainmill.operators.alerts import ALERT, FIRING, INACTIVE
 from grainmill.rules import RuleSet
 
 RESOLVED = "resolved"
@@ -40,6 +40,19 @@ def notification_json(rule_set: RuleSet, starts_at: str, ends_at: str | None = N
     return F.to_json(F.struct(status, F.array(alert).alias("alerts")))
 
 
+def with_notifications(changes: DataFrame) -> DataFrame:
+    """Add to state changes their episode's `active_since`, the `notification` they call for, and its `fired_at`."""
+    from_state, to_state, tick = F.col("from_state"), F.col("to_state"), F.col("tick")
+    so_far = Window.partitionBy(*ALERT).orderBy("tick")
+    return changes.withColumns(
+        {
+            "active_since": F.max(F.when(from_state == INACTIVE, tick)).over(so_far),
+            "notification": F.when(to_state == FIRING, FIRING).when(from_state == FIRING, RESOLVED),
+            "fired_at": F.max(F.when(to_state == FIRING, tick)).over(so_far),
+        }
+    )
+
+
 def _format_time(timestamp: str, pattern: str) -> Column:
     """`date_format` goes through the session's time zone, whereas the JSON writer does not."""
     printed = F.to_json(F.array(timestamp), {"timestampNTZFormat": pattern})

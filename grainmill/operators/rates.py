@@ -21,6 +21,8 @@ from grainmill.operators.ticks import along_ticks, into_windows
 # Summed rates carry rounding noise, so a bucket may fall this much short of a quantile's target.
 RATE_SLACK = 1e-9
 
+BUCKET = ["le", *COUNTER]
+
 
 def _window_summaries(panes: DataFrame, series: Sequence[str], schedule: Schedule) -> DataFrame:
     """The summaries of panes, combined for every window that holds one."""
@@ -44,7 +46,12 @@ def _window_summaries(panes: DataFrame, series: Sequence[str], schedule: Schedul
 
 
 def window_rates(samples: DataFrame, series: Sequence[str], schedule: Schedule) -> DataFrame:
-    """The per-second `rate` of each counter series at every tick with two or more readings.
+    """`pane_rates` straight from the samples."""
+    return pane_rates(pane_summaries(samples, series, schedule), series, schedule)
+
+
+def pane_rates(panes: DataFrame, series: Sequence[str], schedule: Schedule) -> DataFrame:
+    """The per-second `rate` of each summarized counter series at every tick with two or more readings.
 
     The increase between the first and last reading is stretched to the window's edges. A gap of
     1.1 average steps or more means that the series began or ended there, and is covered by half a
@@ -62,7 +69,7 @@ def window_rates(samples: DataFrame, series: Sequence[str], schedule: Schedule)
     before = F.least(covered(F.col("first_micros") - window_start), since_zero)
     after = covered(window_end - F.col("last_micros"))
     rate = F.when(n_steps > 0, increase * (span + before + after) / span / schedule.window_s)
-    windows = _window_summaries(pane_summaries(samples, series, schedule), series, schedule)
+    windows = _window_summaries(panes, series, schedule)
     return windows.where(n_steps > 0).select(*series, "tick_no", "n_samples", "increase", rate.alias("rate"))
 
 
@@ -71,7 +78,7 @@ def counter_rates(samples: DataFrame, metrics: Sequence[str], schedule: Schedule
     return window_rates(finite_samples(samples, metrics), COUNTER, schedule)
 
 
-def _as_buckets(samples: DataFrame, histograms: Sequence[str], counters: Sequence[str] = ()) -> DataFrame:
+def as_buckets(samples: DataFrame, histograms: Sequence[str], counters: Sequence[str] = ()) -> DataFrame:
     """The usable samples with one spelling of each bucket's bound `le`. A plain counter is one infinite bucket.
 
     The bound stays text, because Spark shuffles again between a window and an aggregate on a double.
@@ -89,7 +96,7 @@ def _as_buckets(samples: DataFrame, histograms: Sequence[str], counters: Sequenc
 def bucket_rates(samples: DataFrame, metric: str, schedule: Schedule = EVALUATION) -> DataFrame:
     """The rates of a histogram's buckets, taken per instance and then summed per job and bound `le`."""
     return (
-        window_rates(_as_buckets(samples, [metric]), ["le", *TARGET], schedule)
+        window_rates(as_buckets(samples, [metric]), ["le", *TARGET], schedule)
         .groupBy("job", "tick_no", F.col("le").cast("double").alias("le"))
         .agg(F.count("*").alias("n_instances"), F.sum("rate").alias("rate"))
     )
@@ -139,21 +146,38 @@ class Signal:
     level: float | None = None
 
 
+def _metrics_of(signals: Sequence[Signal]) -> tuple[list[str], list[str]]:
+    """The histograms and the counters that the signals read."""
+    return sorted({s.metric for s in signals if s.level}), sorted({s.metric for s in signals if not s.level})
+
+
+def _numbered(rows: DataFrame, signals: Sequence[Signal]) -> DataFrame:
+    histograms, counters = _metrics_of(signals)
+    return rows.withColumn("metric", F.array_position(F.lit(histograms + counters), F.col("metric")).cast("int") - 1)
+
+
 def observe(samples: DataFrame, signals: Sequence[Signal], schedule: Schedule = EVALUATION) -> DataFrame:
     """The `observed` value of each `signal` at every tick where it has one. A job's has an empty `instance`.
 
     All signals share one scan and the same shuffles, in which a metric travels as a small number.
     """
-    histograms = sorted({signal.metric for signal in signals if signal.level})
-    counters = sorted({signal.metric for signal in signals if not signal.level})
+    numbered = _numbered(as_buckets(samples, *_metrics_of(signals)), signals)
+    return _observe_numbered(pane_summaries(numbered, BUCKET, schedule), signals, schedule)
+
+
+def observe_panes(panes: DataFrame, signals: Sequence[Signal], schedule: Schedule) -> DataFrame:
+    """`observe` for pane summaries that were stored earlier."""
+    wanted = panes.where(F.col("metric").isin([signal.metric for signal in signals]))
+    return _observe_numbered(_numbered(wanted, signals), signals, schedule)
+
+
+def _observe_numbered(panes: DataFrame, signals: Sequence[Signal], schedule: Schedule) -> DataFrame:
+    histograms, counters = _metrics_of(signals)
     metrics = histograms + counters
-    numbered = _as_buckets(samples, histograms, counters).withColumn(
-        "metric", F.array_position(F.lit(metrics), F.col("metric")).cast("int") - 1
-    )
     readers = [[i for i, signal in enumerate(signals) if signal.metric == metric] for metric in metrics]
     is_histogram, signal_no = F.col("metric") < len(histograms), F.col("signal_no")
     summed = (
-        window_rates(numbered, ["le", *COUNTER], schedule)
+        pane_rates(panes, BUCKET, schedule)
         .withColumn("instance", F.when(is_histogram, "").otherwise(F.col("instance")))
         .groupBy("tick_no", *COUNTER, F.col("le").cast("double").alias("le"))
         .agg(F.sum("rate").alias("amount"))

@@ -83,8 +83,7 @@ class RuleSet:
         names = [rule.alert for rule in self.rules]
         if not names or len(set(names)) < len(names):
             raise ConfigurationError(f"expected one or more rules with distinct names, got {names}")
-        histograms = {rule.metric for rule in self.rules if rule.signal == "quantile"}
-        if both := [rule.metric for rule in self.rules if rule.signal == "rate" and rule.metric in histograms]:
+        if both := [rule.metric for rule in self.rules if rule.signal == "rate" and rule.metric in self.histograms]:
             raise ConfigurationError(f"a metric is either a counter or a histogram, but {both[0]} is used as both")
 
     @classmethod
@@ -114,6 +113,11 @@ class RuleSet:
         """The metrics that the rules read."""
         return sorted({rule.metric for rule in self.rules})
 
+    @property
+    def histograms(self) -> list[str]:
+        """Those of the metrics that are read as histogram buckets."""
+        return sorted({rule.metric for rule in self.rules if rule.signal == "quantile"})
+
     @property
     def memory_s(self) -> int:
         """How far back samples can bear on the state of an alert."""

@@ -1,6 +1,7 @@
 """Small files, such as reports and manifests, on any file system that Spark can reach."""
 
 import json
+import re
 from contextlib import closing
 from typing import Any
 
@@ -28,6 +29,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below `folder` that match a pattern. The folder's own name is taken literally."""
+    file_system, location = locate(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + "/" + pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
 def require(spark: SparkSession, path: str, what: str) -> str:
     """Return `path`, or fail with a message that says what is missing."""
     if not exists(spark, path):

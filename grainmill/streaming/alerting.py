@@ -1,56 +1,29 @@
-"""Live alerts over the stream of scraped samples.
-
-Both jobs apply the batch operators to the new samples plus a short tail carried over from earlier
-batches, so live and batch results agree by construction. Files must land in the order of
-`ingested_at`. The *horizon*, the latest arrival less the allowed lateness, then separates what is
-final from what a late sample could still change.
-"""
-
-from collections.abc import Callable
-from typing import NamedTuple
+"""Live alerts over the streams of scraped samples and pages. They apply the same operators as the batch jobs."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainmill.functions.clock import MICROS_PER_SECOND, epoch_micros, from_epoch_micros, plus_seconds
-from grainmill.operators import alerts, series, silence
+from grainmill.functions.clock import MICROS_PER_SECOND, epoch_micros, from_epoch_micros
+from grainmill.operators import silence
+from grainmill.operators.alerts import ALERT
 from grainmill.operators.calls import TARGET
+from grainmill.operators.notifications import with_notifications
 from grainmill.operators.pages import UP_METRIC
 from grainmill.rules import RuleSet
-from grainmill.sources.scratch import output_folder
+from grainmill.sources.scratch import materialize, output_folder
+from grainmill.streaming.announcing import NotificationLog
+from grainmill.streaming.changes import LiveAlerts
+from grainmill.streaming.ingestion import new_samples, sample_ledger
 from grainmill.streaming.runner import CATCH_UP, LATENESS_S, Pace, arrived_in_time
 from grainmill.streaming.sinks import Carryover, SettlingTable
 
-CHANGES = "alert string, job string, instance string, tick timestamp_ntz, from_state string, to_state string"
 SILENCES = "job string, instance string, last_seen timestamp_ntz, down_at timestamp_ntz, back_at timestamp_ntz"
 
 
-class _Step(NamedTuple):
-    """The stored samples that a batch works on. Times are in epoch microseconds, None before any sample."""
-
-    samples: DataFrame
-    now: int | None
-    horizon: int | None
-    earlier_horizon: int | None
-
-
 def _at(micros: int | None) -> Column:
     return from_epoch_micros(F.lit(micros).cast("long"))
 
 
-def _advance(
-    tail: Carryover, batch: DataFrame, batch_id: int, trim: Callable[[DataFrame, Column], DataFrame], lateness_s: int
-) -> _Step:
-    """Add the batch to what `trim` keeps of the earlier samples, given their horizon."""
-    earlier, earlier_horizon = tail.receive(batch, batch_id)
-    kept = trim(earlier, _at(earlier_horizon))
-    samples = tail.hand_on(batch.unionByName(kept, allowMissingColumns=True), batch_id)
-    reached = epoch_micros(F.max("ingested_at")) - lateness_s * MICROS_PER_SECOND
-    now, horizon = samples.agg(epoch_micros(F.max("ts")), F.greatest(reached, F.lit(earlier_horizon))).first()
-    tail.mark(batch.sparkSession, horizon, batch_id)
-    return _Step(samples, now, horizon, earlier_horizon)
-
-
 def stream_alert_states(
     spark: SparkSession,
     data_dir: str,
@@ -62,24 +35,53 @@ def stream_alert_states(
 ) -> DataFrame:
     """Run the alert rules live, and record each change between inactive, pending and firing in `changes`.
 
-    A state depends only on the samples of one window plus the longest hold, so those are all that a
-    batch keeps from before the horizon.
+    Each change is appended once, and withdrawn if a later sample disproves it. A batch judges again only the
+    ticks that its own samples can change.
     """
     out, rules = output_folder(spark, out_dir, "live-alerts"), RuleSet.load(spark, rules_path)
-    changes, tail = SettlingTable(f"{out}/changes"), Carryover(f"{out}/recent_samples")
+    live = LiveAlerts(out, rules)
+    arriving = pace.read(spark, data_dir, "metric_samples").where(F.col("metric").isin(rules.metrics))
+    pace.run_batches(arriving.where(arrived_in_time("ts", "ingested_at", lateness_s)), live.take, out)
+    return live.changes(spark)
 
-    def trim(samples: DataFrame, horizon: Column) -> DataFrame:
-        return samples.where(F.col("ts") > plus_seconds(horizon, -rules.memory_s - rules.schedule.step_s))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        step, tick = _advance(tail, batch, batch_id, trim, lateness_s), F.col("tick")
-        found = alerts.state_changes(alerts.evaluate(step.samples, rules), rules.schedule)
-        news = found if step.earlier_horizon is None else found.where(tick >= _at(step.earlier_horizon))
-        changes.write(news, tick < _at(step.horizon), batch_id)
+def stream_scrapes_to_notifications(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    rules_path: str | None = None,
+    more_to_come: bool = False,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Go from raw scraped pages to notifications: store the samples, run the rules, announce firings and resolutions.
+
+    Writes `metric_samples.parquet`, `changes` and `notifications`, and returns the changes. A page counts however
+    late it comes, and one that can't be read is a failed scrape. A change is announced once a newer page
+    has arrived. When the stream ends, the changes that follow its last page are announced too, unless
+    `more_to_come` says that a later run will go on.
+    """
+    out, rules = output_folder(spark, out_dir, "scrape-alerts"), RuleSet.load(spark, rules_path)
+    ledger, live, log = sample_ledger(out), LiveAlerts(out, rules), NotificationLog(f"{out}/notifications", rules)
 
-    arriving = series.finite_samples(pace.read(spark, data_dir, "metric_samples"), rules.metrics)
-    pace.run_batches(arriving.where(arrived_in_time("ts", "ingested_at", lateness_s)), handle, out)
-    return changes.read(spark, CHANGES)
+    def notices(session: SparkSession) -> DataFrame:
+        notable = with_notifications(live.changes(session)).dropna(subset="notification")
+        return notable.withColumn("until", F.col("tick"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session, samples = batch.sparkSession, materialize(new_samples(ledger, batch, batch_id))
+        ledger.append(samples, batch_id)
+        if ticks := live.take(samples, batch_id):
+            since, clock = log.period(session, min(ticks), max(ticks))
+            log.announce(notices(session).where(rules.schedule.tick_of("tick").between(since, clock)))
+            log.advance(session, clock)
+
+    pace.run_batches(pace.read(spark, data_dir, "scrape_pages"), handle, out)
+    if not more_to_come:
+        log.announce(notices(spark))
+    return with_notifications(live.changes(spark)).select(
+        *ALERT, "tick", rules.attribute("severity"), "from_state", "to_state", "active_since", "notification"
+    )
 
 
 def stream_target_silence(
@@ -94,19 +96,23 @@ def stream_target_silence(
     """Record in `silences` every target without a successful scrape for over a minute.
 
     Time moves with the samples of all targets, so a silence is reported even if its own target never
-    sends again. Of the samples before the horizon, a batch keeps one per target.
+    sends again. Files must land in the order of `ingested_at`. The *horizon*, the latest arrival less the
+    allowed lateness, then marks what is final, and of the samples before it a batch keeps one per target.
     """
     out = output_folder(spark, out_dir, "silences")
     silences, tail = SettlingTable(f"{out}/silences"), Carryover(f"{out}/last_seen")
 
-    def trim(samples: DataFrame, horizon: Column) -> DataFrame:
-        remembered = silence.last_signs(samples.where(F.col("ts") < horizon))
-        return samples.where(F.col("ts") >= horizon).unionByName(remembered, allowMissingColumns=True)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        step = _advance(tail, batch, batch_id, trim, lateness_s)
-        is_over = (F.col("back_at") < _at(step.horizon)).eqNullSafe(True)
-        silences.write(silence.silences(step.samples, _at(step.now), patience_s), is_over, batch_id)
+        earlier, earlier_horizon = tail.receive(batch, batch_id)
+        is_old = F.col("ts") < _at(earlier_horizon)
+        recent = batch.unionByName(earlier.where(~is_old))
+        kept = recent.unionByName(silence.last_signs(earlier.where(is_old)), allowMissingColumns=True)
+        samples = tail.hand_on(kept, batch_id)
+        reached = epoch_micros(F.max("ingested_at")) - lateness_s * MICROS_PER_SECOND
+        now, horizon = samples.agg(epoch_micros(F.max("ts")), F.greatest(reached, F.lit(earlier_horizon))).first()
+        tail.mark(batch.sparkSession, horizon, batch_id)
+        is_over = (F.col("back_at") < _at(horizon)).eqNullSafe(True)
+        silences.write(silence.silences(samples, _at(now), patience_s), is_over, batch_id)
 
     arriving = (
         pace.read(spark, data_dir, "metric_samples")

@@ -1,48 +1,45 @@
 """Metrics kept up to date from the stream of answered calls."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainmill.functions.clock import EVALUATION, epoch_hour, epoch_micros, from_epoch_micros
-from grainmill.operators import calls, exporter
+from grainmill.functions.clock import EVALUATION, epoch_hour, epoch_micros
+from grainmill.operators import calls, exporter, latency
 from grainmill.operators.calls import TARGET
-from grainmill.sources.scratch import cached, output_folder
-from grainmill.streaming.runner import CATCH_UP, LATENESS_S, Pace, arrived_in_time, pin
-from grainmill.streaming.sinks import PART, Ledger, MergedTable, hash_bucket, read_stored, replace_partitions
+from grainmill.operators.ticks import into_windows
+from grainmill.sources.scratch import cached, materialize, output_folder
+from grainmill.streaming.exporting import Exporter
+from grainmill.streaming.runner import CATCH_UP, LATENESS_S, Pace, arrived_in_time
+from grainmill.streaming.segments import SegmentedTable, latest_by, unchanged
+from grainmill.streaming.sinks import Ledger
 
-# Extra patience of the watermark, for instances whose clock runs ahead of the collector's.
-CLOCK_SKEW_S = 300
-SKETCH_ACCURACY = 1_000
+ERROR_WINDOWS = "job string, instance string, tick timestamp_ntz, calls bigint, errors bigint"
+LATENCY_SKETCHES = "job string, tick_no bigint, latency_s double, weight bigint"
+LATENCY_WINDOWS = "job string, tick timestamp_ntz, n bigint, p95 double"
 
 
 def export_serving_metrics(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, buckets: int = 8, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each instance's counters, latency histogram and gauges, and publish them as text pages.
 
-    Every call counts once, however late it arrives. `totals` holds one row per instance and `pages`
-    its current page, both spread over a fixed number of `buckets`. Returns the pages' samples.
+    Every call counts once, however late it arrives. `totals` holds one current row per instance and `pages`
+    its page, and a batch writes only those of its own instances. Returns the pages' samples.
     """
     out = output_folder(spark, out_dir, "exporter")
-    counted = Ledger(f"{out}/counted_calls", "call_id")
-    bucket = hash_bucket(pin(spark, f"{out}/buckets.json", lambda: buckets), *TARGET)
-    totals = MergedTable(f"{out}/totals", bucket, exporter.add_totals)
+    counted, published = Ledger(f"{out}/counted_calls", "call_id", "finished_at"), Exporter(out)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(counted.unseen(batch, batch_id, "finished_at")) as new_calls:
-            additions = exporter.instance_totals(new_calls)
-            totals.merge(additions, batch_id)
-            pages = exporter.as_pages(totals.touched_by(additions))
-            replace_partitions(pages.withColumn(PART, totals.partition), f"{out}/pages", PART)
-            counted.append(new_calls.select("call_id", "finished_at"), batch_id, "finished_at")
+        with cached(counted.unseen(batch, batch_id)) as new_calls:
+            published.count(new_calls, batch_id)
+            counted.append(new_calls.select("call_id", "finished_at"), batch_id)
 
-    log = pace.read(spark, data_dir, "serving_log").drop("logged_at")
-    pace.run_batches(log, handle, out)
-    return exporter.as_samples(read_stored(spark, totals.path, exporter.instance_totals(log).schema))
+    pace.run_batches(pace.read(spark, data_dir, "serving_log").drop("logged_at"), handle, out)
+    return exporter.as_samples(published.totals(spark))
 
 
 def _thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,46 +53,26 @@ def _thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.take(first_rows)
 
 
-def _sliding_windows(log: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], lateness_s: int) -> DataFrame:
-    """Aggregate the calls that arrived in time, each once, per key and `tick`.
+def _calls_in_time(log: DataFrame, lateness_s: int) -> DataFrame:
+    """The calls that arrived in time, each once, with the `tick_no` of their pane.
 
-    The watermark only frees state: it trails far enough never to drop a call that arrived in time,
-    provided that files land in the order of `logged_at`.
+    The watermark follows the collector's clock, so an instance whose own clock is off expires nobody's calls.
+    It frees the state `lateness_s` after arrival, which is how far files may land out of `logged_at` order.
     """
-    # Spark's windows include their start and ours their end, hence the microsecond.
-    event_time = F.timestamp_micros(epoch_micros("finished_at") - 1)
-    window = F.window("event_time", f"{EVALUATION.window_s} seconds", f"{EVALUATION.step_s} seconds")
-    in_time = log.where(arrived_in_time("finished_at", "logged_at", lateness_s)).drop("logged_at")
+    in_time = log.where(arrived_in_time("finished_at", "logged_at", lateness_s))
     return (
         in_time.mapInArrow(_thin_copies, in_time.schema)
-        .withColumn("event_time", event_time)
-        .drop("finished_at")
-        .withWatermark("event_time", f"{lateness_s + CLOCK_SKEW_S} seconds")
-        .dropDuplicates(["call_id", "event_time"])
-        .groupBy(*keys, window.alias("tick"))
-        .agg(*aggregates)
-        .withColumn("tick", from_epoch_micros(F.unix_micros("tick.end")))
+        .withColumns(
+            {"arrival": F.timestamp_micros(epoch_micros("logged_at")), "tick_no": EVALUATION.tick_of("finished_at")}
+        )
+        .withWatermark("arrival", f"{lateness_s + 1} seconds")
+        .dropDuplicates(["call_id", "arrival"])
+        .drop("call_id", "arrival", "finished_at", "logged_at")
     )
 
 
-def _keep_windows(windows: DataFrame, keys: Sequence[str], size: str, out: str, pace: Pace) -> DataFrame:
-    """Store every update of a window at once. Windows only grow, so the greatest `size` is the latest."""
-    window = [*keys, "tick"]
-    figures = F.struct(*windows.drop(*window).columns)
-
-    def latest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*window).agg(F.max_by(figures, size).alias("latest")).select(*window, "latest.*")
-
-    table = MergedTable(f"{out}/windows", epoch_hour("tick"), latest)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as updates:
-            # A batch that only moves the watermark has no rows, but must be computed to free the state.
-            if updates.count():
-                table.merge(updates, batch_id)
-
-    pace.run_batches(windows, handle, out, mode="update")
-    return read_stored(windows.sparkSession, table.path, windows.schema)
+def _add_error_windows(windows: DataFrame) -> DataFrame:
+    return windows.groupBy(*TARGET, "tick").agg(F.sum("calls").alias("calls"), F.sum("errors").alias("errors"))
 
 
 def stream_error_rate(
@@ -107,10 +84,18 @@ def stream_error_rate(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep five-minute error rates per instance in `windows`, waiting ten minutes for late calls."""
+    out = output_folder(spark, out_dir, "error-rate")
+    windows = SegmentedTable(f"{out}/windows", ERROR_WINDOWS, _add_error_windows, epoch_hour("tick"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counts = [F.count("*").alias("calls"), F.count_if(calls.failed()).alias("errors")]
+        shares = into_windows(batch.groupBy(*TARGET, "tick_no").agg(*counts), EVALUATION)
+        # A stateful batch must be computed even where a replay finds its rows merged already.
+        windows.merge(materialize(_add_error_windows(shares.withColumn("tick", EVALUATION.time_of()))), batch_id)
+
     log = pace.read(spark, data_dir, "serving_log").drop("n_rows", "latency_s", "last_probability")
-    counts = [F.count("*").alias("calls"), F.count_if(calls.failed()).alias("errors")]
-    windows = _sliding_windows(log, TARGET, counts, lateness_s).select("*", *calls.error_figures(EVALUATION))
-    return _keep_windows(windows, TARGET, "calls", output_folder(spark, out_dir, "error-rate"), pace)
+    pace.run_batches(_calls_in_time(log, lateness_s), handle, out)
+    return windows.read(spark).select("*", *calls.error_figures(EVALUATION))
 
 
 def stream_latency_p95(
@@ -121,8 +106,25 @@ def stream_latency_p95(
     lateness_s: int = LATENESS_S,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep an approximate five-minute p95 latency per job in `windows`, from sketches of bounded size."""
+    """Keep an approximate five-minute p95 latency per job in `windows`, from sketches of bounded size.
+
+    Each batch adds a sketch per job and pane to `sketches`, and estimates again only the windows that hold those.
+    """
+    out = output_folder(spark, out_dir, "latency")
+    sketches = SegmentedTable(f"{out}/sketches", LATENCY_SKETCHES, unchanged, epoch_hour(EVALUATION.time_of()))
+    windows = SegmentedTable(f"{out}/windows", LATENCY_WINDOWS, latest_by(["job", "tick"], "n"), epoch_hour("tick"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new, window = materialize(latency.pane_sketches(batch)), ["job", "tick_no"]
+        if ticks := [tick for (tick,) in new.select("tick_no").distinct().collect()]:
+            sketches.merge(new, batch_id)
+            nearby = sketches.read(batch.sparkSession, EVALUATION.hours_of(ticks, EVALUATION.panes))
+            points = into_windows(nearby.where(F.col("tick_no") > min(ticks) - EVALUATION.panes), EVALUATION)
+            changed = into_windows(new.select(window).distinct(), EVALUATION)
+            estimates = latency.sketched_quantile(points.join(changed, window, "left_semi"), 0.95)
+            named = estimates.select("job", EVALUATION.time_of().alias("tick"), "n", F.col("quantile").alias("p95"))
+            windows.merge(named, batch_id)
+
     log = pace.read(spark, data_dir, "serving_log").select("call_id", "finished_at", "logged_at", "job", "latency_s")
-    figures = [F.count("*").alias("n"), F.percentile_approx("latency_s", 0.95, SKETCH_ACCURACY).alias("p95")]
-    windows = _sliding_windows(log.where(calls.has_latency()), ["job"], figures, lateness_s)
-    return _keep_windows(windows, ["job"], "n", output_folder(spark, out_dir, "latency"), pace)
+    pace.run_batches(_calls_in_time(log.where(calls.has_latency()), lateness_s), handle, out)
+    return windows.read(spark)

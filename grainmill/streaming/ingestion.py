@@ -5,14 +5,15 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainmill.functions.clock import SECONDS_PER_HOUR, period_of
+from grainmill.functions.clock import epoch_hour
 from grainmill.functions.numeric import is_finite
 from grainmill.operators import notifications, pages, run_log, series
 from grainmill.session import run_concurrently
 from grainmill.sources.scratch import cached, output_folder
 from grainmill.sources.sinks import write_lines, write_table
-from grainmill.streaming.runner import CATCH_UP, Pace, pin
-from grainmill.streaming.sinks import BATCH, Ledger, MergedTable, hash_bucket, read_stored
+from grainmill.streaming.runner import CATCH_UP, Pace
+from grainmill.streaming.segments import SegmentedTable
+from grainmill.streaming.sinks import BATCH, Ledger, read_stored
 
 STORED_SERIES = [*series.COUNTER, "le"]
 
@@ -21,48 +22,51 @@ ENTRY_TABLES = {"param": "params", "metric": "metrics", "tag": "tags"}
 OTHER_ENTRIES = "other_entries"
 
 
+def sample_ledger(out: str) -> Ledger:
+    """The table of scraped samples in a stream's folder."""
+    return Ledger(f"{out}/metric_samples.parquet", "scrape_id", "ts")
+
+
+def new_samples(ledger: Ledger, scrapes: DataFrame, batch_id: int) -> DataFrame:
+    """The samples of the pages that the ledger lacks. A page arrives with its scrape, so none is late."""
+    return pages.parse_samples(ledger.unseen(scrapes, batch_id, "scraped_at")).withColumn("ingested_at", F.col("ts"))
+
+
 def ingest_scrapes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append each scraped page's samples to a sample table once, with an `up` sample for every scrape.
 
-    The table is `metric_samples.parquet`, so `out_dir` is a data folder for the batch jobs on samples.
+    The table is `metric_samples.parquet`, so `out_dir` is a data folder for the batch and live jobs on samples.
     """
     out = output_folder(spark, out_dir, "scrapes")
-    samples = Ledger(f"{out}/metric_samples.parquet", "scrape_id")
+    samples, scrapes = sample_ledger(out), pace.read(spark, data_dir, "scrape_pages")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        samples.append(pages.parse_samples(samples.unseen(batch, batch_id, "scraped_at")), batch_id, "ts")
+        samples.append(new_samples(samples, batch, batch_id), batch_id)
 
-    scrapes = pace.read(spark, data_dir, "scrape_pages")
     pace.run_batches(scrapes, handle, out)
     return read_stored(spark, samples.path, pages.parse_samples(scrapes).schema)
 
 
 def upsert_metric_samples(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    partition_s: int = SECONDS_PER_HOUR,
-    pace: Pace = CATCH_UP,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Merge arriving samples into `samples`, which keeps the greatest value per series and time.
 
-    A batch rewrites the periods of `partition_s` seconds that it touches, so a large fleet should
-    begin its store with short ones. Returns a summary of the store per series and day.
+    A batch writes only its own samples. Returns a summary of the store per series and day.
     """
     out = output_folder(spark, out_dir, "sample-store")
-    period = period_of("ts", pin(spark, f"{out}/partition_s.json", lambda: partition_s))
-    store = MergedTable(f"{out}/samples", period, lambda rows: series.readings(rows, STORED_SERIES))
     arriving = (
         pace.read(spark, data_dir, "metric_samples")
         .where(is_finite("sample_value"))
         .select(*series.COUNTER, series.label("le").alias("le"), "ts", "sample_value")
     )
+    greatest = partial(series.readings, series=STORED_SERIES)
+    store = SegmentedTable(f"{out}/samples", arriving.schema, greatest, epoch_hour("ts"))
     pace.run_batches(arriving, store.merge, out)
     return (
-        read_stored(spark, store.path, arriving.schema)
+        store.read(spark)
         .groupBy(*STORED_SERIES, F.col("ts").cast("date").alias("day"))
         .agg(
             F.count("*").alias("n_samples"),
@@ -75,31 +79,27 @@ def upsert_metric_samples(
 
 
 def upsert_run_log(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, buckets: int = 8, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each run's current values in the tables `params`, `metrics` and `tags`.
 
-    An older entry never replaces a newer one, whenever it arrives. Runs are spread over a fixed
-    number of `buckets`, of which a batch rewrites only those it touches.
+    An older entry never replaces a newer one, whenever it arrives. A batch writes only its own entries.
     """
     out = output_folder(spark, out_dir, "run-log")
-    bucket = hash_bucket(pin(spark, f"{out}/buckets.json", lambda: buckets), "run_id")
+    arriving = pace.read(spark, data_dir, "run_log").select(
+        *run_log.ENTRY_KEY, "entry_id", "text_value", "number_value", "logged_at"
+    )
     routes = {name: F.col("entry_kind") == kind for kind, name in ENTRY_TABLES.items()}
     routes[OTHER_ENTRIES] = ~F.col("entry_kind").isin(*ENTRY_TABLES)
-
-    def upsert(name: str, batch: DataFrame, batch_id: int) -> None:
-        table = MergedTable(f"{out}/{name}", bucket, run_log.current_entries)
-        table.merge(batch.where(routes[name]), batch_id)
+    tables = {name: SegmentedTable(f"{out}/{name}", arriving.schema, run_log.current_entries) for name in routes}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as entries:
-            run_concurrently(batch.sparkSession, [partial(upsert, name, entries, batch_id) for name in routes])
+            upserts = [partial(tables[name].merge, entries.where(route), batch_id) for name, route in routes.items()]
+            run_concurrently(batch.sparkSession, upserts)
 
-    arriving = pace.read(spark, data_dir, "run_log").select(
-        *run_log.ENTRY_KEY, "entry_id", "text_value", "number_value", "logged_at"
-    )
     pace.run_batches(arriving, handle, out)
-    return reduce(DataFrame.union, [read_stored(spark, f"{out}/{name}", arriving.schema) for name in routes])
+    return reduce(DataFrame.union, [table.read(spark) for table in tables.values()])
 
 
 def log_notifications(

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from grainmill.operators import pages, series
 from grainmill.streaming.call_log import export_serving_metrics
+from grainmill.streaming.exporting import Exporter
 from grainmill.streaming.ingestion import ingest_scrapes
 from tests import brute_force
 from tests.support import assert_same_rows, tuples
@@ -16,7 +17,7 @@ def test_pages_are_taken_whole_or_not_at_all(spark, any_data):
 def test_published_pages_parse_back_to_the_exported_samples(spark, odd, tmp_path):
     exported = export_serving_metrics(spark, odd, tmp_path)
     scrape = {"scrape_id": F.lit(1), "scraped_at": F.localtimestamp(), "http_status": F.lit(200)}
-    published = spark.read.parquet(f"{tmp_path}/pages").withColumns(scrape)
+    published = Exporter(str(tmp_path)).pages(spark).withColumns(scrape)
 
     parsed = pages.parse_samples(published).where("line_no > 0")
     assert_same_rows(parsed.select("job", "instance", "metric", series.label("le"), "sample_value"), tuples(exported))

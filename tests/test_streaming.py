@@ -1,14 +1,22 @@
 """Streams give the same result however they are cut into batches, stopped or replayed."""
 
+import json
+from collections import defaultdict
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from grainmill.jobs import all_jobs
+from grainmill.sources.tables import local_table
 from grainmill.statements import sql_statements
+from grainmill.streaming import segments
 from grainmill.streaming.alerting import stream_target_silence
+from grainmill.streaming.exporting import Exporter
 from grainmill.streaming.runner import Pace
 from grainmill.streaming.serving import serve_requests, stream_requests_to_alerts, stream_score_grains
 from tests import brute_force
@@ -18,6 +26,7 @@ from tests.support import assert_same_rows, at, land, read_input, records, run_s
 STREAMS = {
     "stream_score_grains": ("grains", None),
     "serve_requests": ("scoring_requests", None),
+    "serve_and_export_metrics": ("scoring_requests", None),
     "stream_requests_to_alerts": ("scoring_requests", None),
     "export_serving_metrics": ("serving_log", None),
     "stream_error_rate": ("serving_log", "logged_at"),
@@ -26,7 +35,7 @@ STREAMS = {
     "upsert_metric_samples": ("metric_samples", None),
     "upsert_run_log": ("run_log", None),
     "log_notifications": ("webhook_posts", None),
-    "stream_alert_states": ("metric_samples", "ingested_at"),
+    "stream_alert_states": ("metric_samples", None),
     "stream_target_silence": ("metric_samples", "ingested_at"),
 }
 
@@ -65,14 +74,66 @@ def test_batches_restarts_and_replays_change_nothing(spark, name, odd, inbox, tm
 
 
 @pytest.mark.parametrize(
-    ("name", "option"),
-    [("upsert_run_log", "buckets"), ("export_serving_metrics", "buckets"), ("upsert_metric_samples", "partition_s")],
+    "name", ["upsert_run_log", "export_serving_metrics", "upsert_metric_samples", "stream_alert_states"]
 )
-def test_a_store_keeps_the_partitioning_that_it_began_with(spark, name, option, odd, inbox, tmp_path):
-    job, (table, _) = all_jobs()[name], STREAMS[name]
-    for setting, part in zip((7200, 3), _cut(read_input(odd, table), 2), strict=True):
-        result = job(spark, land(inbox, table, part), tmp_path / "out", **{option: setting})
-    assert_same_rows(result, run_sql(sql_statements()[name], odd))
+def test_a_small_batch_writes_little_and_leaves_earlier_files_alone(spark, name, odd, inbox, tmp_path):
+    job, (table, _), out = all_jobs()[name], STREAMS[name], tmp_path / "out"
+
+    def data_files() -> dict[Path, tuple[int, int]]:
+        return {f: (pq.read_metadata(f).num_rows, f.stat().st_mtime_ns) for f in out.rglob("part-*.parquet")}
+
+    rows = read_input(odd, table)
+    job(spark, land(inbox, table, rows.slice(6)), out)
+    before = data_files()
+    assert_same_rows(job(spark, land(inbox, table, rows.slice(0, 6)), out), run_sql(sql_statements()[name], odd))
+    assert before.items() < data_files().items()
+    assert sum(n for n, _ in data_files().values()) < 1.05 * sum(n for n, _ in before.values())
+
+
+def test_segments_are_compacted_and_replays_count_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(segments, "FAN_IN", 2)
+    schema = "key bigint, n bigint"
+    table = segments.SegmentedTable(
+        str(tmp_path), schema, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), F.col("key")
+    )
+    for batch_id in (0, 1, 1, 2, 3, 3, 5, 6, 7, 8, 9):
+        table.merge(local_table(spark, [(batch_id % 2, 10**batch_id)], schema), batch_id)
+    assert tuples(table.read(spark)) == [(0, 101_000_101), (1, 1_010_101_010)]
+    assert tuples(table.read(spark, hours={0})) == [(0, 101_000_101)]
+    assert len(list(tmp_path.iterdir())) == 4
+
+
+@pytest.mark.parametrize(("name", "count"), [("stream_error_rate", "calls"), ("stream_latency_p95", "n")])
+def test_a_clock_that_runs_ahead_expires_no_other_calls(spark, name, count, inbox, tmp_path):
+    for batch in ([0, 1, 2], [3, 4, 5], [6, 7], [700]):
+        calls = [(i, at(10 * i + 3600 * (i == 1)), at(10 * i + 1), "job", "a:1", 200, 1, 0.1, 0.5) for i in batch]
+        land(inbox, "serving_log", calls * 2)
+    windows = all_jobs()[name](spark, inbox, tmp_path / "out", pace=Pace(files_per_batch=1))
+    assert windows.agg(F.sum(count)).first()[0] == 9 * 10
+    assert spark.read.format("statestore").load(f"{tmp_path}/out/checkpoint").count() == 1
+
+
+def test_a_missing_arrival_time_stops_the_stream(spark, inbox):
+    land(inbox, "metric_samples", [("job", "a:1", "up", {}, at(0), None, 0.0)])
+    with pytest.raises(StreamingQueryException, match="has no ingested_at"):
+        all_jobs()["stream_alert_states"](spark, inbox)
+
+
+def test_served_requests_reach_the_published_pages(spark, odd, inbox, tmp_path):
+    land(inbox, "scoring_requests", read_input(odd, "scoring_requests"))
+    land(inbox, "scoring_requests", [(-1 - i, at(i), "smoke", "s:1", 1, "{}") for i in range(8)])
+    by_instance, expected = defaultdict(list), []
+    verdicts = brute_force.verdicts(inbox).values()
+    for verdict in sorted(verdicts, key=lambda each: (each.request["received_at"], each.request["request_id"])):
+        by_instance[verdict.request["job"], verdict.request["instance"]].append(verdict)
+    for target, own in by_instance.items():
+        chances = [chance for verdict in own for chance in verdict.probabilities()]
+        gauges = (1 - chances[-1], chances[-1], int(chances[-1] <= 0.5)) if chances else (0.0, 0.0, 0)
+        expected.append((*target, len(chances), sum(bool(verdict.reason) for verdict in own), len(own), *gauges, 1))
+
+    assert_same_rows(all_jobs()["serve_and_export_metrics"](spark, inbox, tmp_path / "out"), expected)
+    page = Exporter(f"{tmp_path}/out").pages(spark).where("job = 'smoke'").first().body
+    assert "\nprediction_total 40.0\n" in page and "\nprediction_latency_seconds_sum 0.0\n" not in page
 
 
 def test_request_counts_add_up_over_batches(spark, odd, inbox, tmp_path):
@@ -91,6 +152,55 @@ def test_an_alert_that_spans_batches_and_hours_is_announced_once(spark, inbox, t
         assert_same_rows(states, brute_force.request_alert_states(inbox))
         assert spark.read.parquet(f"{tmp_path}/out/notifications").count() == 1
 
+    land(inbox, "scoring_requests", [(9000, at(9000), "job", "b:1", 1, "{}")])
+    stream_requests_to_alerts(spark, inbox, tmp_path / "out")
+    logged = spark.read.parquet(f"{tmp_path}/out/notifications").select("instance", "notification", "tick")
+    assert tuples(logged) == [("a:1", "firing", at(1470)), ("a:1", "resolved", at(2550))]
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/alert_states/segment=0-4").select("instance")) == [("b:1",)] * 10
+
+
+def _changes_from_pages(data_dir: str, folder: Path) -> pa.Table:
+    """The state changes that the rules' plain SQL gives for the pages as plain Python parses them."""
+    scraped = brute_force.scraped_samples(data_dir)
+    samples = [(*target, metric, labels, ts, ts, value) for _, _, *target, ts, metric, labels, value in scraped]
+    statement = f"""
+        WITH now AS ({sql_statements()["evaluate_alert_rules"]}),
+             earlier AS (SELECT * REPLACE (tick + INTERVAL 30 SECOND AS tick) FROM now)
+        SELECT alert, job, instance, tick, coalesce(now.severity, earlier.severity) AS severity,
+               coalesce(earlier.state, 'inactive') AS from_state, coalesce(now.state, 'inactive') AS to_state,
+               coalesce(now.active_since, earlier.active_since) AS active_since,
+               CASE 'firing' WHEN to_state THEN 'firing' WHEN from_state THEN 'resolved' END AS notification
+        FROM now FULL JOIN earlier USING (alert, job, instance, tick) WHERE from_state <> to_state"""
+    return run_sql(statement, land(folder, "metric_samples", samples))
+
+
+def test_pages_lead_to_each_notification_once(spark, sample, inbox, tmp_path):
+    job, out = all_jobs()["stream_scrapes_to_notifications"], tmp_path / "out"
+    expected = _changes_from_pages(sample, tmp_path / "parsed")
+    first, second = _cut(read_input(sample, "scrape_pages").sort_by("scraped_at"), 2)
+    job(spark, land(inbox, "scrape_pages", first), out, more_to_come=True)
+    _lose_last_commit(out)
+    assert_same_rows(job(spark, land(inbox, "scrape_pages", second), out), expected)
+
+    key, logged = ["alert", "job", "instance", "tick", "notification"], spark.read.parquet(f"{out}/notifications")
+    assert_same_rows(logged.select(key), expected.select(key).drop_null())
+    assert {row["notification"] for row in records(logged)} == {"firing", "resolved"}
+    for row in records(logged):
+        (alert,) = json.loads(row["body"])["alerts"]
+        assert (alert["status"], alert["labels"]["alertname"]) == (row["notification"], row["alert"])
+        assert alert["annotations"]["summary"]
+    changes = expected.drop_columns(["severity", "active_since", "notification"])
+    assert_same_rows(all_jobs()["stream_alert_states"](spark, out), changes)
+
+
+def test_late_pages_correct_earlier_changes(spark, sample, inbox, tmp_path):
+    pages = read_input(sample, "scrape_pages").sort_by("scraped_at")
+    is_late = np.arange(pages.num_rows) // 40 % 3 == 0
+    for part in (pages.filter(~is_late), pages.slice(0, 0), pages.filter(is_late)):
+        land(inbox, "scrape_pages", part)
+    changes = all_jobs()["stream_scrapes_to_notifications"](spark, inbox, pace=Pace(files_per_batch=1))
+    assert_same_rows(changes, _changes_from_pages(sample, tmp_path / "parsed"))
+
 
 def test_a_silence_is_reported_before_the_target_returns(spark, inbox, tmp_path):
     def silences_after(*scrapes: tuple[str, int]) -> list[tuple]:
