@@ -207,6 +207,9 @@ def search_index(index: DataFrame, benchmark: DataFrame, window: int = 10, slop:
     directory = index.sparkSession.range(1).select(F.lit(_DIRECTORY).alias("term"))
     vocabulary = store(phrase_terms.select("term").distinct().union(directory))
     is_small = vocabulary.agg(F.sum(F.length("term") + 32)).first()[0] <= MAX_BROADCAST_BYTES
+    if not is_small:
+        # A retried task may cut its shards differently, so they are fixed before a shuffle takes them apart.
+        index = store(index)
     postings = store(index.join(F.broadcast(vocabulary) if is_small else vocabulary, "term", "left_semi"))
 
     frequencies = store(postings.groupBy("term").agg(F.sum("n_postings").alias("frequency")))

@@ -138,7 +138,7 @@ def _extend_seeds(texts: DataFrame, seeds: DataFrame, matcher: _Matcher) -> Data
 
     partner = F.struct(*_SOURCE, "offset", "excerpt", "positions", "source_positions")
     partners = (
-        spread_join(seeds, store(excerpts), [*_SOURCE, "block"])
+        spread_join(seeds, store(excerpts.distinct()), [*_SOURCE, "block"])
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_list(partner)).alias("partners"))
     )
