@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -65,6 +65,15 @@ def run_sql(statement: str, data_dir: Path | str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def lose_executor_data(spark: SparkSession) -> None:
+    """Forget all shuffle output and cached blocks, which is what losing the only executor would cost."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in context.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)
+
+
 def records(rows: DataFrame | pa.Table) -> list[dict]:
     """A result as dictionaries."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows

@@ -1,7 +1,6 @@
 """Results are computed again, unchanged, after everything that executors held is lost."""
 
 import pytest
-from pyspark.sql import SparkSession
 
 from grainmill.jobs import all_jobs
 from grainmill.layout import GRAINS
@@ -10,16 +9,7 @@ from grainmill.models.examples import cached_examples
 from grainmill.models.space import FOREST, Candidate
 from grainmill.models.validation import fit
 from grainmill.sources.tables import read_table
-from tests.support import assert_same_rows, tuples
-
-
-def _lose_executor_data(spark: SparkSession) -> None:
-    """Forget all shuffle output and cached blocks, which is what losing the only executor would cost."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in context.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(cached, True)
+from tests.support import assert_same_rows, lose_executor_data, tuples
 
 
 @pytest.mark.parametrize(
@@ -29,7 +19,7 @@ def _lose_executor_data(spark: SparkSession) -> None:
 def test_a_result_outlives_the_executors(spark, sample, name):
     result = all_jobs()[name](spark, sample)
     before = tuples(result)
-    _lose_executor_data(spark)
+    lose_executor_data(spark)
     assert_same_rows(result, before)
 
 
@@ -38,5 +28,5 @@ def test_a_forest_is_the_same_after_its_cached_rows_were_lost(spark, sample):
     forest = Candidate(FOREST, {"n_estimators": 4, "max_depth": 4})
     with cached_examples(data.train, GRAINS, ("Arvena", "Toskal")) as examples:
         before = fit(examples, forest).importances()
-        _lose_executor_data(spark)
+        lose_executor_data(spark)
         assert fit(examples, forest).importances() == before
