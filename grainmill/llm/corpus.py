@@ -91,7 +91,8 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, column: str, max_row
 
     Labels other than 0 and 1 and labels without an id are ignored, as are ids labelled both ways.
     """
-    usable = labels.where(F.col("doc_id").isNotNull() & F.col(column).isin(0, 1))
-    agreed = usable.groupBy("doc_id").agg(F.avg(column).alias("label")).where(F.col("label").isin(0, 1))
+    label = F.col(column).try_cast("double")
+    usable = labels.where(F.col("doc_id").isNotNull() & label.isin(0, 1))
+    agreed = usable.groupBy("doc_id").agg(F.avg(label).alias("label")).where(F.col("label").isin(0, 1))
     chosen = bounded_sample(materialize(agreed), ["doc_id"], max_rows)
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

@@ -25,15 +25,16 @@ LOOKALIKES = {
 # What may be slipped between letters.
 FILLERS = ".-_*~/\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}"
 
-# Costs of the channel, in nats. Doubled letters are usually meant; longer runs hardly ever are.
-SWAP_COST, FILLER_COST, DOUBLING_COST, PADDING_COST = 2.5, 4.0, 6.0, 1.0
+# Costs of the channel in nats, against taking a character as it stands. Doubled letters are usually meant and
+# longer runs hardly ever, and a gap within spaced-out letters is more often padding than the end of a word.
+SWAP_COST, FILLER_COST, DOUBLING_COST, STRETCHING_COST, SPACING_COST = 2.5, 4.0, 6.0, 1.0, -2.5
 MAX_REMEMBERED = 200_000
 
 # The model's alphabet: three classes, a-z, and slots that all other letters share.
 _SPACE, _DIGIT, _SIGN, _LETTER, _N_SYMBOLS = 0, 1, 2, 3, 64
-# Why a character may be dropped; each names its place in `_DROP_COSTS`.
-_FIXED, _FILLER, _DOUBLING, _PADDING = range(4)
-_DROP_COSTS = (math.inf, FILLER_COST, DOUBLING_COST, PADDING_COST)
+# A character's choices: why it may be dropped, which is its place in `_DROP_COSTS`, plus a flag for swapping.
+_FIXED, _FILLER, _DOUBLING, _STRETCHING, _SPACING, _SWAPPABLE = range(6)
+_DROP_COSTS = (math.inf, FILLER_COST, DOUBLING_COST, STRETCHING_COST, SPACING_COST)
 
 
 def _symbol(character: str) -> int:
@@ -70,21 +71,27 @@ def _after(flags: np.ndarray) -> np.ndarray:
     return np.concatenate([flags[1:], flags[-1:]])
 
 
-def _lattice(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each character of a padded text why it may be dropped, and the positions that have several readings."""
+def _lattice(codes: np.ndarray) -> np.ndarray:
+    """The choices for each character of a padded text. Runs without any letter, such as numbers, have none."""
     letter = _SYMBOLS.take(codes, mode="clip") >= _LETTER
     lookalike, filler = (table.take(codes, mode="clip").view(bool) for table in (_IS_LOOKALIKE, _IS_FILLER))
     glyph = letter | lookalike & ~filler
     lone = glyph & ~_before(glyph) & ~_after(glyph)
     gap = (filler | (codes == ord(" "))) & _before(lone) & _after(lone)
     repeated = glyph & (codes == _before(codes))
+    spacing = gap & (_before(_before(gap)) | _after(_after(gap)))
 
-    drops = np.zeros(len(codes), np.uint8)
-    drops[filler & _before(glyph) & _after(glyph)] = _FILLER
-    drops[repeated] = _DOUBLING
-    drops[repeated & letter & (_before(repeated) | _after(repeated))] = _PADDING
-    drops[gap & (_before(_before(gap)) | _after(_after(gap)))] = _PADDING
-    return drops, np.flatnonzero(drops | lookalike)
+    choices = np.zeros(len(codes), np.uint8)
+    choices[filler & _before(glyph) & _after(glyph)] = _FILLER
+    choices[repeated] = _DOUBLING
+    choices[repeated & letter & (_before(repeated) | _after(repeated))] = _STRETCHING
+    choices[spacing] = _SPACING
+    choices[lookalike] += _SWAPPABLE
+
+    is_sign = lookalike | filler | spacing
+    firsts, lasts = np.flatnonzero(is_sign & ~_before(is_sign)), np.flatnonzero(is_sign & ~_after(is_sign))
+    choices[is_sign] *= np.repeat(letter[firsts - 1] | letter[lasts + 1], lasts + 1 - firsts)
+    return choices
 
 
 class Deobfuscator:
@@ -107,13 +114,13 @@ class Deobfuscator:
     def restore(self, text: bytes) -> str:
         """The likeliest intended text, in lower case."""
         padded, codes = _padded(text)
-        drops, ambiguous = _lattice(codes)
-        reasons = drops.tobytes()
+        lattice = _lattice(codes)
+        ambiguous, choices = np.flatnonzero(lattice != _FIXED), lattice.tobytes()
         starts = ambiguous[np.diff(ambiguous, prepend=-3) > 2]
         ends = ambiguous[np.diff(ambiguous, append=len(codes) + 3) > 2] + 1
         parts, done = [], 2
         for start, end in zip(starts.tolist(), ends.tolist(), strict=True):
-            stretch = padded[start - 2 : end + 2], reasons[start : end + 2]
+            stretch = padded[start - 2 : end + 2], choices[start : end + 2]
             if stretch not in self._decoded:
                 if len(self._decoded) >= MAX_REMEMBERED:
                     self._decoded.clear()
@@ -122,14 +129,16 @@ class Deobfuscator:
             done = end
         return "".join(parts) + padded[done:-2]
 
-    def _viterbi(self, stretch: str, drops: bytes) -> str:
+    def _viterbi(self, stretch: str, choices: bytes) -> str:
         """The cheapest reading of all but the first two characters. A state is the last two symbols read."""
         surprisal, symbol_of, n_states = self.surprisals.item, _SYMBOLS.item, _N_SYMBOLS**2
         first, second, *symbols = (symbol_of(min(ord(character), 0xFFFF)) for character in stretch)
         paths = {first * _N_SYMBOLS + second: (0.0, None)}
-        for character, own_symbol, drop in zip(stretch[2:], symbols, drops, strict=True):
+        for character, own_symbol, choice in zip(stretch[2:], symbols, choices, strict=True):
+            swappable, drop = divmod(choice, _SWAPPABLE)
             readings = [(character, own_symbol, 0.0)]
-            readings += [(letter, symbol_of(ord(letter)), SWAP_COST) for letter in LOOKALIKES.get(character, "")]
+            if swappable:
+                readings += [(letter, symbol_of(ord(letter)), SWAP_COST) for letter in LOOKALIKES[character]]
             onward = {state: (cost + _DROP_COSTS[drop], trail) for state, (cost, trail) in paths.items() if drop}
             for state, (cost, trail) in paths.items():
                 for reading, symbol, channel_cost in readings:

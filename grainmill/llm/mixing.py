@@ -3,7 +3,7 @@
 A document with n tokens, posteriors p and rate r is expected to give r * n * p[d] tokens to domain d. The rates
 minimize the squared gaps between these totals and the targets, each relative to its domain's supply, under
 0 <= r <= max_rate. They are fitted by accelerated projected gradient: the rates stay in a distributed table,
-and each step is one aggregation that brings one number per domain to the driver. All of it is built-in SQL.
+and each step is one aggregation that collects one number per domain. All of it is built-in SQL.
 """
 
 import logging
@@ -68,7 +68,8 @@ def _descend(state: DataFrame, supply: list[float], wanted: list[float], max_rat
             state = store(state)
         earlier, before, totals = before, totals, _domain_tokens(state, F.col("rate"), len(supply))
         # Two steps are compared, because with momentum the totals also stand still where they turn.
-        if all(max(three) - min(three) <= TOLERANCE * sum(wanted) for three in zip(totals, before, earlier)):
+        moves = [max(three) - min(three) for three in zip(totals, before, earlier, strict=True)]
+        if max(moves) <= TOLERANCE * sum(wanted):
             break
     else:
         log.warning("mixing rates were still moving after %d steps", MAX_STEPS)

@@ -2,7 +2,6 @@
 
 import runpy
 import sys
-from pathlib import Path
 
 import duckdb
 import pytest
@@ -12,7 +11,7 @@ from grainmill.jobs import jobs_of
 from grainmill.llm import jobs
 from grainmill.llm.corpus import bounded_sample
 from grainmill.statements import sql_statements
-from tests.support import assert_same_rows, land, read_input, tuples
+from tests.support import assert_same_rows, land, lose_executor_data, read_input, tuples
 
 JOBS, STATEMENTS = jobs_of(jobs), sql_statements([jobs.__package__])
 
@@ -33,7 +32,16 @@ def test_empty_tables_give_an_empty_result(spark, empty_corpus, name):
     assert JOBS[name](spark, empty_corpus).toArrow().num_rows == 0
 
 
-def test_command_line(sample, tmp_path: Path, monkeypatch):
+@pytest.mark.parametrize("name", ["dedup_lines", "find_contamination", "group_near_duplicates"])
+def test_a_result_outlives_the_executors(spark, sample, name):
+    result = JOBS[name](spark, sample)
+    before = tuples(result)
+    lose_executor_data(spark)
+    assert_same_rows(result, before)
+
+
+def test_command_line(spark, sample, tmp_path, monkeypatch):
+    monkeypatch.setattr("grainmill.cli.build_session", lambda master: spark)
     monkeypatch.setattr(sys, "argv", ["corpus", "scan_licenses", sample, "--result-dir", str(tmp_path), "--show", "0"])
     with pytest.raises(SystemExit) as ended:
         runpy.run_module(jobs.__package__, run_name="__main__")

@@ -37,7 +37,7 @@ def test_disguises_are_restored(model):
         assert restored == [f"the {word} of"] * len(disguises)
 
 
-@pytest.mark.parametrize("text", ["", "a", "on the ered an in 1984, thing. of the!", "日本語 😀 é"])
+@pytest.mark.parametrize("text", ["", "a", "on the ered an in 1984, thing. of the!", "日本語 😀 é", "1000.33 | ***"])
 def test_plain_text_stays(model, text):
     assert model.deobfuscator.restore(text.encode()) == text
 
@@ -48,11 +48,11 @@ def test_decoding_by_stretches_finds_the_cheapest_reading_of_the_whole_text(mode
 
     for _ in range(40):
         text = "".join(rng.choices("thheeo1 0$.", k=10))
-        drops, _ = deobfuscation._lattice(deobfuscation._padded(text.encode())[1])
+        choices = deobfuscation._lattice(deobfuscation._padded(text.encode())[1])[2:-2]
         lattice = [
             [(character, 0.0), ("", deobfuscation._DROP_COSTS[drop])][: 1 + bool(drop)]
-            + [(letter, deobfuscation.SWAP_COST) for letter in deobfuscation.LOOKALIKES.get(character, "")]
-            for character, drop in zip(text, drops[2:-2], strict=True)
+            + [(letter, deobfuscation.SWAP_COST) for letter in deobfuscation.LOOKALIKES.get(character, "") if swap]
+            for character, swap, drop in zip(text, *divmod(choices, deobfuscation._SWAPPABLE), strict=True)
         ]
         readings = [("".join(part for part, _ in path), sum(cost for _, cost in path)) for path in product(*lattice)]
         costs = sorted((channel_cost + model_cost(reading), reading) for reading, channel_cost in readings)
@@ -63,7 +63,7 @@ def test_decoding_by_stretches_finds_the_cheapest_reading_of_the_whole_text(mode
 def test_scores_of_disguised_clean_and_awkward_texts(model, rng):
     toxic = [f"{prose(rng, 20)} {disguise} {prose(rng, 20)}" for some in DISGUISES.values() for disguise in some]
     toxic.append(f"{prose(rng, 100_000)} l0ser")
-    clean = [None, "", "1" * 20_000, *(prose(rng, 60) for _ in range(20))]
+    clean = [None, "", "a" + "1" * 20_000, *(prose(rng, 60) for _ in range(20))]
     rows = [(None, text) for text in toxic + clean + toxic[:1]]
     scored = records(model.score(table(rows).withColumns({"score": F.lit("old"), "label": F.lit("mine")})))
     assert len(scored) == len(rows)
