@@ -22,7 +22,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop boilerplate lines, and count `n_chars` anew where a text changed. Every row stays."""
-    cleaned = drop_common_lines(docs.select("doc_id", "text", F.struct(*docs.drop("text")).alias("others")))
+    cleaned = drop_common_lines(docs.select("doc_id", "text", F.expr("struct(* EXCEPT (text)) AS others")))
     n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("others.n_chars"))
     renewed = {"text": F.col("text"), "n_chars": n_chars}
     return cleaned.select(*(renewed.get(name, F.col("others")[name]).alias(name) for name in docs.columns))
