@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,17 +10,29 @@ from grainmill.sources.scratch import materialize
 
 MAX_LOCAL_ROWS = 10_000
 MAX_LOCAL_BYTES = 16 << 20
+MAX_ROW_BYTES = 16 << 10
 SALTS = 1024
 
 
+def rows_if_small(table: DataFrame) -> pa.Table | None:
+    """The table's rows in their order, or None if they are too many or too large to hold.
+
+    A row beyond `MAX_ROW_BYTES` is not even fetched, so finding out is bounded too.
+    """
+    row = F.struct("*")
+    fitting = F.when(F.octet_length(F.to_json(row)) <= MAX_ROW_BYTES, row)
+    head = table.limit(MAX_LOCAL_ROWS + 1).select(fitting).toArrow().column(0).combine_chunks()
+    if len(head) > MAX_LOCAL_ROWS or head.null_count or head.nbytes > MAX_LOCAL_BYTES:
+        return None
+    return pa.Table.from_struct_array(head)
+
+
 def settle(table: DataFrame) -> DataFrame:
     """Compute a lookup table for repeated use: in memory if it proves small, else as a table."""
     if table.isLocal():
         return table
-    head = table.limit(MAX_LOCAL_ROWS + 1).toArrow()
-    if head.num_rows <= MAX_LOCAL_ROWS and head.nbytes <= MAX_LOCAL_BYTES:
-        return table.sparkSession.createDataFrame(head, table.schema)
-    return materialize(table)
+    rows = rows_if_small(table)
+    return materialize(table) if rows is None else table.sparkSession.createDataFrame(rows, table.schema)
 
 
 def hinted(settled: DataFrame) -> DataFrame:

@@ -122,8 +122,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
 
 def number_lookup(table: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """`number_rows` for a lookup table, which needs no distributed sort if it proves small."""
-    head = table.orderBy(*order).limit(lookup.MAX_LOCAL_ROWS + 1).toArrow()
-    if head.num_rows > lookup.MAX_LOCAL_ROWS or head.nbytes > lookup.MAX_LOCAL_BYTES:
+    head = lookup.rows_if_small(table.orderBy(*order))
+    if head is None:
         return number_rows(table, order, name)
     numbered = head.append_column(name, pa.array(np.arange(head.num_rows)))
     schema = StructType([*table.schema, StructField(name, LongType())])
