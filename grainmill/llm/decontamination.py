@@ -197,9 +197,11 @@ class Overlap:
 def search_index(index: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 2) -> Overlap:
     """Find every phrase of `window` consecutive words of the benchmark's (`item_id`, `text`) rows in an index.
 
-    An item of fewer words is one phrase, and one without words has none. Up to `slop` other words may stand
-    within a proximity match. Punctuation and the case of A-Z don't matter. Repeated items count once; an item
-    without an id still matches, but is not listed. Documents without an id are searched like any other.
+    An item of fewer words is one phrase, and one without words has none. Up to `slop` other words may stand within
+    a proximity match. Punctuation and the case of A-Z don't matter. Repeated items count once; an item without an
+    id still matches, but is not listed. Documents without an id are searched like any other. Each repeated row gets
+    the same result, and a null text has no words. Other columns are ignored. Long texts are read whole, and an
+    empty corpus or benchmark gives no matches.
     """
     if window < 1 or slop < 0:
         raise ConfigurationError("window must be at least 1, and slop at least 0")

@@ -12,10 +12,11 @@ import unicodedata
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainmill.llm.counting import count_features
+from grainmill.llm.texts import per_text
 
 # The letters that a character may stand for.
 LOOKALIKES = {
@@ -154,3 +155,8 @@ class Deobfuscator:
             reading, trail = trail
             backwards.append(reading)
         return "".join(reversed(backwards))
+
+
+def restored_text(deobfuscator: Deobfuscator, text: Column | str = "text") -> Column:
+    """The likeliest intended form of each text, in lower case. A null text gives an empty one."""
+    return per_text(deobfuscator.restore, "string", text)

@@ -96,9 +96,9 @@ class LanguageIdentifier:
     def predict(self, documents: DataFrame) -> DataFrame:
         """Add the likeliest language of each row's whole `text` as `lang_pred`, and its posterior as `score`.
 
-        A text that is null or has no letter gets 'und' and 0, as does every text if no language was learned.
-        Ties go to the first language in sorted order. No other column is read; all pass through, unless a
-        result column has their name.
+        A text that is null or has no letter gets 'und' and 0, as does every text if no language was learned. Ties
+        go to the first language in sorted order. No other column is read; all pass through, unless a result column
+        has their name. Repeated rows agree, and an empty table gives an empty result.
         """
         if not self.languages:
             return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})

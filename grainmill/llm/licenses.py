@@ -116,10 +116,11 @@ def find_licenses(
 ) -> DataFrame:
     """Add each row's `n_words`, its licence `notices` by starting word, their sorted `labels`, and the best `score`.
 
-    A notice has all key phrases of its template and, by IDF, `min_score` of its words, each within `drift`
-    words of its place. Punctuation and the case of A-Z don't matter. Overlapping notices are all reported, so
-    there are no ties. A null or empty text has none and scores 0. Every row is scanned by its own text, with or
-    without an id. Other columns pass through, unless a result column has their name.
+    A notice has all key phrases of its template and, by IDF, `min_score` of its words, each within `drift` words of
+    its place. Punctuation and the case of A-Z don't matter. Overlapping notices are all reported, so there are no
+    ties. A null or empty text has none and scores 0. Every row is scanned by its own text, with or without an id.
+    Other columns pass through, unless a result column has their name. Long texts are read whole, and an empty table
+    gives an empty result.
     """
     templates = parse_templates() if templates is None else templates
     idf = inverse_document_frequencies(documents, {word for template in templates for word in template.words})

@@ -36,9 +36,10 @@ def drop_common_lines(documents: DataFrame, min_documents: int = 5, min_chars: i
     Lines are compared without the white space around them and with A-Z lower-cased. Those shorter than
     `min_chars` code points always stay. Only 128-bit hashes and positions of lines are counted and joined.
 
-    Returns every row with the remaining `text`, `n_lines` before dropping, and `n_dropped`. A null or empty
-    text has one line and stays as it is. Rows with the same id count as one document, and a row without an
-    id is neither counted nor changed. Other columns pass through, unless a result column has their name.
+    Returns every row with the remaining `text`, `n_lines` before dropping, and `n_dropped`. A null or empty text
+    has one line and stays as it is. Rows with the same id count as one document, and a row without an id is neither
+    counted nor changed. Other columns pass through, unless a result column has their name. Long texts are read
+    whole, and an empty table gives an empty result.
     """
     lines = store(_hashed_lines(documents, min_chars))
     common = (

@@ -90,7 +90,8 @@ def fit_mixture(
     tied ones), the `rate`, and `n_copies`: the rate rounded up or down by a hash of the document and the `seed`.
     Repeated rows share one rate and each count towards the totals; ids may be null. Texts without words weigh
     nothing and get the rate of an average document. Targets that the classifier doesn't know are left out, and
-    those that `max_rate` puts out of reach are approached. With nothing to aim at, all rates are equal.
+    those that `max_rate` puts out of reach are approached. With nothing to aim at, all rates are equal. Other
+    columns are ignored, long texts count in full, and an empty table gives no rates.
     """
     if not all(0 <= value < math.inf for value in (*targets.values(), token_share, max_rate)):
         raise ConfigurationError("target weights, token_share and max_rate must be finite and not negative")

@@ -109,7 +109,8 @@ class QualityFilter:
 
         The fixed rules fail a text of fewer than `MIN_WORDS` words, a null or empty one included, and one with more
         than `MAX_REPEAT_PERCENT` of its words in repeated runs of three. Of several learned rules the first is
-        named. Only the text is read. Other columns pass through, unless a result column has their name.
+        named. Only the text is read. Other columns pass through, unless a result column has their name. Repeated
+        rows agree, and an empty table gives an empty result.
         """
         return annotate(documents, _counts(), lambda found: {n: found[n] for n in BASE_COUNTS} | self._verdict(found))
 

@@ -203,10 +203,11 @@ def _cut(text: bytes, repeats: list[dict] | None) -> tuple[bytes | None, int, in
 def remove_repeats(documents: DataFrame, min_words: int = 20) -> DataFrame:
     """Cut the passages of `find_repeats` out of the texts. Remaining words keep the white space after them.
 
-    Returns every row with the remaining `text`, `n_words` before cutting, `n_removed` and its `repeats`.
-    Null, empty and short texts stay as they are. A repeated row is the same document and no repeat of itself,
-    and a row without an id is neither compared nor changed. Of two texts with the same id, the one with the
-    smaller hash is the earlier. Other columns pass through, unless a result column has their name.
+    Returns every row with the remaining `text`, `n_words` before cutting, `n_removed` and its `repeats`. Null,
+    empty and short texts stay as they are. A repeated row is the same document and no repeat of itself, and a row
+    without an id is neither compared nor changed. Of two texts with the same id, the one with the smaller hash is
+    the earlier. Other columns pass through, unless a result column has their name. Long texts are read whole, and
+    an empty table gives an empty result.
     """
     repeat = F.struct("start", "end", "source_id", "source_start")
     repeats = find_repeats(documents, min_words).groupBy(*KEY).agg(F.sort_array(F.collect_list(repeat)).alias("all"))

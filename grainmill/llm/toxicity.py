@@ -132,8 +132,9 @@ class ToxicityModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """Add to each row the `cues` in its whole restored text, and a `score` from 0 to 1.
 
-        A null or empty text has no cues and gets the base score. Only the text is read, so equal texts tie,
-        with or without an id. Other columns pass through, unless a result column has their name.
+        A null or empty text has no cues and gets the base score. Only the text is read, so equal texts tie, with or
+        without an id. Other columns pass through, unless a result column has their name. An empty table gives an
+        empty result.
         """
         deobfuscator, weights, intercept = self.deobfuscator, self.weights, self.intercept
         find_cues = _CueFinder(weights)

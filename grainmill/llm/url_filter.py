@@ -120,9 +120,9 @@ class UrlClassifier:
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], classifier: UrlClassifier) -> DataFrame:
     """Add each `url`'s `host`, `path`, fitting `rule`, blocking `score` and `verdict`.
 
-    A rule's verdict stands; without one, a score above one half blocks. A null or malformed URL has an empty
-    host and path and is scored as such. Every row is judged by its own whole URL, so repeated rows agree.
-    Other columns pass through, unless a result column has their name.
+    A rule's verdict stands; without one, a score above one half blocks. A null or malformed URL has an empty host
+    and path and is scored as such. Every row is judged by its own whole URL, so repeated rows agree. Other columns
+    pass through, unless a result column has their name. An empty table gives an empty result.
     """
     scored = apply_rules(pages, rules).withColumn("score", classifier.block_probability())
     return scored.withColumn("verdict", F.coalesce("verdict", F.when(F.col("score") > 0.5, BLOCK).otherwise(ALLOW)))

@@ -69,7 +69,8 @@ def test_proximity_matches_in_a_stored_index(tmp_path):
         (5, "which of the four rivers"),
         (6, "flows north through the old town"),
     ]
-    index = write_table(build_index(table(documents).coalesce(1).sortWithinPartitions("doc_id")), str(tmp_path / "index"))
+    in_one_shard = table(documents).coalesce(1).sortWithinPartitions("doc_id")
+    index = write_table(build_index(in_one_shard), str(tmp_path / "index"))
     matches = search_index(index, table([(9, QUESTION)], ITEMS)).matches.drop("text_hash")
     assert_same_rows(matches, [(1, "9", True, 1, 12), (2, "9", False, 1, 13)])
 

@@ -34,7 +34,8 @@ def test_counts_and_fixed_rules(sample, rng):
     documents = table((None, text) for text in texts).withColumns({"kept": F.lit("old"), "counts": F.lit("mine")})
     judged = QualityFilter([]).judge(documents).select(*BASE_COUNTS, "base_failed", "kept", "counts")
     assert_same_rows(judged, [(*plain_counts(text), "mine") for text in texts])
-    assert_same_rows(QualityFilter([]).keep(documents), [(None, t, "old", "mine") for t in texts if plain_counts(t)[-1]])
+    passing = [(None, text, "old", "mine") for text in texts if plain_counts(text)[-1]]
+    assert_same_rows(QualityFilter([]).keep(documents), passing)
 
 
 def test_rules_are_recovered_from_noisy_labels():

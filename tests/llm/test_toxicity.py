@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from grainmill.llm import deobfuscation, jobs
 from grainmill.llm.toxicity import ToxicityModel
 from tests.llm.support import by_id, prose, table
-from tests.support import read_input, records, sample_data
+from tests.support import assert_same_rows, read_input, records, sample_data
 
 LABELS = "doc_id bigint, toxic int"
 DISGUISES = {
@@ -32,9 +32,9 @@ def model() -> ToxicityModel:
 
 
 def test_disguises_are_restored(model):
-    for word, disguises in DISGUISES.items():
-        restored = [model.deobfuscator.restore(f"the {disguise} of".encode()) for disguise in disguises]
-        assert restored == [f"the {word} of"] * len(disguises)
+    pairs = [(f"the {disguise} of", f"the {word} of") for word, some in DISGUISES.items() for disguise in some]
+    texts = table([pair[:1] for pair in pairs], "text string")
+    assert_same_rows(texts.select("text", deobfuscation.restored_text(model.deobfuscator)), pairs)
 
 
 @pytest.mark.parametrize("text", ["", "a", "on the ered an in 1984, thing. of the!", "日本語 😀 é", "1000.33 | ***"])

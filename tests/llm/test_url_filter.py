@@ -41,7 +41,8 @@ def test_classifier_on_held_out_and_awkward_urls(rng):
     labelled = [example() for _ in range(400)] + [(None, "allow"), ("http://x/", None), ("http://x/", "maybe")]
     classifier = UrlClassifier.fit(table(labelled, LABELLED), max_train_rows=300)
     unseen = [example() for _ in range(100)]
-    unseen += [unseen[0], ("http://a.example/" + "/" * 200_000 + "casino/pills", "block"), ("http://casino.ok/", "allow")]
+    very_long = "http://a.example/" + "/" * 200_000 + "casino/pills"
+    unseen += [unseen[0], (very_long, "block"), ("http://casino.ok/", "allow")]
     pages = table(unseen, "url string, expected string").withColumns({"host": F.lit(0), "verdict": F.lit(0)})
     judged = records(judge_urls(pages, [UrlRule.parse("allow ok/")], classifier))
     assert len(judged) == len(unseen) and all(row["verdict"] == row["expected"] for row in judged)
