@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before kept, and its result is written as Parquet before the next
 begins, so a lost executor never sends the work further back than one stage.
+
+All stages read texts whole, take a null text as an empty one, pass extra columns through, and turn an empty table
+into an empty one. Repeated rows fare alike, except that the SimHash stage keeps only one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +42,10 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that their predicted languages reach the target token weights."""
+    """Leave out or repeat documents so that their predicted languages reach the target token weights.
+
+    Adds each row's `rate` and `copy_no`, in place of any columns of those names.
+    """
     return mixture_of(docs).resample(docs)
 
 
@@ -53,10 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`. The result has their columns, a `rate` and a `copy_no`.
-
-    Extra columns pass through every stage, and an empty table gives an empty result.
-    """
+    """Apply all stages to the folder's `documents`. The result has their columns, a `rate` and a `copy_no`."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
