@@ -53,6 +53,11 @@ def _counts() -> Column:
     return per_text(_count, ", ".join(f"{name} bigint" for name in _COUNTS))
 
 
+def _fails_base(counts: Column) -> Column:
+    n_words = counts["n_words"]
+    return (n_words < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * n_words)
+
+
 def _statistics(counts: Column) -> dict[str, Column]:
     """What rules may test."""
 
@@ -85,10 +90,10 @@ class QualityFilter:
         """Learn rules from (`doc_id`, `quality`) labels, in which 0 marks junk and 1 good text.
 
         They are fitted on the statistics of at most `max_train_rows` labelled documents, sampled by hash. Copies
-        of a text are one example; null labels and texts too short to reach the rules are none. Without examples
-        of both classes no rule is learned.
+        of a text are one example; null labels are none, nor are texts that fail the fixed rules and so never reach
+        the learned ones. Without examples of both classes no rule is learned.
         """
-        statistics = _statistics(F.col("counts"))
+        statistics = _statistics(F.col("counts")) | {"base_failed": _fails_base(F.col("counts"))}
         examples = (
             labelled_texts(documents, labels, "quality", max_train_rows)
             .select((F.col("label") == 0).alias("positive"), _counts().alias("counts"))
@@ -96,11 +101,10 @@ class QualityFilter:
             .select("positive", *(value.alias(name) for name, value in statistics.items()))
         )
         table = examples.orderBy(F.xxhash64(*examples.columns)).limit(max_train_rows).toArrow().to_pandas()
-        return cls(learn_rules(table[table["n_words"] >= MIN_WORDS]))
+        return cls(learn_rules(table[~table["base_failed"]].drop(columns="base_failed")))
 
     def _verdict(self, counts: Column) -> dict[str, Column]:
-        n_words = counts["n_words"]
-        base_failed = (n_words < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * n_words)
+        base_failed = _fails_base(counts)
         rule = F.when(~base_failed, first_rule(self.rules, _statistics(counts)))
         return {"base_failed": base_failed, "kept": ~base_failed & rule.isNull(), "rule": rule}
 
