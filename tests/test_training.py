@@ -275,18 +275,18 @@ def test_routine_retraining(spark, sample, tmp_path):
 
 
 @pytest.mark.slow
-def test_all_stages_resume_after_a_stop(spark, sample, bar, tmp_path, monkeypatch):
+def test_all_stages_resume_after_a_stop(spark, data, bar, tmp_path, monkeypatch):
     def stop(*_, **__):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(workflow, "run_tuning", stop)
-        run_end_to_end(spark, sample, tmp_path, n_trials=1)
+        run_end_to_end(spark, data, tmp_path, n_trials=3)
     assert not (tmp_path / "smoke_metrics.txt").exists()
     monkeypatch.setattr(workflow, "run_baseline", stop)
-    summary = run_end_to_end(spark, sample, tmp_path, n_trials=1, resume=True).first()
+    summary = run_end_to_end(spark, data, tmp_path, n_trials=3, resume=True).first()
 
-    assembled = [row[2:] for row in tuples(run_sql(sql_statements()["assemble_raw_table"], sample))]
+    assembled = [row[2:] for row in tuples(run_sql(sql_statements()["assemble_raw_table"], data))]
     clean = len({row for row in assembled if None not in row})
     assert summary[:4] == (len(assembled), clean, clean - math.ceil(clean / 5), math.ceil(clean / 5))
     assert summary[-4:] == (2 if summary.tuned_accuracy >= 0.92 else None, 8, 40, 0)
