@@ -24,10 +24,14 @@ RELATIVE_TOLERANCE = 1e-12
 
 
 class Problem(NamedTuple):
-    """Minimize half the squared weights plus `c` times the loss of all rows outside `held_out`."""
+    """Minimize half the squared weights plus `c` times the loss of all rows outside `held_out`.
+
+    A model that is known to lie near the solution saves most passes as the `start`.
+    """
 
     c: float
     held_out: int | None = None
+    start: "LogisticModel | None" = None
 
 
 @dataclass(frozen=True)
@@ -82,7 +86,8 @@ class _Descent:
     def __init__(self, problem: Problem, width: int) -> None:
         self.problem = problem
         self.penalty = np.append(np.ones(width), 0.0)
-        self.best = self.trial = np.zeros(width + 1)
+        start = problem.start
+        self.best = self.trial = np.append(start.weights, start.intercept) if start else np.zeros(width + 1)
         self.objective = math.inf
         self.expected_gain = math.inf
         self.has_failed = not 0 < problem.c < math.inf
@@ -133,9 +138,10 @@ def fit_logistic(examples: Examples, problems: Sequence[Problem]) -> list[Logist
     return [None if descent.has_failed else descent.model() for descent in descents]
 
 
-def held_out_hits(examples: Examples, problems: Sequence[Problem]) -> list[int | None]:
-    """Fit all problems and count, in one more pass, each model's right answers on its held-out fold."""
-    models = fit_logistic(examples, problems)
+def held_out_hits(
+    examples: Examples, problems: Sequence[Problem], models: Sequence[LogisticModel | None]
+) -> list[int | None]:
+    """Count, in one pass, the right answers of each problem's model on its held-out fold."""
     fitted = local_table(
         examples.rows.sparkSession,
         [(i, problems[i].held_out, model.weights, model.intercept) for i, model in enumerate(models) if model],

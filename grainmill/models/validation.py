@@ -30,11 +30,11 @@ _Hits = dict[tuple[int, int], int | None]
 CONCURRENT_FITS = 10
 
 
-def fit(examples: Examples, candidate: Candidate) -> Classifier:
-    """Fit a candidate on all the examples, which are of two classes."""
+def fit(examples: Examples, candidate: Candidate, start: logistic.LogisticModel | None = None) -> Classifier:
+    """Fit a candidate on all the examples, which are of two classes. A logistic fit can begin at `start`."""
     if candidate.family != LOGISTIC:
         return trees.TreeEnsemble.fit(examples, candidate)
-    (model,) = logistic.fit_logistic(examples, [logistic.Problem(candidate.params["C"])])
+    (model,) = logistic.fit_logistic(examples, [logistic.Problem(candidate.params["C"], start=start)])
     if model is None:
         raise UnusableDataError("the logistic fit has no finite solution; it needs C > 0 and standardized features")
     return model
@@ -42,11 +42,15 @@ def fit(examples: Examples, candidate: Candidate) -> Classifier:
 
 @dataclass(frozen=True)
 class Validation:
-    """A candidate's right answers on each fold; None where its fit failed."""
+    """A candidate's right answers on each fold; None where its fit failed.
+
+    A logistic candidate also keeps one `fold_model`, from which its refit can start.
+    """
 
     candidate: Candidate
     fold_sizes: list[int]
     hits: list[int | None]
+    fold_model: logistic.LogisticModel | None = None
 
     @property
     def accuracies(self) -> list[float | None]:
@@ -105,10 +109,13 @@ def cross_validate(
     fits = [(i, fold) for i in range(len(candidates)) for fold in usable]
     linear = [(i, fold) for i, fold in fits if candidates[i].family == LOGISTIC and is_binary]
     sampled = [(i, fold) for i, fold in fits if candidates[i].family != LOGISTIC and trial_trainer]
+    fold_models = {}
 
     def linear_hits() -> _Hits:
         problems = [logistic.Problem(candidates[i].params["C"], fold) for i, fold in linear]
-        return dict(zip(linear, logistic.held_out_hits(examples, problems), strict=True))
+        models = logistic.fit_logistic(examples, problems)
+        fold_models.update((i, model) for (i, _), model in zip(linear, models, strict=True))
+        return dict(zip(linear, logistic.held_out_hits(examples, problems, models), strict=True))
 
     def sampled_hits() -> _Hits:
         counts = trial_trainer.held_out_hits([(candidates[i], fold) for i, fold in sampled])
@@ -125,6 +132,6 @@ def cross_validate(
         hits |= outcome
     sizes = [examples.fold_size(fold) for fold in range(folds)]
     return [
-        Validation(candidate, sizes, [hits.get((i, fold)) for fold in range(folds)])
+        Validation(candidate, sizes, [hits.get((i, fold)) for fold in range(folds)], fold_models.get(i))
         for i, candidate in enumerate(candidates)
     ]

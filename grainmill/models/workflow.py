@@ -65,7 +65,7 @@ def train_best(
         best = tried[best_of(tried)]
         if best.score == -math.inf:
             raise UnusableDataError("every trial failed; there may be too few rows to cross-validate")
-        return _bundle(data, classes, best.candidate, fit(examples, best.candidate)), tried
+        return _bundle(data, classes, best.candidate, fit(examples, best.candidate, best.fold_model)), tried
 
 
 def feature_importances(data: Dataset, bundle: Bundle) -> DataFrame:

@@ -5,7 +5,6 @@ to one row per series and pane before any window is formed.
 """
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

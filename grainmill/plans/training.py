@@ -9,7 +9,6 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainmill.errors import UnusableDataError
 from grainmill.functions.numeric import all_finite
 from grainmill.layout import GRAINS, MODEL_NAME
 from grainmill.models import search, workflow
