@@ -70,11 +70,14 @@ def attach(documents: DataFrame, findings: DataFrame, derive: Derivation) -> Dat
 
 
 def one_row_each(documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of each document whose `KEY` is listed. Repeated rows are thinned before the only shuffle."""
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
-    packed = documents.select(key.alias("key"), F.struct("*").alias("row"))
-    firsts = packed.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key"))).where("copy = 1")
-    return firsts.join(keys.select(F.struct(*KEY).alias("key")), "key", "left_semi").select("row.*")
+    """One row of each document whose `KEY` is listed once. Repeated rows are thinned before the only shuffle."""
+    # Plain columns without nulls let the join use the window's partitioning, which a null-safe join would not.
+    doc_id = F.col("doc_id").cast("long")
+    id_parts = [doc_id.isNull().alias("unnamed"), F.coalesce(doc_id, F.lit(0)).alias("id")]
+    wanted = keys.select(*id_parts, "text_hash")
+    packed = documents.select(*id_parts, F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    numbered = packed.withColumn("copy", F.row_number().over(Window.partitionBy(wanted.columns).orderBy("id")))
+    return numbered.where("copy = 1").join(wanted, wanted.columns).select("row.*")
 
 
 def bounded_sample(rows: DataFrame, keys: Sequence[str], max_keys: int) -> DataFrame:

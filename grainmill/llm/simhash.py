@@ -100,27 +100,40 @@ def group_fingerprints(distinct: DataFrame, max_distance: int = 3) -> DataFrame:
     return grouped.withColumn("component", F.coalesce("component", "fingerprint"))
 
 
+def _rank() -> Column:
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), *KEY)
+
+
+def _stored_prints(documents: DataFrame, shingle_words: int) -> DataFrame:
+    return store(keyed(documents).select(*KEY, fingerprint("text", shingle_words).alias("fingerprint")))
+
+
+def _grouped_prints(prints: DataFrame, max_distance: int) -> DataFrame:
+    """One row per fingerprint with its `n_copies`, the `first` of those, and its `component`."""
+    distinct = prints.groupBy("fingerprint").agg(F.count("*").alias("n_copies"), F.min(_rank()).alias("first"))
+    return group_fingerprints(store(distinct), max_distance)
+
+
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Group documents whose fingerprints differ in at most `max_distance` bits, directly or through others.
 
-    Returns per row its `doc_id`, `text_hash` and `fingerprint`, the smallest id of its group as `component_id`,
-    and `is_first` for the one document that stands for the group. Texts without words have fingerprint zero and
-    link like any other. Rows without an id come last, so a group has a null `component_id` only if it has no id
-    at all; between texts with the same id, the smaller hash comes first. Other columns are ignored.
+    Returns per row its `doc_id`, `text_hash` and `fingerprint`, the smallest id of its group as `component_id`, and
+    `is_first` for the one document that stands for the group. Texts without words have fingerprint zero and link
+    like any other. Rows without an id come last, so a group has a null `component_id` only if it has no id at all;
+    between texts with the same id, the smaller hash comes first. Other columns are ignored. Long texts are read
+    whole, and an empty table gives an empty result.
     """
-    prints = store(keyed(documents).select(*KEY, fingerprint("text", shingle_words).alias("fingerprint")))
-    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), *KEY)
-    distinct = store(prints.groupBy("fingerprint").agg(F.count("*").alias("n_copies"), F.min(rank).alias("first")))
-    grouped = store(group_fingerprints(distinct, max_distance))
-
+    prints = _stored_prints(documents, shingle_words)
+    grouped = store(_grouped_prints(prints, max_distance))
     firsts = store(grouped.groupBy("component").agg(n_rows(), F.min("first").alias("first")))
     by_print = spread_join(grouped.drop("first"), firsts, ["component"]).withColumnRenamed("n_copies", "n_rows")
     return spread_join(prints, store(by_print), ["fingerprint"]).select(
-        *KEY, "fingerprint", F.col("first.doc_id").alias("component_id"), (rank == F.col("first")).alias("is_first")
+        *KEY, "fingerprint", F.col("first.doc_id").alias("component_id"), (_rank() == F.col("first")).alias("is_first")
     )
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Keep exactly one row, with all its columns, of each of the `near_duplicate_groups`: that of its first."""
-    firsts = near_duplicate_groups(documents, shingle_words, max_distance).where("is_first").select(*KEY).distinct()
-    return one_row_each(documents, firsts)
+    grouped = _grouped_prints(_stored_prints(documents, shingle_words), max_distance)
+    firsts = grouped.groupBy("component").agg(F.min("first").alias("first"))
+    return one_row_each(documents, firsts.select("first.doc_id", "first.text_hash"))
