@@ -83,8 +83,10 @@ def one_row_each(documents: DataFrame, keys: DataFrame) -> DataFrame:
 def bounded_sample(rows: DataFrame, keys: Sequence[str], max_keys: int) -> DataFrame:
     """The rows of at most `max_keys` distinct keys, chosen by hash, so that no file layout changes them."""
     draw = F.pmod(F.xxhash64(F.lit("sample"), *keys), F.lit(1 << 62))
-    # Thinning first keeps the final selection small, however many partitions there are.
-    thinned = rows.where(draw <= (1 << 62) * min(1.0, 4 * max_keys / max(rows.count(), 1)))
+    # Thinning first keeps the final selection small, however many partitions there are. It goes by the number of
+    # keys rather than rows, or a much repeated key would crowd the others out.
+    n_keys = rows.agg(F.approx_count_distinct(draw)).first()[0]
+    thinned = rows.where(draw <= (1 << 62) * min(1.0, 4 * max_keys / max(n_keys, 1)))
     lowest = thinned.select(draw.alias("draw")).distinct().orderBy("draw").limit(max_keys)
     return rows.where(draw <= F.lit(lowest.agg(F.max("draw")).first()[0]))
 

@@ -54,3 +54,9 @@ def test_sample_is_bounded_and_independent_of_the_layout(spark):
     drawn = tuples(bounded_sample(rows, ["id"], 100))
     assert len(drawn) == 100 and drawn == tuples(bounded_sample(rows.repartition(7, -F.col("id")), ["id"], 100))
     assert bounded_sample(rows, ["id"], 5_000).count() == 5_000
+
+
+def test_a_repeated_key_does_not_shrink_the_sample(spark):
+    rows = spark.range(50_000).select(F.least("id", F.lit(200)).alias("key"))
+    assert bounded_sample(rows, ["key"], 100).distinct().count() == 100
+    assert bounded_sample(rows, ["key"], 201).count() == 50_000
