@@ -16,7 +16,7 @@ from grainmill.sources.scratch import cached
 NO_FOLD = -1
 
 # Learners pass over the rows hundreds of times, so tasks should be neither tiny nor too big to cache.
-MIN_ROWS_PER_TASK = 10_000
+MIN_ROWS_PER_TASK = 6_000
 MAX_ROWS_PER_TASK = 500_000
 USUAL_TASKS = 16
 
