@@ -64,22 +64,22 @@ def stream_scrapes_to_notifications(
     out, rules = output_folder(spark, out_dir, "scrape-alerts"), RuleSet.load(spark, rules_path)
     ledger, live, log = sample_ledger(out), LiveAlerts(out, rules), NotificationLog(f"{out}/notifications", rules)
 
-    def notices(session: SparkSession) -> DataFrame:
-        notable = with_notifications(live.changes(session)).dropna(subset="notification")
-        return notable.withColumn("until", F.col("tick"))
+    def announce(notices: DataFrame) -> None:
+        log.announce(notices.withColumn("until", F.col("tick")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session, samples = batch.sparkSession, materialize(new_samples(ledger, batch, batch_id))
         ledger.append(samples, batch_id)
         if ticks := live.take(samples, batch_id):
             since, clock = log.period(session, min(ticks), max(ticks))
-            log.announce(notices(session).where(rules.schedule.tick_of("tick").between(since, clock)))
+            announce(live.notices(session, since, clock))
             log.advance(session, clock)
 
     pace.run_batches(pace.read(spark, data_dir, "scrape_pages"), handle, out)
+    changes = with_notifications(live.changes(spark))
     if not more_to_come:
-        log.announce(notices(spark))
-    return with_notifications(live.changes(spark)).select(
+        announce(changes.dropna(subset="notification"))
+    return changes.select(
         *ALERT, "tick", rules.attribute("severity"), "from_state", "to_state", "active_since", "notification"
     )
 

@@ -4,6 +4,7 @@ Readings are stored once. A batch summarizes again only the panes that it touche
 ticks that those panes can bear on: a change depends on one window plus the longest hold, and on nothing older.
 """
 
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,13 +14,17 @@ from grainmill.functions.clock import epoch_hour
 from grainmill.operators import alerts
 from grainmill.operators.calls import TARGET
 from grainmill.operators.lookup import hinted, settle
+from grainmill.operators.notifications import with_notifications
 from grainmill.operators.panes import pane_summaries
 from grainmill.operators.rates import BUCKET
 from grainmill.rules import RuleSet
 from grainmill.streaming.segments import SegmentedTable, latest_by, unchanged
 
+# How far back to look, in turn, for the time at which a resolving alert fired.
+LOOK_BACK_HOURS = (1, 24, 30 * 24, sys.maxsize)
+
 _PANE = "le string, job string, instance string, metric string, tick_no bigint"
-_READINGS = f"{_PANE}, ts timestamp_ntz, sample_value double"
+_READINGS = f"{_PANE}, ts timestamp_ntz, sample_value double, revision bigint"
 _PANES = f"""{_PANE}, first_micros bigint, last_micros bigint, n_samples bigint, first_value double, last_value double,
     increase double, revision bigint"""
 _CHANGES = "alert string, job string, instance string, tick timestamp_ntz, from_state string, to_state string"
@@ -45,6 +50,21 @@ class LiveAlerts:
         """Every change that the samples so far imply, including those that follow if no more arrive."""
         return self._changes.read(spark).drop("sign")
 
+    def notices(self, spark: SparkSession, first_tick: int, last_tick: int) -> DataFrame:
+        """The changes between two ticks that call for a `notification`, each with its alert's `fired_at`.
+
+        Older changes are read only as far back as these alerts have been firing.
+        """
+        schedule = self.rules.schedule
+        is_due = F.col("notification").isNotNull() & schedule.tick_of("tick").between(first_tick, last_tick)
+        for hours_back in LOOK_BACK_HOURS:
+            hours = range(schedule.hour_of(first_tick) - hours_back, schedule.hour_of(last_tick) + 1)
+            notable = with_notifications(self._changes.read(spark, hours)).where(is_due)
+            due = settle(notable.select(*alerts.ALERT, "tick", "notification", "fired_at"))
+            if due.where(F.col("fired_at").isNull()).isEmpty():
+                break
+        return due
+
     def take(self, samples: DataFrame, batch_id: int) -> list[int]:
         """Take in the samples of a batch, and return the ticks whose panes they fall into."""
         spark, schedule = samples.sparkSession, self.rules.schedule
@@ -52,14 +72,17 @@ class LiveAlerts:
         readings = SegmentedTable(f"{self.out}/readings", _READINGS, unchanged, hour)
         panes = SegmentedTable(f"{self.out}/panes", _PANES, latest_by([*BUCKET, "tick_no"], "revision"), hour)
 
-        new = alerts.rule_readings(samples, self.rules).withColumn("tick_no", schedule.tick_of("ts"))
+        revision = F.lit(batch_id).cast("long")
+        arrived = alerts.rule_readings(samples, self.rules)
+        readings.merge(arrived.withColumns({"tick_no": schedule.tick_of("ts"), "revision": revision}), batch_id)
+        # A stream's batch can't be pruned to a few columns, so only the stored readings are read from here on.
+        new = readings.newest(spark).where(F.col("revision") == revision)
         touched = settle(new.select(*TARGET, "tick_no").distinct())
         ticks = [tick for (tick,) in touched.select("tick_no").distinct().collect()]
         if ticks:
-            readings.merge(new, batch_id)
             in_span = readings.read(spark, schedule.hours_of(ticks)).where(F.col("tick_no") >= min(ticks))
             summaries = pane_summaries(in_span.join(hinted(touched), touched.columns, "left_semi"), BUCKET, schedule)
-            panes.merge(summaries.withColumn("revision", F.lit(batch_id).cast("long")), batch_id)
+            panes.merge(summaries.withColumn("revision", revision), batch_id)
             self._changes.merge(self._revisions(panes, touched, ticks), batch_id)
         return ticks
 

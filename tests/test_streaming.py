@@ -12,10 +12,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from grainmill.jobs import all_jobs
+from grainmill.rules import RuleSet
 from grainmill.sources.tables import local_table
 from grainmill.statements import sql_statements
 from grainmill.streaming import segments
 from grainmill.streaming.alerting import stream_target_silence
+from grainmill.streaming.changes import LiveAlerts
 from grainmill.streaming.exporting import Exporter
 from grainmill.streaming.runner import Pace
 from grainmill.streaming.serving import serve_requests, stream_requests_to_alerts, stream_score_grains
@@ -202,6 +204,16 @@ def test_late_pages_correct_earlier_changes(spark, sample, inbox, tmp_path):
     assert_same_rows(changes, _changes_from_pages(sample, tmp_path / "parsed"))
 
 
+def test_a_resolution_finds_a_firing_of_hours_ago(spark, inbox, tmp_path):
+    back_s, out, rules = 3 * 3600, str(tmp_path / "out"), RuleSet.load(spark, None)
+    scrapes = [("job", "a", "up", {}, at(s), at(s), float(s >= back_s)) for s in range(0, back_s + 60, 30)]
+    all_jobs()["stream_alert_states"](spark, land(inbox, "metric_samples", scrapes), out)
+    live = LiveAlerts(out, rules)
+    last_tick = max(tick for (tick,) in tuples(live.changes(spark).select(rules.schedule.tick_of("tick"))))
+    notices = live.notices(spark, last_tick, last_tick).select("notification", "tick", "fired_at")
+    assert tuples(notices) == [("resolved", at(back_s), at(60))]
+
+
 def test_a_silence_is_reported_before_the_target_returns(spark, inbox, tmp_path):
     def silences_after(*scrapes: tuple[str, int]) -> list[tuple]:
         land(inbox, "metric_samples", [("job", name, "up", {}, at(s), at(s), 1.0) for name, s in scrapes])
