@@ -1,21 +1,18 @@
 """Judging URLs by block and allow rules, and by a classifier where no rule fits.
 
-Parsing, rules, features and scores are all built-in expressions: judging is one pass without a shuffle.
+Parsing, rules, features, gradients and scores are all built-in expressions: judging is one pass without a shuffle.
 """
 
-import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainmill.errors import ConfigurationError
 from grainmill.llm.corpus import bounded_sample, store
+from grainmill.llm.sparse_logistic import SparseLogistic, fit_sparse_logistic
 from grainmill.llm.texts import ascii_lower
 
 ALLOW, BLOCK = "allow", "block"
@@ -60,23 +57,22 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     return split_urls(pages).withColumns({"rule": outcome[0], "verdict": outcome[1]})
 
 
-def _gram_hashes() -> Column:
-    """The hashed character n-grams of `host` and `path`, with marks at their ends."""
+def _gram_buckets(n_buckets: int) -> Column:
+    """The distinct buckets of the character n-grams of `host` and `path`, with marks at their ends."""
 
     def of(part: str, length: int) -> Column:
         # A lookahead yields overlapping n-grams in linear time, which cutting substrings would not.
         grams = F.regexp_extract_all(F.concat(F.lit("^"), part, F.lit("$")), F.lit(f"(?s)(?=(.{{{length}}}))"))
-        return F.transform(grams, lambda gram: F.xxhash64(F.lit(part), gram))
+        return F.transform(grams, lambda gram: F.pmod(F.hash(F.lit(part), gram), n_buckets))
 
-    return F.concat(*(of(part, length) for part in ("host", "path") for length in GRAM_LENGTHS))
+    return F.array_distinct(F.concat(*(of(part, length) for part in ("host", "path") for length in GRAM_LENGTHS)))
 
 
 @dataclass(frozen=True)
 class UrlClassifier:
     """Logistic regression on the n-gram buckets that a URL has, scaled to unit length."""
 
-    weights: list[float]
-    intercept: float
+    model: SparseLogistic
 
     @classmethod
     def fit(
@@ -90,31 +86,15 @@ class UrlClassifier:
         usable = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select("url", "verdict")
         sample = bounded_sample(usable, usable.columns, max_train_rows).distinct()
         label = (F.col("verdict") == BLOCK).cast("int").alias("label")
-        examples = store(split_urls(sample).select(label, _gram_hashes().alias("grams")))
+        examples = store(split_urls(sample).select(label, _gram_buckets(n_buckets).alias("buckets")))
         n_all, n_blocked = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if not 0 < n_blocked < n_all:
-            return cls([0.0], -math.inf)
-
-        steps = [
-            HashingTF(numFeatures=n_buckets, binary=True, inputCol="grams", outputCol="buckets"),
-            Normalizer(inputCol="buckets", outputCol="features"),
-            LogisticRegression(regParam=penalty / n_all, standardization=False, maxIter=50),
-        ]
-        fitted = Pipeline(stages=steps).fit(examples.coalesce(math.ceil(n_all / EXAMPLES_PER_TASK))).stages[-1]
-        return cls(fitted.coefficients.toArray().tolist(), fitted.intercept)
+            return cls(SparseLogistic([0.0], -math.inf))
+        return cls(fit_sparse_logistic(examples.coalesce(math.ceil(n_all / EXAMPLES_PER_TASK)), n_buckets, penalty))
 
     def block_probability(self) -> Column:
         """The chance that the URL with a row's `host` and `path` should be blocked."""
-        # Parsing folds into one array constant, where a literal per weight would swell the plan.
-        weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
-        buckets = F.array_distinct(F.transform(_gram_hashes(), lambda gram: F.pmod(F.hash(gram), len(self.weights))))
-        margin = F.aggregate(
-            buckets,
-            F.lit([0.0, 0.0]),
-            lambda sums, bucket: F.array(sums[0] + weights[bucket], sums[1] + 1),
-            lambda sums: sums[0] / F.sqrt(F.greatest(sums[1], F.lit(1.0))),
-        )
-        return 1 / (1 + F.exp(-margin - self.intercept))
+        return self.model.probability(_gram_buckets(len(self.model.weights)))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], classifier: UrlClassifier) -> DataFrame:
