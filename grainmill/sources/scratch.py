@@ -41,6 +41,23 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return str(out_dir).rstrip("/") if out_dir else _new_folder(spark, job)
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder, which is removed at the end of the enclosing `scratch_scope`, or else of the application."""
+    path = _new_folder(spark, "intermediate")
+    file_system, location = files.locate(spark, path)
+    file_system.mkdirs(location)
+    _remove_later(spark, path)
+    return path
+
+
+def _remove_later(spark: SparkSession, own_folder: str) -> None:
+    if (written := _scope.get(None)) is not None:
+        written.append(own_folder)
+    else:
+        file_system, location = files.locate(spark, own_folder)
+        file_system.deleteOnExit(location)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage. Later readers scan only the columns they need.
 
@@ -49,11 +66,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = _new_folder(spark, "intermediate")
     rows.write.parquet(path)
-    if (written := _scope.get(None)) is not None:
-        written.append(path)
-    else:
-        file_system, location = files.locate(spark, path)
-        file_system.deleteOnExit(location)
+    _remove_later(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
