@@ -12,12 +12,13 @@
 
 import re
 from dataclasses import dataclass
+from itertools import batched
+from operator import eq, indexOf
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_128_digest
 
 from grainmill.errors import ConfigurationError
 from grainmill.llm.corpus import KEY, attach, keyed, store
@@ -27,6 +28,10 @@ from grainmill.operators.skew import n_rows, spread_join
 # Earlier documents are sent to their repeats in blocks of so many words, never whole.
 BLOCK_WORDS = 64
 
+# The base of the rolling hash, and its inverse in 64-bit arithmetic.
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
+
 _SOURCE = ("source_id", "source_hash")
 _MATCH = "struct<source_id: bigint, source_hash: bigint, start: int, end: int, source_start: int>"
 
@@ -47,11 +52,8 @@ class _Matcher:
         words = spaced_words(text)
         if len(words) < self.window:
             return None
-        hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-        factors = np.full(self.window - self.reach, 0x9E3779B97F4A7C15, np.uint64).cumprod()
-        runs = (sliding_window_view(hashes, len(factors)) @ factors).view(np.int64)
-        lowest = sliding_window_view(runs, self.reach + 1).argmin(axis=1)
-        positions = np.unique(lowest + np.arange(len(lowest))).astype(np.int32)
+        runs = _run_hashes(words, self.window - self.reach)
+        positions = _winnow(runs, self.reach + 1)
         return runs[positions], positions
 
     def excerpts(self, text: bytes, blocks: list[dict]) -> list[dict]:
@@ -66,33 +68,53 @@ class _Matcher:
     def extend(self, text: bytes, partners: list[dict]) -> tuple[list[tuple], list[tuple]]:
         """The matches that the seeds grow into, and the hashed windows around seeds that none of them covers."""
         words = spaced_words(text)
-        seeded, covered = np.zeros((2, len(words) - self.window + 1), bool)
-        matches = set()
+        n_windows = len(words) - self.window + 1
+        seeded, covered, matches = np.zeros(n_windows, bool), bytearray(n_windows), set()
         for partner in partners:
             source, offset = spaced_words(partner["excerpt"]), partner["offset"]
-            for position, source_position in zip(partner["positions"], partner["source_positions"], strict=True):
+            for position, source_position in batched(map(int, partner["seeds"].split()), 2):
                 around = slice(max(0, position - self.reach), position + 1)
-                if covered[around].all():
+                if 0 not in covered[around]:
                     continue
                 seeded[around] = True
                 shift = source_position - offset - position
                 start, end = _common_stretch(words, source, position, shift)
-                if end - start >= self.window:
-                    covered[start : end - self.window + 1] = True
+                if (n_covered := end - start - self.window + 1) > 0:
+                    covered[start : start + n_covered] = b"\x01" * n_covered
                     matches.add((partner["source_id"], partner["source_hash"], start, end, start + shift + offset))
-        starts = np.flatnonzero(seeded & ~covered).tolist()
+        starts = np.flatnonzero(seeded & ~np.frombuffer(covered, bool)).tolist()
         return list(matches), [(xxh3_128_digest(b" ".join(words[at : at + self.window])), at) for at in starts]
 
 
+def _run_hashes(words: list[bytes], length: int) -> np.ndarray:
+    """A rolling hash of the bytes of every run of `length` words. A collision only adds a seed that fails to extend."""
+    text = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8)
+    gaps = np.flatnonzero(text == ord(" "))
+    sums = (np.full(len(text), _BASE, np.uint64).cumprod() * text).cumsum()[gaps]
+    to_origin = np.full(len(text), _INVERSE, np.uint64).cumprod()[gaps[:-length]]
+    return ((sums[length:] - sums[:-length]) * to_origin).view(np.int64)
+
+
+def _winnow(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The positions that are lowest among some `width` neighbours, by the upper half of the hash; of ties the first."""
+    lowest, seen = hashes >> 32 << 32 | np.arange(len(hashes)), 1
+    while seen < width:
+        step = min(seen, width - seen)
+        lowest, seen = np.minimum(lowest[:-step], lowest[step:]), seen + step
+    chosen = np.zeros(len(hashes), bool)
+    chosen[lowest & 0xFFFFFFFF] = True
+    return np.flatnonzero(chosen).astype(np.int32)
+
+
 def _common_stretch(words: list[bytes], source: list[bytes], position: int, shift: int) -> tuple[int, int]:
     """The widest [start, end) around `position` in which `words[i]` equals `source[i + shift]`."""
-    start = end = position
+
+    def agreeing(start: int, end: int, direction: int) -> int:
+        ours, theirs = words[start:end], source[start + shift : end + shift]
+        return len(ours) if ours == theirs else indexOf(map(eq, ours[::direction], theirs[::direction]), False)
+
     lowest, highest = max(0, -shift), min(len(words), len(source) - shift)
-    while start > lowest and words[start - 1] == source[start - 1 + shift]:
-        start -= 1
-    while end < highest and words[end] == source[end + shift]:
-        end += 1
-    return start, end
+    return position - agreeing(lowest, position, -1), position + agreeing(position, highest, 1)
 
 
 def _join_earliest(occurrences: DataFrame) -> DataFrame:
@@ -108,19 +130,22 @@ def _join_earliest(occurrences: DataFrame) -> DataFrame:
 
 
 def _seeds(texts: DataFrame, matcher: _Matcher) -> DataFrame:
-    """One row per document and block of an earlier text, with the positions at which they share anchors."""
+    """One row per document and block of an earlier text, with the pairs of positions at which they share anchors.
+
+    The pairs are listed in one string, which Python reads many times faster than an Arrow list of numbers.
+    """
     anchors = per_text(matcher.anchors, "struct<anchor: array<bigint>, position: array<int>>")
     occurrences = (
         texts.select(*KEY, anchors.alias("anchors"))
         .select(*KEY, "anchors.*")
         .select(*KEY, F.inline(F.arrays_zip("anchor", "position")))
     )
+    pairs = F.sort_array(F.collect_set(F.struct("position", "source_position")))
+    listed = F.transform(pairs, lambda pair: F.concat_ws(" ", pair["position"], pair["source_position"]))
     return (
         _join_earliest(store(occurrences))
         .groupBy(*KEY, *_SOURCE, F.floor(F.col("source_position") / BLOCK_WORDS).alias("block"))
-        .agg(F.sort_array(F.collect_set(F.struct("position", "source_position"))).alias("seeds"))
-        .withColumns({"positions": F.col("seeds.position"), "source_positions": F.col("seeds.source_position")})
-        .drop("seeds")
+        .agg(F.array_join(listed, " ").alias("seeds"))
     )
 
 
@@ -136,7 +161,7 @@ def _extend_seeds(texts: DataFrame, seeds: DataFrame, matcher: _Matcher) -> Data
     cut = per_text(matcher.excerpts, f"array<{excerpt}>", "text", "blocks")
     excerpts = texts.toDF(*_SOURCE, "text").join(wanted, list(_SOURCE)).select(*_SOURCE, F.inline(cut))
 
-    partner = F.struct(*_SOURCE, "offset", "excerpt", "positions", "source_positions")
+    partner = F.struct(*_SOURCE, "offset", "excerpt", "seeds")
     partners = (
         spread_join(seeds, store(excerpts.distinct()), [*_SOURCE, "block"])
         .groupBy(*KEY)

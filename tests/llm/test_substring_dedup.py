@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from grainmill.llm.substring_dedup import remove_repeats
+from grainmill.llm.substring_dedup import _run_hashes, _winnow, remove_repeats
 from tests.llm.support import by_id, prose, spaced, table
 from tests.support import records
 
@@ -21,6 +21,15 @@ def kept_by_brute_force(texts: list[str | None], window: int) -> list[list[str]]
     return kept
 
 
+@pytest.mark.parametrize("length", [1, 2, 5, 11])
+def test_equal_runs_hash_alike_and_every_window_picks_its_lowest(rng, length):
+    words = rng.choices([b"a", b"aa", b"\x00", "é".encode()], k=3_000)
+    runs, hashes = [tuple(words[at : at + length]) for at in range(3_001 - length)], _run_hashes(words, length)
+    assert len(set(zip(runs, hashes, strict=True))) == len(set(runs)) == len(set(hashes))
+    lowest = {at + (hashes[at : at + length] >> 32).argmin() for at in range(len(hashes) - length + 1)}
+    assert _winnow(hashes, length).tolist() == sorted(lowest)
+
+
 @pytest.mark.parametrize("window", [7, 20])
 @pytest.mark.usefixtures("hot_keys")
 def test_equals_brute_force_on_edited_copies_of_copies(rng, window):
