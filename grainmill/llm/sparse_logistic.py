@@ -13,7 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grainmill.functions.barrier import evaluate_once
+from grainmill.sources import files
+from grainmill.sources.scratch import scratch_folder
 
 REMEMBERED_STEPS = 10
 # A step is taken if it gains this share of what its slope promises, and is halved otherwise.
@@ -27,20 +28,12 @@ class SparseLogistic:
     weights: list[float]
     intercept: float
 
-    def log_odds(self, buckets: Column) -> Column:
-        """The log-odds of label 1 for an array of distinct bucket numbers."""
+    def probability(self, buckets: Column) -> Column:
+        """The chance of label 1 for an array of distinct bucket numbers."""
         # Parsing folds into one array constant, where a literal per weight would swell the plan.
         weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
-
-        def product(own: Column) -> Column:
-            return F.aggregate(own, F.lit(0.0), lambda total, bucket: total + weights[bucket]) * _feature_value(own)
-
         # Passing the buckets as an argument computes them once.
-        return F.transform(F.array(buckets), product)[0] + self.intercept
-
-    def probability(self, buckets: Column) -> Column:
-        """The chance of label 1 for an array of distinct bucket numbers."""
-        return _sigmoid(self.log_odds(buckets))
+        return _sigmoid(F.transform(F.array(buckets), lambda own: _product(weights, own))[0] + self.intercept)
 
 
 def _feature_value(buckets: Column) -> Column:
@@ -51,15 +44,24 @@ def _sigmoid(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _model_at(point: np.ndarray) -> SparseLogistic:
-    *weights, intercept = point.tolist()
-    return SparseLogistic(weights, intercept)
+def _product(weights: Column, buckets: Column) -> Column:
+    return F.aggregate(buckets, F.lit(0.0), lambda total, bucket: total + weights[bucket]) * _feature_value(buckets)
+
+
+def _with_log_odds(examples: DataFrame, point: np.ndarray) -> DataFrame:
+    """The weights travel as a file: Spark keeps the text of every plan, and would keep their literals with it."""
+    spark = examples.sparkSession
+    path = f"{scratch_folder(spark)}/weights.json"
+    files.write_text(spark, path, json.dumps({"weights": point.tolist()}))
+    weighted = examples.withColumn("weights", spark.read.json(path, "weights array<double>").scalar())
+    log_odds = _product(F.col("weights"), F.col("buckets")) + point[-1].item()
+    return weighted.select("buckets", "label", log_odds.alias("log_odds"))
 
 
 def _loss_and_gradient(examples: DataFrame, point: np.ndarray, penalty: float) -> tuple[float, np.ndarray]:
     """One pass. The intercept is a last bucket that every example has, so the loss of that bucket is the total."""
     last, buckets, log_odds, label = len(point) - 1, F.col("buckets"), F.col("log_odds"), F.col("label")
-    terms = evaluate_once(examples, "log_odds", _model_at(point).log_odds(buckets)).select(
+    terms = _with_log_odds(examples, point).select(
         "buckets",
         (_sigmoid(log_odds) - label).alias("residual"),
         _feature_value(buckets).alias("value"),
@@ -111,4 +113,4 @@ def fit_sparse_logistic(
             history.append((step, change))
         point, loss, gradient = point + step, next_loss, next_gradient
         step = _downhill(gradient, history)
-    return _model_at(point)
+    return SparseLogistic(point[:-1].tolist(), point[-1].item())
