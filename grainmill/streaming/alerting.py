@@ -11,6 +11,7 @@ from grainmill.operators.notifications import with_notifications
 from grainmill.operators.pages import UP_METRIC
 from grainmill.rules import RuleSet
 from grainmill.sources.scratch import materialize, output_folder
+from grainmill.sources.sizing import small_splits
 from grainmill.streaming.announcing import NotificationLog
 from grainmill.streaming.changes import LiveAlerts
 from grainmill.streaming.ingestion import new_samples, sample_ledger
@@ -41,7 +42,8 @@ def stream_alert_states(
     out, rules = output_folder(spark, out_dir, "live-alerts"), RuleSet.load(spark, rules_path)
     live = LiveAlerts(out, rules)
     arriving = pace.read(spark, data_dir, "metric_samples").where(F.col("metric").isin(rules.metrics))
-    pace.run_batches(arriving.where(arrived_in_time("ts", "ingested_at", lateness_s)), live.take, out)
+    with small_splits(spark):
+        pace.run_batches(arriving.where(arrived_in_time("ts", "ingested_at", lateness_s)), live.take, out)
     return live.changes(spark)
 
 
@@ -75,7 +77,8 @@ def stream_scrapes_to_notifications(
             announce(live.notices(session, since, clock))
             log.advance(session, clock)
 
-    pace.run_batches(pace.read(spark, data_dir, "scrape_pages"), handle, out)
+    with small_splits(spark):
+        pace.run_batches(pace.read(spark, data_dir, "scrape_pages"), handle, out)
     changes = with_notifications(live.changes(spark))
     if not more_to_come:
         announce(changes.dropna(subset="notification"))

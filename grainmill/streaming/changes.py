@@ -18,6 +18,7 @@ from grainmill.operators.notifications import with_notifications
 from grainmill.operators.panes import pane_summaries
 from grainmill.operators.rates import BUCKET
 from grainmill.rules import RuleSet
+from grainmill.sources.sizing import shuffles_for, small_splits
 from grainmill.streaming.segments import SegmentedTable, latest_by, unchanged
 
 # How far back to look, in turn, for the time at which a resolving alert fired.
@@ -77,13 +78,14 @@ class LiveAlerts:
         readings.merge(arrived.withColumns({"tick_no": schedule.tick_of("ts"), "revision": revision}), batch_id)
         # A stream's batch can't be pruned to a few columns, so only the stored readings are read from here on.
         new = readings.newest(spark).where(F.col("revision") == revision)
-        touched = settle(new.select(*TARGET, "tick_no").distinct())
-        ticks = [tick for (tick,) in touched.select("tick_no").distinct().collect()]
-        if ticks:
-            in_span = readings.read(spark, schedule.hours_of(ticks)).where(F.col("tick_no") >= min(ticks))
-            summaries = pane_summaries(in_span.join(hinted(touched), touched.columns, "left_semi"), BUCKET, schedule)
-            panes.merge(summaries.withColumn("revision", revision), batch_id)
-            self._changes.merge(self._revisions(panes, touched, ticks), batch_id)
+        with small_splits(spark), shuffles_for(new):
+            touched = settle(new.select(*TARGET, "tick_no").distinct())
+            ticks = [tick for (tick,) in touched.select("tick_no").distinct().collect()]
+            if ticks:
+                in_span = readings.read(spark, schedule.hours_of(ticks)).where(F.col("tick_no") >= min(ticks))
+                in_panes = in_span.join(hinted(touched), touched.columns, "left_semi")
+                panes.merge(pane_summaries(in_panes, BUCKET, schedule).withColumn("revision", revision), batch_id)
+                self._changes.merge(self._revisions(panes, touched, ticks), batch_id)
         return ticks
 
     def _revisions(self, panes: SegmentedTable, touched: DataFrame, ticks: list[int]) -> DataFrame:
