@@ -11,6 +11,7 @@ from grainmill.operators import notifications, pages, run_log, series
 from grainmill.session import run_concurrently
 from grainmill.sources.scratch import cached, output_folder
 from grainmill.sources.sinks import write_lines, write_table
+from grainmill.sources.sizing import small_splits, split_count
 from grainmill.streaming.runner import CATCH_UP, Pace
 from grainmill.streaming.segments import SegmentedTable
 from grainmill.streaming.sinks import BATCH, Ledger, read_stored
@@ -49,6 +50,11 @@ def ingest_scrapes(
     return read_stored(spark, samples.path, pages.parse_samples(scrapes).schema)
 
 
+def _greatest_samples(samples: DataFrame) -> DataFrame:
+    """Few samples are resent, so combining them before the shuffle would hold them all and save next to nothing."""
+    return series.readings(samples.repartition(split_count(samples), *STORED_SERIES, "ts"), STORED_SERIES)
+
+
 def upsert_metric_samples(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -62,19 +68,16 @@ def upsert_metric_samples(
         .where(is_finite("sample_value"))
         .select(*series.COUNTER, series.label("le").alias("le"), "ts", "sample_value")
     )
-    greatest = partial(series.readings, series=STORED_SERIES)
-    store = SegmentedTable(f"{out}/samples", arriving.schema, greatest, epoch_hour("ts"))
-    pace.run_batches(arriving, store.merge, out)
-    return (
-        store.read(spark)
-        .groupBy(*STORED_SERIES, F.col("ts").cast("date").alias("day"))
-        .agg(
-            F.count("*").alias("n_samples"),
-            F.sum("sample_value").alias("value_sum"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.max_by("sample_value", "ts").alias("last_value"),
-        )
+    store = SegmentedTable(f"{out}/samples", arriving.schema, _greatest_samples, epoch_hour("ts"))
+    with small_splits(spark):
+        pace.run_batches(arriving, store.merge, out)
+        stored = store.read(spark)
+    return stored.groupBy(*STORED_SERIES, F.col("ts").cast("date").alias("day")).agg(
+        F.count("*").alias("n_samples"),
+        F.sum("sample_value").alias("value_sum"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.max_by("sample_value", "ts").alias("last_value"),
     )
 
 
